@@ -1,0 +1,18 @@
+"""Dropping rows that an earlier batch already brought."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], clustered_by: str) -> DataFrame:
+    """Each row of ``batch`` once, without those whose keys are in ``stored``.
+
+    Rows with equal keys must be copies. ``clustered_by`` is a non-null column that grows roughly with
+    arrival time: only stored rows within the batch's range of it can be copies, so Parquet statistics
+    skip the older files. A copy is caught however late it comes, as it widens the range.
+    """
+    low, high = batch.agg(F.min(clustered_by), F.max(clustered_by)).first()
+    candidates = stored.where(F.col(clustered_by).between(low, high)).select(*keys)
+    return batch.distinct().join(candidates, list(keys), "left_anti").select(batch.columns)
