@@ -7,6 +7,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _END_FIELD = "loadtally_end_of_line"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
 _STRING_MARK = "'"
+_CALENDAR_DAY = r"\A" + _STRING_MARK + r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # DuckDB's parser also accepts trailing commas, NaN and Infinity, which standard JSON does not.
 IS_JSON_OBJECT_SQL = r"""(
@@ -45,32 +46,50 @@ def with_json_fields(rows: DataFrame, line: str, name: str) -> DataFrame:
 
 
 def field_names(fields: Column) -> Column:
-    """The distinct field names of an object."""
-    return F.transform(F.array_distinct(F.map_keys(fields)), as_text)
+    """A generator of the distinct field names of an object, in a form that `as_text` reads."""
+    return F.explode(F.array_distinct(F.map_keys(fields)))
 
 
-def field_value(fields: Column, name: Column) -> Column:
-    """A field's value, for `value_kind`, `as_text` and `as_number`; null if missing or JSON null."""
-    return F.try_element_at(fields, F.concat(F.lit(_STRING_MARK), name))
+def field_value(fields: Column, name: Column | str) -> Column:
+    """The value of a field, given by its name or by one of `field_names`; null if missing or JSON null.
+
+    The functions below read such a value. Each ``as_`` function gives null for any other kind.
+    """
+    return F.try_element_at(fields, F.lit(_STRING_MARK + name) if isinstance(name, str) else name)
 
 
 def value_kind(value: Column) -> Column:
-    """One of string, struct, array, boolean, bigint (an integer literal within 64 bits) and double."""
+    """One of string, struct, array, boolean, bigint and double."""
     return (
         F.when(value.startswith(_STRING_MARK), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(~value.contains(".") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(as_boolean(value).isNotNull(), "boolean")
+        .when(as_integer(value).isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
 
 
 def as_text(value: Column) -> Column:
-    """The text of a value of kind string."""
-    return F.substr(value, F.lit(len(_STRING_MARK) + 1))
+    """A string."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
+
+
+def as_date(value: Column) -> Column:
+    """A string of the form yyyy-MM-dd that names a real day."""
+    return F.when(value.rlike(_CALENDAR_DAY), as_text(value).try_cast("date"))
+
+
+def as_boolean(value: Column) -> Column:
+    """``true`` or ``false``."""
+    return F.when(value.isin("true", "false"), value == "true")
+
+
+def as_integer(value: Column) -> Column:
+    """An integer literal within 64 bits. The parser spells every other number with a point."""
+    return F.when(~value.contains("."), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
-    """A value of kind bigint or double as a double. The parser quotes one that overflows to infinity."""
+    """Any number, as a double. The parser quotes one that overflows to infinity."""
     return F.btrim(value, F.lit('"')).try_cast("double")

@@ -1,11 +1,11 @@
 """The configured load: flat settings in, a counted and audited copy out.
 
-``read.path``, ``write.path``        required, unless the caller brings a reader or a writer
-``read.format``, ``write.format``    parquet (default), avro, json, csv, orc, text, ...
-``read.schema``                      DDL; without it the schema comes from the files
-``write.mode``                       see `PathSink`; the default refuses a path that is taken
-``write.partition_by``               column names, separated by commas
-``read.option.*``, ``write.option.*``  passed on to Spark's reader and writer
+    read.path, write.path          required, unless the caller brings a reader or a writer
+    read.format, write.format      parquet (the default), avro, json, csv, orc, text, ...
+    read.schema                    DDL; without it the schema comes from the files
+    write.mode                     error (the default), ignore, append, overwrite, replace_partitions
+    write.partition_by             column names, separated by commas
+    read.option.*, write.option.*  passed on to Spark's reader and writer
 """
 
 from collections.abc import Callable, Mapping
@@ -46,6 +46,13 @@ def configured_load(
     return Load(read, write, hooks, audit, name=name)
 
 
+def parse_settings(spark: SparkSession, text: str) -> dict[str, str]:
+    """The settings in the text of a Java properties file, read by the JVM's own rules."""
+    properties = spark._jvm.java.util.Properties()
+    properties.load(spark._jvm.java.io.StringReader(text))
+    return dict(properties)
+
+
 def load_tables(
     spark: SparkSession, sources: Mapping[str, Reader], output_dir: str, audit: AuditTrail
 ) -> dict[str, LoadReport]:

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.functions.json_lines import (
     IS_JSON_OBJECT_SQL,
+    as_boolean,
+    as_date,
+    as_integer,
     as_number,
     as_text,
     field_names,
@@ -23,21 +26,7 @@ from loadtally.sources.writers import PathSink
 LOADED, INVALID, MALFORMED = "loaded", "invalid", "malformed"
 
 _LINE_COLUMNS = ("line_id", "file_name", "line", "status")
-_CALENDAR_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-def _as_date(value: Column) -> Column:
-    return F.when(as_text(value).rlike(_CALENDAR_DAY), as_text(value).try_cast("date"))
-
-
-# Per declared type: the kinds of JSON value it accepts, and how they are read.
-_CONVERSIONS = {
-    "string": (("string",), as_text),
-    "bigint": (("bigint",), lambda value: value.try_cast("bigint")),
-    "double": (("bigint", "double"), as_number),
-    "boolean": (("boolean",), lambda value: value == "true"),
-    "date": (("string",), _as_date),
-}
+_READERS = {"string": as_text, "bigint": as_integer, "double": as_number, "boolean": as_boolean, "date": as_date}
 
 
 @dataclass(frozen=True)
@@ -49,16 +38,11 @@ class JsonField:
     required: bool = False
 
     def __post_init__(self) -> None:
-        if self.type not in _CONVERSIONS:
-            raise ValueError(f"type must be one of {', '.join(_CONVERSIONS)}, not {self.type!r}")
+        if self.type not in _READERS:
+            raise ValueError(f"type must be one of {', '.join(_READERS)}, not {self.type!r}")
         if self.name.lower() in _LINE_COLUMNS:
             raise ValueError(f"the column name {self.name!r} is taken by the line itself")
 
-    def typed(self, value: Column) -> Column:
-        """The value in the declared type, or null if it does not fit. Nothing is coerced."""
-        kinds, convert = _CONVERSIONS[self.type]
-        return F.when(value_kind(value).isin(*kinds), convert(value))
-
 
 FEED_FIELDS = (
     JsonField("id", "bigint", required=True),
@@ -72,25 +56,29 @@ def validate_lines(lines: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
     """Give each (``line_id``, ``file_name``, ``line``) a ``status``.
 
     A line is malformed unless it is exactly one JSON object, and invalid if a field does not fit.
-    Loaded lines get their typed fields in place of ``line``; the others keep it unchanged.
+    Nothing is coerced: a quoted number is a string. Loaded lines get their typed fields in place of
+    ``line``; the others keep it unchanged.
     """
-    typed, fits = {}, F.lit(True)
-    for field in fields:
-        value = field_value(F.col("_fields"), F.lit(field.name))
-        typed[field.name] = field.typed(value)
-        fits &= typed[field.name].isNotNull() | (value.isNull() & F.lit(not field.required))
+    raw, typed, fits = {}, {}, F.lit(True)
+    for number, field in enumerate(fields):
+        raw[f"_raw{number}"] = field_value(F.col("_fields"), field.name)
+        typed[f"_typed{number}"] = _READERS[field.type](F.col(f"_raw{number}"))
+        may_be_absent = F.lit(False) if field.required else F.col(f"_raw{number}").isNull()
+        fits &= F.col(f"_typed{number}").isNotNull() | may_be_absent
     status = F.when(F.col("_fields").isNull(), MALFORMED).when(fits, LOADED).otherwise(INVALID)
 
     loaded = F.col("status") == LOADED
     return (
         with_json_fields(lines, "line", "_fields")
+        .withColumns(raw)
+        .withColumns(typed)
         .withColumn("status", status)
         .select(
             "line_id",
             "file_name",
             "status",
             F.when(~loaded, F.col("line")).alias("line"),
-            *(F.when(loaded, value).alias(name) for name, value in typed.items()),
+            *(F.when(loaded, F.col(column)).alias(field.name) for field, column in zip(fields, typed)),
         )
     )
 
@@ -135,11 +123,11 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Every line takes part, so a rare field is not missed as it could be in a sample. Integers widen to
     double; any other mix of kinds, like a field that is always null, falls back to string.
     """
-    fields = F.col("_fields")
     by_kind = (
         with_json_fields(lines, "line", "_fields")
-        .select("file_name", fields, F.explode(field_names(fields)).alias("field"))
-        .groupBy("field", "file_name", value_kind(field_value(fields, F.col("field"))).alias("kind"))
+        .withColumn("name", field_names(F.col("_fields")))
+        .withColumn("value", field_value(F.col("_fields"), F.col("name")))
+        .groupBy("name", "file_name", value_kind(F.col("value")).alias("kind"))
         .count()
     )
     data_type = (
@@ -147,7 +135,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    return by_kind.groupBy("field").agg(
+    return by_kind.groupBy(as_text(F.col("name")).alias("field")).agg(
         data_type.alias("data_type"),
         F.sum("count").alias("lines_present"),
         F.sum(F.when(F.col("kind").isNull(), F.col("count")).otherwise(0)).alias("lines_null"),

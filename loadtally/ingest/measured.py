@@ -1,6 +1,5 @@
 """A load that publishes its own task counters while it runs, and its run time when it ends."""
 
-import dataclasses
 import itertools
 import logging
 import time

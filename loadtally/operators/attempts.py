@@ -13,8 +13,8 @@ from loadtally.functions.tags import HOST_TAG_SQL, MESSAGE_TAG_SQL
 # Not an attempt: a second event for a task that had succeeded before its executor was lost.
 RESUBMITTED = "Resubmitted"
 
-# The most varied part comes first because Spark's sorts compare a prefix of the first key only.
-TASK = ("task_index", "stage_id", "app_id")
+STAGE = ("app_id", "stage_id")
+TASK = (*STAGE, "task_index")
 
 VALID_EVENTS_SQL = f"""(
     SELECT *, {OUTCOME_SQL} AS outcome, {HOST_TAG_SQL} AS host_tag, {ERROR_MESSAGE_SQL} AS message,
@@ -43,7 +43,7 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     Copies are equal in every column, so only the wanted ones need to be shuffled, and a large group of
     copies collapses before the shuffle.
     """
-    return events.select("event_id", *columns).distinct()
+    return events.select("event_id", *columns).dropDuplicates(["event_id"])
 
 
 def attempts(events: DataFrame, *columns: Column | str) -> DataFrame:

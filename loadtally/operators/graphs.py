@@ -2,7 +2,7 @@
 
 Every loop runs until it has converged, with no cap on depth. Each pass contracts the graph or
 doubles the distance covered, so a long chain takes a logarithmic number of passes, and each pass
-ends in a reliable checkpoint. Hubs are met only by combinable aggregates and by joins that adaptive
+ends in the shared folder. Hubs are met only by combinable aggregates and by joins that adaptive
 execution can split.
 """
 
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = checkpoint_and_measure(undirected.toDF("src", "dst").distinct())
         if not remaining:
             break
-        seed = len(merges)
+        # A new order breaks up long paths. Keeping it for a few passes lets a hub absorb all its leaves.
+        seed = len(merges) // 3
         lower_end = F.when(_rank(src, seed) < _rank(dst, seed), src).otherwise(dst)
         leaders = (
             edges.select(F.explode(F.array(src, dst)).alias("node"), lower_end.alias("leader"))

@@ -6,23 +6,27 @@ therefore bounded by the length of the history, not by how busy the key was.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadtally.functions.times import MINUTE_MS, floor_to
+from loadtally.operators.skew import per_key
 
 # A slice holds at most one row per millisecond, and a year has about 35,000 slices.
 SLICE_MS = 15 * MINUTE_MS
 
 
-def occupancy(intervals: DataFrame, keys: Sequence[str], slice_ms: int = SLICE_MS) -> DataFrame:
+def occupancy(
+    intervals: DataFrame, keys: Sequence[str], identity: str | None = None, slice_ms: int = SLICE_MS
+) -> DataFrame:
     """Describe how the half-open intervals [``from_ms``, ``to_ms``) of each key cover the time axis.
 
     Returns per key: ``intervals``; ``peak``, the most that overlap, first reached at ``peak_ms``;
     ``first_ms`` and ``last_ms``, the ends of the covered span; and ``gap_ms`` and ``longest_gap_ms``
-    for the uncovered time within it. Intervals without a positive length are ignored.
+    for the uncovered time within it. Intervals without a positive length are ignored, and those equal
+    in the column ``identity`` are copies that count once.
     """
-    slices = _slice_summaries(intervals.where(F.col("to_ms") > F.col("from_ms")), keys, slice_ms)
+    slices = _slice_summaries(intervals.where(F.col("to_ms") > F.col("from_ms")), keys, identity, slice_ms)
     in_order = Window.partitionBy(*keys).orderBy("slice")
     open_after = F.sum("change").over(in_order)
     placed = slices.withColumns(
@@ -45,38 +49,57 @@ def occupancy(intervals: DataFrame, keys: Sequence[str], slice_ms: int = SLICE_M
     )
 
 
-def _slice_summaries(intervals: DataFrame, keys: Sequence[str], slice_ms: int) -> DataFrame:
-    """Sweep each slice on its own, with levels relative to the number of intervals open before it.
+def _slice_summaries(intervals: DataFrame, keys: Sequence[str], identity: str | None, slice_ms: int) -> DataFrame:
+    """Turn intervals into edges and sweep each slice. A crowded slice is first netted per millisecond."""
+    ends = F.array(
+        F.struct(F.col("from_ms").alias("at_ms"), F.lit(1).alias("change"), F.lit(1).alias("intervals")),
+        F.struct(F.col("to_ms").alias("at_ms"), F.lit(-1).alias("change"), F.lit(0).alias("intervals")),
+    )
+    ids = [identity] if identity else []
+    edges = intervals.select(*keys, *ids, F.inline(ends)).withColumn("slice", floor_to("at_ms", slice_ms))
+    by_slice = ["slice", *keys]
+    in_order = Window.partitionBy(*by_slice).orderBy("at_ms", "change", *ids)
+
+    def ordinary(edges: DataFrame) -> DataFrame:
+        if identity:
+            same_id, same_time = (F.lag(name).over(in_order) == F.col(name) for name in (identity, "at_ms"))
+            edges = edges.withColumn("copy", same_id & same_time).where("copy IS NOT TRUE")
+        return _sweep(edges, by_slice, in_order)
+
+    def crowded(edges: DataFrame) -> DataFrame:
+        instants = (edges.distinct() if identity else edges).groupBy(*by_slice, "at_ms")
+        netted = instants.agg(F.sum("change").alias("change"), F.sum("intervals").alias("intervals"))
+        return _sweep(netted, by_slice, Window.partitionBy(*by_slice).orderBy("at_ms"))
+
+    return per_key(edges, by_slice, ordinary, crowded)
+
+
+def _sweep(edges: DataFrame, by_slice: Sequence[str], in_order: WindowSpec) -> DataFrame:
+    """Sum up each slice on its own, with levels relative to the number of intervals open before it.
 
     The true level is never negative, so it can only be zero where the relative level is at its
     lowest. Keeping the time spent there is enough to find the gaps once the slices are lined up.
     """
-    edges = F.array(
-        F.struct(F.col("from_ms").alias("at_ms"), F.lit(1).alias("change")),
-        F.struct(F.col("to_ms").alias("at_ms"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        intervals.select(*keys, F.inline(edges))
-        .groupBy(*keys, "at_ms")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("intervals"))
-        .withColumn("slice", floor_to("at_ms", slice_ms))
-    )
-    in_order = Window.partitionBy("slice", *keys).orderBy("at_ms")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    swept = instants.withColumns(
-        {"level": F.sum("change").over(so_far), "next_ms": F.lead("at_ms").over(in_order)}
-    ).withColumns({"lowest": F.min("level").over(whole), "highest": F.max("level").over(whole)})
-
-    low_ms = F.when(F.col("level") == F.col("lowest"), F.col("next_ms") - F.col("at_ms"))
-    return swept.groupBy("slice", *keys, "lowest", "highest").agg(
+    level = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = edges.withColumns({"level": level, "held_ms": F.lead("at_ms").over(in_order) - F.col("at_ms")})
+    levels = swept.groupBy(*by_slice, "level").agg(
         F.sum("intervals").alias("intervals"),
         F.sum("change").alias("change"),
         F.min("at_ms").alias("first_ms"),
         F.max("at_ms").alias("last_ms"),
-        F.min(F.when(F.col("level") == F.col("highest"), F.col("at_ms"))).alias("highest_ms"),
-        F.sum(low_ms).alias("low_ms"),
-        F.max(low_ms).alias("longest_low_ms"),
+        F.sum("held_ms").alias("held_ms"),
+        F.max("held_ms").alias("longest_ms"),
+    )
+    return levels.groupBy(*by_slice).agg(
+        F.sum("intervals").alias("intervals"),
+        F.sum("change").alias("change"),
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.max("level").alias("highest"),
+        F.max_by("first_ms", "level").alias("highest_ms"),
+        F.min("level").alias("lowest"),
+        F.min_by("held_ms", "level").alias("low_ms"),
+        F.min_by("longest_ms", "level").alias("longest_low_ms"),
     )
 
 

@@ -6,27 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadtally.operators.sequence import BLOCK, POSITION, sequence
-from loadtally.operators.skew import heavy_keys
+from loadtally.operators.skew import Work, per_key
+from loadtally.sources.workspace import checkpoint
 
 
 def with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, sized_by: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, prepare: Work = lambda rows: rows
 ) -> DataFrame:
     """Add to every row the median of ``value`` in its group. Neither keys nor values may be null.
 
     Groups of ordinary size use a window. Heavy ones are never brought together: their medians come
-    from a distributed selection and are broadcast back, one row per heavy key. ``sized_by`` is a
-    table that is cheaper to count than ``rows`` and has at least as many rows for each key.
+    from a distributed selection and are broadcast back, one row per heavy key. ``prepare`` thins out
+    each group beforehand, for example by dropping copies, and shares the window's shuffle.
     """
-    keys = list(keys)
-    in_one_task = F.median(value).over(Window.partitionBy(*keys))
-    heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
-    if heavy is None:
-        return rows.withColumn(name, in_one_task)
-    heavy = F.broadcast(heavy.select(*keys))
-    ordinary, large = rows.join(heavy, keys, "left_anti"), rows.join(heavy, keys, "left_semi")
-    medians = F.broadcast(_select_medians(large, keys, value, name))
-    return ordinary.withColumn(name, in_one_task).unionByName(large.join(medians, keys))
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return prepare(groups).withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+
+    def spread_out(groups: DataFrame) -> DataFrame:
+        prepared = checkpoint(prepare(groups))
+        return prepared.join(F.broadcast(_select_medians(prepared, list(keys), value, name)), list(keys))
+
+    return per_key(rows, keys, in_one_task, spread_out)
 
 
 def _select_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.sources.workspace import checkpoint_and_measure
+from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
 
 GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS = "spark.loadtally.groupRows", 50_000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.loadtally.broadcastBytes", 32 * 1024 * 1024
 
 # A key counts as heavy only if it holds more than 1 / MAX_HEAVY_KEYS of all rows. There cannot be
 # more such keys than this, whatever the size of the table, so they are safe to broadcast.
-MAX_HEAVY_KEYS = 100_000
+MAX_HEAVY_KEYS = 20_000
+_BUCKETS = 4 * MAX_HEAVY_KEYS
 
 KEY_ROWS = "_key_rows"
 
+Work = Callable[[DataFrame], DataFrame]
+
 
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one key a task takes on before the key is split."""
@@ -23,14 +26,33 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that need splitting, with their size in `KEY_ROWS`; None if there are none.
+    """The keys that need splitting, with their size in `KEY_ROWS`; None if there can be none.
 
-    This runs a job that reads only the key columns and counts them before the shuffle.
+    This runs a job that reads only the key columns and counts rows in a fixed number of hash buckets.
+    No key is larger than its bucket, so keys are counted one by one only in buckets that are too full.
+    """
+    bucketed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket"))
+    buckets = bucketed.groupBy("_bucket").count()
+    total, fullest = buckets.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    threshold = max(group_rows(rows.sparkSession), total // MAX_HEAVY_KEYS)
+    if fullest <= threshold:
+        return None
+    suspects = bucketed.join(F.broadcast(buckets.where(F.col("count") > threshold)), "_bucket", "left_semi")
+    return checkpoint(suspects.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS)).where(F.col(KEY_ROWS) > threshold))
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work | None = None) -> DataFrame:
+    """Apply ``work`` that treats each key on its own and takes several steps.
+
+    Ordinary keys are shuffled once, after which every step that groups by them runs in place. The rows
+    of heavy keys are not gathered. They go to ``heavy_work``, or else to ``work``, whose aggregations
+    then each combine their input before a shuffle of their own.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
-    total, largest = sizes.agg(F.sum(KEY_ROWS), F.max(KEY_ROWS)).first()
-    threshold = max(group_rows(rows.sparkSession), (total or 0) // MAX_HEAVY_KEYS)
-    return sizes.where(F.col(KEY_ROWS) > threshold) if (largest or 0) > threshold else None
+    heavy = heavy_keys(rows, keys)
+    if heavy is None:
+        return work(rows.repartition(*keys))
+    ordinary, large = (lookup(rows, F.broadcast(heavy), keys, how) for how in ("left_anti", "left_semi"))
+    return work(ordinary.repartition(*keys)).unionByName((heavy_work or work)(large))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -14,8 +14,9 @@ from loadtally.functions.outcomes import (
     volume_sums,
 )
 from loadtally.functions.times import utc_day
-from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, VALID_EVENTS_SQL, attempts, valid_task_events
+from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, VALID_EVENTS_SQL, is_attempt, valid_task_events
 from loadtally.operators.intervals import occupancy
+from loadtally.operators.skew import per_key
 from loadtally.sources.tables import read_table, read_tables
 
 # Further from the epoch than any real time, yet safe to subtract from one.
@@ -71,21 +72,22 @@ def wasted_work(events: DataFrame) -> DataFrame:
     Of all attempts of a task only the last success is useful. The rest failed or were superseded.
     """
     costs = ("ms", "bytes_read", "bytes_written")
-    tried = attempts(
-        events,
+    tried = events.where(is_attempt()).select(
         *TASK,
+        "event_id",
         F.when(succeeded(), F.col("finish_ms")).alias("succeeded_ms"),
         duration_ms().alias("ms"),
         F.zeroifnull("bytes_read").alias("bytes_read"),
         F.zeroifnull("bytes_written").alias("bytes_written"),
     )
-    success = F.when(F.col("succeeded_ms").isNotNull(), F.struct("succeeded_ms", "event_id", *costs))
-    by_task = tried.groupBy(*TASK).agg(
-        F.count("*").alias("attempts"),
-        F.max(success).alias("useful"),
-        *(F.sum(cost).alias(cost) for cost in costs),
-    )
-    by_app = by_task.groupBy("app_id").agg(
+
+    def sum_up(tries: DataFrame) -> DataFrame:
+        success = F.when(F.col("succeeded_ms").isNotNull(), F.struct("succeeded_ms", "event_id", *costs))
+        sums = (F.sum(cost).alias(cost) for cost in costs)
+        distinct = tries.dropDuplicates([*TASK, "event_id"])
+        return distinct.groupBy(*TASK).agg(F.count("*").alias("attempts"), F.max(success).alias("useful"), *sums)
+
+    by_app = per_key(tried, TASK, sum_up).groupBy("app_id").agg(
         F.sum("attempts").alias("attempts"),
         F.sum("ms").alias("task_ms"),
         (F.sum("attempts") - F.count("useful")).alias("wasted_attempts"),
@@ -101,19 +103,17 @@ def usage_rollup(runs: DataFrame, events: DataFrame) -> DataFrame:
     """
     measures = ("failures", "task_ms", "bytes_read", "bytes_written")
     sums = [F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures]
-    tried = attempts(
-        events,
-        "app_id",
-        utc_day("finish_ms").alias("day"),
-        failed().cast("int").alias("failures"),
-        duration_ms().alias("task_ms"),
-        "bytes_read",
-        "bytes_written",
+    tried = events.where(is_attempt()).withColumns(
+        {"day": utc_day("finish_ms"), "failures": failed().cast("int"), "task_ms": duration_ms()}
     )
+
+    def sum_up(tries: DataFrame) -> DataFrame:
+        distinct = tries.dropDuplicates(["app_id", "day", "event_id"])
+        return distinct.groupBy("app_id", "day").agg(F.count("*").alias("attempts"), *sums)
+
     levels = F.array(*map(F.lit, ("job_day", "job", "day", "all")))
     return (
-        tried.groupBy("app_id", "day")
-        .agg(F.count("*").alias("attempts"), *sums)
+        per_key(tried, ["app_id", "day"], sum_up)
         .join(runs.select("app_id", "app_name"), "app_id", "left")
         .fillna({"app_name": UNKNOWN})
         .cube("app_name", "day")

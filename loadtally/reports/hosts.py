@@ -1,14 +1,15 @@
 """Reports per host, over all applications."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import UNKNOWN, duration_ms, failed, succeeded
 from loadtally.functions.tags import host_tag
-from loadtally.operators.attempts import ATTEMPTS_SQL, attempts, distinct_events
+from loadtally.operators.attempts import ATTEMPTS_SQL, distinct_events, is_attempt
 from loadtally.operators.intervals import occupancy
-from loadtally.operators.skew import lookup
+from loadtally.operators.skew import lookup, per_key
 from loadtally.sources.tables import read_table
+from loadtally.sources.workspace import checkpoint
 
 # How Spark's description of a fetch failure begins: the executor and the host that held the data.
 _FETCH_SOURCE = r"^FetchFailed\(BlockManagerId\([^,]*, ([^,]*),"
@@ -23,14 +24,23 @@ def host_health(events: DataFrame) -> DataFrame:
 
     A host that merely served a broken job has a ``failure_ratio`` near 1. A faulty one is well above.
     """
-    served = (
-        attempts(events.where(F.col("host").isNotNull()), "app_id", "host", failed().alias("failed"))
-        .groupBy("app_id", "host")
-        .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
-    )
-    rates = served.groupBy("app_id").agg((F.sum("failures") / F.sum("attempts")).alias("app_rate"))
+
+    def by_host(tries: DataFrame) -> DataFrame:
+        served = tries.dropDuplicates(["app_id", "host", "event_id"]).groupBy("app_id", "host")
+        return served.agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures"))
+
+    def rate_in_place(tries: DataFrame) -> DataFrame:
+        app = Window.partitionBy("app_id")
+        return by_host(tries).withColumn("app_rate", F.sum("failures").over(app) / F.sum("attempts").over(app))
+
+    def rate_by_join(tries: DataFrame) -> DataFrame:
+        served = checkpoint(by_host(tries))
+        rates = served.groupBy("app_id").agg((F.sum("failures") / F.sum("attempts")).alias("app_rate"))
+        return lookup(served, rates, ["app_id"])
+
+    placed = events.where(is_attempt() & F.col("host").isNotNull())
     return (
-        lookup(served, rates, ["app_id"])
+        per_key(placed, ["app_id"], rate_in_place, heavy_work=rate_by_join)
         .groupBy("host")
         .agg(
             F.sum("attempts").alias("attempts"),
@@ -46,8 +56,8 @@ def host_health(events: DataFrame) -> DataFrame:
 def host_peak_concurrency(events: DataFrame) -> DataFrame:
     """The most attempts that ran at once on each host, when that was first so, and the time it was busy."""
     times = F.col("launch_ms").alias("from_ms"), F.col("finish_ms").alias("to_ms")
-    running = attempts(events.where(F.col("host").isNotNull()), "host", *times)
-    return occupancy(running, ["host"]).select(
+    running = events.where(is_attempt() & F.col("host").isNotNull()).select("event_id", "host", *times)
+    return occupancy(running, ["host"], identity="event_id").select(
         "host",
         F.col("intervals").alias("attempts"),
         "peak",

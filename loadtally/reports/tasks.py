@@ -1,35 +1,34 @@
 """Reports on single tasks and their stages: retries, stragglers and uneven input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadtally.functions.outcomes import SUCCESS, duration_ms, succeeded
-from loadtally.operators.attempts import (
-    ATTEMPTS_SQL,
-    LATEST_OF_TASK_SQL,
-    TASK,
-    attempts,
-    committed,
-    distinct_events,
-)
+from loadtally.functions.outcomes import duration_ms, succeeded
+from loadtally.operators.attempts import ATTEMPTS_SQL, LATEST_OF_TASK_SQL, STAGE, TASK, committed, is_attempt
 from loadtally.operators.median import with_median
+from loadtally.operators.skew import per_key
 from loadtally.sources.tables import read_table
 
-STAGE = ("app_id", "stage_id")
-
 
 def task_retries(events: DataFrame) -> DataFrame:
     """Every task that ran more than once: how each try ended, and what rescued it, if anything did.
 
-    A task's distinct attempts meet in one row because ``history`` spells them all out. Spark's own
-    retry limits keep them few, and repeated deliveries are dropped beforehand.
+    A task's distinct attempts end up in one row because ``history`` spells them all out. Repeated
+    deliveries, however many, are dropped before that, and so are the many tasks that ran only once.
     """
-    tried = attempts(events, *TASK, "launch_ms", "finish_ms", "reason", "host", "speculative")
-    success = F.when(F.col("reason") == SUCCESS, F.struct("finish_ms", "event_id", "speculative"))
-    tasks = tried.groupBy(*TASK).agg(
-        F.sort_array(F.collect_list(F.struct("launch_ms", "event_id", "reason", "host"))).alias("tries"),
-        F.min(success).alias("winner"),
-    )
+
+    def trace(tries: DataFrame) -> DataFrame:
+        success = F.when(succeeded(), F.struct("finish_ms", "event_id", "speculative"))
+        return tries.groupBy(*TASK).agg(
+            F.sort_array(F.collect_set(F.struct("launch_ms", "event_id", "reason", "host"))).alias("tries"),
+            F.min(success).alias("winner"),
+        )
+
+    def trace_if_repeated(tries: DataFrame) -> DataFrame:
+        return trace(tries.withColumn("rows", F.count("*").over(Window.partitionBy(*TASK))).where("rows > 1"))
+
+    columns = [*TASK, "event_id", "launch_ms", "finish_ms", "reason", "host", "speculative"]
+    tasks = per_key(events.where(is_attempt()).select(columns), TASK, trace_if_repeated, heavy_work=trace)
     result = (
         F.when(F.col("winner").isNull(), "never_succeeded")
         .when(F.col("winner.speculative"), "won_by_speculation")
@@ -48,11 +47,10 @@ def task_retries(events: DataFrame) -> DataFrame:
 
 def straggler_tasks(events: DataFrame, factor: float = 3) -> DataFrame:
     """Successful attempts that took more than ``factor`` times the exact median of their stage."""
-    successes = events.where(succeeded())
-    timed = distinct_events(successes, *STAGE, "host", duration_ms().alias("duration_ms"))
+    timed = events.where(succeeded()).select("event_id", *STAGE, "host", duration_ms().alias("duration_ms"))
     median = F.col("median_ms")
     return (
-        with_median(timed, STAGE, "duration_ms", "median_ms", sized_by=successes)
+        with_median(timed, STAGE, "duration_ms", "median_ms", lambda rows: rows.dropDuplicates([*STAGE, "event_id"]))
         .where((median > 0) & (F.col("duration_ms") > factor * median))
         .select(*timed.columns, median, (F.col("duration_ms") / median).alias("slowdown"))
     )
@@ -62,7 +60,7 @@ def stage_skew(events: DataFrame) -> DataFrame:
     """For each stage that read anything, how far its largest task's input exceeds the median task's."""
     measured = events.where(succeeded() & F.col("bytes_read").isNotNull())
     return (
-        with_median(committed(measured, "bytes_read"), STAGE, "bytes_read", "median", sized_by=measured)
+        with_median(measured, STAGE, "bytes_read", "median", lambda rows: committed(rows, "bytes_read"))
         .groupBy(*STAGE)
         .agg(
             F.count("*").alias("tasks"),

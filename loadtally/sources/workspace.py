@@ -10,20 +10,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadtally.sources.tables import write_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="loadtally-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadtally-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -33,9 +33,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from a copy in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and continue from a Parquet copy in the shared folder.
+
+    A written table has a true size, from which Spark picks its joins. ``DataFrame.checkpoint`` would
+    carry the estimate along, and in a loop that number grows until planning no longer ends.
+    """
+    return write_table(rows, fresh_folder(rows.sparkSession, "checkpoint"))
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
