@@ -13,11 +13,12 @@ from loadtally.functions.tags import MESSAGE_TAG_SQL
 from loadtally.metrics.counters import (
     COUNTER,
     GAUGE,
+    MESSAGE_FAMILIES,
     NAMESPACE,
     TAG_COLUMNS,
     elapsed_gauges,
     increments,
-    message_key,
+    outcome_key,
     sum_increments,
     with_tags,
 )
@@ -71,7 +72,8 @@ def read_log_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
 def message_counters(lines: DataFrame) -> DataFrame:
     """The two by-message counter families, straight from log lines."""
     failures = with_tags(task_ends(lines).where(failed()))
-    return failures.groupBy("app_id", message_key().alias("key")).agg(F.count("*").alias("value"))
+    key = outcome_key(MESSAGE_FAMILIES, "message_tag").alias("key")
+    return failures.groupBy("app_id", key).agg(F.count("*").alias("value"))
 
 
 def query_event_log_message_counters(spark: SparkSession, data_dir: str) -> DataFrame:

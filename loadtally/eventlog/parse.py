@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadtally.functions.json_lines import IS_JSON_OBJECT_SQL, with_json_struct
-from loadtally.functions.outcomes import VOLUMES, failed_otherwise
+from loadtally.functions.outcomes import VOLUMES
 from loadtally.sources.tables import SCHEMAS, read_table, write_table
 from loadtally.sources.workspace import fresh_folder
 
@@ -33,11 +33,54 @@ EVENT_FIELDS = """
         `Input Metrics` struct<`Bytes Read` bigint, `Records Read` bigint>,
         `Output Metrics` struct<`Bytes Written` bigint, `Records Written` bigint>>"""
 
-# What Spark puts after the reason when it describes a failure that has no details.
-_FIXED_DESCRIPTIONS = {
-    "TaskCommitDenied": " (Driver denied task commit)",
-    "TaskResultLost": " (result lost from block manager)",
-    "Resubmitted": " (resubmitted due to lost executor)",
+# The flat columns, from a parsed line in ``logged``.
+_LOGGED_COLUMNS = {
+    "readable": "logged IS NOT NULL",
+    "event": "logged.Event",
+    "app_name": f"if(logged.Event = '{APP_START}', logged.`App Name`, NULL)",
+    "start_ms": f"if(logged.Event = '{APP_START}', logged.`Timestamp`, NULL)",
+    "end_ms": f"if(logged.Event = '{APP_END}', logged.`Timestamp`, NULL)",
+    "driver_host": f"if(logged.Event = '{ENVIRONMENT}', logged.`Spark Properties`.`spark.driver.host`, NULL)",
+    "reason": f"if(logged.Event = '{TASK_END}', logged.`Task End Reason`.Reason, NULL)",
+    "ending": "logged.`Task End Reason`",
+    "stage_id": "logged.`Stage ID`",
+    "task_id": "logged.`Task Info`.`Task ID`",
+    "task_index": "logged.`Task Info`.`Index`",
+    "attempt": "logged.`Task Info`.Attempt",
+    "speculative": "logged.`Task Info`.Speculative",
+    "executor_id": "logged.`Task Info`.`Executor ID`",
+    "host": "logged.`Task Info`.Host",
+    "launch_ms": "logged.`Task Info`.`Launch Time`",
+    "finish_ms": "logged.`Task Info`.`Finish Time`",
+    "bytes_read": "logged.`Task Metrics`.`Input Metrics`.`Bytes Read`",
+    "records_read": "logged.`Task Metrics`.`Input Metrics`.`Records Read`",
+    "bytes_written": "logged.`Task Metrics`.`Output Metrics`.`Bytes Written`",
+    "records_written": "logged.`Task Metrics`.`Output Metrics`.`Records Written`",
+}
+
+# A log holds neither the exception nor Spark's one-line description of other failures. Both are
+# rebuilt from the fields in ``ending`` and from ``causes``, the "class: message" lines of its trace.
+_CAUSE_LINE = r"(?dm)^Caused by: (.*)"
+_FAILURE_COLUMNS = {
+    "exception_class": "ending.`Class Name`",
+    "has_exception": "ending.`Class Name` IS NOT NULL",
+    "exception_message": "if(ending.`Class Name` IS NULL, NULL, ending.Description)",
+    "has_cause": "get(causes, 0) IS NOT NULL",
+    "cause_message": "get(split(get(causes, 0), ': ', 2), 1)",
+    "error_string": """reason || CASE reason
+        WHEN 'Success' THEN NULL
+        WHEN 'ExceptionFailure' THEN NULL
+        WHEN 'TaskKilled' THEN concat_ws('', ' (', ending.`Kill Reason`, ')')
+        WHEN 'ExecutorLostFailure' THEN concat_ws(
+            '', ' (executor ', ending.`Executor ID`, ' exited)', ' Reason: ' || ending.`Loss Reason`)
+        WHEN 'FetchFailed' THEN concat_ws(
+            '', '(BlockManagerId(', ending.`Block Manager Address`.`Executor ID`, ', ',
+            nullif(ending.`Block Manager Address`.Host, '')
+                || concat_ws('', ', ', ending.`Block Manager Address`.Port, '))'))
+        WHEN 'TaskCommitDenied' THEN ' (Driver denied task commit)'
+        WHEN 'TaskResultLost' THEN ' (result lost from block manager)'
+        WHEN 'Resubmitted' THEN ' (resubmitted due to lost executor)'
+        ELSE '' END""",
 }
 _FOLDER_PREFIX = "eventlog_v2_"
 
@@ -61,71 +104,13 @@ def log_events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
             wanted |= F.col("line").contains(word)
         in_logs = in_logs.withColumn("line", F.when(wanted, F.col("line")))
 
-    logged = F.col("logged")
-    kind = logged["Event"]
-    return with_json_struct(in_logs, "line", EVENT_FIELDS, "logged").select(
-        *in_logs.columns,
-        logged.isNotNull().alias("readable"),
-        kind.alias("event"),
-        F.when(kind == APP_START, logged["App Name"]).alias("app_name"),
-        F.when(kind == APP_START, logged["Timestamp"]).alias("start_ms"),
-        F.when(kind == APP_END, logged["Timestamp"]).alias("end_ms"),
-        F.when(kind == ENVIRONMENT, logged["Spark Properties"]["spark.driver.host"]).alias("driver_host"),
-        *(value.alias(name) for name, value in _task_fields(logged).items()),
-    )
-
-
-def causes(stack_trace: Column) -> Column:
-    """The ``class: message`` text of each cause in a stack trace, from the direct one to the root."""
-    return F.regexp_extract_all(F.coalesce(stack_trace, F.lit("")), F.lit(r"(?dm)^Caused by: (.*)"))
-
-
-def _task_fields(logged: Column) -> dict[str, Column]:
-    info, ending, metrics = logged["Task Info"], logged["Task End Reason"], logged["Task Metrics"]
-    has_exception = ending["Class Name"].isNotNull()
-    direct_cause = F.when(has_exception, F.get(causes(ending["Full Stack Trace"]), 0))
-    return {
-        "task_id": info["Task ID"],
-        "stage_id": logged["Stage ID"],
-        "task_index": info["Index"],
-        "attempt": info["Attempt"],
-        "speculative": info["Speculative"],
-        "executor_id": info["Executor ID"],
-        "host": info["Host"],
-        "launch_ms": info["Launch Time"],
-        "finish_ms": info["Finish Time"],
-        "reason": F.when(logged["Event"] == TASK_END, ending["Reason"]),
-        "has_exception": has_exception,
-        "exception_class": ending["Class Name"],
-        "exception_message": F.when(has_exception, ending["Description"]),
-        "stack_trace": ending["Full Stack Trace"],
-        "has_cause": direct_cause.isNotNull(),
-        "cause_message": F.get(F.split(direct_cause, ": ", 2), 1),
-        "error_string": _error_string(ending),
-        "bytes_read": metrics["Input Metrics"]["Bytes Read"],
-        "records_read": metrics["Input Metrics"]["Records Read"],
-        "bytes_written": metrics["Output Metrics"]["Bytes Written"],
-        "records_written": metrics["Output Metrics"]["Records Written"],
-    }
-
-
-def _error_string(ending: Column) -> Column:
-    """The log holds a failure's fields but not Spark's one-line description, so that is rebuilt."""
-
-    def filled(template: str, *values: Column) -> Column:
-        return F.format_string(template, *(F.coalesce(value, F.lit("")) for value in values))
-
-    reason, server = ending["Reason"], ending["Block Manager Address"]
-    address = F.when(server["Host"] != "", filled("%s, %s))", server["Host"], server["Port"]))
-    loss = F.concat(F.lit(" Reason: "), ending["Loss Reason"])
-    details = (
-        F.when(reason == "TaskKilled", filled(" (%s)", ending["Kill Reason"]))
-        .when(reason == "ExecutorLostFailure", filled(" (executor %s exited)%s", ending["Executor ID"], loss))
-        .when(reason == "FetchFailed", filled("(BlockManagerId(%s, %s", server["Executor ID"], address))
+    trace = F.expr("if(ending.`Class Name` IS NULL, '', coalesce(ending.`Full Stack Trace`, ''))")
+    return (
+        with_json_struct(in_logs, "line", EVENT_FIELDS, "logged")
+        .selectExpr(*in_logs.columns, *(f"{value} AS {name}" for name, value in _LOGGED_COLUMNS.items()))
+        .withColumn("causes", F.regexp_extract_all(trace, F.lit(_CAUSE_LINE)))
+        .selectExpr("* EXCEPT (ending)", *(f"{value} AS {name}" for name, value in _FAILURE_COLUMNS.items()))
     )
-    for name, description in _FIXED_DESCRIPTIONS.items():
-        details = details.when(reason == name, description)
-    return F.when(failed_otherwise(reason), F.concat(reason, details.otherwise("")))
 
 
 def task_ends(lines: DataFrame) -> DataFrame:

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.eventlog.parse import LOG_EVENTS_SQL, causes, log_events
+from loadtally.eventlog.parse import LOG_EVENTS_SQL, log_events
 from loadtally.functions.outcomes import EXCEPTION, threw
 from loadtally.sources.tables import read_table
 
 
 def root_causes(lines: DataFrame) -> DataFrame:
     """Count exceptions by the class that was thrown and the class at the end of its chain of causes."""
-    root = F.coalesce(F.substring_index(F.try_element_at("causes", F.lit(-1)), ":", 1), "thrown_class")
+    root = F.coalesce(F.substring_index(F.try_element_at("causes", F.lit(-1)), ":", 1), "exception_class")
     return (
         log_events(lines, mentioning=(EXCEPTION,))
         .where(threw() & F.col("has_exception"))
-        .withColumns({"thrown_class": F.col("exception_class"), "causes": causes(F.col("stack_trace"))})
-        .groupBy("thrown_class", root.alias("root_class"))
+        .groupBy(F.col("exception_class").alias("thrown_class"), root.alias("root_class"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_distinct("app_id").alias("apps"),

@@ -42,9 +42,9 @@ def threw() -> Column:
     return F.col("reason") == EXCEPTION
 
 
-def failed_otherwise(reason: Column | None = None) -> Column:
+def failed_otherwise() -> Column:
     """Whether the attempt was killed, lost or refused; null without a reason."""
-    return ~(F.col("reason") if reason is None else reason).isin(SUCCESS, EXCEPTION)
+    return ~F.col("reason").isin(SUCCESS, EXCEPTION)
 
 
 def outcome() -> Column:

@@ -19,7 +19,7 @@ from loadtally.metrics.counters import (
     COUNTER,
     ELAPSED_FAMILY,
     GAUGE,
-    STATUS_PREFIX,
+    STATUS_FAMILIES,
     VOLUME_FAMILIES,
     elapsed_gauges,
     increments,
@@ -104,8 +104,8 @@ def run_totals(registry: MetricsRegistry, report: LoadReport) -> DataFrame:
         .agg(
             F.lit(report.records).cast("bigint").alias("records_observed"),
             *(total(VOLUME_FAMILIES[volume]).alias(volume) for volume in volumes),
-            total(STATUS_PREFIX + SUCCESS).alias("successful_attempts"),
-            total(STATUS_PREFIX + EXCEPTION, STATUS_PREFIX + OTHER_FAILURE).alias("failed_attempts"),
+            total(STATUS_FAMILIES[SUCCESS]).alias("successful_attempts"),
+            total(STATUS_FAMILIES[EXCEPTION], STATUS_FAMILIES[OTHER_FAILURE]).alias("failed_attempts"),
             total(ELAPSED_FAMILY).alias("elapsed_ms"),
         )
     )

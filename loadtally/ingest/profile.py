@@ -41,3 +41,9 @@ def query_approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``feed_records`` and profile its scalar columns on the way."""
     load = Load(PathSource(table_path(data_dir, "feed_records")), PathSink(fresh_folder(spark, "feed")))
     return run_profiled(spark, load, FEED_COLUMNS)
+
+
+EXACT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) FROM feed_records"
+    for name in FEED_COLUMNS
+)

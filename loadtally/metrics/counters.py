@@ -8,10 +8,21 @@ A key is ``<family>.<tag>``. Every event with a reason counts, also one that was
   attempts are included, so these measure work done and not rows committed.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.functions.outcomes import SUCCESS, UNKNOWN, VOLUMES, error_message, failed, outcome, volume_sums
+from loadtally.functions.outcomes import (
+    EXCEPTION,
+    OTHER_FAILURE,
+    SUCCESS,
+    UNKNOWN,
+    error_message,
+    failed,
+    outcome,
+    volume_sums,
+)
 from loadtally.functions.tags import first_label, host_tag, message_tag
 from loadtally.ingest.load import Load, LoadReport
 from loadtally.operators.attempts import VALID_EVENTS_SQL, valid_task_events
@@ -22,8 +33,15 @@ from loadtally.sources.writers import PathSink, Writer
 
 # The names under which dashboards know the metrics. The gauge holds milliseconds despite its name.
 NAMESPACE = "custom_metrics"
-STATUS_PREFIX = "TaskStatus_"
-MESSAGE_SUFFIX = "Msg"
+STATUS_FAMILIES = {
+    SUCCESS: "TaskStatus_Success",
+    EXCEPTION: "TaskStatus_ExceptionFailure",
+    OTHER_FAILURE: "TaskStatus_TaskFailedReason",
+}
+MESSAGE_FAMILIES = {
+    EXCEPTION: "TaskStatus_ExceptionFailureMsg",
+    OTHER_FAILURE: "TaskStatus_TaskFailedReasonMsg",
+}
 VOLUME_FAMILIES = {
     "bytes_read": "Task_input_bytesRead",
     "records_read": "Task_input_recordsRead",
@@ -38,14 +56,8 @@ TAG_COLUMNS = ("outcome", "host_tag", "message_tag")
 
 def with_tags(events: DataFrame) -> DataFrame:
     """Add ``outcome``, ``host_tag``, ``error_message`` and ``message_tag``; the last two for failures."""
-    return events.withColumns(
-        {
-            "outcome": outcome(),
-            "host_tag": host_tag(),
-            "error_message": error_message(),
-            "message_tag": F.when(failed(), message_tag(error_message())),
-        }
-    )
+    described = events.withColumns({"outcome": outcome(), "host_tag": host_tag(), "error_message": error_message()})
+    return described.withColumn("message_tag", F.when(failed(), message_tag("error_message")))
 
 
 def tagged_task_events(events: DataFrame) -> DataFrame:
@@ -53,9 +65,10 @@ def tagged_task_events(events: DataFrame) -> DataFrame:
     return with_tags(valid_task_events(events))
 
 
-def message_key() -> Column:
-    """The by-message key of a tagged failure."""
-    return F.concat(F.lit(STATUS_PREFIX), "outcome", F.lit(f"{MESSAGE_SUFFIX}."), "message_tag")
+def outcome_key(families: Mapping[str, str], tag: str) -> Column:
+    """The key of a tagged row in the family of its outcome; null if that outcome has no family."""
+    prefixes = F.create_map(*(F.lit(text) for name, family in families.items() for text in (name, f"{family}.")))
+    return F.concat(F.try_element_at(prefixes, "outcome"), tag)
 
 
 def increments(tagged: DataFrame, keep: list[str], attempts: Column | None = None) -> DataFrame:
@@ -64,17 +77,16 @@ def increments(tagged: DataFrame, keep: list[str], attempts: Column | None = Non
     A row may be the sum of several ``attempts`` with the same tags.
     """
 
-    def pair(value: Column, *key_parts: Column | str) -> Column:
-        return F.struct(F.concat(*key_parts).alias("key"), value.cast("bigint").alias("value"))
+    def pair(key: Column, value: Column) -> Column:
+        return F.struct(key.alias("key"), value.cast("bigint").alias("value"))
 
     attempts = F.lit(1) if attempts is None else attempts
-    failures = F.when(F.col("outcome") != SUCCESS, attempts)
     pairs = F.array(
-        pair(attempts, F.lit(STATUS_PREFIX), "outcome", F.lit("."), "host_tag"),
-        pair(failures, message_key()),
-        *(pair(F.col(volume), F.lit(f"{VOLUME_FAMILIES[volume]}."), "host_tag") for volume in VOLUMES),
+        pair(outcome_key(STATUS_FAMILIES, "host_tag"), attempts),
+        pair(outcome_key(MESSAGE_FAMILIES, "message_tag"), attempts),
+        *(pair(F.concat(F.lit(f"{family}."), "host_tag"), F.col(volume)) for volume, family in VOLUME_FAMILIES.items()),
     )
-    return tagged.select(*keep, F.inline(pairs)).where(F.col("value").isNotNull())
+    return tagged.select(*keep, F.inline(pairs)).dropna(subset=["key", "value"])
 
 
 def sum_increments(pairs: DataFrame) -> DataFrame:

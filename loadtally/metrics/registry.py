@@ -1,13 +1,10 @@
 """A stored metrics registry: counters add up, and gauges keep their last setting."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.metrics.counters import COUNTER, GAUGE, NAMESPACE
-from loadtally.operators.repeats import unseen
-from loadtally.sources.stored import BatchTable, MergeTable
+from loadtally.sources.stored import DistinctTable, MergeTable
 from loadtally.sources.tables import SCHEMAS
 
 _ENTRY_SCHEMA = """
@@ -19,9 +16,11 @@ class MetricsRegistry:
     """One entry per application, kind and key, kept current from batches of ``metric_updates``."""
 
     def __init__(self, spark: SparkSession, path: str, namespace: str = NAMESPACE):
-        self.namespace = namespace
-        self.journal = BatchTable(spark, f"{path}/{namespace}/journal", SCHEMAS["metric_updates"])
-        self.entries = MergeTable(spark, f"{path}/{namespace}/entries", _ENTRY_SCHEMA, _fold_entries)
+        self.namespace, folder = namespace, f"{path}/{namespace}"
+        self.journal = DistinctTable(
+            spark, f"{folder}/journal", SCHEMAS["metric_updates"], ["app_id", "seq"], clustered_by="sent_ms"
+        )
+        self.entries = MergeTable(spark, f"{folder}/entries", _ENTRY_SCHEMA, _fold_entries)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge updates that may have come before, in this batch or any other. Each takes effect once.
@@ -29,13 +28,11 @@ class MetricsRegistry:
         New updates go into the journal first, and the entries follow from the journal. If the process
         dies between the two, the next call catches up.
         """
-        known_kinds = updates.where(F.col("kind").isin(COUNTER, GAUGE))
-        new = unseen(known_kinds, self.journal.read(), ["app_id", "seq"], clustered_by="sent_ms")
-        self.journal.append(uuid.uuid4().hex, new)
+        self.journal.add(updates.where(F.col("kind").isin(COUNTER, GAUGE)))
         merged = set(self.entries.batches())
         for batch in self.journal.batches():
             if batch not in merged:
-                self.publish(batch, self.journal.read_batch(batch))
+                self.publish(batch, self.journal.read_batches([batch]))
 
     def publish(self, batch: str, updates: DataFrame) -> None:
         """Merge updates that are known to be distinct, once per ``batch`` name and without the journal."""

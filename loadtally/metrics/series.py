@@ -68,3 +68,10 @@ FROM (
     SELECT app_id, key, floor(sent_ms / 60000)::BIGINT * 60000 AS minute_ms, sum(value)::BIGINT AS increment
     FROM (SELECT DISTINCT * FROM metric_updates WHERE kind = 'counter') GROUP BY ALL)
 """
+
+EXACT_KEY_CARDINALITY_SQL = """
+SELECT split_part(key, '.', 1) AS family, period, count(*) AS updates, count(DISTINCT key) AS distinct_keys,
+       count(DISTINCT (app_id, key)) AS distinct_series
+FROM (SELECT *, unnest([strftime(epoch_ms(sent_ms), '%Y-%m-%d'), 'all']) AS period FROM metric_updates)
+GROUP BY ALL
+"""

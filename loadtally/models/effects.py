@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadtally.operators.attempts import distinct_events
 from loadtally.operators.skew import Dimension
 from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
 
@@ -56,17 +57,22 @@ def fit_effects(
 
 def add_effects(rows: DataFrame, effects: list[Dimension]) -> DataFrame:
     """Add each row's effects to its ``score``. Null is a value like any other; an unseen one adds nothing."""
+    scored, total = rows, F.col("score") + F.zeroifnull("_effect")
     for effect in effects:
-        rows = effect.onto(rows).withColumn("score", F.col("score") + F.zeroifnull("_effect")).drop("_effect")
-    return rows
+        scored = effect.onto(scored, sized_by=rows).withColumn("score", total).drop("_effect")
+    return scored
 
 
-def past_and_recent(examples: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give task examples their job's ``app_name``, and split off the last quarter of the launch times.
+def past_and_recent(runs: DataFrame, events: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Each event once, with ``columns`` and its job's ``app_name``, split before the last quarter of the time.
 
-    Splitting by time tests a model the way it is used: on attempts that come after all it has seen.
+    Splitting by launch time tests a model the way it is used: on attempts after all it has seen.
     """
+    examples = distinct_events(events, "app_id", "launch_ms", *columns)
+    named = Dimension(runs.select("app_id", "app_name"), "app_id").onto(examples, sized_by=events)
     first, last = F.min("launch_ms"), F.max("launch_ms")
-    examples, cut = checkpoint_and_measure(examples, first + F.shiftright((last - first) * 3, 2))
-    examples = Dimension(runs.select("app_id", "app_name"), "app_id").onto(examples)
+    examples, cut = checkpoint_and_measure(named.drop("app_id"), first + F.shiftright((last - first) * 3, 2))
     return examples.where(F.col("launch_ms") < cut), examples.where(F.col("launch_ms") >= cut)
+
+
+IS_RECENT_SQL = "launch_ms >= min(launch_ms) OVER () + (max(launch_ms) OVER () - min(launch_ms) OVER ()) * 3 // 4"

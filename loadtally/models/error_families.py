@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import error_message, failed
+from loadtally.operators.attempts import VALID_EVENTS_SQL
 from loadtally.operators.graphs import connected_components
 from loadtally.operators.skew import lookup
 from loadtally.sources.tables import read_table
@@ -117,3 +118,9 @@ def _similar_templates(templates: DataFrame, min_similarity: float) -> DataFrame
 def query_error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """`error_families` of ``task_events``."""
     return error_families(read_table(spark, data_dir, "task_events"))
+
+
+MESSAGE_COUNTS_SQL = f"""
+SELECT coalesce(message, '') AS message, count(*) AS failures
+FROM {VALID_EVENTS_SQL} WHERE reason <> 'Success' GROUP BY ALL
+"""

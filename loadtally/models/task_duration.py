@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import VOLUMES, duration_ms, succeeded
-from loadtally.models.effects import DIGITS, IDENTITY, add_effects, fit_effects, past_and_recent
-from loadtally.operators.attempts import distinct_events
+from loadtally.models.effects import DIGITS, IDENTITY, IS_RECENT_SQL, add_effects, fit_effects, past_and_recent
+from loadtally.operators.attempts import ATTEMPTS_SQL
 from loadtally.sources.tables import read_tables
 
 _PRIORS = {"app_name": 5, "host": 5}
@@ -53,11 +53,16 @@ def _features() -> list[Column]:
 def forecast_durations(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Learn from the earlier successes, and set each recent one's predicted time beside the real one."""
     timed = events.withColumn("duration_ms", duration_ms()).where(succeeded() & (F.col("duration_ms") > 0))
-    examples = distinct_events(timed, "app_id", "host", "launch_ms", "duration_ms", *VOLUMES)
-    past, recent = past_and_recent(examples, runs)
+    past, recent = past_and_recent(runs, timed, "host", "duration_ms", *VOLUMES)
     return TaskDurationModel(past).predict(recent).select("event_id", "duration_ms", "predicted_ms")
 
 
 def query_task_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_durations` of ``app_runs`` and ``task_events``."""
     return forecast_durations(*read_tables(spark, data_dir, "app_runs", "task_events"))
+
+
+DURATION_EXAMPLES_SQL = f"""
+SELECT event_id, duration_ms, {IS_RECENT_SQL} AS recent
+FROM {ATTEMPTS_SQL} WHERE reason = 'Success' AND duration_ms > 0
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import failed
-from loadtally.models.effects import LOG_ODDS, add_effects, fit_effects, past_and_recent
-from loadtally.operators.attempts import attempts
+from loadtally.models.effects import IS_RECENT_SQL, LOG_ODDS, add_effects, fit_effects, past_and_recent
+from loadtally.operators.attempts import ATTEMPTS_SQL, is_attempt
 from loadtally.sources.tables import read_tables
 
 # A job's failures come in clumps, from single bad runs, so it takes more of them to be believed.
@@ -37,11 +37,14 @@ def _with_kind(tries: DataFrame) -> DataFrame:
 
 def forecast_failures(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Learn from the earlier attempts, and set each recent one's predicted chance beside what happened."""
-    examples = attempts(events, "app_id", "host", "attempt", "speculative", "launch_ms", failed().alias("failed"))
-    past, recent = past_and_recent(examples, runs)
+    columns = "host", "attempt", "speculative", failed().alias("failed")
+    past, recent = past_and_recent(runs, events.where(is_attempt()), *columns)
     return TaskFailureModel(past).predict(recent).select("event_id", "failed", "probability")
 
 
 def query_task_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """`forecast_failures` of ``app_runs`` and ``task_events``."""
     return forecast_failures(*read_tables(spark, data_dir, "app_runs", "task_events"))
+
+
+FAILURE_EXAMPLES_SQL = f"SELECT event_id, reason <> 'Success' AS failed, {IS_RECENT_SQL} AS recent FROM {ATTEMPTS_SQL}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadtally.operators.skew import lookup
-from loadtally.sources.workspace import checkpoint_and_measure
+from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,56 +78,50 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     # Lengths are doubles while the passes run, because they double without end on a cycle.
     candidates = edges.unionByName(every_node, allowMissingColumns=True).where(F.col("dst").isNotNull())
     candidates = candidates.withColumn("length", length.cast("double"))
+    leading_in = [
+        F.count("src").alias("predecessors"),
+        F.max(F.when(~between_nodes, length)).alias("head_start"),
+        F.max("src").alias("origin"),
+        F.max(F.when(between_nodes, length)).alias("from_origin"),
+    ]
+    bypasses = F.array(
+        F.struct(F.lit(None).alias("src"), (length + F.col("head_start")).alias("length")),
+        F.struct(F.col("origin").alias("src"), (length + F.col("from_origin")).alias("length")),
+    )
+    redrawn = F.inline(F.when(F.col("predecessors") <= 1, bypasses).otherwise(F.array(F.struct("src", "length"))))
     before = None
     while True:
         longest = candidates.groupBy("dst", "src").agg(F.max(length).alias("length"))
-        edges, remaining = checkpoint_and_measure(longest, F.count_if(between_nodes))
-        nodes = edges.groupBy(F.col("dst").alias("node")).agg(
-            F.count("src").alias("predecessors"),
-            F.max(F.when(~between_nodes, length)).alias("head_start"),
-            F.max("src").alias("origin"),
-            F.max(F.when(between_nodes, length)).alias("from_origin"),
-        )
+        edges, remaining = checkpoint_and_measure(longest, F.count("src"))
+        nodes = edges.groupBy("dst").agg(*leading_in)
         if remaining in (0, before):
-            settled = nodes.where(F.col("predecessors") == 0)
-            return settled.select("node", F.col("head_start").cast("bigint").alias("length"))
+            settled = nodes.where("predecessors = 0")
+            return settled.select(F.col("dst").alias("node"), F.col("head_start").cast("bigint").alias("length"))
         before = remaining
-
-        passable = nodes.where(F.col("predecessors") <= 1).withColumnRenamed("node", "src")
-        redrawn = F.array(
-            F.struct(F.lit(None).alias("src"), (length + F.col("head_start")).alias("length")),
-            F.struct(F.col("origin").alias("src"), (length + F.col("from_origin")).alias("length")),
-        )
-        unchanged = F.array(F.struct("src", "length"))
-        candidates = (
-            lookup(edges, passable, ["src"])
-            .select("dst", F.inline(F.when(F.col("head_start").isNull(), unchanged).otherwise(redrawn)))
-            .where(length.isNotNull())
-        )
+        leaving = lookup(edges, nodes.withColumnRenamed("dst", "src"), ["src"])
+        candidates = leaving.select("dst", redrawn).dropna(subset="length")
 
 
-def cycle_edges(edges: DataFrame) -> DataFrame:
+def cycle_edges(edges: DataFrame, few: int = 2000) -> DataFrame:
     """The distinct edges that lie on a cycle.
 
     Every node gets the least-ranked node that reaches it and the least-ranked node that it reaches.
     The ends of an edge on a cycle agree in both, so other edges are dropped. Where the two labels are
-    the same node, the edge is on a cycle through it. What is still undecided goes again.
+    the same node, the edge is on a cycle through it. What is still undecided goes again, until so
+    ``few`` edges are left that it is quicker to work out which of their ends reach each other.
     """
-    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("length"))
-    dead_ends = longest_chains(backwards).withColumnRenamed("node", "dst")
-    undecided = lookup(edges.select("src", "dst"), dead_ends, ["dst"], "left_anti").distinct()
-    found = undecided.where(F.lit(False))
-    seed = 0
-    while True:
-        undecided, remaining = checkpoint_and_measure(undecided)
-        if not remaining:
-            return found
-        labelled = _label_both_ends(undecided, _least_relatives(undecided, seed))
-        agreeing = labelled.where(F.col("src_label") == F.col("dst_label"))
+    src, dst = F.col("src"), F.col("dst")
+    undecided, remaining = checkpoint_and_measure(edges.select(src, dst).distinct())
+    found = undecided.where(src == dst)
+    while remaining > few:
+        dead_ends = longest_chains(undecided.toDF("dst", "src").withColumn("length", F.lit(1)))
+        core = checkpoint(lookup(undecided.where(src != dst), dead_ends.toDF("dst", "length"), ["dst"], "left_anti"))
+        agreeing = _label_both_ends(core, _least_relatives(core, seed=remaining)).where("src_label = dst_label")
         closed = F.col("src_label.ancestor") == F.col("src_label.descendant")
-        found = found.unionByName(agreeing.where(closed).select("src", "dst"))
-        undecided = agreeing.where(~closed).select("src", "dst")
-        seed += 1
+        found = found.union(agreeing.where(closed).select(src, dst))
+        undecided, remaining = checkpoint_and_measure(agreeing.where(~closed).select(src, dst))
+    ways_back = shortest_hops(undecided).select(dst.alias("src"), src.alias("dst"))
+    return found.union(undecided.join(ways_back, ["src", "dst"], "left_semi"))
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:

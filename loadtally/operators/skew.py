@@ -80,11 +80,14 @@ class Dimension:
         limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.small = size <= int(limit)
 
-    def onto(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the facts of their keys, or nulls."""
+    def onto(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the facts of their keys, or nulls.
+
+        Heavy keys are looked for in ``sized_by``, if given: an earlier, cheaper form of the same rows.
+        """
         if self.small:
             return lookup(rows, F.broadcast(self.facts), self.keys)
-        heavy = heavy_keys(rows, self.keys)
+        heavy = heavy_keys(rows if sized_by is None else sized_by, self.keys)
         if heavy is None:
             return lookup(rows, self.facts, self.keys)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import UNKNOWN, duration_ms, failed, succeeded
 from loadtally.functions.tags import host_tag
-from loadtally.operators.attempts import ATTEMPTS_SQL, distinct_events, is_attempt
+from loadtally.operators.attempts import ATTEMPTS_SQL, VALID_EVENTS_SQL, distinct_events, is_attempt
 from loadtally.operators.intervals import occupancy
 from loadtally.operators.skew import lookup, per_key
 from loadtally.sources.tables import read_table
@@ -150,3 +150,8 @@ SELECT CASE WHEN starts_with(parts[1], 'FetchFailed(BlockManagerId(') AND starts
 FROM (SELECT *, string_split(error_string, ',') AS parts FROM {ATTEMPTS_SQL} WHERE reason = 'FetchFailed')
 GROUP BY ALL
 """
+
+SORTED_DURATIONS_SQL = f"""
+SELECT host_tag, list_sort(list(duration_ms)) AS durations
+FROM {VALID_EVENTS_SQL} WHERE reason = 'Success' GROUP BY host_tag
+"""

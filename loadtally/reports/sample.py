@@ -24,3 +24,6 @@ def query_task_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = sample_task_events(read_table(spark, data_dir, "task_events"))
     stored = write_table(sample, fresh_folder(spark, "task-event-sample"))
     return stored.select("event_id", "app_id", "reason", "weight")
+
+
+SAMPLED_POPULATION_SQL = "SELECT DISTINCT event_id, app_id, reason FROM task_events WHERE reason IS NOT NULL"

@@ -1,20 +1,21 @@
 """Parquet tables that grow batch by batch and take each batch exactly once.
 
-Every batch is one Spark write into a folder of its own, and counts from the moment Spark puts its
-``_SUCCESS`` marker there. The rows and the record of having applied them thus appear together: a
-write that dies is never read, and a batch that comes again is skipped. A table has one writer at a
-time, and no file is ever changed or deleted.
+Every batch is one Spark write into a folder of its own, and counts from the moment an empty marker
+of the same name appears in ``_commits``. The rows and the record of having applied them thus appear
+together: a write that dies is never read, and a batch that comes again is skipped. A table has one
+writer at a time, and no file is ever changed or deleted.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadtally.sources.workspace import matching_paths
+from loadtally.sources.workspace import create_marker, names_in
 
 _DELTA, _SNAPSHOT = "delta", "snapshot"
 
@@ -48,30 +49,29 @@ class BatchTable:
         """The table as it is now; later batches do not change the result."""
         return self._read(self._live(self._commits()))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._read([commit for commit in self._commits() if commit.batch == batch])
+    def read_batches(self, batches: Collection[str]) -> DataFrame:
+        """The rows that these batches wrote."""
+        return self._read([commit for commit in self._commits() if commit.batch in batches])
 
     def superseded_folders(self) -> list[str]:
-        """Folders whose Parquet files may be expired. Their markers must stay as the record of batches."""
+        """Folders that the table no longer needs. They may be expired once no reader is using them."""
         commits = self._commits()
         return [commit.folder for commit in commits[: len(commits) - len(self._live(commits))]]
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in matching_paths(self.spark, self.path, "commit=*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            number, kind, _, batch = name.removeprefix("commit=").split("-", 3)
-            commits.append(_Commit(int(number), kind, unquote(batch), f"{self.path}/{name}"))
+        for name in names_in(self.spark, f"{self.path}/_commits"):
+            number, kind, _, batch = name.split("-", 3)
+            commits.append(_Commit(int(number), kind, unquote(batch), f"{self.path}/commit={name}"))
         return sorted(commits)
 
     def _commit(self, commits: list[_Commit], kind: str, batch: str, rows: DataFrame) -> bool:
         if any(commit.batch == batch for commit in commits):
             return False
         number = commits[-1].number + 1 if commits else 0
-        name = f"commit={number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
+        rows.write.parquet(f"{self.path}/commit={name}")
+        create_marker(self.spark, f"{self.path}/_commits/{name}")
         return True
 
     @staticmethod
@@ -83,6 +83,34 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
 
 
+class DistinctTable(BatchTable):
+    """A table that holds each row once, however often and however late it is delivered.
+
+    Rows with equal ``keys`` must be copies. ``clustered_by`` is a non-null integer column that grows
+    roughly with arrival time. A batch is named after its range in that column and compared only with
+    batches whose range overlaps, so the check does not grow with the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], clustered_by: str
+    ):
+        super().__init__(spark, path, schema)
+        self.keys, self.clustered_by = list(keys), clustered_by
+
+    def add(self, rows: DataFrame) -> None:
+        """Append those of ``rows`` that the table lacks."""
+        low, high = rows.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
+        if low is None:
+            return
+        commits = self._commits()
+        ranges = ((commit, *map(int, commit.batch.split("_")[:2])) for commit in commits)
+        new = rows.dropDuplicates(self.keys)
+        if overlapping := [commit for commit, first, last in ranges if first <= high and low <= last]:
+            known = self._read(overlapping).where(F.col(self.clustered_by).between(low, high))
+            new = new.join(known, self.keys, "left_anti").select(rows.columns)
+        self._commit(commits, _DELTA, f"{low}_{high}_{len(commits)}", new)
+
+
 class MergeTable(BatchTable):
     """A keyed table whose batches are combined by ``fold``.
 

@@ -4,9 +4,11 @@ Everything here outlives the loss of an executor. Nothing is ever deleted from i
 under a retention policy.
 """
 
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,23 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column | None = None) -> tu
     return saved, observation.get["measure"] or 0
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, on any file system that Spark can read."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    found = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder on any file system that Spark can read; none if it does not exist."""
+    files, path = _locate(spark, folder)
+    if not files.exists(path):
+        return []
+    # A long listing crosses over from the JVM in one call, as "{scheme:/folder/a,scheme:/folder/b}".
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(r"/([^/]+)(?=,[\w+.-]+:/|\}\Z)", listing))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder if need be. The file must not exist yet."""
+    files, marker = _locate(spark, path)
+    files.create(marker, False).close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

@@ -11,6 +11,7 @@ from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import fresh_folder
 from loadtally.streaming.jobs import RunningAggregate
 from loadtally.streaming.replay import replay
+from loadtally.streaming.session import stream_session
 
 
 class RunningCounters(RunningAggregate):
@@ -37,7 +38,7 @@ class ApplicationMonitor(RunningAggregate):
 
     def source(self, inbox: str, **options: str) -> DataFrame:
         """The lines of the rolled log files that arrive below ``inbox``."""
-        return stream_log_lines(self.spark, inbox, **options)
+        return stream_log_lines(stream_session(self.spark), inbox, **options)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = F.col("reason").isNotNull()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadtally.sources.stored import MergeTable
+from loadtally.streaming.session import stream_session
 
 
 class StreamJob(ABC):
@@ -27,7 +28,7 @@ class StreamJob(ABC):
 
     def source(self, inbox: str, **options: str) -> DataFrame:
         """The Parquet files that arrive below ``inbox``. Options such as ``maxBytesPerTrigger`` pass on."""
-        reader = self.spark.readStream.schema(self.input_schema).options(**options)
+        reader = stream_session(self.spark).readStream.schema(self.input_schema).options(**options)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
@@ -63,8 +64,8 @@ class RunningAggregate(StreamJob):
     """A streaming aggregation by ``keys`` whose changed rows replace those in a stored table.
 
     There is no watermark, because a row must count however late it is. State is one small row per
-    key; use the RocksDB state store to keep it off the heap. Batches are combined inside each task
-    before the shuffle, so a busy key costs no more than a quiet one.
+    key, kept in RocksDB on the executors' disks. Batches are combined inside each task before the
+    shuffle, so a busy key costs no more than a quiet one.
     """
 
     keys: Sequence[str]

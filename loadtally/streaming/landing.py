@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadtally.ingest.load import Hooks, Load
-from loadtally.operators.repeats import unseen
-from loadtally.sources.stored import BatchTable, MergeTable
+from loadtally.operators.attempts import valid_task_events
+from loadtally.sources.stored import BatchTable, DistinctTable
 from loadtally.sources.tables import SCHEMAS, read_table
 from loadtally.sources.workspace import fresh_folder
 from loadtally.streaming.jobs import StreamJob
@@ -31,7 +31,7 @@ class StreamIngest(StreamJob):
         load = Load(lambda spark: batch, lambda rows: self.table.append(name, rows), self.hooks, name=name)
         report = load.run(batch.sparkSession)
         # If the rows were in already, an earlier run landed them and died before it finished the batch.
-        records = report.records if report.result else self.table.read_batch(name).count()
+        records = report.records if report.result else self.table.read_batches([name]).count()
         line = {
             "batch_id": batch_id,
             "records": records,
@@ -49,23 +49,21 @@ class TaskEventLanding(StreamJob):
     """Lands each task event once, however often and however late it is delivered.
 
     The landed table is its own memory of what has come, so there is no streaming state that grows
-    with every event. Events without a reason go to a quarantine.
+    with every event. Events without a reason go to a quarantine, as they were delivered.
     """
 
     input_schema = SCHEMAS["task_events"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{self.folder}/table", self.input_schema)
-        self.quarantine = MergeTable(
-            spark, f"{self.folder}/quarantine", self.input_schema, lambda rows: rows.distinct()
+        self.table = DistinctTable(
+            spark, f"{self.folder}/table", self.input_schema, ["event_id"], clustered_by="received_ms"
         )
+        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", self.input_schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        has_reason = F.col("reason").isNotNull()
-        self.quarantine.merge(str(batch_id), batch.where(~has_reason))
-        new = unseen(batch.where(has_reason), self.table.read(), ["event_id"], clustered_by="received_ms")
-        self.table.append(str(batch_id), new)
+        self.quarantine.append(str(batch_id), batch.where(F.col("reason").isNull()))
+        self.table.add(valid_task_events(batch))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -92,6 +90,7 @@ def query_stream_task_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("event_id", "app_id", "task_id", "reason", "finish_ms")
 
 
+FEED_COUNTS_SQL = "SELECT count(*), count(*), count(DISTINCT row_id) FROM feed_records"
 LANDED_EVENTS_SQL = """
 SELECT DISTINCT event_id, app_id, task_id, reason, finish_ms FROM task_events WHERE reason IS NOT NULL
 """

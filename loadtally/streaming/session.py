@@ -1,0 +1,30 @@
+"""The session that a stream runs in."""
+
+from pyspark.sql import SparkSession
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A cluster may still be starting its executors, so its present size is only a lower bound.
+_MIN_CLUSTER_TASKS = 200
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` with streaming defaults for what it leaves unset. ``spark`` is not changed.
+
+    State goes to RocksDB, off the heap. Adaptive execution sizes neither the state's partitions nor
+    the listing of arriving files, so both follow the number of cores.
+    """
+    context = spark.sparkContext
+    tasks = max(context.defaultParallelism, 1 if context.master.startswith("local") else _MIN_CLUSTER_TASKS)
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+    }
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
