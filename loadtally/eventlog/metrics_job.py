@@ -17,9 +17,8 @@ from loadtally.metrics.counters import (
     NAMESPACE,
     TAG_COLUMNS,
     elapsed_gauges,
-    increments,
     outcome_key,
-    sum_increments,
+    sum_counters,
     with_tags,
 )
 from loadtally.sources.event_logs import read_log_lines
@@ -53,8 +52,7 @@ def publish_log_metrics(spark: SparkSession, log_dir: str, output_dir: str) -> P
         groups.agg(F.count("*").alias("lines"), *volume_sums()),
         F.sum(F.when(~F.col("readable"), F.col("lines"))),
     )
-    tasks = summary.where(F.col("outcome").isNotNull())
-    counters = sum_increments(increments(tasks, ["app_id"], F.col("lines")))
+    counters = sum_counters(summary.where(F.col("outcome").isNotNull()), attempts=F.col("lines"))
     gauges = elapsed_gauges(summary.groupBy("app_id").agg(*run_facts())).dropna()
     metrics = counters.withColumn("kind", F.lit(COUNTER)).union(gauges.withColumn("kind", F.lit(GAUGE)))
 

@@ -6,12 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import SCHEMAS
 
 START, SUCCESS, ERROR = "start", "success", "error"
 
+_RUN_SUFFIX = r"-[0-9a-f]{32}\z"
+
+
+def new_run_id(job: str) -> str:
+    """An id that no other run has, and from which the job's name can be read back."""
+    return f"{job}-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class AuditEvent:
@@ -35,13 +42,25 @@ class AuditTrail:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.schema = StructType.fromDDL(SCHEMAS["audit_events"])
+        self.schema = SCHEMAS["audit_events"]
 
     def __call__(self, event: AuditEvent) -> None:
-        values = dataclasses.asdict(event)
-        cells = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in self.schema]
-        self.spark.range(0, 1, 1, 1).select(cells).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+        row = literal_rows(self.spark, [dataclasses.astuple(event)], self.schema)
+        row.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """All events stored so far."""
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
+
+    def runs(self) -> DataFrame:
+        """The trail's runs in the shape of ``app_runs``, for the reports that group them by job."""
+        return (
+            self.read()
+            .groupBy("app_id")
+            .agg(
+                F.regexp_replace("app_id", _RUN_SUFFIX, "").alias("app_name"),
+                F.lit(None).cast("string").alias("driver_host"),
+                F.min("event_ms").alias("start_ms"),
+                F.max(F.when(F.col("event") != START, F.col("event_ms"))).alias("end_ms"),
+            )
+        )

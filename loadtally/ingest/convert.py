@@ -30,7 +30,7 @@ def relay(
         reports.append(Load(source, sink, name=f"{source.format}-to-{sink.format}").run(spark))
         if reports[-1].records != reports[0].records:
             raise CountMismatch(f"{source.path} gave {reports[-1].records} of {reports[0].records} records")
-        source = PathSource(sink.path, sink.format, schema, sink.options)
+        source = sink.source(schema)
     return source(spark), reports
 
 

@@ -5,6 +5,7 @@
     read.schema                    DDL; without it the schema comes from the files
     write.mode                     error (the default), ignore, append, overwrite, replace_partitions
     write.partition_by             column names, separated by commas
+    write.rebalance                true, to shuffle the rows into files of even size
     read.option.*, write.option.*  passed on to Spark's reader and writer
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import AuditEvent, AuditTrail
 from loadtally.ingest.load import LOGGING_HOOKS, Hooks, Load, LoadReport, log_hook, run_all
-from loadtally.sources.readers import PathSource, Reader, strings_to_rows
+from loadtally.sources.readers import PathSource, Reader, literal_rows, rebalanced, strings_to_rows
 from loadtally.sources.tables import SCHEMAS, read_table, table_path
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import ConsoleSink, PathSink, Writer
@@ -30,20 +31,31 @@ def configured_load(
     name: str = "load",
 ) -> Load:
     """The load that ``settings`` describe. A missing path is refused here, before anything is read."""
-    read = read or PathSource(
+    read, write = read or configured_source(settings), write or configured_sink(settings)
+    if settings.get("write.rebalance", "").strip().lower() == "true":
+        read = rebalanced(read, _partition_columns(settings))
+    return Load(read, write, hooks, audit, name=name)
+
+
+def configured_source(settings: Mapping[str, str]) -> PathSource:
+    """The reader that the ``read.`` settings describe."""
+    return PathSource(
         _required(settings, "read.path"),
         settings.get("read.format") or "parquet",
         settings.get("read.schema") or None,
         _with_prefix(settings, "read.option."),
     )
-    write = write or PathSink(
+
+
+def configured_sink(settings: Mapping[str, str]) -> PathSink:
+    """The writer that the ``write.`` settings describe."""
+    return PathSink(
         _required(settings, "write.path"),
         settings.get("write.format") or "parquet",
         settings.get("write.mode") or "error",
-        [column.strip() for column in settings.get("write.partition_by", "").split(",") if column.strip()],
+        _partition_columns(settings),
         _with_prefix(settings, "write.option."),
     )
-    return Load(read, write, hooks, audit, name=name)
 
 
 def parse_settings(spark: SparkSession, text: str) -> dict[str, str]:
@@ -70,6 +82,10 @@ def _required(settings: Mapping[str, str], key: str) -> str:
     return settings[key]
 
 
+def _partition_columns(settings: Mapping[str, str]) -> list[str]:
+    return [column.strip() for column in settings.get("write.partition_by", "").split(",") if column.strip()]
+
+
 def _with_prefix(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
 
@@ -92,11 +108,24 @@ def query_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.read().select("seq", "event", "records", "elapsed_ms", "error")
 
 
+def query_ingest_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``feed_records`` into evenly sized files, laid out by day, and count what each day holds."""
+    settings = {
+        "read.path": table_path(data_dir, "feed_records"),
+        "write.path": fresh_folder(spark, "feed-by-day"),
+        "write.partition_by": "delivery_day",
+        "write.rebalance": "true",
+    }
+    configured_load(settings).run(spark)
+    landed = configured_sink(settings).source(configured_source(settings)(spark).schema)(spark)
+    return landed.groupBy("delivery_day").agg(F.count("*").alias("records_landed"))
+
+
 def query_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: pull all of ``lineitem`` through a load that stores nothing, and report its count."""
     discard = PathSink(fresh_folder(spark, "dry-run"), "noop", "append")
     report = Load(PathSource(table_path(data_dir, "lineitem")), discard).run(spark)
-    return spark.range(0, 1, 1, 1).select(F.lit(report.records).cast("bigint").alias("records"))
+    return literal_rows(spark, [(report.records,)], "records bigint")
 
 
 def query_path_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +137,7 @@ def query_path_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """``customer`` as it lies at the destination after a load."""
     sink = PathSink(fresh_folder(spark, "customer"))
     Load(PathSource(table_path(data_dir, "customer")), sink).run(spark)
-    return PathSource(sink.path)(spark)
+    return sink.source()(spark)
 
 
 def query_strings_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +153,7 @@ def query_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_COUNTS_SQL = "SELECT count(*) AS records_observed, count(*) AS records_landed FROM lineitem"
+DAILY_COUNTS_SQL = "SELECT delivery_day, count(*) AS records_landed FROM feed_records GROUP BY ALL"
 RECORD_COUNT_SQL = "SELECT count(*) AS records FROM lineitem"
 ORDERS_READ_SQL = "SELECT * FROM orders"
 CUSTOMERS_LANDED_SQL = "SELECT * FROM customer"

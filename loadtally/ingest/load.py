@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.ingest.audit import ERROR, START, SUCCESS, AuditEvent
+from loadtally.ingest.audit import ERROR, START, SUCCESS, AuditEvent, new_run_id
 from loadtally.sources.readers import Reader
 from loadtally.sources.writers import Writer
 
@@ -82,10 +82,6 @@ class Load:
     measures: Mapping[str, Column] = field(default_factory=dict)
     name: str = "load"
 
-    def new_run_id(self) -> str:
-        """An id that no other run has."""
-        return f"{self.name}-{uuid.uuid4().hex}"
-
     def run(self, spark: SparkSession, run_id: str | None = None) -> LoadReport:
         """Run the load. A failure, even a hook's, is raised once the error hooks and the audit have it."""
         report = self.attempt(spark, run_id)
@@ -95,7 +91,7 @@ class Load:
 
     def attempt(self, spark: SparkSession, run_id: str | None = None) -> LoadReport:
         """`run`, with a failure returned in the report and not raised."""
-        run = _Run(run_id or self.new_run_id(), self.audit)
+        run = _Run(run_id or new_run_id(self.name), self.audit)
         try:
             run.begin()
             for hook in self.hooks.on_start:
@@ -107,9 +103,9 @@ class Load:
             run.end(report)
         except Exception as error:
             for hook in self.hooks.on_error:
-                _without_hiding(error, hook, spark)
+                without_hiding(error, hook, spark)
             report = run.report(error=error)
-            _without_hiding(error, run.end, report)
+            without_hiding(error, run.end, report)
         return report
 
 
@@ -120,10 +116,10 @@ def run_all(spark: SparkSession, loads: Iterable[Load], at_once: int = 4) -> lis
         return [run.result() for run in runs]
 
 
-def _without_hiding(error: Exception, step: Callable, argument: object) -> None:
+def without_hiding(error: Exception, step: Callable, *arguments: object) -> None:
     """Run a step of error handling. If it fails too, the first error stays the one that is raised."""
     try:
-        step(argument)
+        step(*arguments)
     except Exception as later:
         logger.exception("handling a failed load failed as well")
         error.add_note(f"While this error was handled, another occurred: {later!r}")

@@ -1,19 +1,21 @@
-"""A load that publishes its own task counters while it runs, and its run time when it ends."""
+"""Work that publishes its own task counters while it runs, and its run time when it ends."""
 
 import itertools
 import logging
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.eventlog.parse import task_ends
 from loadtally.functions.outcomes import EXCEPTION, OTHER_FAILURE, SUCCESS
 from loadtally.functions.tags import first_label
+from loadtally.ingest.audit import new_run_id
 from loadtally.ingest.job import configured_load
-from loadtally.ingest.load import Load, LoadReport
+from loadtally.ingest.load import Load, LoadReport, without_hiding
 from loadtally.ingest.task_feed import TaskFeed
 from loadtally.metrics.counters import (
     COUNTER,
@@ -26,7 +28,8 @@ from loadtally.metrics.counters import (
     tagged_task_events,
 )
 from loadtally.metrics.registry import MetricsRegistry
-from loadtally.sources.tables import table_path
+from loadtally.sources.readers import literal_rows
+from loadtally.sources.tables import SCHEMAS, table_path
 from loadtally.sources.workspace import fresh_folder
 
 logger = logging.getLogger(__name__)
@@ -39,56 +42,65 @@ _DRAIN_SECONDS = 600
 
 
 def run_measured(spark: SparkSession, load: Load, registry: MetricsRegistry) -> LoadReport:
-    """Run ``load`` and keep its metrics in ``registry``, with the run's id as their ``app_id``.
+    """Run ``load`` while `measuring` it, with the run's id as the ``app_id`` of its metrics."""
+    run_id = new_run_id(load.name)
+    with measuring(spark, registry, run_id):
+        return load.run(spark, run_id)
 
-    Whenever tasks of the load have ended, their counters are merged in, so the registry shows progress
-    while the load is still writing. Other work in the session is not counted. A failed load has its
-    metrics published too, before its error is raised.
+
+@contextmanager
+def measuring(spark: SparkSession, registry: MetricsRegistry, app_id: str) -> Iterator[None]:
+    """Keep the metrics of the Spark jobs that the block starts in ``registry``, under a new ``app_id``.
+
+    Whenever some of their tasks have ended, the counters are merged in, so the registry shows progress
+    while the block is still running. Other work in the session is not counted. A block that fails has
+    its metrics published too, before its error is raised.
     """
-    run_id = load.new_run_id()
     with ThreadPoolExecutor(1) as background, TaskFeed(spark) as feed:
-        publishing = background.submit(_publish_counters, feed, registry, run_id)
-        with feed.watching():
-            report = load.attempt(spark, run_id)
-        if not wait([publishing], _DRAIN_SECONDS).done:
-            logger.warning("%s: the last task events never came, so its counters may be short", run_id)
-    try:
-        publishing.result()
-        _publish_elapsed(spark, registry, report)
-    finally:
-        if report.error is not None:
-            raise report.error
-    return report
-
-
-def _publish_counters(feed: TaskFeed, registry: MetricsRegistry, run_id: str) -> None:
+        publishing = background.submit(_publish_counters, feed, registry, app_id)
+        began = time.monotonic()
+
+        def finish() -> None:
+            elapsed_ms = int((time.monotonic() - began) * 1000)
+            if not wait([publishing], _DRAIN_SECONDS).done:
+                logger.warning("%s: the last task events never came, so its counters may be short", app_id)
+                feed.finished = True
+            publishing.result()
+            _publish_elapsed(spark, registry, app_id, elapsed_ms)
+
+        try:
+            with feed.watching():
+                yield
+        except Exception as error:
+            without_hiding(error, finish)
+            raise
+        finish()
+
+
+def _publish_counters(feed: TaskFeed, registry: MetricsRegistry, app_id: str) -> None:
     feed.spark.sparkContext.setLocalProperty("spark.scheduler.pool", PUBLISHING_POOL)
     numbers = itertools.count(1)
     while not feed.finished:
         if lines := feed.take(_EVENTS_PER_BATCH):
-            logged = feed.spark.createDataFrame(pa.table({"line": lines}))
-            events = task_ends(logged.withColumn("log_path", F.lit("eventlog_v2_live/events")))
-            _publish(registry, run_id, next(numbers), COUNTER, increments(tagged_task_events(events), []))
+            logged = [("eventlog_v2_live/events", line) for line in lines]
+            events = task_ends(literal_rows(feed.spark, logged, "log_path string, line string"))
+            _publish(registry, app_id, next(numbers), COUNTER, increments(tagged_task_events(events)))
 
 
-def _publish_elapsed(spark: SparkSession, registry: MetricsRegistry, report: LoadReport) -> None:
-    run = spark.range(0, 1, 1, 1).select(
-        F.lit(report.run_id).alias("app_id"),
-        F.lit(spark.conf.get("spark.driver.host", None)).alias("driver_host"),
-        F.lit(0).cast("bigint").alias("start_ms"),
-        F.lit(report.elapsed_ms).alias("end_ms"),
-    )
-    _publish(registry, report.run_id, 0, GAUGE, elapsed_gauges(run).withColumnRenamed("elapsed_ms", "value"))
+def _publish_elapsed(spark: SparkSession, registry: MetricsRegistry, app_id: str, elapsed_ms: int) -> None:
+    run = (app_id, None, spark.conf.get("spark.driver.host", None), 0, elapsed_ms)
+    gauge = elapsed_gauges(literal_rows(spark, [run], SCHEMAS["app_runs"]))
+    _publish(registry, app_id, 0, GAUGE, gauge.withColumnRenamed("elapsed_ms", "value"))
 
 
-def _publish(registry: MetricsRegistry, run_id: str, seq: int, kind: str, pairs: DataFrame) -> None:
+def _publish(registry: MetricsRegistry, app_id: str, seq: int, kind: str, pairs: DataFrame) -> None:
     sender = {
-        "app_id": F.lit(run_id),
+        "app_id": F.lit(app_id),
         "seq": F.lit(seq).cast("bigint"),
         "kind": F.lit(kind),
         "sent_ms": F.lit(time.time_ns() // 1_000_000),
     }
-    registry.publish(f"{run_id}-{seq}", pairs.withColumns(sender))
+    registry.publish(f"{app_id}-{seq}", pairs.withColumns(sender))
 
 
 def run_totals(registry: MetricsRegistry, report: LoadReport) -> DataFrame:

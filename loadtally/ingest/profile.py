@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadtally.functions.sketches import distinct_sketch
 from loadtally.ingest.load import Load
-from loadtally.sources.readers import LiteralSource, PathSource
+from loadtally.sources.readers import PathSource, literal_rows
 from loadtally.sources.tables import table_path
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import PathSink
@@ -34,7 +34,7 @@ def run_profiled(spark: SparkSession, load: Load, columns: Sequence[str]) -> Dat
         (name, report.records, report.records - seen[f"filled {name}"], seen[f"distinct {name}"])
         for name in columns
     ]
-    return LiteralSource(rows, PROFILE_SCHEMA)(spark)
+    return literal_rows(spark, rows, PROFILE_SCHEMA)
 
 
 def query_approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:

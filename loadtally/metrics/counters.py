@@ -8,7 +8,7 @@ A key is ``<family>.<tag>``. Every event with a reason counts, also one that was
   attempts are included, so these measure work done and not rows committed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,6 @@ from loadtally.functions.outcomes import (
 from loadtally.functions.tags import first_label, host_tag, message_tag
 from loadtally.ingest.load import Load, LoadReport
 from loadtally.operators.attempts import VALID_EVENTS_SQL, valid_task_events
-from loadtally.sources.readers import PathSource
 from loadtally.sources.tables import read_table, write_table
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import PathSink, Writer
@@ -71,37 +70,48 @@ def outcome_key(families: Mapping[str, str], tag: str) -> Column:
     return F.concat(F.try_element_at(prefixes, "outcome"), tag)
 
 
-def increments(tagged: DataFrame, keep: list[str], attempts: Column | None = None) -> DataFrame:
-    """The (``key``, ``value``) pairs that tagged rows cause, each beside the row's ``keep`` columns.
+def increments(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The (``key``, ``value``) pairs that tagged rows cause, each beside the row's ``keep`` columns."""
+    pairs = F.array(
+        _pair(outcome_key(STATUS_FAMILIES, "host_tag"), F.lit(1)),
+        _pair(outcome_key(MESSAGE_FAMILIES, "message_tag"), F.lit(1)),
+        *_pairs(VOLUME_FAMILIES, "host_tag"),
+    )
+    return tagged.select(*keep, F.inline(pairs)).dropna(subset=["key", "value"])
 
-    A row may be the sum of several ``attempts`` with the same tags.
-    """
 
-    def pair(key: Column, value: Column) -> Column:
-        return F.struct(key.alias("key"), value.cast("bigint").alias("value"))
+def sum_counters(tagged: DataFrame, attempts: Column | int = 1) -> DataFrame:
+    """The sum of `increments` per ``app_id`` and ``key``. A row may stand for several ``attempts``.
 
-    attempts = F.lit(1) if attempts is None else attempts
-    pairs = F.array(
-        pair(outcome_key(STATUS_FAMILIES, "host_tag"), attempts),
-        pair(outcome_key(MESSAGE_FAMILIES, "message_tag"), attempts),
-        *(pair(F.concat(F.lit(f"{family}."), "host_tag"), F.col(volume)) for volume, family in VOLUME_FAMILIES.items()),
+    All families of a tag are summed side by side, and keys are built from the totals. That is a single
+    aggregation with about one input row per event, and it works on a stream as it does on a table.
+    """
+    by_message = F.col("by_message")
+    both_ways = F.when(F.col("outcome") == SUCCESS, F.lit([False])).otherwise(F.lit([False, True]))
+    tag = F.when(by_message, F.col("message_tag")).otherwise(F.col("host_tag"))
+    outcomes = (F.sum(F.when(F.col("outcome") == name, attempts)).alias(name) for name in STATUS_FAMILIES)
+    totals = (
+        tagged.withColumn("by_message", F.explode(both_ways))
+        .groupBy("app_id", "by_message", tag.alias("tag"))
+        .agg(*outcomes, *volume_sums())
     )
-    return tagged.select(*keep, F.inline(pairs)).dropna(subset=["key", "value"])
+    of_message, of_host = _pairs(MESSAGE_FAMILIES, "tag"), _pairs(STATUS_FAMILIES | VOLUME_FAMILIES, "tag")
+    pairs = F.when(by_message, F.array(of_message)).otherwise(F.array(of_host))
+    return totals.select("app_id", F.inline(pairs)).dropna(subset="value")
 
 
-def sum_increments(pairs: DataFrame) -> DataFrame:
-    """Add up pairs into one ``value`` per ``app_id`` and ``key``."""
-    return pairs.groupBy("app_id", "key").agg(F.sum("value").alias("value"))
+def _pairs(families: Mapping[str, str], tag: str) -> list[Column]:
+    """One pair per family, with the value of the column that names the family."""
+    return [_pair(F.concat(F.lit(f"{family}."), tag), F.col(column)) for column, family in families.items()]
 
 
-def metric_counters(events: DataFrame) -> DataFrame:
-    """Every counter of every application, from one scan.
+def _pair(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.cast("bigint").alias("value"))
 
-    Events are summed per combination of tags first, so keys are built per group and not per event.
-    """
-    totals = tagged_task_events(events).groupBy("app_id", *TAG_COLUMNS)
-    totals = totals.agg(F.count("*").alias("attempts"), *volume_sums())
-    return sum_increments(increments(totals, ["app_id"], F.col("attempts")))
+
+def metric_counters(events: DataFrame) -> DataFrame:
+    """Every counter of every application, from one scan and one shuffle."""
+    return sum_counters(tagged_task_events(events))
 
 
 def deliver_increments(events: DataFrame, destination: Writer) -> LoadReport:
@@ -126,7 +136,7 @@ def query_metric_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the increments of ``task_events`` to a folder and return what arrived there."""
     folder = PathSink(fresh_folder(spark, "increments"))
     deliver_increments(read_table(spark, data_dir, "task_events"), folder)
-    return PathSource(folder.path)(spark)
+    return folder.source()(spark)
 
 
 def query_app_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:

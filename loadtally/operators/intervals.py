@@ -1,7 +1,7 @@
-"""Overlaps, gaps and bursts on a time axis.
+"""Gaps, overlaps and bursts on a time axis. Intervals are half-open: [``from_ms``, ``to_ms``).
 
-Both operators first reduce a key's rows to one per slice of time. What reaches a per-key window is
-therefore bounded by the length of the history, not by how busy the key was.
+Each operator reduces a key's rows to one per slice of time before it lines them up. What reaches a
+per-key window is therefore bounded by the length of the history, not by how busy the key was.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,54 @@ from pyspark.sql import functions as F
 from loadtally.functions.times import MINUTE_MS, floor_to
 from loadtally.operators.skew import per_key
 
-# A slice holds at most one row per millisecond, and a year has about 35,000 slices.
+# A slice holds about one row per millisecond at most, and a year has about 35,000 slices.
 SLICE_MS = 15 * MINUTE_MS
 
 
-def occupancy(
-    intervals: DataFrame, keys: Sequence[str], identity: str | None = None, slice_ms: int = SLICE_MS
-) -> DataFrame:
-    """Describe how the half-open intervals [``from_ms``, ``to_ms``) of each key cover the time axis.
+def gaps(intervals: DataFrame, keys: Sequence[str], slice_ms: int = SLICE_MS) -> DataFrame:
+    """Every stretch [``from_ms``, ``to_ms``) between a key's intervals that none of them covers.
+
+    Intervals without a positive length are ignored. A gap opens where an interval starts after all
+    earlier ones have ended. Each slice is searched on its own, knowing only how far earlier ones reach.
+    """
+
+    def reach(partition: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("to_ms").over(earlier)
+
+    merged = _merge_at_anchors(intervals, keys).withColumn("slice", floor_to("from_ms", slice_ms))
+    slices = merged.groupBy(*keys, "slice").agg(F.max("to_ms").alias("to_ms"), F.min("from_ms").alias("from_ms"))
+    carried = slices.withColumns({"from_ms": F.col("from_ms") - 1, "to_ms": reach(keys, "slice")})
+    return (
+        merged.unionByName(carried)
+        .withColumn("reach_ms", reach(["slice", *keys], "from_ms"))
+        .where(F.col("from_ms") > F.col("reach_ms"))
+        .select(*keys, F.col("reach_ms").alias("from_ms"), F.col("from_ms").alias("to_ms"))
+    )
+
+
+def _merge_at_anchors(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace intervals that share an anchor by their union, which is one interval.
+
+    An anchor is the interval's roundest instant in binary. Intervals that run side by side mostly pick
+    the same one, so a busy key shrinks inside every task before anything is shuffled.
+    """
+    rounded = F.expr("to_ms & shiftleft(-1L, int(log2(from_ms ^ to_ms)))")
+    return (
+        intervals.where(F.col("to_ms") > F.col("from_ms"))
+        .groupBy(*keys, F.greatest("from_ms", rounded).alias("anchor"))
+        .agg(F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms"))
+        .drop("anchor")
+    )
+
+
+def occupancy(intervals: DataFrame, keys: Sequence[str], identity: str, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Describe how the intervals of each key pile up.
 
     Returns per key: ``intervals``; ``peak``, the most that overlap, first reached at ``peak_ms``;
-    ``first_ms`` and ``last_ms``, the ends of the covered span; and ``gap_ms`` and ``longest_gap_ms``
-    for the uncovered time within it. Intervals without a positive length are ignored, and those equal
-    in the column ``identity`` are copies that count once.
+    ``first_ms`` and ``last_ms``, the ends of the covered span; and ``gap_ms``, the uncovered time
+    within it. Intervals without a positive length are ignored, and those equal in the column
+    ``identity`` are copies that count once.
     """
     slices = _slice_summaries(intervals.where(F.col("to_ms") > F.col("from_ms")), keys, identity, slice_ms)
     in_order = Window.partitionBy(*keys).orderBy("slice")
@@ -33,8 +68,8 @@ def occupancy(
         {"open_before": open_after - F.col("change"), "previous_ms": F.lag("last_ms").over(in_order)}
     )
 
-    runs_empty = F.col("open_before") + F.col("lowest") == 0
     gap_before = F.when(F.col("open_before") == 0, F.col("first_ms") - F.col("previous_ms"))
+    gap_within = F.when(F.col("open_before") + F.col("lowest") == 0, F.col("low_ms"))
     peak = F.col("open_before") + F.col("highest")
     return placed.groupBy(*keys).agg(
         F.sum("intervals").alias("intervals"),
@@ -42,32 +77,26 @@ def occupancy(
         F.min_by("highest_ms", F.struct(-peak, "highest_ms")).alias("peak_ms"),
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
-        F.sum(F.zeroifnull(gap_before) + F.zeroifnull(F.when(runs_empty, F.col("low_ms")))).alias("gap_ms"),
-        F.max(F.greatest(gap_before, F.when(runs_empty, F.col("longest_low_ms")), F.lit(0))).alias(
-            "longest_gap_ms"
-        ),
+        F.sum(F.zeroifnull(gap_before) + F.zeroifnull(gap_within)).alias("gap_ms"),
     )
 
 
-def _slice_summaries(intervals: DataFrame, keys: Sequence[str], identity: str | None, slice_ms: int) -> DataFrame:
+def _slice_summaries(intervals: DataFrame, keys: Sequence[str], identity: str, slice_ms: int) -> DataFrame:
     """Turn intervals into edges and sweep each slice. A crowded slice is first netted per millisecond."""
     ends = F.array(
         F.struct(F.col("from_ms").alias("at_ms"), F.lit(1).alias("change"), F.lit(1).alias("intervals")),
         F.struct(F.col("to_ms").alias("at_ms"), F.lit(-1).alias("change"), F.lit(0).alias("intervals")),
     )
-    ids = [identity] if identity else []
-    edges = intervals.select(*keys, *ids, F.inline(ends)).withColumn("slice", floor_to("at_ms", slice_ms))
+    edges = intervals.select(*keys, identity, F.inline(ends)).withColumn("slice", floor_to("at_ms", slice_ms))
     by_slice = ["slice", *keys]
-    in_order = Window.partitionBy(*by_slice).orderBy("at_ms", "change", *ids)
 
     def ordinary(edges: DataFrame) -> DataFrame:
-        if identity:
-            same_id, same_time = (F.lag(name).over(in_order) == F.col(name) for name in (identity, "at_ms"))
-            edges = edges.withColumn("copy", same_id & same_time).where("copy IS NOT TRUE")
-        return _sweep(edges, by_slice, in_order)
+        in_order = Window.partitionBy(*by_slice).orderBy("at_ms", "change", identity)
+        same_id, same_time = (F.lag(name).over(in_order) == F.col(name) for name in (identity, "at_ms"))
+        return _sweep(edges.withColumn("copy", same_id & same_time).where("copy IS NOT TRUE"), by_slice, in_order)
 
     def crowded(edges: DataFrame) -> DataFrame:
-        instants = (edges.distinct() if identity else edges).groupBy(*by_slice, "at_ms")
+        instants = edges.distinct().groupBy(*by_slice, "at_ms")
         netted = instants.agg(F.sum("change").alias("change"), F.sum("intervals").alias("intervals"))
         return _sweep(netted, by_slice, Window.partitionBy(*by_slice).orderBy("at_ms"))
 
@@ -88,7 +117,6 @@ def _sweep(edges: DataFrame, by_slice: Sequence[str], in_order: WindowSpec) -> D
         F.min("at_ms").alias("first_ms"),
         F.max("at_ms").alias("last_ms"),
         F.sum("held_ms").alias("held_ms"),
-        F.max("held_ms").alias("longest_ms"),
     )
     return levels.groupBy(*by_slice).agg(
         F.sum("intervals").alias("intervals"),
@@ -99,7 +127,6 @@ def _sweep(edges: DataFrame, by_slice: Sequence[str], in_order: WindowSpec) -> D
         F.max_by("first_ms", "level").alias("highest_ms"),
         F.min("level").alias("lowest"),
         F.min_by("held_ms", "level").alias("low_ms"),
-        F.min_by("longest_ms", "level").alias("longest_low_ms"),
     )
 
 

@@ -67,11 +67,30 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that deals each heavy key of ``rows`` out over many tasks. Null keys match.
+
+    Only the ``others`` of those keys are copied to match. Heavy keys are looked for in ``sized_by``, if
+    given: an earlier, cheaper form of the same rows.
+    """
+    heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
+    if heavy is None:
+        return lookup(rows, others, keys, how)
+
+    pieces = F.least(F.ceil(F.col(KEY_ROWS) / group_rows(rows.sparkSession)), F.lit(MAX_HEAVY_KEYS))
+    heavy = F.broadcast(heavy.select(*keys, pieces.alias("_salt")))
+    salts = F.coalesce("_salt", F.lit(1))
+    dealt = lookup(rows, heavy, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = lookup(others, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 class Dimension:
     """One row per key, stored and measured once, for left joins onto large tables that are not aggregated.
 
-    Up to the broadcast limit it is sent to every executor. Beyond that, each heavy key of the large
-    table is dealt out over many tasks, and only the rows of those keys are copied to match.
+    Up to the broadcast limit it is sent to every executor. Beyond that it takes a `salted_join`.
     """
 
     def __init__(self, facts: DataFrame, *keys: str):
@@ -81,20 +100,7 @@ class Dimension:
         self.small = size <= int(limit)
 
     def onto(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        """``rows`` with the facts of their keys, or nulls.
-
-        Heavy keys are looked for in ``sized_by``, if given: an earlier, cheaper form of the same rows.
-        """
+        """``rows`` with the facts of their keys, or nulls."""
         if self.small:
             return lookup(rows, F.broadcast(self.facts), self.keys)
-        heavy = heavy_keys(rows if sized_by is None else sized_by, self.keys)
-        if heavy is None:
-            return lookup(rows, self.facts, self.keys)
-
-        pieces = F.least(F.ceil(F.col(KEY_ROWS) / group_rows(rows.sparkSession)), F.lit(MAX_HEAVY_KEYS))
-        heavy = F.broadcast(heavy.select(*self.keys, pieces.alias("_salt")))
-        salts = F.coalesce("_salt", F.lit(1))
-        dealt = lookup(rows, heavy, self.keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        copied = lookup(self.facts, heavy, self.keys).withColumn("_salt", every_salt)
-        return lookup(dealt, copied, [*self.keys, "_salt"]).drop("_salt")
+        return salted_join(rows, self.facts, self.keys, "left", sized_by)

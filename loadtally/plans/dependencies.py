@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.operators.graphs import cycle_edges, longest_chains, shortest_hops
-from loadtally.operators.skew import lookup
+from loadtally.operators.skew import lookup, salted_join
 from loadtally.plans.settings import JOB_FEEDS_SQL, JOB_PATHS_SQL, job_paths, reads_own_output
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
@@ -19,11 +19,10 @@ def downstream_jobs(settings: DataFrame) -> DataFrame:
     jobs = checkpoint(job_paths(settings)).toDF("app_name", "src", "dst")
     written = jobs.select(F.col("dst").alias("src"), "dst", F.lit(0).alias("hops")).dropna().distinct()
     flows = shortest_hops(jobs.select("src", "dst")).unionByName(written)
-    writers = jobs.select("app_name", F.col("dst").alias("src"))
-    readers = jobs.select(F.col("app_name").alias("downstream_name"), F.col("src").alias("dst"))
+    writers = jobs.select("app_name", F.col("dst").alias("src")).dropna()
+    readers = jobs.select(F.col("app_name").alias("downstream_name"), F.col("src").alias("dst")).dropna()
     return (
-        flows.join(writers, "src")
-        .join(readers, "dst")
+        salted_join(readers, salted_join(writers, flows, ["src"], "inner"), ["dst"], "inner")
         .where(F.col("app_name") != F.col("downstream_name"))
         .select("app_name", "downstream_name", (F.col("hops") + 1).alias("hops"))
     )

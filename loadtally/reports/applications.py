@@ -15,7 +15,7 @@ from loadtally.functions.outcomes import (
 )
 from loadtally.functions.times import utc_day
 from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, VALID_EVENTS_SQL, is_attempt, valid_task_events
-from loadtally.operators.intervals import occupancy
+from loadtally.operators.intervals import gaps
 from loadtally.operators.skew import per_key
 from loadtally.sources.tables import read_table, read_tables
 
@@ -55,14 +55,19 @@ def app_idle_time(runs: DataFrame, events: DataFrame) -> DataFrame:
         F.struct(F.col("end_ms").alias("from_ms"), F.lit(_FOREVER_MS).alias("to_ms")),
     )
     tasks = valid_task_events(events).select("app_id", "launch_ms", "finish_ms")
-    gaps = occupancy(finished.select("app_id", F.inline(outside)).union(tasks), ["app_id"])
+    length = F.col("to_ms") - F.col("from_ms")
+    idle = (
+        gaps(finished.select("app_id", F.inline(outside)).union(tasks), ["app_id"])
+        .groupBy("app_id")
+        .agg(F.sum(length).alias("idle"), F.max(length).alias("longest"))
+    )
     elapsed = F.col("end_ms") - F.col("start_ms")
-    return finished.join(gaps, "app_id").select(
+    return finished.join(idle, "app_id", "left").select(
         "app_id",
         elapsed.alias("elapsed_ms"),
-        (elapsed - F.col("gap_ms")).alias("busy_ms"),
-        F.col("gap_ms").alias("idle_ms"),
-        F.col("longest_gap_ms").alias("longest_idle_ms"),
+        (elapsed - F.zeroifnull("idle")).alias("busy_ms"),
+        F.zeroifnull("idle").alias("idle_ms"),
+        F.zeroifnull("longest").alias("longest_idle_ms"),
     )
 
 

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadtally.sources import formats
@@ -45,7 +47,23 @@ class LiteralSource:
 
     def __call__(self, spark: SparkSession) -> DataFrame:
         rows = [value if isinstance(value, tuple) else (value,) for value in self.values]
-        return spark.createDataFrame(rows, self.schema)
+        return literal_rows(spark, rows, self.schema)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """Tuples in memory as a table. They cross over as Arrow, so reading them starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = pa.array(rows, pa.struct(to_arrow_schema(schema, timestamp_utc=False)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
+
+
+def rebalanced(read: Reader, partition_by: Sequence[str] = ()) -> Reader:
+    """A reader whose rows come in tasks of Spark's advisory size, each of few ``partition_by`` values.
+
+    Without this shuffle, every task writes a file into every partition it meets. With it, small
+    partitions share a task and a large one is split over many.
+    """
+    return lambda spark: read(spark).hint("rebalance", *partition_by)
 
 
 def strings_to_rows(strings: DataFrame, column: str = "name") -> DataFrame:

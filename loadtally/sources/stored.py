@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 
 from loadtally.sources.workspace import create_marker, names_in
 
-_DELTA, _SNAPSHOT = "delta", "snapshot"
-
 
 class _Commit(NamedTuple):
+    """A finished write. It stands in for all commits from number ``covers_from`` up to itself."""
+
     number: int
-    kind: str
+    covers_from: int
     batch: str
     folder: str
 
@@ -37,13 +37,17 @@ class BatchTable:
         """The names of all batches applied so far, oldest first."""
         return [commit.batch for commit in self._commits()]
 
-    def append(self, batch: str, rows: DataFrame) -> bool:
-        """Add ``rows`` unless the batch is already in. Returns whether they were written."""
-        return self._commit(self._commits(), _DELTA, batch, rows)
+    def append(self, batch: str, rows: DataFrame, check: Callable[[], object] | None = None) -> bool:
+        """Add ``rows`` unless the batch is already in. Returns whether they were written.
+
+        ``check`` is called once they are written but not yet visible. If it raises, they never will be.
+        """
+        return self._commit(self._commits(), batch, rows, check=check)
 
     def replace(self, batch: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        return self._commit(self._commits(), _SNAPSHOT, batch, rows)
+        commits = self._commits()
+        return self._commit(commits, batch, rows, replacing=self._live(commits))
 
     def read(self) -> DataFrame:
         """The table as it is now; later batches do not change the result."""
@@ -56,30 +60,43 @@ class BatchTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer needs. They may be expired once no reader is using them."""
         commits = self._commits()
-        return [commit.folder for commit in commits[: len(commits) - len(self._live(commits))]]
+        return sorted(commit.folder for commit in set(commits) - set(self._live(commits)))
 
     def _commits(self) -> list[_Commit]:
         commits = []
         for name in names_in(self.spark, f"{self.path}/_commits"):
-            number, kind, _, batch = name.split("-", 3)
-            commits.append(_Commit(int(number), kind, unquote(batch), f"{self.path}/commit={name}"))
+            number, covers_from, _, batch = name.split("-", 3)
+            commits.append(_Commit(int(number), int(covers_from), unquote(batch), f"{self.path}/commit={name}"))
         return sorted(commits)
 
-    def _commit(self, commits: list[_Commit], kind: str, batch: str, rows: DataFrame) -> bool:
+    def _commit(
+        self,
+        commits: list[_Commit],
+        batch: str,
+        rows: DataFrame,
+        replacing: Sequence[_Commit] = (),
+        check: Callable[[], object] | None = None,
+    ) -> bool:
         if any(commit.batch == batch for commit in commits):
             return False
-        number = commits[-1].number + 1 if commits else 0
-        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
+        covers_from = replacing[0].covers_from if replacing else len(commits)
+        name = f"{len(commits):08d}-{covers_from:08d}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
         rows.write.parquet(f"{self.path}/commit={name}")
+        if check is not None:
+            check()
         create_marker(self.spark, f"{self.path}/_commits/{name}")
         return True
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _read(self, commits: list[_Commit]) -> DataFrame:
+        live: list[_Commit] = []
+        for commit in commits:
+            while live and live[-1].number >= commit.covers_from:
+                live.pop()
+            live.append(commit)
+        return live
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
 
 
@@ -104,11 +121,11 @@ class DistinctTable(BatchTable):
             return
         commits = self._commits()
         ranges = ((commit, *map(int, commit.batch.split("_")[:2])) for commit in commits)
-        new = rows.dropDuplicates(self.keys)
+        new = rows.distinct()
         if overlapping := [commit for commit, first, last in ranges if first <= high and low <= last]:
             known = self._read(overlapping).where(F.col(self.clustered_by).between(low, high))
             new = new.join(known, self.keys, "left_anti").select(rows.columns)
-        self._commit(commits, _DELTA, f"{low}_{high}_{len(commits)}", new)
+        self._commit(commits, f"{low}_{high}_{len(commits)}", new)
 
 
 class MergeTable(BatchTable):
@@ -116,8 +133,9 @@ class MergeTable(BatchTable):
 
     ``fold`` reduces rows to one per key and must give the same answer on its own output as on the
     original rows, as sums and "newest wins" do. A batch is stored as its folded changes, so it costs
-    what the batch costs, however large the table is. Once ``max_deltas`` have piled up, the next
-    batch folds them into a new snapshot, which bounds the work left to readers.
+    what the batch costs, however large the table is. With a ``fan_in`` of ten, every tenth batch is
+    stored together with the nine before it, every hundredth with the ninety-nine before it, and so on.
+    Both the folders left to a reader and the rewrites of a row thus grow only logarithmically.
     """
 
     def __init__(
@@ -126,19 +144,23 @@ class MergeTable(BatchTable):
         path: str,
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame],
-        max_deltas: int = 10,
+        fan_in: int = 10,
     ):
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         super().__init__(spark, path, schema)
-        self.fold, self.max_deltas = fold, max_deltas
+        self.fold, self.fan_in = fold, fan_in
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Fold ``rows`` into the table unless the batch is already in. Returns whether it was new."""
-        commits = self._commits()
-        live = self._live(commits)
-        if sum(commit.kind == _DELTA for commit in live) >= self.max_deltas:
-            return self._commit(commits, _SNAPSHOT, batch, self.fold(rows.unionByName(self._read(live))))
-        return self._commit(commits, _DELTA if live else _SNAPSHOT, batch, self.fold(rows))
+        commits, span = self._commits(), 1
+        while (len(commits) + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if recent := [commit for commit in self._live(commits) if commit.number > len(commits) - span]:
+            rows = rows.unionByName(self._read(recent))
+        return self._commit(commits, batch, self.fold(rows), replacing=recent)
 
     def read(self) -> DataFrame:
         """One row per key, with all batches so far folded in."""
-        return self.fold(super().read())
+        live = self._live(self._commits())
+        return self.fold(self._read(live)) if len(live) > 1 else self._read(live)

@@ -5,8 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadtally.functions.columns import named
 from loadtally.sources import formats
+from loadtally.sources.readers import PathSource
 
 Writer = Callable[[DataFrame], object]
 
@@ -45,6 +48,10 @@ class PathSink:
         )
         writer.save(self.path, partitionBy=list(self.partition_by) or None)
 
+    def source(self, schema: StructType | str | None = None) -> PathSource:
+        """A reader of what lies at the destination. Text formats need the ``schema`` that was written."""
+        return PathSource(self.path, self.format, schema, self.options)
+
 
 @dataclass(frozen=True)
 class ConsoleSink:
@@ -66,7 +73,7 @@ class ConsoleSink:
         return preview
 
     def _cell(self, name: str) -> Column:
-        value = F.col("`" + name.replace("`", "``") + "`")
+        value = named(name)
         if name in self.order_by:
             return value
         text = F.coalesce(value.cast("string"), F.lit("NULL"))

@@ -1,5 +1,7 @@
 """Monitors that say when something needs attention. Late rows can raise, change or withdraw a notice."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from loadtally.streaming.jobs import RunningAggregate
 from loadtally.streaming.replay import replay
 
 
+@dataclass
 class FailureAlerts(RunningAggregate):
     """Hosts on which most attempts of a sliding window failed, given at least ``min_failures``."""
 
-    window, slide, min_failures = "10 minutes", "5 minutes", 3
+    window: str = "10 minutes"
+    slide: str = "5 minutes"
+    min_failures: int = 3
 
     input_schema = "host string, reason string, finish_ms bigint"
     state_schema = "host string, window_start_ms bigint, attempts bigint, failures bigint"
@@ -36,6 +41,7 @@ class FailureAlerts(RunningAggregate):
         return super().read().where(2 * F.col("failures") > F.col("attempts"))
 
 
+@dataclass
 class FailureBursts(RunningAggregate):
     """Runs of at least ``min_failures`` failures of one application, each within ``gap_ms`` of the last.
 
@@ -44,7 +50,8 @@ class FailureBursts(RunningAggregate):
     ``gap_ms`` instead, and bursts are chained from those.
     """
 
-    gap_ms, min_failures = MINUTE_MS, 3
+    gap_ms: int = MINUTE_MS
+    min_failures: int = 3
 
     input_schema = "app_id string, reason string, finish_ms bigint"
     state_schema = "app_id string, slot bigint, first_ms bigint, last_ms bigint, failures bigint, exceptions bigint"
@@ -75,13 +82,14 @@ class FailureBursts(RunningAggregate):
         )
 
 
+@dataclass
 class OverdueLoads(RunningAggregate):
     """Loads that reported no ending within ``patience_ms`` of their start.
 
     The clock is the latest event time in the stream, so replaying history gives the same list.
     """
 
-    patience_ms = 10 * MINUTE_MS
+    patience_ms: int = 10 * MINUTE_MS
 
     input_schema = "app_id string, event string, event_ms bigint"
     state_schema = "app_id string, started_ms bigint, ended_ms bigint, last_ms bigint"

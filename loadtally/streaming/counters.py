@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadtally.eventlog.parse import APP_END, log_events
 from loadtally.functions.outcomes import failed, succeeded
-from loadtally.metrics.counters import increments, sum_increments, tagged_task_events
+from loadtally.metrics.counters import metric_counters
 from loadtally.sources.event_logs import stream_log_lines
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import fresh_folder
@@ -25,7 +25,7 @@ class RunningCounters(RunningAggregate):
     keys = ("app_id", "key")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return sum_increments(increments(tagged_task_events(stream), ["app_id"]))
+        return metric_counters(stream)
 
 
 class ApplicationMonitor(RunningAggregate):

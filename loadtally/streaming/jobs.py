@@ -2,7 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from loadtally.sources.stored import MergeTable
 from loadtally.streaming.session import stream_session
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream over arriving files. Its progress and its tables all lie in ``folder``.
 
@@ -20,11 +23,11 @@ class StreamJob(ABC):
     replays the last batch if it died before recording it, and the stored tables then skip it.
     """
 
-    input_schema: StructType | str
-    output_mode = "append"
+    spark: SparkSession
+    folder: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+    input_schema: ClassVar[StructType | str]
+    output_mode: ClassVar[str] = "append"
 
     def source(self, inbox: str, **options: str) -> DataFrame:
         """The Parquet files that arrive below ``inbox``. Options such as ``maxBytesPerTrigger`` pass on."""
@@ -68,8 +71,8 @@ class RunningAggregate(StreamJob):
     shuffle, so a busy key costs no more than a quiet one.
     """
 
-    keys: Sequence[str]
-    state_schema: str
+    keys: ClassVar[Sequence[str]]
+    state_schema: ClassVar[str]
     output_mode = "update"
 
     @cached_property

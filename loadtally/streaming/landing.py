@@ -1,6 +1,7 @@
 """Streams that land rows in a table exactly once."""
 
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadtally.ingest.load import Hooks, Load
 from loadtally.operators.attempts import valid_task_events
+from loadtally.sources.readers import literal_rows
 from loadtally.sources.stored import BatchTable, DistinctTable
 from loadtally.sources.tables import SCHEMAS, read_table
 from loadtally.sources.workspace import fresh_folder
@@ -15,16 +17,17 @@ from loadtally.streaming.jobs import StreamJob
 from loadtally.streaming.replay import replay
 
 
+@dataclass
 class StreamIngest(StreamJob):
     """The counted load, run once per batch: every row is appended unchanged, and every batch audited."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, hooks: Hooks = Hooks()):
-        super().__init__(spark, folder)
-        self.input_schema, self.hooks = schema, hooks
-        self.table = BatchTable(spark, f"{self.folder}/table", schema)
-        self.audit = BatchTable(
-            spark, f"{self.folder}/audit", "batch_id bigint, records bigint, elapsed_ms bigint, event_ms bigint"
-        )
+    input_schema: StructType | str
+    hooks: Hooks = Hooks()
+
+    def __post_init__(self) -> None:
+        audit_schema = "batch_id bigint, records bigint, elapsed_ms bigint, event_ms bigint"
+        self.table = BatchTable(self.spark, f"{self.folder}/table", self.input_schema)
+        self.audit = BatchTable(self.spark, f"{self.folder}/audit", audit_schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         name = str(batch_id)
@@ -32,19 +35,14 @@ class StreamIngest(StreamJob):
         report = load.run(batch.sparkSession)
         # If the rows were in already, an earlier run landed them and died before it finished the batch.
         records = report.records if report.result else self.table.read_batches([name]).count()
-        line = {
-            "batch_id": batch_id,
-            "records": records,
-            "elapsed_ms": report.elapsed_ms,
-            "event_ms": time.time_ns() // 1_000_000,
-        }
-        cells = [F.lit(value).cast("bigint").alias(column) for column, value in line.items()]
-        self.audit.append(name, self.spark.range(0, 1, 1, 1).select(cells))
+        line = (batch_id, records, report.elapsed_ms, time.time_ns() // 1_000_000)
+        self.audit.append(name, literal_rows(self.spark, [line], self.audit.schema))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
+@dataclass
 class TaskEventLanding(StreamJob):
     """Lands each task event once, however often and however late it is delivered.
 
@@ -54,12 +52,9 @@ class TaskEventLanding(StreamJob):
 
     input_schema = SCHEMAS["task_events"]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = DistinctTable(
-            spark, f"{self.folder}/table", self.input_schema, ["event_id"], clustered_by="received_ms"
-        )
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", self.input_schema)
+    def __post_init__(self) -> None:
+        self.table = DistinctTable(self.spark, f"{self.folder}/table", self.input_schema, ["event_id"], "received_ms")
+        self.quarantine = BatchTable(self.spark, f"{self.folder}/quarantine", self.input_schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(str(batch_id), batch.where(F.col("reason").isNull()))

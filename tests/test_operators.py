@@ -1,6 +1,7 @@
 """The skew-safe operators against brute force in plain Python."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadtally.operators.graphs import connected_components, cycle_edges, longest_chains, shortest_hops
-from loadtally.operators.intervals import occupancy
+from loadtally.operators.intervals import gaps, occupancy
 from loadtally.operators.median import with_median
 from loadtally.operators.sequence import BLOCK, sequence, with_last_before, with_preceding
 from loadtally.operators.skew import Dimension, heavy_keys
@@ -78,21 +79,23 @@ def test_looking_back_crosses_any_number_of_blocks(spark, as_if_huge):
 
 
 @pytest.mark.parametrize("slice_ms", [1, 7, 1000])
-def test_occupancy_matches_counting_every_millisecond(spark, as_if_huge, slice_ms):
+def test_occupancy_and_gaps_match_counting_every_millisecond(spark, as_if_huge, slice_ms):
     pick = random.Random(slice_ms)
     starts = [(key, number, pick.randrange(-80, 80)) for key, number, _ in keyed_values(slice_ms)]
     rows = [(key, number, start, start + pick.choice([-1, 0, 1, 2, 3, 3, 20])) for key, number, start in starts]
     intervals = spark.createDataFrame(rows + rows[:20], "key string, id int, from_ms bigint, to_ms bigint")
 
-    expected = []
+    expected, expected_gaps = [], set()
     for key in sorted({key for key, _, start, end in rows if end > start}):
         spans = [range(start, end) for own, _, start, end in rows if own == key and end > start]
         first, last = min(span.start for span in spans), max(span.stop for span in spans)
         levels = [sum(instant in span for span in spans) for instant in range(first, last)]
-        gaps = [len(gap) for gap in "".join(" " if level else "_" for level in levels).split()] or [0]
+        timeline = "".join("#" if level else "_" for level in levels)
+        expected_gaps |= {(key, first + gap.start(), first + gap.end()) for gap in re.finditer("_+", timeline)}
         peak = max(levels)
-        expected.append((key, len(spans), peak, first + levels.index(peak), first, last, sum(gaps), max(gaps)))
+        expected.append((key, len(spans), peak, first + levels.index(peak), first, last, levels.count(0)))
     assert rows_of(occupancy(intervals, ["key"], "id", slice_ms)) == expected
+    assert sorted(rows_of(gaps(intervals, ["key"], slice_ms))) == sorted(expected_gaps)
 
 
 @pytest.mark.parametrize("seed", range(2))

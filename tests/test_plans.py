@@ -23,9 +23,9 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_all_counters_come_from_one_scan_without_python(spark, sample_dir):
+def test_all_counters_come_from_one_scan_and_one_shuffle_without_python(spark, sample_dir):
     plan = plan_of(metric_counters(read_table(spark, sample_dir, "task_events")))
-    assert plan.count("FileScan") == 1 and "Python" not in plan
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "Python" not in plan
 
 
 def test_one_family_pushes_its_filter_down_and_reads_only_its_columns(spark, sample_dir):

@@ -37,11 +37,11 @@ def test_rows_without_their_marker_are_never_read(spark, tmp_path, monkeypatch):
     assert ids.replace("second", spark.range(5)) and ids.read().count() == 5
 
 
-def test_deltas_are_folded_into_snapshots(spark, tmp_path):
+def test_batches_are_folded_in_tiers(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    totals = MergeTable(spark, str(tmp_path), "id bigint, n bigint", add_up, max_deltas=2)
+    totals = MergeTable(spark, str(tmp_path), "id bigint, n bigint", add_up, fan_in=2)
     for size in range(1, 6):
         totals.merge(str(size), spark.range(size).withColumn("n", F.lit(1)))
     assert rows_of(totals.read()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
@@ -49,6 +49,11 @@ def test_deltas_are_folded_into_snapshots(spark, tmp_path):
     assert not any(folder in file for folder in totals.superseded_folders() for file in totals.read().inputFiles())
     assert not totals.merge("1", spark.range(1).withColumn("n", F.lit(1)))
 
+    first_four = set(totals.read_batches(["4"]).inputFiles())
+    totals.merge("6", spark.range(1).withColumn("n", F.lit(1)))
+    assert rows_of(totals.read_batches(["6"])) == [(0, 2), (1, 1), (2, 1), (3, 1), (4, 1)]
+    assert first_four < set(totals.read().inputFiles()) and rows_of(totals.read())[0] == (0, 6)
+
 
 def test_copies_are_dropped_within_and_across_batches(spark, tmp_path):
     ids = DistinctTable(spark, str(tmp_path), "id bigint", ["id"], clustered_by="id")
