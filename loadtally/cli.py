@@ -1,27 +1,30 @@
 """Run audited loads, and compute metrics and reports on Spark jobs."""
 
 import argparse
-import importlib
 import logging
-import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import loadtally
+from loadtally.catalog import named_queries
 from loadtally.eventlog.metrics_job import publish_log_metrics
 from loadtally.eventlog.parse import app_run_table, task_event_table
 from loadtally.ingest import job
 from loadtally.ingest.audit import AuditTrail
+from loadtally.ingest.load import LoadReport, run_all
 from loadtally.ingest.measured import run_measured
+from loadtally.ingest.verify import verify_load
 from loadtally.metrics.registry import MetricsRegistry
 from loadtally.sources.event_logs import read_log_lines
 from loadtally.sources.tables import table_path, write_table
 from loadtally.sources.writers import ConsoleSink
 from loadtally.streaming.alerts import FailureAlerts, FailureBursts, OverdueLoads
 from loadtally.streaming.counters import ApplicationMonitor, RunningCounters
-from loadtally.streaming.landing import TaskEventLanding
+from loadtally.streaming.jobs import StreamJob
+from loadtally.streaming.landing import StreamIngest, TaskEventLanding
 
 STREAMS = {
     "counters": RunningCounters,
@@ -38,29 +41,45 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(loadtally.__name__).setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"loadtally {arguments.command}").getOrCreate() as spark:
-        arguments.run(spark, arguments)
-    return 0
+    builder = SparkSession.builder.appName(f"loadtally {arguments.command}").config("spark.ui.enabled", arguments.ui)
+    with builder.getOrCreate() as spark:
+        return arguments.run(spark, arguments) or 0
 
 
-def parser() -> argparse.ArgumentParser:
-    """The command line. Each command sets ``run`` to a function of the session and the arguments."""
-    top = argparse.ArgumentParser(prog="loadtally", description=__doc__)
+def parser() -> ArgumentParser:
+    """The command line. Each command sets ``run`` to a function that may return an exit status."""
+    top = ArgumentParser(prog="loadtally", description=__doc__)
+    top.add_argument("--ui", action="store_true", help="serve Spark's web UI while the command runs")
     commands = top.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, **details: object) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, **details: object) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
         added.set_defaults(run=run)
         return added
 
-    load = command("load", _load, epilog=job.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    load.add_argument("overrides", nargs="*", type=_setting, metavar="KEY=VALUE", help="overrides the file")
-    load.add_argument("--settings", type=Path, metavar="FILE", help="a Java properties file")
-    load.add_argument("--name", default="load", help="opens the id of the run")
+    def configured_command(name: str, run: Callable) -> ArgumentParser:
+        added = command(name, run, epilog=job.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+        added.add_argument("overrides", nargs="*", type=_setting, metavar="KEY=VALUE", help="overrides the file")
+        added.add_argument("--settings", type=Path, metavar="FILE", help="a Java properties file")
+        return added
+
+    def following(added: ArgumentParser) -> None:
+        added.add_argument("inbox", help="the folder in which files arrive")
+        added.add_argument("folder", help="holds the job's progress and tables")
+        added.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up once")
+
+    load = configured_command("load", _load)
+    load.add_argument("--name", default="load", help="the job's name, which opens the id of the run")
     load.add_argument("--audit", metavar="DIR", help="store the run's audit events here")
     load.add_argument("--metrics", metavar="DIR", help="publish the run's task metrics here")
     load.add_argument("--preview", action="store_true", help="print 20 rows and write nothing")
 
+    load_all = command("load-all", _load_all)
+    load_all.add_argument("files", nargs="+", type=Path, metavar="FILE", help="one properties file per load")
+    load_all.add_argument("--audit", metavar="DIR", help="store the runs' audit events here")
+
+    configured_command("verify", _verify)
+
     metrics = command("log-metrics", _log_metrics)
     metrics.add_argument("log_dir")
     metrics.add_argument("output_dir")
@@ -70,26 +89,18 @@ def parser() -> argparse.ArgumentParser:
     tables.add_argument("data_dir")
 
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", metavar="DIR", help="write the whole result here; else print its start")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("inbox", help="the folder in which files arrive")
-    stream.add_argument("folder", help="holds the job's progress and tables")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up once")
-    return top
+    following(stream)
 
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ``query_<name>`` function of the package, by name."""
-    found = {}
-    for module in pkgutil.walk_packages(loadtally.__path__, f"{loadtally.__name__}."):
-        for name, value in vars(importlib.import_module(module.name)).items():
-            if name.startswith("query_"):
-                found[name.removeprefix("query_")] = value
-    return found
+    stream_load = command("stream-load", _stream_load)
+    stream_load.add_argument("schema", help="the columns of the arriving Parquet files, as DDL")
+    following(stream_load)
+    return top
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -99,36 +110,66 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _settings(spark: SparkSession, file: Path | None, overrides: Sequence[tuple[str, str]] = ()) -> dict[str, str]:
+    return (job.parse_settings(spark, file.read_text("utf-8")) if file else {}) | dict(overrides)
+
+
+def _audit(spark: SparkSession, arguments: Namespace) -> AuditTrail | None:
+    return AuditTrail(spark, arguments.audit) if arguments.audit else None
+
+
+def _print_report(report: LoadReport) -> None:
+    print(f"{report.run_id}: {report.status}, {report.records} records in {report.elapsed_ms} ms")
+
+
+def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Move a table from read.path to write.path, counting its records."""
-    settings = job.parse_settings(spark, arguments.settings.read_text("utf-8")) if arguments.settings else {}
     load = job.configured_load(
-        settings | dict(arguments.overrides),
+        _settings(spark, arguments.settings, arguments.overrides),
         write=ConsoleSink() if arguments.preview else None,
-        audit=AuditTrail(spark, arguments.audit) if arguments.audit else None,
+        audit=_audit(spark, arguments),
         name=arguments.name,
     )
     if arguments.metrics:
-        report = run_measured(spark, load, MetricsRegistry(spark, arguments.metrics))
+        _print_report(run_measured(spark, load, MetricsRegistry(spark, arguments.metrics)))
     else:
-        report = load.run(spark)
-    print(f"{report.run_id}: {report.records} records in {report.elapsed_ms} ms")
+        _print_report(load.run(spark))
+
+
+def _load_all(spark: SparkSession, arguments: Namespace) -> int:
+    """Run several independent loads. One that fails stops no other, and makes the exit status 1."""
+    audit = _audit(spark, arguments)
+    loads = [job.configured_load(_settings(spark, file), audit=audit, name=file.stem) for file in arguments.files]
+    reports = run_all(spark, loads)
+    for report in reports:
+        _print_report(report)
+    return int(any(report.error is not None for report in reports))
+
 
+def _verify(spark: SparkSession, arguments: Namespace) -> int:
+    """Check that write.path holds exactly the rows of read.path. If not, the exit status is 1."""
+    settings = _settings(spark, arguments.settings, arguments.overrides)
+    comparison = verify_load(spark, job.configured_source(settings), job.configured_sink(settings))
+    comparison.summary().show()
+    if not comparison.equal:
+        comparison.differences().show(truncate=160)
+    return int(not comparison.equal)
 
-def _log_metrics(spark: SparkSession, arguments: argparse.Namespace) -> None:
+
+def _log_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the counters and run time of every application in a folder of event logs."""
     published = publish_log_metrics(spark, arguments.log_dir, arguments.output_dir)
     print(f"{published.metrics.count()} metrics published, {published.unreadable_lines} lines unreadable")
 
 
-def _log_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Turn a folder of event logs into the task_events and app_runs tables that the queries read."""
-    lines = read_log_lines(spark, arguments.log_dir)
+def _log_tables(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn a folder of event logs into the tables event_log_lines, task_events and app_runs."""
+    lines = write_table(read_log_lines(spark, arguments.log_dir), table_path(arguments.data_dir, "event_log_lines"))
     for name, table in (("task_events", task_event_table(lines)), ("app_runs", app_run_table(lines))):
         print(f"{name}: {write_table(table, table_path(arguments.data_dir, name)).count()} rows")
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query over a folder of tables."""
     result = named_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
@@ -137,8 +178,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=80)
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table current from arriving files, continuing where the last run stopped."""
-    streaming = STREAMS[arguments.name](spark, arguments.folder)
+    _follow(STREAMS[arguments.name](spark, arguments.folder), arguments)
+
+
+def _stream_load(spark: SparkSession, arguments: Namespace) -> None:
+    """Land and count the rows of arriving files exactly once, continuing where the last run stopped."""
+    _follow(StreamIngest(spark, arguments.folder, arguments.schema), arguments)
+
+
+def _follow(streaming: StreamJob, arguments: Namespace) -> None:
     streaming.start(streaming.source(arguments.inbox), arguments.every).awaitTermination()
     streaming.read().show(truncate=80)

@@ -17,6 +17,8 @@ from loadtally.sources.workspace import fresh_folder
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 ENVIRONMENT = "SparkListenerEnvironmentUpdate"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
 EVENT_FIELDS = """
@@ -85,14 +87,11 @@ _FAILURE_COLUMNS = {
 _FOLDER_PREFIX = "eventlog_v2_"
 
 
-def log_events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
-    """One flat row per line that lies in an application's log folder.
-
-    ``app_id`` comes from that folder's name, ``readable`` says whether the line is one JSON object, and
-    ``event`` is its kind. Fields that the event lacks are null.
+def parse_lines(lines: DataFrame, fields: str, mentioning: tuple[str, ...] = ()) -> DataFrame:
+    """The lines that lie in an application's log folder, with its ``app_id`` and their ``fields`` in ``logged``.
 
-    Parsing is most of the cost. With ``mentioning``, lines that hold none of these words are treated
-    as unreadable without being parsed.
+    ``logged`` is null unless the line is one JSON object. Parsing is most of the cost. With ``mentioning``,
+    lines that hold none of these words are treated as unreadable without being parsed.
     """
     folder = F.substring_index(F.substring_index(F.concat(F.lit("/"), "log_path"), "/", -2), "/", 1)
     in_logs = lines.where(folder.startswith(_FOLDER_PREFIX))
@@ -103,11 +102,18 @@ def log_events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
         for word in mentioning:
             wanted |= F.col("line").contains(word)
         in_logs = in_logs.withColumn("line", F.when(wanted, F.col("line")))
+    return with_json_struct(in_logs, "line", fields, "logged")
+
 
+def log_events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
+    """`parse_lines` as flat rows, with null for the fields that an event lacks.
+
+    ``readable`` says whether the line is one JSON object, and ``event`` is its kind.
+    """
     trace = F.expr("if(ending.`Class Name` IS NULL, '', coalesce(ending.`Full Stack Trace`, ''))")
     return (
-        with_json_struct(in_logs, "line", EVENT_FIELDS, "logged")
-        .selectExpr(*in_logs.columns, *(f"{value} AS {name}" for name, value in _LOGGED_COLUMNS.items()))
+        parse_lines(lines, EVENT_FIELDS, mentioning)
+        .selectExpr("* EXCEPT (logged)", *(f"{value} AS {name}" for name, value in _LOGGED_COLUMNS.items()))
         .withColumn("causes", F.regexp_extract_all(trace, F.lit(_CAUSE_LINE)))
         .selectExpr("* EXCEPT (ending)", *(f"{value} AS {name}" for name, value in _FAILURE_COLUMNS.items()))
     )

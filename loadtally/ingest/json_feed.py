@@ -1,4 +1,4 @@
-"""Raw JSON lines: finding their schema, and loading them with the bad lines set aside."""
+"""Loading raw JSON lines under a declared schema, with the bad lines set aside."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,9 +13,7 @@ from loadtally.functions.json_lines import (
     as_integer,
     as_number,
     as_text,
-    field_names,
     field_value,
-    value_kind,
     with_json_fields,
 )
 from loadtally.ingest.load import Load, LoadReport
@@ -117,32 +115,6 @@ class JsonLanding:
         return self.read().where(F.col("status") != LOADED).select(*_LINE_COLUMNS)
 
 
-def infer_fields(lines: DataFrame) -> DataFrame:
-    """Per top-level field of a feed: its type, how often it is present and null, and its first file.
-
-    Every line takes part, so a rare field is not missed as it could be in a sample. Integers widen to
-    double; any other mix of kinds, like a field that is always null, falls back to string.
-    """
-    by_kind = (
-        with_json_fields(lines, "line", "_fields")
-        .withColumn("name", field_names(F.col("_fields")))
-        .withColumn("value", field_value(F.col("_fields"), F.col("name")))
-        .groupBy("name", "file_name", value_kind(F.col("value")).alias("kind"))
-        .count()
-    )
-    data_type = (
-        F.when(F.min("kind") == F.max("kind"), F.min("kind"))
-        .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    return by_kind.groupBy(as_text(F.col("name")).alias("field")).agg(
-        data_type.alias("data_type"),
-        F.sum("count").alias("lines_present"),
-        F.sum(F.when(F.col("kind").isNull(), F.col("count")).otherwise(0)).alias("lines_null"),
-        F.min("file_name").alias("first_file"),
-    )
-
-
 def query_ingest_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land ``feed_lines`` and show what became of each line."""
     landing = JsonLanding(spark, fresh_folder(spark, "json-feed"), FEED_FIELDS)
@@ -150,12 +122,7 @@ def query_ingest_json_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return landing.read().select("line_id", "status", *(field.name for field in FEED_FIELDS))
 
 
-def query_json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`infer_fields` of ``feed_lines``."""
-    return infer_fields(read_table(spark, data_dir, "feed_lines"))
-
-
-_FEED_OBJECTS_SQL = f"(SELECT *, CASE WHEN {IS_JSON_OBJECT_SQL} THEN line END AS doc FROM feed_lines)"
+FEED_OBJECTS_SQL = f"(SELECT *, CASE WHEN {IS_JSON_OBJECT_SQL} THEN line END AS doc FROM feed_lines)"
 
 LINE_STATUS_SQL = rf"""
 WITH typed AS (
@@ -167,7 +134,7 @@ WITH typed AS (
              THEN try_cast(doc ->> '$.amount' AS DOUBLE) END AS amount,
         CASE WHEN regexp_full_match(doc ->> '$.day', '\d\d\d\d-\d\d-\d\d') AND (doc ->> '$.day') >= '0001'
              THEN try_cast(doc ->> '$.day' AS DATE) END AS day
-    FROM {_FEED_OBJECTS_SQL}
+    FROM {FEED_OBJECTS_SQL}
 ), judged AS (
     SELECT *, id IS NOT NULL
         AND (name IS NULL) = ((doc ->> '$.name') IS NULL)
@@ -180,21 +147,3 @@ SELECT line_id, CASE WHEN doc IS NULL THEN 'malformed' WHEN fits THEN 'loaded' E
        if(fits, amount, NULL) AS amount, if(fits, day, NULL) AS day
 FROM judged
 """
-
-INFERRED_FIELDS_SQL = f"""
-WITH fields AS (
-    SELECT DISTINCT ON (line_id, entry.key) file_name, entry.key AS field,
-        CASE WHEN entry.type IN ('BIGINT', 'UBIGINT') AND try_cast(entry.value::VARCHAR AS BIGINT) IS NOT NULL
-             THEN 'bigint'
-             WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'double'
-             WHEN entry.type = 'OBJECT' THEN 'struct'
-             WHEN entry.type = 'VARCHAR' THEN 'string'
-             WHEN entry.type <> 'NULL' THEN lower(entry.type) END AS kind
-    FROM {_FEED_OBJECTS_SQL}, json_each(doc) AS entry
-)
-SELECT field,
-       CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
-            WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type,
-       count(*) AS lines_present, count(*) - count(kind) AS lines_null, min(file_name) AS first_file
-FROM fields GROUP BY field
-"""

@@ -22,6 +22,7 @@ from loadtally.sources.workspace import checkpoint
 _QUOTED = r"""(?<!\p{L})(?:"[^"\n]*+"|'[^'\n]*+'|[„“«][^“”»\n]*+[“”»])"""
 _TOKEN_BREAK = r"[\s,;:=()\[\]{}]+"
 _IDENTIFIER = r"[0-9/\\@]"
+_WORD = r"([\p{L}\p{M}]++(?:\.[\p{L}\p{M}]++)*+)"
 
 # A word pair fills a slot if it is this much rarer than the commonest pair of the same message.
 _SLOT_SHARE = 0.2
@@ -60,7 +61,7 @@ def error_families(events: DataFrame, min_similarity: float = 0.5) -> DataFrame:
 def _words(message: Column) -> Column:
     tokens = F.split(F.regexp_replace(F.lower(message), _QUOTED, " "), _TOKEN_BREAK)
     prose = F.array_join(F.filter(tokens, lambda token: ~token.rlike(_IDENTIFIER)), " ")
-    return F.regexp_extract_all(prose, F.lit(r"([\p{L}\p{M}]+)"))
+    return F.regexp_extract_all(prose, F.lit(_WORD))
 
 
 def _templates(messages: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 import pytest
 
-from loadtally.eventlog import health, metrics_job, parse, root_causes
-from loadtally.ingest import convert, job, json_feed
-from loadtally.metrics import breakdowns, counters, daily_totals, event_views, families, series
+from loadtally.eventlog import health, metrics_job, parse, root_causes, utilization
+from loadtally.ingest import convert, history, job, json_feed, json_schema, quality, verify
+from loadtally.metrics import breakdowns, counters, daily_totals, event_views, export, families, series
 from loadtally.models import job_runtime
 from loadtally.plans import dependencies, freshness, settings
-from loadtally.reports import applications, errors, hosts, incidents, loads, tasks
+from loadtally.reports import applications, collection, errors, hosts, incidents, loads, tasks
 from loadtally.streaming import alerts, landing
 from loadtally.streaming.counters import query_running_counters
 from tests.compare import assert_matches_sql
 
 STATED_IN_SQL = {
     job.query_ingest_job: job.LOAD_COUNTS_SQL,
+    job.query_ingest_compacted: job.DAILY_COUNTS_SQL,
     job.query_record_count: job.RECORD_COUNT_SQL,
     job.query_path_source: job.ORDERS_READ_SQL,
     job.query_path_sink: job.CUSTOMERS_LANDED_SQL,
@@ -22,12 +23,17 @@ STATED_IN_SQL = {
     convert.query_ingest_parquet: convert.FEED_UNCHANGED_SQL,
     convert.query_ingest_avro: convert.FEED_UNCHANGED_SQL,
     convert.query_ingest_json: convert.FEED_UNCHANGED_SQL,
+    verify.query_ingest_verified: verify.FAITHFUL_COPY_SQL,
+    quality.query_ingest_quality_gate: quality.FEED_FINDINGS_SQL,
+    history.query_record_history: history.RECORD_HISTORY_SQL,
     json_feed.query_ingest_json_quarantine: json_feed.LINE_STATUS_SQL,
-    json_feed.query_json_schema_inference: json_feed.INFERRED_FIELDS_SQL,
+    json_schema.query_json_schema_drift: json_schema.SCHEMA_DRIFT_SQL,
+    json_schema.query_json_schema_inference: json_schema.INFERRED_FIELDS_SQL,
     parse.query_task_event_source: parse.TASK_ENDS_SQL,
     parse.query_app_run_source: parse.APP_RUNS_SQL,
     metrics_job.query_event_log_message_counters: metrics_job.LOG_MESSAGE_COUNTERS_SQL,
     health.query_event_log_health: health.LOG_HEALTH_SQL,
+    utilization.query_executor_utilization: utilization.UTILIZATION_SQL,
     root_causes.query_root_causes: root_causes.ROOT_CAUSES_SQL,
     counters.query_metric_counters: counters.COUNTERS_SQL,
     counters.query_metric_sink: counters.INCREMENTS_SQL,
@@ -51,6 +57,7 @@ STATED_IN_SQL = {
     breakdowns.query_other_failures_by_message: breakdowns.OTHER_FAILURES_BY_MESSAGE_SQL,
     breakdowns.query_tag_collisions: breakdowns.TAG_COLLISIONS_SQL,
     daily_totals.query_daily_host_totals_merge: daily_totals.DAILY_HOST_TOTALS_SQL,
+    export.query_metric_export: export.GRAPHITE_LINES_SQL,
     series.query_counter_time_series: series.COUNTER_TIME_SERIES_SQL,
     applications.query_app_summary: applications.APP_SUMMARY_SQL,
     applications.query_app_idle_time: applications.APP_IDLE_TIME_SQL,
@@ -66,6 +73,7 @@ STATED_IN_SQL = {
     tasks.query_straggler_tasks: tasks.STRAGGLERS_SQL,
     tasks.query_stage_skew: tasks.STAGE_SKEW_SQL,
     incidents.query_failure_incidents: incidents.INCIDENTS_SQL,
+    collection.query_event_lateness: collection.EVENT_LATENESS_SQL,
     loads.query_load_run_status: loads.RUN_STATUS_SQL,
     loads.query_load_count_reconciliation: loads.COUNT_RECONCILIATION_SQL,
     loads.query_load_drift: loads.LOAD_DRIFT_SQL,

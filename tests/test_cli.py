@@ -8,16 +8,18 @@ from pathlib import Path
 import pytest
 
 import loadtally
-from loadtally.cli import named_queries, parser
+from loadtally.catalog import named_queries
+from loadtally.cli import parser
 from loadtally.eventlog.metrics_job import read_log_metrics
 from loadtally.ingest.audit import AuditTrail
 from loadtally.streaming.counters import RunningCounters
+from loadtally.streaming.landing import StreamIngest
 from tests.compare import rows_of
 
 
 def run(spark, *words):
     arguments = parser().parse_args([str(word) for word in words])
-    arguments.run(spark, arguments)
+    return arguments.run(spark, arguments)
 
 
 def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use(spark, tmp_path):
@@ -47,6 +49,9 @@ def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use
     run(spark, "query", "app_summary", data, "--output", tmp_path / "summary")
     summary = spark.read.parquet(f"{tmp_path}/summary").first()
     assert (summary.app_name, summary.records_written) == ("loadtally load", 1234)
+    assert named_queries()["event_log_health"](spark, data).first().complete
+    held = named_queries()["executor_utilization"](spark, data).first()
+    assert (held.executors, held.cores_each) == (1, 2) and 0 < held.utilization < 1
 
     run(spark, "stream", "counters", data / "task_events.parquet", tmp_path / "stream")
     streamed = RunningCounters(spark, f"{tmp_path}/stream").read()
@@ -61,6 +66,31 @@ def test_a_preview_needs_no_write_path_and_can_be_audited(spark, tmp_path, capsy
     assert rows_of(trail.select("event", "records")) == [("start", None), ("success", 2)]
 
 
+def test_several_loads_run_to_their_own_ends_and_are_audited_under_their_file_names(spark, tmp_path):
+    spark.range(7).write.parquet(f"{tmp_path}/good")
+    files = [tmp_path / f"{name}.properties" for name in ("gone", "good")]
+    for file in files:
+        file.write_text(f"read.path={tmp_path}/{file.stem}\nwrite.path={tmp_path}/out/{file.stem}\n")
+    assert run(spark, "load-all", *files, "--audit", tmp_path / "audit") == 1
+    assert spark.read.parquet(f"{tmp_path}/out/good").count() == 7
+    assert rows_of(AuditTrail(spark, f"{tmp_path}/audit").runs().select("app_name")) == [("gone",), ("good",)]
+
+
+def test_verifying_fails_once_a_load_has_landed_twice(spark, tmp_path):
+    spark.range(7).write.parquet(f"{tmp_path}/in")
+    settings = [f"read.path={tmp_path}/in", f"write.path={tmp_path}/out", "write.format=json", "write.mode=append"]
+    for status in (0, 1):
+        run(spark, "load", *settings)
+        assert run(spark, "verify", *settings) == status
+
+
+def test_a_streamed_load_takes_each_file_once(spark, tmp_path):
+    for size in (2, 3):
+        spark.range(size).write.parquet(f"{tmp_path}/inbox", "append")
+        run(spark, "stream-load", "id bigint", tmp_path / "inbox", tmp_path / "job")
+    assert StreamIngest(spark, f"{tmp_path}/job", "id bigint").read().count() == 5
+
+
 @pytest.mark.parametrize("words", [[], ["load", "no-equals-sign"], ["query", "no_such_query", "/data"]])
 def test_wrong_usage_is_refused_before_spark_starts(words):
     with pytest.raises(SystemExit):

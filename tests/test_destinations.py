@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from loadtally.ingest.convert import CountMismatch, relay
 from loadtally.ingest.deliveries import DailyDeliveries
-from loadtally.ingest.json_feed import JsonField, JsonLanding, infer_fields
+from loadtally.ingest.job import configured_load
+from loadtally.ingest.json_feed import JsonField, JsonLanding
+from loadtally.ingest.json_schema import infer_fields
 from loadtally.ingest.load import Hooks, Load
 from loadtally.ingest.upsert import UpsertTable
 from loadtally.sources.readers import LiteralSource, PathSource
 from loadtally.sources.writers import PathSink
 from tests.builders import table
 from tests.compare import rows_of
+from tests.conftest import settings
 
 MONDAY, TUESDAY, FRIDAY = (datetime.date(2025, 3, day) for day in (3, 4, 7))
 
@@ -51,6 +54,18 @@ def test_a_sink_refuses_a_mode_it_cannot_honour(mode):
         PathSink("/anywhere", mode=mode)
 
 
+def test_rebalancing_gathers_small_partitions_and_splits_a_large_one(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("xxhash64(id) AS id", "least(id % 1000, 20) AS part")
+    layout = {"write.path": f"{tmp_path}/out", "write.partition_by": "part", "write.rebalance": "true"}
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
+        assert configured_load(layout, read=lambda spark: rows).run(spark).records == 40_000
+
+    # A small partition is split only if it is hashed together with the large one.
+    shuffled_to = dict(rows.repartition(8, "part").select("part", F.spark_partition_id()).distinct().collect())
+    for part, target in shuffled_to.items():
+        assert (len(files_in(tmp_path / f"out/part={part}")) == 1) == (target != shuffled_to[20])
+
+
 def test_a_relay_notices_a_format_that_changes_the_number_of_rows(spark, tmp_path):
     LiteralSource(["one\ntwo"], "value string")(spark).write.parquet(f"{tmp_path}/in")
     sinks = [PathSink(f"{tmp_path}/text", "text"), PathSink(f"{tmp_path}/out")]

@@ -4,6 +4,7 @@ import gzip
 import json
 
 from loadtally.eventlog.metrics_job import message_counters, publish_log_metrics, read_log_metrics
+from loadtally.eventlog.utilization import executor_utilization
 from loadtally.streaming.counters import ApplicationMonitor
 from tests.builders import table
 from tests.compare import rows_of
@@ -77,3 +78,18 @@ def test_the_monitor_follows_files_that_come_out_of_order(spark, tmp_path):
     assert after_file(2, task_end("Success"), task_end(None), "{") == [("a", "running", None, 1, 0, 10, 0)]
     assert after_file(3, END) == [("a", "ended", None, 1, 0, 10, 0)]
     assert after_file(1, START, task_end("TaskKilled")) == [("a", "ended", 4500, 1, 1, 20, 0)]
+
+
+def test_executors_are_held_until_they_are_removed_or_the_log_ends(spark):
+    def executor(change, name, at):
+        return {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at}
+
+    def attempt(task_id, name, launch, finish):
+        info = {"Task ID": task_id, "Executor ID": name, "Launch Time": launch, "Finish Time": finish}
+        return {"Event": "SparkListenerTaskEnd", "Task Info": info}
+
+    events = [ENVIRONMENT | {"Spark Properties": {"spark.executor.cores": "2"}}, END]
+    events += [executor("Added", "1", 1500)] * 2 + [executor("Added", "2", 2000), executor("Removed", "2", 3000)]
+    events += [attempt(0, "1", 2000, 4000)] * 2 + [attempt(1, "1", 2000, 2500), attempt(2, "never added", 0, 900)]
+    lines = table(spark, "event_log_lines", [("eventlog_v2_a/events_1_a", 1, json.dumps(event)) for event in events])
+    assert rows_of(executor_utilization(lines)) == [("a", 2, 1, 2, 10_000, 2500, 0.25)]

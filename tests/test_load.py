@@ -11,7 +11,6 @@ from loadtally.reports.loads import load_run_status
 from loadtally.sources.readers import LiteralSource, PathSource, TextSource
 from loadtally.sources.tables import read_table
 from loadtally.sources.writers import ConsoleSink, PathSink
-from tests.builders import table
 from tests.compare import rows_of
 
 
@@ -140,9 +139,10 @@ def test_one_missing_source_stops_no_other_and_the_trail_feeds_the_status_report
     assert {name: report.records for name, report in reports.items()} == {"gone": None, "t3": 3, "t40": 40, "t500": 500}
     assert isinstance(reports["gone"].error, AnalysisException)
 
-    statuses = load_run_status(trail.read(), table(spark, "app_runs", []))
-    assert {row.app_id: (row.status, row.records) for row in statuses.collect()} == {
-        report.run_id: ("failed" if report.error else "succeeded", report.records) for report in reports.values()
+    statuses = load_run_status(trail.read(), trail.runs())
+    assert {row.app_name: (row.app_id, row.status, row.records) for row in statuses.collect()} == {
+        name: (report.run_id, "failed" if report.error else "succeeded", report.records)
+        for name, report in reports.items()
     }
 
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadtally.ingest.load import Load
-from loadtally.ingest.measured import query_ingest_with_task_metrics, query_live_task_metrics, run_measured, run_totals
+from loadtally.ingest.measured import (
+    measuring,
+    query_ingest_with_task_metrics,
+    query_live_task_metrics,
+    run_measured,
+    run_totals,
+)
 from loadtally.metrics.registry import MetricsRegistry
 from loadtally.sources.tables import read_table
 from loadtally.sources.writers import PathSink
@@ -83,3 +89,18 @@ def test_a_failed_load_publishes_its_failure_before_it_raises(spark, tmp_path):
     families = by_family(registry.read())
     assert families["TaskStatus_ExceptionFailure"] == families["TaskStatus_ExceptionFailureMsg"] == 1
     assert "applicationElapsedTimeInSecs" in families
+
+
+def test_any_block_of_work_can_be_measured(spark, tmp_path):
+    registry = MetricsRegistry(spark, f"{tmp_path}/metrics")
+    with measuring(spark, registry, "report"):
+        for size in (10, 200):
+            spark.range(size).write.parquet(f"{tmp_path}/out", "append")
+    assert by_family(registry.read())["Task_output_recordsWritten"] == 210
+
+
+def test_a_registry_that_fails_does_not_hide_the_error_of_the_work(spark, tmp_path):
+    (tmp_path / "a file").touch()
+    with pytest.raises(KeyError) as raised, measuring(spark, MetricsRegistry(spark, f"{tmp_path}/a file"), "run"):
+        raise KeyError("planted for the test")
+    assert "another occurred" in raised.value.__notes__[0]

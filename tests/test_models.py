@@ -98,6 +98,7 @@ def test_families_ignore_paths_names_payloads_and_small_changes_of_wording(spark
         [f"KeyError: '{name}'" for name in names[:3]],
         ["Call to db7.test timed out after 30 s", "call timed out after 5 s", "The call timed out after 9 s"],
         ["lease.limit hit", "Lease.Limit hit"],
+        ["Column day unreadable", "Column point.x unreadable", "Column attrs.unit.name unreadable"],
         ["Missing permission for the scratch volume"],
         ["Heap exhausted while growing a buffer to 4096 bytes"],
         ["", "404"],

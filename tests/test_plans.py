@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadtally.eventlog.health import query_event_log_health
 from loadtally.eventlog.metrics_job import query_event_log_message_counters
 from loadtally.eventlog.root_causes import query_root_causes
-from loadtally.ingest.json_feed import query_json_schema_inference
+from loadtally.ingest.json_schema import query_json_schema_inference
 from loadtally.metrics.counters import metric_counters
 from loadtally.metrics.families import query_successes_by_host
 from loadtally.operators.skew import lookup

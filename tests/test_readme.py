@@ -1,0 +1,20 @@
+"""What the README shows can be run."""
+
+import re
+from pathlib import Path
+
+from loadtally.catalog import named_queries
+
+README = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+
+
+def test_the_python_example_loads_and_measures_a_table(spark, tmp_path):
+    spark.range(12).write.parquet(f"{tmp_path}/landing/orders")
+    names = {"spark": spark, "root": tmp_path}
+    exec(re.search(r"```python\n(.*?)```", README, re.DOTALL)[1], names)
+    assert names["report"].records == 12 and not names["registry"].read().isEmpty()
+
+
+def test_every_query_that_answers_a_question_exists():
+    answers = "".join(re.findall(r"\? \|(.*)", README))
+    assert set() < set(re.findall(r"`(\w+)`", answers)) <= set(named_queries())

@@ -57,6 +57,11 @@ def test_late_successes_withdraw_an_alert(spark, tmp_path):
     assert deliver(job, task_events(spark, [{"finish_ms": 300_000}] * 3)) == [("w1", -300_000, 3, 3)]
 
 
+def test_a_monitor_takes_its_own_thresholds(spark, tmp_path):
+    job = FailureAlerts(spark, str(tmp_path), window="1 minute", slide="1 minute", min_failures=1)
+    assert deliver(job, task_events(spark, [thrown("x", finish_ms=61_000)])) == [("w1", 60_000, 1, 1)]
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     job = FailureBursts(spark, str(tmp_path))
     apart = [thrown("x", finish_ms=at) for at in (0, 1, 2, 120_002, 120_003, 120_004)]
