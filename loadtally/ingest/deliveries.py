@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadtally.ingest.convert import CountMismatch
 from loadtally.ingest.load import Hooks, Load, LoadReport
 from loadtally.sources.stored import BatchTable
-from loadtally.sources.workspace import checkpoint
+from loadtally.sources.workspace import checkpoint, holds_data
 from loadtally.sources.writers import REPLACE_PARTITIONS, PathSink
 
 
@@ -47,3 +47,15 @@ class DailyDeliveries:
             raise CountMismatch(f"{report.records} records landed, but {sum(expected.values())} were offered")
         self.ledger.append(uuid.uuid4().hex, entries)
         return report
+
+    def reconcile(self) -> DataFrame:
+        """Per day, the ledger's count and entries beside the rows in the table. Null means that side has none."""
+        ledger = self.ledger.read()
+        entered = ledger.groupBy(self.day).agg(
+            F.sum("records").alias("records_observed"), F.count("*").alias("ledger_entries")
+        )
+        written = holds_data(self.spark, self.table.path)
+        rows = self.table.source(f"`{self.day}` date")(self.spark) if written else ledger.limit(0)
+        landed = rows.groupBy(self.day).agg(F.count("*").alias("records_landed"))
+        both = entered.join(landed, self.day, "full")
+        return both.select(self.day, "records_observed", "records_landed", "ledger_entries")

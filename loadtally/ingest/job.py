@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import AuditEvent, AuditTrail
-from loadtally.ingest.load import LOGGING_HOOKS, Hooks, Load, LoadReport, log_hook, run_all
+from loadtally.ingest.load import LOGGING_HOOKS, Hooks, Load, log_hook
 from loadtally.sources.readers import PathSource, Reader, literal_rows, rebalanced, strings_to_rows
 from loadtally.sources.tables import SCHEMAS, read_table, table_path
 from loadtally.sources.workspace import fresh_folder
@@ -65,17 +65,6 @@ def parse_settings(spark: SparkSession, text: str) -> dict[str, str]:
     return dict(properties)
 
 
-def load_tables(
-    spark: SparkSession, sources: Mapping[str, Reader], output_dir: str, audit: AuditTrail
-) -> dict[str, LoadReport]:
-    """Load each source into ``<output_dir>/<name>`` as a run of its own. One failure stops no other."""
-    loads = [
-        Load(read, PathSink(f"{output_dir}/{name}"), LOGGING_HOOKS, audit, name=name)
-        for name, read in sources.items()
-    ]
-    return dict(zip(sources, run_all(spark, loads)))
-
-
 def _required(settings: Mapping[str, str], key: str) -> str:
     if not (settings.get(key) or "").strip():
         raise ValueError(f"the setting {key} is missing or empty")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadtally.sources.stored import MergeTable
+from loadtally.sources.stored import BatchTable, MergeTable
 
 
 class UpsertTable:
@@ -15,7 +15,7 @@ class UpsertTable:
 
     A null there is older than any value, and the last of them must identify a row. The outcome does
     not depend on the order of loads or on repeats, so a load that failed can simply run again. Rows
-    without a key go to a quarantine, where each is kept once.
+    without a key go to a quarantine.
     """
 
     def __init__(
@@ -23,17 +23,19 @@ class UpsertTable:
     ):
         self.key, self.newest_by = key, list(newest_by)
         self.records = MergeTable(spark, f"{path}/records", schema, self._newest)
-        self.quarantine = MergeTable(spark, f"{path}/quarantine", schema, self._once)
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", schema)
 
     def __call__(self, rows: DataFrame) -> None:
         batch, keyed = uuid.uuid4().hex, F.col(self.key).isNotNull()
+        # A load's count rides on the first write. This one has no shuffle that a lost executor could repeat.
+        self.quarantine.append(batch, rows.where(~keyed))
         self.records.merge(batch, rows.where(keyed))
-        self.quarantine.merge(batch, rows.where(~keyed))
+
+    def quarantined(self) -> DataFrame:
+        """The rows that came without a key, each once."""
+        return self.quarantine.read().dropDuplicates(self.newest_by[-1:])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # An aggregate, so that a record with very many versions shrinks before the shuffle.
         newest = F.max_by(F.struct("*"), F.struct(*self.newest_by))
         return versions.groupBy(self.key).agg(newest.alias("_newest")).select("_newest.*")
-
-    def _once(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(self.newest_by[-1:])

@@ -14,7 +14,8 @@ from loadtally.functions.tags import HOST_TAG_SQL, MESSAGE_TAG_SQL
 RESUBMITTED = "Resubmitted"
 
 STAGE = ("app_id", "stage_id")
-TASK = (*STAGE, "task_index")
+# Application ids all begin alike, so sorting by task is quicker with the number first.
+TASK = ("task_index", *STAGE)
 
 VALID_EVENTS_SQL = f"""(
     SELECT *, {OUTCOME_SQL} AS outcome, {HOST_TAG_SQL} AS host_tag, {ERROR_MESSAGE_SQL} AS message,

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadtally.sources.readers import literal_rows
 from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
 
 GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS = "spark.loadtally.groupRows", 50_000
@@ -32,12 +33,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     No key is larger than its bucket, so keys are counted one by one only in buckets that are too full.
     """
     bucketed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket"))
-    buckets = bucketed.groupBy("_bucket").count()
-    total, fullest = buckets.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    threshold = max(group_rows(rows.sparkSession), total // MAX_HEAVY_KEYS)
-    if fullest <= threshold:
+    everything, limit = Observation(), group_rows(rows.sparkSession)
+    buckets = bucketed.groupBy("_bucket").count().observe(everything, F.sum("count").alias("rows"))
+    sizes = dict(buckets.where(F.col("count") > limit).collect())
+    threshold = max(limit, everything.get["rows"] // MAX_HEAVY_KEYS) if sizes else limit
+    too_full = [(bucket,) for bucket, size in sizes.items() if size > threshold]
+    if not too_full:
         return None
-    suspects = bucketed.join(F.broadcast(buckets.where(F.col("count") > threshold)), "_bucket", "left_semi")
+    suspects = bucketed.join(F.broadcast(literal_rows(rows.sparkSession, too_full, "_bucket bigint")), "_bucket")
     return checkpoint(suspects.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS)).where(F.col(KEY_ROWS) > threshold))
 
 

@@ -1,11 +1,12 @@
 """Reports on single tasks and their stages: retries, stragglers and uneven input."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import duration_ms, succeeded
 from loadtally.operators.attempts import ATTEMPTS_SQL, LATEST_OF_TASK_SQL, STAGE, TASK, committed, is_attempt
 from loadtally.operators.median import with_median
+from loadtally.operators.sequence import BLOCK, sequence
 from loadtally.operators.skew import per_key
 from loadtally.sources.tables import read_table
 
@@ -13,38 +14,47 @@ from loadtally.sources.tables import read_table
 def task_retries(events: DataFrame) -> DataFrame:
     """Every task that ran more than once: how each try ended, and what rescued it, if anything did.
 
-    A task's distinct attempts end up in one row because ``history`` spells them all out. Repeated
-    deliveries, however many, are dropped before that, and so are the many tasks that ran only once.
+    The ``history`` of a task with very many tries is spelled out block by block, so that nothing but
+    the text itself is ever brought together.
     """
-
-    def trace(tries: DataFrame) -> DataFrame:
-        success = F.when(succeeded(), F.struct("finish_ms", "event_id", "speculative"))
-        return tries.groupBy(*TASK).agg(
-            F.sort_array(F.collect_set(F.struct("launch_ms", "event_id", "reason", "host"))).alias("tries"),
-            F.min(success).alias("winner"),
-        )
-
-    def trace_if_repeated(tries: DataFrame) -> DataFrame:
-        return trace(tries.withColumn("rows", F.count("*").over(Window.partitionBy(*TASK))).where("rows > 1"))
-
-    columns = [*TASK, "event_id", "launch_ms", "finish_ms", "reason", "host", "speculative"]
-    tasks = per_key(events.where(is_attempt()).select(columns), TASK, trace_if_repeated, heavy_work=trace)
+    order = ["launch_ms", "event_id"]
+    history = _joined("reason", order).alias("history")
+    totals = [
+        F.count("*").alias("attempts"),
+        F.min("launch_ms").alias("first_ms"),
+        F.min(F.when(succeeded(), F.struct("finish_ms", "event_id", "speculative"))).alias("winner"),
+    ]
+
+    def at_once(tries: DataFrame) -> DataFrame:
+        repeated = tries.withColumn("rows", F.count("*").over(Window.partitionBy(*TASK))).where("rows > 1")
+        hosts = F.size(F.collect_set("host")).cast("bigint").alias("hosts")
+        return repeated.distinct().groupBy(*TASK).agg(*totals, hosts, history)
+
+    def in_blocks(tries: DataFrame) -> DataFrame:
+        ordered = sequence(tries.distinct(), TASK, order)
+        pieces = ordered.groupBy(*TASK, BLOCK).agg(history)
+        histories = pieces.groupBy(*TASK).agg(_joined("history", [BLOCK]).alias("history"))
+        return ordered.groupBy(*TASK).agg(*totals, F.count_distinct("host").alias("hosts")).join(histories, list(TASK))
+
+    tried = events.where(is_attempt()).select(*TASK, *order, "finish_ms", "reason", "host", "speculative")
     result = (
         F.when(F.col("winner").isNull(), "never_succeeded")
         .when(F.col("winner.speculative"), "won_by_speculation")
         .otherwise("succeeded")
     )
-    return tasks.where(F.size("tries") > 1).select(
-        *STAGE,
-        "task_index",
-        F.size("tries").cast("bigint").alias("attempts"),
-        F.size(F.array_distinct(F.array_compact("tries.host"))).cast("bigint").alias("hosts"),
-        F.array_join("tries.reason", ">").alias("history"),
-        result.alias("result"),
-        (F.col("winner.finish_ms") - F.col("tries")[0]["launch_ms"]).alias("ms_to_success"),
+    return (
+        per_key(tried, TASK, at_once, in_blocks)
+        .where(F.col("attempts") > 1)
+        .withColumns({"result": result, "ms_to_success": F.col("winner.finish_ms") - F.col("first_ms")})
+        .select(*STAGE, "task_index", "attempts", "hosts", "history", "result", "ms_to_success")
     )
 
 
+def _joined(text: str, order: list[str]) -> Column:
+    """An aggregate that strings a group's ``text`` together in ``order``."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], ">")
+
+
 def straggler_tasks(events: DataFrame, factor: float = 3) -> DataFrame:
     """Successful attempts that took more than ``factor`` times the exact median of their stage."""
     timed = events.where(succeeded()).select("event_id", *STAGE, "host", duration_ms().alias("duration_ms"))

@@ -62,6 +62,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(r"/([^/]+)(?=,[\w+.-]+:/|\}\Z)", listing))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists and has anything in it that Spark's readers do not skip."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. The file must not exist yet."""
     files, marker = _locate(spark, path)

@@ -111,6 +111,7 @@ def test_deliveries_land_once_across_a_stop_between_data_and_ledger(spark, tmp_p
     with pytest.raises(ZeroDivisionError):
         job().load_new(offered, Hooks(on_success=[lambda spark: 1 / 0]))
     assert rows_of(job().ledger.read()) == [(TUESDAY, 2)]
+    assert rows_of(job().reconcile()) == [(MONDAY, None, 1, None), (TUESDAY, 2, 2, 1), (FRIDAY, None, 1, None)]
 
     assert job().load_new(offered).records == 2
     assert job().load_new(offered) is None
@@ -139,4 +140,4 @@ def test_an_upsert_depends_on_neither_order_nor_repeats(spark, tmp_path, order):
         assert Load(LiteralSource(loads[index], schema), upsert).run(spark).records == len(loads[index])
     by_id = {row[0]: row for row in itertools.chain(*loads)}
     assert sorted(map(tuple, upsert.records.read().collect())) == [by_id[0], by_id[1], by_id[5]]
-    assert list(map(tuple, upsert.quarantine.read().collect())) == [by_id[6]]
+    assert list(map(tuple, upsert.quarantined().collect())) == [by_id[6]]

@@ -5,8 +5,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import AuditTrail
-from loadtally.ingest.job import configured_load, load_tables, parse_settings, query_ingest_audit
+from loadtally.ingest.job import configured_load, parse_settings, query_ingest_audit
 from loadtally.ingest.load import Hooks, Load
+from loadtally.ingest.many import load_tables
 from loadtally.reports.loads import load_run_status
 from loadtally.sources.readers import LiteralSource, PathSource, TextSource
 from loadtally.sources.tables import read_table
