@@ -63,6 +63,12 @@ def parser() -> ArgumentParser:
         added.add_argument("--settings", type=Path, metavar="FILE", help="a Java properties file")
         return added
 
+    def log_command(name: str, run: Callable) -> ArgumentParser:
+        added = command(name, run)
+        added.add_argument("log_dir")
+        added.add_argument("--single-files", action="store_true", help="also read logs of one file per application")
+        return added
+
     def following(added: ArgumentParser) -> None:
         added.add_argument("inbox", help="the folder in which files arrive")
         added.add_argument("folder", help="holds the job's progress and tables")
@@ -79,14 +85,8 @@ def parser() -> ArgumentParser:
     load_all.add_argument("--audit", metavar="DIR", help="store the runs' audit events here")
 
     configured_command("verify", _verify)
-
-    metrics = command("log-metrics", _log_metrics)
-    metrics.add_argument("log_dir")
-    metrics.add_argument("output_dir")
-
-    tables = command("log-tables", _log_tables)
-    tables.add_argument("log_dir")
-    tables.add_argument("data_dir")
+    log_command("log-metrics", _log_metrics).add_argument("output_dir")
+    log_command("log-tables", _log_tables).add_argument("data_dir")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
@@ -158,13 +158,14 @@ def _verify(spark: SparkSession, arguments: Namespace) -> int:
 
 def _log_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the counters and run time of every application in a folder of event logs."""
-    published = publish_log_metrics(spark, arguments.log_dir, arguments.output_dir)
+    published = publish_log_metrics(spark, arguments.log_dir, arguments.output_dir, arguments.single_files)
     print(f"{published.metrics.count()} metrics published, {published.unreadable_lines} lines unreadable")
 
 
 def _log_tables(spark: SparkSession, arguments: Namespace) -> None:
     """Turn a folder of event logs into the tables event_log_lines, task_events and app_runs."""
-    lines = write_table(read_log_lines(spark, arguments.log_dir), table_path(arguments.data_dir, "event_log_lines"))
+    lines = read_log_lines(spark, arguments.log_dir, arguments.single_files)
+    lines = write_table(lines, table_path(arguments.data_dir, "event_log_lines"))
     for name, table in (("task_events", task_event_table(lines)), ("app_runs", app_run_table(lines))):
         print(f"{name}: {write_table(table, table_path(arguments.data_dir, name)).count()} rows")
 

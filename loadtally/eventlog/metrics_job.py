@@ -39,13 +39,15 @@ class PublishedMetrics:
     unreadable_lines: int
 
 
-def publish_log_metrics(spark: SparkSession, log_dir: str, output_dir: str) -> PublishedMetrics:
+def publish_log_metrics(
+    spark: SparkSession, log_dir: str, output_dir: str, single_files: bool = False
+) -> PublishedMetrics:
     """Compute the metrics of all logs below ``log_dir`` and make them the content of ``output_dir``.
 
     A rerun replaces the earlier output, which stays readable until the new one is complete. The logs
     are read and parsed once: counters, gauges and the count of bad lines share one small summary.
     """
-    events = with_tags(log_events(read_log_lines(spark, log_dir)))
+    events = with_tags(log_events(read_log_lines(spark, log_dir, single_files)))
     # Only a few lines per application carry run facts, so they can pass through as grouping keys.
     groups = events.groupBy("app_id", "readable", *TAG_COLUMNS, "app_name", "driver_host", "start_ms", "end_ms")
     summary, unreadable = checkpoint_and_measure(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadtally.functions.json_lines import IS_JSON_OBJECT_SQL, with_json_struct
 from loadtally.functions.outcomes import VOLUMES
+from loadtally.sources.event_logs import FOLDER_PREFIX
 from loadtally.sources.tables import SCHEMAS, read_table, write_table
 from loadtally.sources.workspace import fresh_folder
 
@@ -84,7 +85,6 @@ _FAILURE_COLUMNS = {
         WHEN 'Resubmitted' THEN ' (resubmitted due to lost executor)'
         ELSE '' END""",
 }
-_FOLDER_PREFIX = "eventlog_v2_"
 
 
 def parse_lines(lines: DataFrame, fields: str, mentioning: tuple[str, ...] = ()) -> DataFrame:
@@ -94,8 +94,8 @@ def parse_lines(lines: DataFrame, fields: str, mentioning: tuple[str, ...] = ())
     lines that hold none of these words are treated as unreadable without being parsed.
     """
     folder = F.substring_index(F.substring_index(F.concat(F.lit("/"), "log_path"), "/", -2), "/", 1)
-    in_logs = lines.where(folder.startswith(_FOLDER_PREFIX))
-    in_logs = in_logs.withColumn("app_id", F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1)))
+    in_logs = lines.where(folder.startswith(FOLDER_PREFIX))
+    in_logs = in_logs.withColumn("app_id", F.substr(folder, F.lit(len(FOLDER_PREFIX) + 1)))
     if mentioning:
         # A Unicode escape could spell any word.
         wanted = F.col("line").contains("\\u00")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "loadtally_end_of_line"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+# The closing quote is optional, or a cut-off string would be searched again from each of its escaped quotes.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "'"
 _CALENDAR_DAY = r"\A" + _STRING_MARK + r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 

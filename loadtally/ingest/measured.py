@@ -6,6 +6,7 @@ import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from loadtally.metrics.counters import (
     tagged_task_events,
 )
 from loadtally.metrics.registry import MetricsRegistry
+from loadtally.sources.event_logs import FOLDER_PREFIX
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import SCHEMAS, table_path
 from loadtally.sources.workspace import fresh_folder
@@ -41,23 +43,30 @@ _EVENTS_PER_BATCH = 5_000
 _DRAIN_SECONDS = 600
 
 
-def run_measured(spark: SparkSession, load: Load, registry: MetricsRegistry) -> LoadReport:
+class MetricSink(Protocol):
+    """Where live metrics go: a `MetricsRegistry`, or anything else with its ``publish`` method."""
+
+    def publish(self, batch: str, updates: DataFrame) -> None:
+        """Take rows in the shape of ``metric_updates``. No two calls have the same ``batch``."""
+
+
+def run_measured(spark: SparkSession, load: Load, sink: MetricSink) -> LoadReport:
     """Run ``load`` while `measuring` it, with the run's id as the ``app_id`` of its metrics."""
     run_id = new_run_id(load.name)
-    with measuring(spark, registry, run_id):
+    with measuring(spark, sink, run_id):
         return load.run(spark, run_id)
 
 
 @contextmanager
-def measuring(spark: SparkSession, registry: MetricsRegistry, app_id: str) -> Iterator[None]:
-    """Keep the metrics of the Spark jobs that the block starts in ``registry``, under a new ``app_id``.
+def measuring(spark: SparkSession, sink: MetricSink, app_id: str) -> Iterator[None]:
+    """Publish the metrics of the Spark jobs that the block starts to ``sink``, under a new ``app_id``.
 
-    Whenever some of their tasks have ended, the counters are merged in, so the registry shows progress
+    Whenever some of their tasks have ended, the increments are handed over, so the sink shows progress
     while the block is still running. Other work in the session is not counted. A block that fails has
     its metrics published too, before its error is raised.
     """
     with ThreadPoolExecutor(1) as background, TaskFeed(spark) as feed:
-        publishing = background.submit(_publish_counters, feed, registry, app_id)
+        publishing = background.submit(_publish_counters, feed, sink, app_id)
         began = time.monotonic()
 
         def finish() -> None:
@@ -66,7 +75,7 @@ def measuring(spark: SparkSession, registry: MetricsRegistry, app_id: str) -> It
                 logger.warning("%s: the last task events never came, so its counters may be short", app_id)
                 feed.finished = True
             publishing.result()
-            _publish_elapsed(spark, registry, app_id, elapsed_ms)
+            _publish_elapsed(spark, sink, app_id, elapsed_ms)
 
         try:
             with feed.watching():
@@ -77,30 +86,30 @@ def measuring(spark: SparkSession, registry: MetricsRegistry, app_id: str) -> It
         finish()
 
 
-def _publish_counters(feed: TaskFeed, registry: MetricsRegistry, app_id: str) -> None:
+def _publish_counters(feed: TaskFeed, sink: MetricSink, app_id: str) -> None:
     feed.spark.sparkContext.setLocalProperty("spark.scheduler.pool", PUBLISHING_POOL)
     numbers = itertools.count(1)
     while not feed.finished:
         if lines := feed.take(_EVENTS_PER_BATCH):
-            logged = [("eventlog_v2_live/events", line) for line in lines]
+            logged = [(f"{FOLDER_PREFIX}live/events", line) for line in lines]
             events = task_ends(literal_rows(feed.spark, logged, "log_path string, line string"))
-            _publish(registry, app_id, next(numbers), COUNTER, increments(tagged_task_events(events)))
+            _publish(sink, app_id, next(numbers), COUNTER, increments(tagged_task_events(events)))
 
 
-def _publish_elapsed(spark: SparkSession, registry: MetricsRegistry, app_id: str, elapsed_ms: int) -> None:
+def _publish_elapsed(spark: SparkSession, sink: MetricSink, app_id: str, elapsed_ms: int) -> None:
     run = (app_id, None, spark.conf.get("spark.driver.host", None), 0, elapsed_ms)
     gauge = elapsed_gauges(literal_rows(spark, [run], SCHEMAS["app_runs"]))
-    _publish(registry, app_id, 0, GAUGE, gauge.withColumnRenamed("elapsed_ms", "value"))
+    _publish(sink, app_id, 0, GAUGE, gauge.withColumnRenamed("elapsed_ms", "value"))
 
 
-def _publish(registry: MetricsRegistry, app_id: str, seq: int, kind: str, pairs: DataFrame) -> None:
+def _publish(sink: MetricSink, app_id: str, seq: int, kind: str, pairs: DataFrame) -> None:
     sender = {
         "app_id": F.lit(app_id),
         "seq": F.lit(seq).cast("bigint"),
         "kind": F.lit(kind),
         "sent_ms": F.lit(time.time_ns() // 1_000_000),
     }
-    registry.publish(f"{app_id}-{seq}", pairs.withColumns(sender))
+    sink.publish(f"{app_id}-{seq}", pairs.withColumns(sender))
 
 
 def run_totals(registry: MetricsRegistry, report: LoadReport) -> DataFrame:

@@ -46,7 +46,7 @@ class DailyHostTotals:
         totals = checkpoint(by_host.agg(*outcome_counts(), *volume_sums()))
         days = sorted(row.batch for row in totals.select("batch").distinct().collect())
         for day in days:
-            self.table.merge(day.isoformat(), totals.where(F.col("batch") == day).drop("batch"))
+            self.table.merge(day.isoformat(), totals.where(F.col("batch") == day).drop("batch"), folded=True)
         return days
 
     def read(self) -> DataFrame:

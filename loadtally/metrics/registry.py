@@ -26,7 +26,7 @@ class MetricsRegistry:
         """Merge updates that may have come before, in this batch or any other. Each takes effect once.
 
         New updates go into the journal first, and the entries follow from the journal. If the process
-        dies between the two, the next call catches up.
+        dies between the two, the next call catches up. Only one process at a time may call this.
         """
         self.journal.add(updates.where(F.col("kind").isin(COUNTER, GAUGE)))
         merged = set(self.entries.batches())
@@ -35,7 +35,10 @@ class MetricsRegistry:
                 self.publish(batch, self.journal.read_batches([batch]))
 
     def publish(self, batch: str, updates: DataFrame) -> None:
-        """Merge updates that are known to be distinct, once per ``batch`` name and without the journal."""
+        """Merge updates that are known to be distinct, once per ``batch`` name and without the journal.
+
+        Any number of applications may publish to one registry at the same time.
+        """
         entries = updates.select(
             "app_id",
             "kind",

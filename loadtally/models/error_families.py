@@ -19,7 +19,7 @@ from loadtally.operators.skew import lookup
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
 
-_QUOTED = r"""(?<!\p{L})(?:"[^"\n]*+"|'[^'\n]*+'|[„“«][^“”»\n]*+[“”»])"""
+_QUOTED = r"""(?<!\p{L})(?:"[^"\n]*+"|'[^'\n]*+'|[„“«][^„“”«»\n]*+[“”»])"""
 _TOKEN_BREAK = r"[\s,;:=()\[\]{}]+"
 _IDENTIFIER = r"[0-9/\\@]"
 _WORD = r"([\p{L}\p{M}]++(?:\.[\p{L}\p{M}]++)*+)"

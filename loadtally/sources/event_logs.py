@@ -8,10 +8,22 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-
-def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
-    """(``log_path``, ``line``) for every line of every file below ``log_dir``."""
-    return _lines(spark.read, log_dir)
+FOLDER_PREFIX = "eventlog_v2_"
+
+
+def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False) -> DataFrame:
+    """(``log_path``, ``line``) for every line of every file below ``log_dir``.
+
+    With ``single_files``, a file outside the rolling logs' folders is taken as the whole log of the
+    application it is named after, which is how Spark wrote logs by default before version 4.
+    """
+    lines = _lines(spark.read, log_dir)
+    if not single_files:
+        return lines
+    app_id = F.substring_index(F.substring_index("log_path", "/", -1), ".", 1)
+    as_if_rolled = F.concat(F.lit(FOLDER_PREFIX), app_id, F.lit("/events_1_"), app_id)
+    rolled = F.substring_index("log_path", "/", -2).startswith(FOLDER_PREFIX)
+    return lines.withColumn("log_path", F.when(rolled, F.col("log_path")).otherwise(as_if_rolled))
 
 
 def stream_log_lines(spark: SparkSession, log_dir: str, **options: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every batch is one Spark write into a folder of its own, and counts from the moment an empty marker
 of the same name appears in ``_commits``. The rows and the record of having applied them thus appear
-together: a write that dies is never read, and a batch that comes again is skipped. A table has one
-writer at a time, and no file is ever changed or deleted.
+together: a write that dies is never read, and a batch that comes again is skipped. Different batches
+may be written at the same time, and no file is ever changed or deleted.
 """
 
 import uuid
@@ -17,15 +17,22 @@ from pyspark.sql.types import StructType
 
 from loadtally.sources.workspace import create_marker, names_in
 
+# The batch name of a commit that only restates earlier ones.
+_COMPACTION = "_compaction"
+
 
 class _Commit(NamedTuple):
-    """A finished write. It stands in for all commits from number ``covers_from`` up to itself."""
+    """A finished write that had seen ``number`` others, and stands for all since number ``covers_from``."""
 
     number: int
     covers_from: int
     batch: str
     folder: str
 
+    @property
+    def span(self) -> int:
+        return self.number - self.covers_from + 1
+
 
 class BatchTable:
     """The rows of all batches since the table was last replaced."""
@@ -35,7 +42,7 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of all batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return [commit.batch for commit in self._commits() if commit.batch != _COMPACTION]
 
     def append(self, batch: str, rows: DataFrame, check: Callable[[], object] | None = None) -> bool:
         """Add ``rows`` unless the batch is already in. Returns whether they were written.
@@ -46,21 +53,20 @@ class BatchTable:
 
     def replace(self, batch: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        commits = self._commits()
-        return self._commit(commits, batch, rows, replacing=self._live(commits))
+        return self._commit(self._commits(), batch, rows, covers_from=0)
 
     def read(self) -> DataFrame:
         """The table as it is now; later batches do not change the result."""
-        return self._read(self._live(self._commits()))
+        return self._read(_live(self._commits()))
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that these batches wrote."""
         return self._read([commit for commit in self._commits() if commit.batch in batches])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer needs. They may be expired once no reader is using them."""
+        """Folders that the table no longer needs. They may be expired while no job is using the table."""
         commits = self._commits()
-        return sorted(commit.folder for commit in set(commits) - set(self._live(commits)))
+        return sorted(commit.folder for commit in set(commits) - set(_live(commits)))
 
     def _commits(self) -> list[_Commit]:
         commits = []
@@ -71,37 +77,40 @@ class BatchTable:
 
     def _commit(
         self,
-        commits: list[_Commit],
+        seen: list[_Commit],
         batch: str,
         rows: DataFrame,
-        replacing: Sequence[_Commit] = (),
+        covers_from: int | None = None,
         check: Callable[[], object] | None = None,
     ) -> bool:
-        if any(commit.batch == batch for commit in commits):
+        if batch != _COMPACTION and any(commit.batch == batch for commit in seen):
             return False
-        covers_from = replacing[0].covers_from if replacing else len(commits)
-        name = f"{len(commits):08d}-{covers_from:08d}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
+        covers_from = len(seen) if covers_from is None else covers_from
+        name = f"{len(seen):08d}-{covers_from:08d}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
         rows.write.parquet(f"{self.path}/commit={name}")
         if check is not None:
             check()
         create_marker(self.spark, f"{self.path}/_commits/{name}")
         return True
 
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in commits:
-            while live and live[-1].number >= commit.covers_from:
-                live.pop()
-            live.append(commit)
-        return live
-
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
 
 
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that hold the table. A compaction is ignored if it follows one that it had not seen."""
+    live: list[_Commit] = []
+    for position, commit in enumerate(commits):
+        if commit.batch == _COMPACTION and position != commit.number:
+            continue
+        while commit.span > 1 and live and live[-1].covers_from >= commit.covers_from:
+            live.pop()
+        live.append(commit)
+    return live
+
+
 class DistinctTable(BatchTable):
-    """A table that holds each row once, however often and however late it is delivered.
+    """A table with a single writer that holds each row once, however often and late it is delivered.
 
     Rows with equal ``keys`` must be copies. ``clustered_by`` is a non-null integer column that grows
     roughly with arrival time. A batch is named after its range in that column and compared only with
@@ -133,9 +142,9 @@ class MergeTable(BatchTable):
 
     ``fold`` reduces rows to one per key and must give the same answer on its own output as on the
     original rows, as sums and "newest wins" do. A batch is stored as its folded changes, so it costs
-    what the batch costs, however large the table is. With a ``fan_in`` of ten, every tenth batch is
-    stored together with the nine before it, every hundredth with the ninety-nine before it, and so on.
-    Both the folders left to a reader and the rewrites of a row thus grow only logarithmically.
+    what the batch costs, however large the table is. Every ``fan_in`` batches are then folded into one
+    folder, every ``fan_in`` of those into another, and so on. Both the folders left to a reader and the
+    rewrites of a row thus grow only logarithmically.
     """
 
     def __init__(
@@ -151,16 +160,28 @@ class MergeTable(BatchTable):
         super().__init__(spark, path, schema)
         self.fold, self.fan_in = fold, fan_in
 
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Fold ``rows`` into the table unless the batch is already in. Returns whether it was new."""
-        commits, span = self._commits(), 1
-        while (len(commits) + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        if recent := [commit for commit in self._live(commits) if commit.number > len(commits) - span]:
-            rows = rows.unionByName(self._read(recent))
-        return self._commit(commits, batch, self.fold(rows), replacing=recent)
+    def merge(self, batch: str, rows: DataFrame, folded: bool = False) -> bool:
+        """Fold ``rows`` into the table unless the batch is already in. Returns whether it was new.
+
+        Say ``folded`` if there is only one row per key as it is, which saves a shuffle.
+        """
+        new = self.append(batch, rows if folded else self.fold(rows))
+        self._compact()
+        return new
 
     def read(self) -> DataFrame:
         """One row per key, with all batches so far folded in."""
-        live = self._live(self._commits())
+        live = _live(self._commits())
         return self.fold(self._read(live)) if len(live) > 1 else self._read(live)
+
+    def _compact(self) -> None:
+        """Fold the live commits from the oldest that makes up at most 1 / ``fan_in`` of all since it began."""
+        commits = self._commits()
+        # A listing made during another writer's commit can show a later marker without an earlier one.
+        if commits[-1].number >= len(commits):
+            return
+        live = _live(commits)
+        for position, oldest in enumerate(live):
+            if oldest.span * self.fan_in <= len(commits) - oldest.covers_from:
+                self._commit(commits, _COMPACTION, self.fold(self._read(live[position:])), oldest.covers_from)
+                return

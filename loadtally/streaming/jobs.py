@@ -82,7 +82,8 @@ class RunningAggregate(StreamJob):
         return MergeTable(self.spark, f"{self.folder}/table", schema, self._latest)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.merge(str(batch_id), batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))):
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if not self.table.merge(str(batch_id), changed, folded=True):
             # A replayed batch must still be computed, or Spark would not commit its state.
             batch.write.format("noop").mode("append").save()
 

@@ -93,9 +93,9 @@ def test_bad_json_lines_are_quarantined_unchanged_and_the_counts_add_up(spark, t
     assert rows_of(landing.quarantine()) == [(number, "f", lines[number], why) for number, why in statuses.items()]
 
 
-def test_a_very_long_line_with_many_escapes_is_read_whole(spark):
+def test_a_very_long_line_with_many_escapes_is_read_whole_and_refused_if_cut_off(spark):
     line = '{"text":"' + r"a\"" * 300_000 + '","after":1}'
-    inferred = infer_fields(table(spark, "feed_lines", [(1, "f", line)]))
+    inferred = infer_fields(table(spark, "feed_lines", [(1, "f", line), (2, "f", line[:800_000].replace("text", "cut"))]))
     assert rows_of(inferred.select("field", "data_type")) == [("after", "bigint"), ("text", "string")]
 
 

@@ -50,6 +50,16 @@ def test_the_job_publishes_all_metrics_and_a_rerun_replaces_them(spark, tmp_path
     ]
 
 
+def test_logs_of_one_file_per_application_are_read_on_request(spark, tmp_path):
+    logs = tmp_path / "logs"
+    write_log(logs, "rolled", 1, task_end("Success"))
+    (logs / "app-1").write_text(json.dumps(task_end("Success")))
+    (logs / "app-2.inprogress").write_text(json.dumps(task_end("Success")))
+    for single_files, applications in ((False, {"rolled"}), (True, {"rolled", "app-1", "app-2"})):
+        published = publish_log_metrics(spark, str(logs), f"{tmp_path}/metrics", single_files)
+        assert {row.app_id for row in published.metrics.collect()} == applications
+
+
 def test_descriptions_of_other_failures_are_rebuilt_from_their_fields(spark):
     tags = {
         "TaskKilled (queue_night)": task_end("TaskKilled", {"Kill Reason": "queue.night"}),

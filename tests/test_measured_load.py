@@ -2,6 +2,7 @@
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,14 @@ def test_a_registry_that_fails_does_not_hide_the_error_of_the_work(spark, tmp_pa
     with pytest.raises(KeyError) as raised, measuring(spark, MetricsRegistry(spark, f"{tmp_path}/a file"), "run"):
         raise KeyError("planted for the test")
     assert "another occurred" in raised.value.__notes__[0]
+
+
+def test_loads_that_run_side_by_side_share_a_registry(spark, tmp_path):
+    def measure(size):
+        load = Load(lambda spark: spark.range(size), PathSink(f"{tmp_path}/{size}"), name=str(size))
+        return run_measured(spark, load, MetricsRegistry(spark, f"{tmp_path}/metrics"))
+
+    with ThreadPoolExecutor(6) as pool:
+        reports = list(pool.map(measure, range(10, 16)))
+    written = MetricsRegistry(spark, f"{tmp_path}/metrics").read().where("key LIKE 'Task_output_recordsWritten.%'")
+    assert dict(written.select("app_id", "value").collect()) == {report.run_id: report.records for report in reports}

@@ -1,6 +1,7 @@
 """Stored tables take each batch once, whatever dies and whatever comes again."""
 
 import datetime
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -37,22 +38,71 @@ def test_rows_without_their_marker_are_never_read(spark, tmp_path, monkeypatch):
     assert ids.replace("second", spark.range(5)) and ids.read().count() == 5
 
 
-def test_batches_are_folded_in_tiers(spark, tmp_path):
+def totals_in(spark, folder, fan_in):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    totals = MergeTable(spark, str(tmp_path), "id bigint, n bigint", add_up, fan_in=2)
+    return MergeTable(spark, str(folder), "id bigint, n bigint", add_up, fan_in)
+
+
+def ones(spark, size):
+    return spark.range(size).withColumn("n", F.lit(1).cast("bigint"))
+
+
+def folders_read(stored_table):
+    return {file.rpartition("/")[0] for file in stored_table.read().inputFiles()}
+
+
+def test_recent_batches_are_folded_together_without_rewriting_the_old(spark, tmp_path):
+    totals = totals_in(spark, tmp_path, fan_in=3)
     for size in range(1, 6):
-        totals.merge(str(size), spark.range(size).withColumn("n", F.lit(1)))
+        totals.merge(str(size), ones(spark, size))
     assert rows_of(totals.read()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
     assert len(totals.superseded_folders()) == 3
     assert not any(folder in file for folder in totals.superseded_folders() for file in totals.read().inputFiles())
-    assert not totals.merge("1", spark.range(1).withColumn("n", F.lit(1)))
+    assert not totals.merge("1", ones(spark, 1))
+
+    first_three = min(folders_read(totals))
+    totals.merge("6", ones(spark, 1))
+    assert len(folders_read(totals)) == 2 and first_three in folders_read(totals)
+    assert rows_of(totals.read())[0] == (0, 6) and totals.batches() == list("123456")
+
+
+def test_a_slow_writers_batch_survives_a_compaction_that_missed_it(spark, tmp_path):
+    slow, quick = totals_in(spark, tmp_path, fan_in=2), totals_in(spark, tmp_path, fan_in=2)
+
+    def overtake():
+        for name in "ab":
+            quick.merge(name, ones(spark, 1))
+        assert len(folders_read(quick)) == 1
+
+    slow.append("slow", ones(spark, 2), check=overtake)
+    assert rows_of(quick.read()) == [(0, 3), (1, 1)]
+    quick.merge("c", ones(spark, 1))
+    assert rows_of(slow.read()) == [(0, 4), (1, 1)] and len(folders_read(slow)) == 1
+
+
+@pytest.mark.parametrize("fan_in", [2, 3, 10])
+@pytest.mark.parametrize("seed", range(5))
+def test_no_order_of_markers_loses_or_doubles_a_batch(monkeypatch, fan_in, seed):
+    # Lists stand in for files and tables, and markers appear late at random, as those of other writers would.
+    pick, markers, delayed, files = random.Random(seed), [], [], {}
+
+    def rows(values):
+        return SimpleNamespace(values=values, write=SimpleNamespace(parquet=lambda path: files.update({path: values})))
+
+    def create_marker(spark, path):
+        (delayed if markers and pick.random() < 0.3 else markers).append(path.rpartition("/")[2])
 
-    first_four = set(totals.read_batches(["4"]).inputFiles())
-    totals.merge("6", spark.range(1).withColumn("n", F.lit(1)))
-    assert rows_of(totals.read_batches(["6"])) == [(0, 2), (1, 1), (2, 1), (3, 1), (4, 1)]
-    assert first_four < set(totals.read().inputFiles()) and rows_of(totals.read())[0] == (0, 6)
+    monkeypatch.setattr(stored, "names_in", lambda spark, folder: markers)
+    monkeypatch.setattr(stored, "create_marker", create_marker)
+    names = MergeTable(None, "table", "", lambda rows: rows, fan_in)
+    names._read = lambda commits: rows([value for commit in commits for value in files[commit.folder]])
+    for batch in map(str, range(120)):
+        names.merge(batch, rows([batch]))
+        while delayed and pick.random() < 0.4:
+            markers.append(delayed.pop(pick.randrange(len(delayed))))
+        assert sorted(names.read().values) == sorted(names.batches())
 
 
 def test_copies_are_dropped_within_and_across_batches(spark, tmp_path):
