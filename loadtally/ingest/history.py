@@ -1,10 +1,9 @@
 """Every version of every record with the time for which it was the newest: the past that an upsert forgets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.operators.sequence import BLOCK, POSITION, sequence, with_last_before
-from loadtally.operators.skew import per_key
+from loadtally.operators.sequence import with_previous
 from loadtally.sources.tables import read_table
 
 
@@ -15,18 +14,13 @@ def record_history(versions: DataFrame, key: str, time: str, identity: str) -> D
     ``identity`` are copies. A row without a ``key`` is a version of nothing and is left out. The current
     versions are the rows that an `UpsertTable` would hold.
     """
-    newest_first, version = [F.desc(time), F.desc(identity)], F.struct(time)
+    keyed, newest_first = versions.where(F.col(key).isNotNull()), [F.desc(time), F.desc(identity)]
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        successor = F.lag(version).over(Window.partitionBy(key).orderBy(*newest_first))
-        return rows.dropDuplicates([key, identity]).withColumn("_next", successor)
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        ordered = sequence(rows.dropDuplicates([key, identity]), [key], newest_first)
-        return with_last_before(ordered, [key], "_next", version).drop(POSITION, BLOCK)
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([key, identity])
 
     return (
-        per_key(versions.where(F.col(key).isNotNull()), [key], in_one_task, in_blocks)
+        with_previous(keyed, [key], newest_first, "_next", F.struct(time), prepare=once)
         .withColumns({"valid_until": F.col("_next")[time], "is_current": F.col("_next").isNull()})
         .drop("_next")
     )

@@ -135,7 +135,7 @@ WITH typed AS (
         CASE WHEN regexp_full_match(doc ->> '$.day', '\d\d\d\d-\d\d-\d\d') AND (doc ->> '$.day') >= '0001'
              THEN try_cast(doc ->> '$.day' AS DATE) END AS day
     FROM {FEED_OBJECTS_SQL}
-), judged AS (
+), checked AS (
     SELECT *, id IS NOT NULL
         AND (name IS NULL) = ((doc ->> '$.name') IS NULL)
         AND (amount IS NULL) = ((doc ->> '$.amount') IS NULL)
@@ -145,5 +145,5 @@ WITH typed AS (
 SELECT line_id, CASE WHEN doc IS NULL THEN 'malformed' WHEN fits THEN 'loaded' ELSE 'invalid' END AS status,
        if(fits, id, NULL) AS id, if(fits, name, NULL) AS name,
        if(fits, amount, NULL) AS amount, if(fits, day, NULL) AS day
-FROM judged
+FROM checked
 """

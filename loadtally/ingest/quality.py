@@ -71,7 +71,7 @@ class GatedSink:
         observation, findings = Observation(), []
         counts = [rule.violations().alias(str(number)) for number, rule in enumerate(self.rules)]
 
-        def judge() -> None:
+        def enforce() -> None:
             seen = observation.get
             for number, rule in enumerate(self.rules):
                 records, violations = seen["records"], seen[str(number)]
@@ -79,7 +79,7 @@ class GatedSink:
             if not all(finding.passed for finding in findings):
                 raise DeliveryRejected(findings)
 
-        self.table.append(self.batch, rows.observe(observation, F.count("*").alias("records"), *counts), check=judge)
+        self.table.append(self.batch, rows.observe(observation, F.count("*").alias("records"), *counts), check=enforce)
         return findings
 
 

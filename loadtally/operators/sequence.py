@@ -10,12 +10,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadtally.functions.times import floor_to
-from loadtally.operators.skew import group_rows
+from loadtally.operators.skew import Work, group_rows, per_key
 from loadtally.sources.workspace import checkpoint
 
 POSITION, BLOCK = "_position", "_block"
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, value: Column, prepare: Work
+) -> DataFrame:
+    """Add the non-null ``value`` of the key's row just before each row; null for the key's first row.
+
+    Keys of ordinary size use a plain window, and only heavy ones take a `sequence`. ``prepare`` must
+    leave no ties in ``order``, for example by dropping copies, and shares the window's shuffle.
+    """
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return prepare(groups).withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        return with_last_before(sequence(prepare(groups), keys, order), keys, name, value).drop(POSITION, BLOCK)
+
+    return per_key(rows, keys, in_one_task, in_blocks)
+
+
 def sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a `POSITION` that rises with ``order`` within each key, and the `BLOCK` it falls in.
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from loadtally.sources.sessions import tuned_session
+
 FOLDER_PREFIX = "eventlog_v2_"
 
 
@@ -17,7 +19,7 @@ def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False
     With ``single_files``, a file outside the rolling logs' folders is taken as the whole log of the
     application it is named after, which is how Spark wrote logs by default before version 4.
     """
-    lines = _lines(spark.read, log_dir)
+    lines = _lines(tuned_session(spark).read, log_dir)
     if not single_files:
         return lines
     app_id = F.substring_index(F.substring_index("log_path", "/", -1), ".", 1)
@@ -28,7 +30,7 @@ def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False
 
 def stream_log_lines(spark: SparkSession, log_dir: str, **options: str) -> DataFrame:
     """`read_log_lines` as a stream. A file is read once, so it must be complete when it appears."""
-    return _lines(spark.readStream.options(**options), log_dir)
+    return _lines(tuned_session(spark).readStream.options(**options), log_dir)
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, log_dir: str) -> DataFrame:

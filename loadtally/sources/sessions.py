@@ -1,4 +1,4 @@
-"""The session that a stream runs in."""
+"""Sessions tuned for streams and for folders of very many files."""
 
 from pyspark.sql import SparkSession
 
@@ -8,19 +8,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _MIN_CLUSTER_TASKS = 200
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of ``spark`` with streaming defaults for what it leaves unset. ``spark`` is not changed.
+def tuned_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` with better defaults for what it leaves unset. ``spark`` is not changed.
 
-    State goes to RocksDB, off the heap. Adaptive execution sizes neither the state's partitions nor
-    the listing of arriving files, so both follow the number of cores.
+    Streaming state goes to RocksDB, off the heap. Adaptive execution sizes neither the state's
+    partitions nor the listing of files, which takes a task per folder, so both follow the number of
+    cores. Small files are packed more tightly into the tasks that read them.
     """
     context = spark.sparkContext
     tasks = max(context.defaultParallelism, 1 if context.master.startswith("local") else _MIN_CLUSTER_TASKS)
     defaults = {
+        # Comes first, so that settings such as the shared folder can be copied too.
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "512k",
     }
     session = spark.newSession()
     inherited = session.conf.getAll

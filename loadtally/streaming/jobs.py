@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loadtally.sources.sessions import tuned_session
 from loadtally.sources.stored import MergeTable
-from loadtally.streaming.session import stream_session
 
 
 @dataclass
@@ -31,7 +31,7 @@ class StreamJob(ABC):
 
     def source(self, inbox: str, **options: str) -> DataFrame:
         """The Parquet files that arrive below ``inbox``. Options such as ``maxBytesPerTrigger`` pass on."""
-        reader = stream_session(self.spark).readStream.schema(self.input_schema).options(**options)
+        reader = tuned_session(self.spark).readStream.schema(self.input_schema).options(**options)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:

@@ -7,7 +7,7 @@ from loadtally.ingest import convert, history, job, json_feed, json_schema, many
 from loadtally.metrics import breakdowns, counters, daily_totals, event_views, export, families, series
 from loadtally.models import job_runtime
 from loadtally.plans import dependencies, freshness, settings
-from loadtally.reports import applications, collection, errors, hosts, incidents, loads, tasks
+from loadtally.reports import applications, collection, diagnosis, errors, hosts, incidents, loads, tasks
 from loadtally.streaming import alerts, landing
 from loadtally.streaming.counters import query_running_counters
 from tests.compare import assert_matches_sql
@@ -74,6 +74,8 @@ STATED_IN_SQL = {
     tasks.query_straggler_tasks: tasks.STRAGGLERS_SQL,
     tasks.query_stage_skew: tasks.STAGE_SKEW_SQL,
     incidents.query_failure_incidents: incidents.INCIDENTS_SQL,
+    diagnosis.query_failed_load_causes: diagnosis.FAILED_LOAD_CAUSES_SQL,
+    diagnosis.query_retry_effectiveness: diagnosis.RETRY_EFFECTIVENESS_SQL,
     collection.query_event_lateness: collection.EVENT_LATENESS_SQL,
     loads.query_load_run_status: loads.RUN_STATUS_SQL,
     loads.query_load_count_reconciliation: loads.COUNT_RECONCILIATION_SQL,

@@ -95,7 +95,9 @@ def test_bad_json_lines_are_quarantined_unchanged_and_the_counts_add_up(spark, t
 
 def test_a_very_long_line_with_many_escapes_is_read_whole_and_refused_if_cut_off(spark):
     line = '{"text":"' + r"a\"" * 300_000 + '","after":1}'
-    inferred = infer_fields(table(spark, "feed_lines", [(1, "f", line), (2, "f", line[:800_000].replace("text", "cut"))]))
+    # The second line is cut off on purpose, in the middle of its string.
+    cut_off = line[:800_000].replace("text", "cut")
+    inferred = infer_fields(table(spark, "feed_lines", [(1, "f", line), (2, "f", cut_off)]))
     assert rows_of(inferred.select("field", "data_type")) == [("after", "bigint"), ("text", "string")]
 
 

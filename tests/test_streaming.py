@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadtally.sources.sessions import tuned_session
+from loadtally.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
 from loadtally.streaming.alerts import FailureAlerts, FailureBursts, OverdueLoads
 from loadtally.streaming.counters import RunningCounters
 from loadtally.streaming.landing import FEED_COUNTS_SQL, StreamIngest, TaskEventLanding, query_stream_ingest
-from loadtally.streaming.session import stream_session
 from tests.builders import table, task_events, thrown
 from tests.compare import rows_of, run_sql
 
@@ -106,6 +107,13 @@ def test_a_replayed_feed_lands_and_is_counted_whole(spark, data_dir):
 
 def test_streams_keep_the_callers_settings_and_leave_them_alone(spark, as_if_huge):
     before = spark.conf.getAll
-    session = stream_session(spark)
+    session = tuned_session(spark)
     assert before.items() <= session.conf.getAll.items() and spark.conf.getAll == before
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_shared_folder_that_was_named_after_the_start_is_passed_on(spark, tmp_path):
+    late = spark.newSession()
+    # This is what a builder does with its options when it finds a session running.
+    late._jsparkSession.sessionState().conf().setConfString(SHARED_FOLDER_SETTING, str(tmp_path))
+    assert shared_folder(tuned_session(late)) == str(tmp_path)
