@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import loadtally
 from loadtally.catalog import named_queries
@@ -19,7 +19,8 @@ from loadtally.ingest.measured import run_measured
 from loadtally.ingest.verify import verify_load
 from loadtally.metrics.registry import MetricsRegistry
 from loadtally.sources.event_logs import read_log_lines
-from loadtally.sources.tables import table_path, write_table
+from loadtally.sources.readers import literal_rows
+from loadtally.sources.tables import SCHEMAS, table_path, write_table
 from loadtally.sources.writers import ConsoleSink
 from loadtally.streaming.alerts import FailureAlerts, FailureBursts, OverdueLoads
 from loadtally.streaming.counters import ApplicationMonitor, RunningCounters
@@ -52,57 +53,54 @@ def parser() -> ArgumentParser:
     top.add_argument("--ui", action="store_true", help="serve Spark's web UI while the command runs")
     commands = top.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, **details: object) -> ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str, **details: object) -> None:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
         added.set_defaults(run=run)
-        return added
-
-    def configured_command(name: str, run: Callable) -> ArgumentParser:
-        added = command(name, run, epilog=job.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-        added.add_argument("overrides", nargs="*", type=_setting, metavar="KEY=VALUE", help="overrides the file")
-        added.add_argument("--settings", type=Path, metavar="FILE", help="a Java properties file")
-        return added
-
-    def log_command(name: str, run: Callable) -> ArgumentParser:
-        added = command(name, run)
-        added.add_argument("log_dir")
-        added.add_argument("--single-files", action="store_true", help="also read logs of one file per application")
-        return added
-
-    def following(added: ArgumentParser) -> None:
-        added.add_argument("inbox", help="the folder in which files arrive")
-        added.add_argument("folder", help="holds the job's progress and tables")
-        added.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up once")
-
-    load = configured_command("load", _load)
-    load.add_argument("--name", default="load", help="the job's name, which opens the id of the run")
-    load.add_argument("--audit", metavar="DIR", help="store the run's audit events here")
-    load.add_argument("--metrics", metavar="DIR", help="publish the run's task metrics here")
-    load.add_argument("--preview", action="store_true", help="print 20 rows and write nothing")
-
-    load_all = command("load-all", _load_all)
-    load_all.add_argument("files", nargs="+", type=Path, metavar="FILE", help="one properties file per load")
-    load_all.add_argument("--audit", metavar="DIR", help="store the runs' audit events here")
-
-    configured_command("verify", _verify)
-    log_command("log-metrics", _log_metrics).add_argument("output_dir")
-    log_command("log-tables", _log_tables).add_argument("data_dir")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", metavar="DIR", help="write the whole result here; else print its start")
-
-    stream = command("stream", _stream)
-    stream.add_argument("name", choices=STREAMS)
-    following(stream)
-
-    stream_load = command("stream-load", _stream_load)
-    stream_load.add_argument("schema", help="the columns of the arriving Parquet files, as DDL")
-    following(stream_load)
+        for argument in arguments:
+            added.add_argument(argument, **described[argument])
+
+    described = _arguments()
+    with_settings = {"epilog": job.__doc__, "formatter_class": argparse.RawDescriptionHelpFormatter}
+    command("load", _load, "overrides", "--settings", "--name", "--audit", "--metrics", "--preview", **with_settings)
+    command("load-all", _load_all, "files", "--audit")
+    command("verify", _verify, "overrides", "--settings", **with_settings)
+    command("metrics", _metrics, "registry", "--output")
+    command("log-metrics", _log_metrics, "log_dir", "output_dir", "--single-files")
+    command("log-tables", _log_tables, "log_dir", "data_dir", "--single-files")
+    command("audit-tables", _audit_tables, "trail", "data_dir")
+    command("settings-table", _settings_table, "files", "data_dir")
+    command("query", _query, "query", "data_dir", "--output")
+    command("stream", _stream, "stream", "inbox", "folder", "--every", "--output")
+    command("stream-load", _stream_load, "schema", "inbox", "folder", "--every", "--output")
     return top
 
 
+def _arguments() -> dict[str, dict]:
+    """Every argument that some command takes."""
+    return {
+        "overrides": dict(nargs="*", type=_setting, metavar="KEY=VALUE", help="settings that override the file"),
+        "files": dict(nargs="+", type=Path, metavar="FILE", help="one properties file per job, named after it"),
+        "registry": dict(help="the folder of a metrics registry"),
+        "trail": dict(help="the folder of an audit trail"),
+        "log_dir": dict(help="a folder of Spark event logs"),
+        "output_dir": dict(help="the folder of the published metrics"),
+        "data_dir": dict(help="a folder of tables, each named <table>.parquet"),
+        "query": dict(choices=named_queries(), metavar="NAME", help="one of %(choices)s"),
+        "stream": dict(choices=STREAMS),
+        "schema": dict(help="the columns of the arriving Parquet files, as DDL"),
+        "inbox": dict(help="the folder in which files arrive"),
+        "folder": dict(help="holds the job's progress and tables"),
+        "--settings": dict(type=Path, metavar="FILE", help="a Java properties file"),
+        "--name": dict(default="load", help="the job's name, which opens the id of the run"),
+        "--audit": dict(metavar="DIR", help="store audit events here"),
+        "--metrics": dict(metavar="DIR", help="publish the run's task metrics to this registry"),
+        "--preview": dict(action="store_true", help="print 20 rows and write nothing"),
+        "--single-files": dict(action="store_true", help="also read logs of one file per application"),
+        "--every": dict(metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up once"),
+        "--output": dict(metavar="DIR", help="write the whole result here as plain Parquet; else print its start"),
+    }
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -122,6 +120,19 @@ def _print_report(report: LoadReport) -> None:
     print(f"{report.run_id}: {report.status}, {report.records} records in {report.elapsed_ms} ms")
 
 
+def _hand_over(result: DataFrame, arguments: Namespace) -> None:
+    if arguments.output:
+        print(f"{write_table(result, arguments.output).count()} rows written")
+    else:
+        result.show(truncate=80)
+
+
+def _add_table(name: str, rows: DataFrame, arguments: Namespace) -> DataFrame:
+    table = write_table(rows, table_path(arguments.data_dir, name))
+    print(f"{name}: {table.count()} rows")
+    return table
+
+
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Move a table from read.path to write.path, counting its records."""
     load = job.configured_load(
@@ -156,6 +167,11 @@ def _verify(spark: SparkSession, arguments: Namespace) -> int:
     return int(not comparison.equal)
 
 
+def _metrics(spark: SparkSession, arguments: Namespace) -> None:
+    """Show or export the counters and gauges of a registry."""
+    _hand_over(MetricsRegistry(spark, arguments.registry).read(), arguments)
+
+
 def _log_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the counters and run time of every application in a folder of event logs."""
     published = publish_log_metrics(spark, arguments.log_dir, arguments.output_dir, arguments.single_files)
@@ -165,23 +181,36 @@ def _log_metrics(spark: SparkSession, arguments: Namespace) -> None:
 def _log_tables(spark: SparkSession, arguments: Namespace) -> None:
     """Turn a folder of event logs into the tables event_log_lines, task_events and app_runs."""
     lines = read_log_lines(spark, arguments.log_dir, arguments.single_files)
-    lines = write_table(lines, table_path(arguments.data_dir, "event_log_lines"))
-    for name, table in (("task_events", task_event_table(lines)), ("app_runs", app_run_table(lines))):
-        print(f"{name}: {write_table(table, table_path(arguments.data_dir, name)).count()} rows")
+    lines = _add_table("event_log_lines", lines, arguments)
+    _add_table("task_events", task_event_table(lines), arguments)
+    _add_table("app_runs", app_run_table(lines), arguments)
+
+
+def _audit_tables(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn an audit trail into the tables audit_events and app_runs."""
+    trail = AuditTrail(spark, arguments.trail)
+    _add_table("audit_events", trail.read(), arguments)
+    _add_table("app_runs", trail.runs(), arguments)
+
+
+def _settings_table(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn the jobs' properties files into the table job_settings."""
+    lines = [
+        (file.stem, number, *setting)
+        for file in arguments.files
+        for number, setting in enumerate(_settings(spark, file).items(), start=1)
+    ]
+    _add_table("job_settings", literal_rows(spark, lines, SCHEMAS["job_settings"]), arguments)
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query over a folder of tables."""
-    result = named_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        print(f"{write_table(result, arguments.output).count()} rows written")
-    else:
-        result.show(truncate=80)
+    _hand_over(named_queries()[arguments.query](spark, arguments.data_dir), arguments)
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table current from arriving files, continuing where the last run stopped."""
-    _follow(STREAMS[arguments.name](spark, arguments.folder), arguments)
+    _follow(STREAMS[arguments.stream](spark, arguments.folder), arguments)
 
 
 def _stream_load(spark: SparkSession, arguments: Namespace) -> None:
@@ -191,4 +220,4 @@ def _stream_load(spark: SparkSession, arguments: Namespace) -> None:
 
 def _follow(streaming: StreamJob, arguments: Namespace) -> None:
     streaming.start(streaming.source(arguments.inbox), arguments.every).awaitTermination()
-    streaming.read().show(truncate=80)
+    _hand_over(streaming.read(), arguments)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.sources.readers import literal_rows
+from loadtally.sources.sessions import tuned_session
 from loadtally.sources.tables import SCHEMAS
 
 START, SUCCESS, ERROR = "start", "success", "error"
@@ -50,7 +51,7 @@ class AuditTrail:
 
     def read(self) -> DataFrame:
         """All events stored so far."""
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
+        return tuned_session(self.spark).read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def runs(self) -> DataFrame:
         """The trail's runs in the shape of ``app_runs``, for the reports that group them by job."""

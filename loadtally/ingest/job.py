@@ -9,6 +9,8 @@
     read.option.*, write.option.*  passed on to Spark's reader and writer
 """
 
+import dataclasses
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,13 @@ from loadtally.sources.tables import SCHEMAS, read_table, table_path
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import ConsoleSink, PathSink, Writer
 
+logger = logging.getLogger(__name__)
+
+_SETTINGS = {
+    "read.path", "read.format", "read.schema",
+    "write.path", "write.format", "write.mode", "write.partition_by", "write.rebalance",
+}
+
 
 def configured_load(
     settings: Mapping[str, str],
@@ -31,10 +40,13 @@ def configured_load(
     name: str = "load",
 ) -> Load:
     """The load that ``settings`` describe. A missing path is refused here, before anything is read."""
-    read, write = read or configured_source(settings), write or configured_sink(settings)
+    for key in settings.keys() - _SETTINGS:
+        if key.lower().startswith(("read.", "write.")) and not key.startswith(("read.option.", "write.option.")):
+            logger.warning("%s: the setting %s is unknown and has no effect", name, key)
+    load = Load(read or configured_source(settings), write or configured_sink(settings), hooks, audit, name=name)
     if settings.get("write.rebalance", "").strip().lower() == "true":
-        read = rebalanced(read, _partition_columns(settings))
-    return Load(read, write, hooks, audit, name=name)
+        return dataclasses.replace(load, read=rebalanced(load.read, _partition_columns(settings)))
+    return load
 
 
 def configured_source(settings: Mapping[str, str]) -> PathSource:

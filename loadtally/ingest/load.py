@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import ERROR, START, SUCCESS, AuditEvent, new_run_id
-from loadtally.sources.readers import Reader
-from loadtally.sources.writers import Writer
+from loadtally.sources.readers import PathSource, Reader
+from loadtally.sources.writers import PathSink, Writer
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +82,12 @@ class Load:
     measures: Mapping[str, Column] = field(default_factory=dict)
     name: str = "load"
 
+    def __post_init__(self) -> None:
+        # Spark would empty the destination first and then miss its input. Paths are compared as spelled.
+        if isinstance(self.read, PathSource) and isinstance(self.write, PathSink) and self.write.mode == "overwrite":
+            if PurePosixPath(self.read.path).is_relative_to(self.write.path):
+                raise ValueError(f"overwriting {self.write.path} would delete the source before it is read")
+
     def run(self, spark: SparkSession, run_id: str | None = None) -> LoadReport:
         """Run the load. A failure, even a hook's, is raised once the error hooks and the audit have it."""
         report = self.attempt(spark, run_id)

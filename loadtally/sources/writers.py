@@ -16,6 +16,9 @@ Writer = Callable[[DataFrame], object]
 REPLACE_PARTITIONS = "replace_partitions"
 SAVE_MODES = ("error", "ignore", "append", "overwrite", REPLACE_PARTITIONS)
 
+# Under version 2, which some clusters choose, the files of finished tasks stay behind when a write fails.
+_ALL_OR_NOTHING = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
+
 
 @dataclass(frozen=True)
 class PathSink:
@@ -23,7 +26,8 @@ class PathSink:
 
     ``mode`` says what happens if the path is already taken: ``error`` refuses the load, ``ignore``
     skips it, ``append`` adds to what is there, ``overwrite`` replaces all of it, and
-    ``replace_partitions`` replaces only the partitions that the load delivers.
+    ``replace_partitions`` replaces only the partitions that the load delivers. If a task fails for
+    good, none of the load's rows land, but ``overwrite`` has emptied the path by then.
     """
 
     path: str
@@ -42,7 +46,7 @@ class PathSink:
         by_partition = self.mode == REPLACE_PARTITIONS
         writer = (
             rows.write.format(formats.provider(self.format))
-            .options(**{**formats.write_options(self.format), **self.options})
+            .options(**{**_ALL_OR_NOTHING, **formats.write_options(self.format), **self.options})
             .option("partitionOverwriteMode", "dynamic" if by_partition else "static")
             .mode("overwrite" if by_partition else self.mode)
         )

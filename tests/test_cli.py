@@ -66,14 +66,27 @@ def test_a_preview_needs_no_write_path_and_can_be_audited(spark, tmp_path, capsy
     assert rows_of(trail.select("event", "records")) == [("start", None), ("success", 2)]
 
 
-def test_several_loads_run_to_their_own_ends_and_are_audited_under_their_file_names(spark, tmp_path):
+def test_several_loads_run_to_their_own_ends_and_can_be_reported_on_by_their_file_names(spark, tmp_path):
     spark.range(7).write.parquet(f"{tmp_path}/good")
     files = [tmp_path / f"{name}.properties" for name in ("gone", "good")]
     for file in files:
         file.write_text(f"read.path={tmp_path}/{file.stem}\nwrite.path={tmp_path}/out/{file.stem}\n")
     assert run(spark, "load-all", *files, "--audit", tmp_path / "audit") == 1
     assert spark.read.parquet(f"{tmp_path}/out/good").count() == 7
-    assert rows_of(AuditTrail(spark, f"{tmp_path}/audit").runs().select("app_name")) == [("gone",), ("good",)]
+
+    data = tmp_path / "data"
+    run(spark, "audit-tables", tmp_path / "audit", data)
+    run(spark, "settings-table", *files, data)
+    statuses, checks = (named_queries()[name](spark, data) for name in ("load_run_status", "job_settings_check"))
+    assert rows_of(statuses.select("app_name", "status")) == [("gone", "failed"), ("good", "succeeded")]
+    assert rows_of(checks.select("app_name", "verdict", "runs")) == [("gone", "ok", 1), ("good", "ok", 1)]
+
+
+def test_the_metrics_of_a_load_can_be_exported_as_a_plain_table(spark, tmp_path):
+    spark.range(7).write.parquet(f"{tmp_path}/in")
+    run(spark, "load", f"read.path={tmp_path}/in", f"write.path={tmp_path}/out", "--metrics", tmp_path / "registry")
+    run(spark, "metrics", tmp_path / "registry", "--output", tmp_path / "plain")
+    assert spark.read.parquet(f"{tmp_path}/plain").where("key LIKE 'Task_input_recordsRead.%'").first().value == 7
 
 
 def test_verifying_fails_once_a_load_has_landed_twice(spark, tmp_path):

@@ -3,7 +3,10 @@
 import gzip
 import json
 
+import pytest
+
 from loadtally.eventlog.metrics_job import message_counters, publish_log_metrics, read_log_metrics
+from loadtally.eventlog.parse import task_ends
 from loadtally.eventlog.utilization import executor_utilization
 from loadtally.streaming.counters import ApplicationMonitor
 from tests.builders import table
@@ -78,6 +81,27 @@ def test_descriptions_of_other_failures_are_rebuilt_from_their_fields(spark):
     assert {row.key for row in counters.collect()} == {f"TaskStatus_TaskFailedReasonMsg.{tag}" for tag in tags}
 
 
+@pytest.mark.parametrize(
+    "ending",
+    [
+        {"Reason": "TaskKilled", "Kill Reason": "drain"},
+        {"Reason": "ExecutorLostFailure", "Executor ID": "7"},
+        {"Reason": "FetchFailed", "Block Manager Address": {"Executor ID": "7", "Host": "w2", "Port": 1}},
+        *({"Reason": reason} for reason in ("TaskCommitDenied", "TaskResultLost", "Resubmitted", "UnknownReason")),
+    ],
+    ids=lambda ending: ending["Reason"],
+)
+def test_a_rebuilt_description_begins_like_the_one_spark_gives(spark, ending):
+    info = dict.fromkeys(["Task ID", "Index", "Launch Time", "Getting Result Time", "Finish Time"], 1)
+    info |= {"Executor ID": "1", "Host": "w1", "Locality": "ANY", "Failed": True}
+    details = ending | dict.fromkeys(["Shuffle ID", "Map ID", "Reduce ID"], 0)
+    made_up = task_end(None, details) | {"Stage ID": 0, "Task Type": "", "Task Info": info, "Task Metrics": None}
+    protocol = spark._jvm.org.apache.spark.util.JsonProtocol
+    event = protocol.sparkEventFromJson(json.dumps(made_up))
+    logged = table(spark, "event_log_lines", [("eventlog_v2_a/events_1_a", 1, protocol.sparkEventToJsonString(event))])
+    assert task_ends(logged).first().error_string[:30] == event.reason().toErrorString()[:30]
+
+
 def test_the_monitor_follows_files_that_come_out_of_order(spark, tmp_path):
     def after_file(number, *events):
         write_log(tmp_path / "logs", "a", number, *events)

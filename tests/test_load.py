@@ -13,6 +13,7 @@ from loadtally.sources.readers import LiteralSource, PathSource, TextSource
 from loadtally.sources.tables import read_table
 from loadtally.sources.writers import ConsoleSink, PathSink
 from tests.compare import rows_of
+from tests.conftest import settings as session_settings
 
 
 def discard(rows):
@@ -83,6 +84,15 @@ def test_a_write_that_dies_leaves_no_rows_and_reports_a_partial_count(spark, tmp
     assert spark.read.schema("id bigint").parquet(sink.path).count() == 0
 
 
+def test_finished_tasks_leave_no_rows_either_on_a_cluster_that_commits_task_by_task(spark, tmp_path):
+    # There are more tasks than cores, so some have finished before the last one starts and fails.
+    tasks, sink = 2 * spark.sparkContext.defaultParallelism, PathSink(str(tmp_path / "out"))
+    rows = spark.range(0, tasks, 1, tasks).where(F.assert_true(F.col("id") < tasks - 1).isNull())
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.algorithm.version": "2"}):
+        report = Load(lambda spark: rows, sink).attempt(spark)
+    assert report.status == "error" and report.records > 0 and sink.source("id bigint")(spark).isEmpty()
+
+
 def test_a_writer_that_runs_no_action_has_no_count(spark):
     assert Load(lambda spark: spark.range(5), lambda rows: None).run(spark).records is None
 
@@ -115,6 +125,18 @@ def test_a_missing_path_is_refused(settings):
         configured_load(settings)
 
 
+@pytest.mark.parametrize("source", ["/lake/orders", "/lake/orders/", "/lake/orders/day=1"])
+def test_overwriting_the_source_is_refused(source):
+    with pytest.raises(ValueError, match="would delete"):
+        configured_load({"read.path": source, "write.path": "/lake/orders", "write.mode": "overwrite"})
+    assert configured_load({"read.path": source, "write.path": "/lake/order", "write.mode": "overwrite"})
+
+
+def test_a_misspelled_setting_is_pointed_out(caplog):
+    configured_load({"read.path": "/in", "write.path": "/out", "Write.Mode": "append", "read.option.x": "", "team": ""})
+    assert caplog.messages == ["load: the setting Write.Mode is unknown and has no effect"]
+
+
 def test_settings_choose_formats_schema_layout_and_options(spark, tmp_path):
     (tmp_path / "in.csv").write_text("1;a\n2;b\n")
     text = f"""
