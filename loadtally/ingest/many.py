@@ -12,6 +12,8 @@ from loadtally.sources.workspace import fresh_folder, holds_data
 from loadtally.sources.writers import PathSink
 
 SUMMARY_SCHEMA = "source_name string, status string, records_observed bigint, records_landed bigint, column_count int"
+
+# No table is named "absent". Its run shows how a source that cannot be read is reported.
 SOURCE_NAMES = ("nation", "customer", "absent", "orders", "lineitem", "documents", "embeddings")
 
 

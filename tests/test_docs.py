@@ -1,11 +1,12 @@
-"""What the README shows can be run."""
+"""What the documentation shows can be run."""
 
 import re
 from pathlib import Path
 
 from loadtally.catalog import named_queries
 
-README = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+ROOT = Path(__file__).parent.parent
+README = (ROOT / "README.md").read_text("utf-8")
 
 
 def test_the_python_example_loads_and_measures_a_table(spark, tmp_path):
@@ -18,3 +19,8 @@ def test_the_python_example_loads_and_measures_a_table(spark, tmp_path):
 def test_every_query_that_answers_a_question_exists():
     answers = "".join(re.findall(r"\? \|(.*)", README))
     assert set() < set(re.findall(r"`(\w+)`", answers)) <= set(named_queries())
+
+
+def test_the_list_of_queries_is_complete():
+    listed = re.findall(r"(?m)^\| `(\w+)`", (ROOT / "docs/queries.md").read_text("utf-8"))
+    assert sorted(listed) == list(named_queries())
