@@ -43,6 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(loadtally.__name__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"loadtally {arguments.command}").config("spark.ui.enabled", arguments.ui)
+    if getattr(arguments, "metrics", None):
+        # Otherwise a load that keeps every core busy would hold up its own metrics.
+        builder = builder.config("spark.scheduler.mode", "FAIR")
     with builder.getOrCreate() as spark:
         return arguments.run(spark, arguments) or 0
 

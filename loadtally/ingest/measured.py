@@ -65,6 +65,8 @@ def measuring(spark: SparkSession, sink: MetricSink, app_id: str) -> Iterator[No
     while the block is still running. Other work in the session is not counted. A block that fails has
     its metrics published too, before its error is raised.
     """
+    if spark.conf.get("spark.scheduler.mode", "FIFO").upper() != "FAIR":
+        logger.warning("%s: without spark.scheduler.mode=FAIR, metrics wait until a core is free", app_id)
     with ThreadPoolExecutor(1) as background, TaskFeed(spark) as feed:
         publishing = background.submit(_publish_counters, feed, sink, app_id)
         began = time.monotonic()

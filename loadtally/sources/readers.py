@@ -51,9 +51,12 @@ class LiteralSource:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """Tuples in memory as a table. They cross over as Arrow, so reading them starts no Python workers."""
+    """Tuples in memory as a table. In a ``timestamp`` column, a time without a zone is taken as UTC.
+
+    They cross over as Arrow, so reading them starts no Python workers.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = pa.array(rows, pa.struct(to_arrow_schema(schema, timestamp_utc=False)))
+    records = pa.array(rows, pa.struct(to_arrow_schema(schema)))
     return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
 
 

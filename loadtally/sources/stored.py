@@ -112,9 +112,9 @@ def _live(commits: list[_Commit]) -> list[_Commit]:
 class DistinctTable(BatchTable):
     """A table with a single writer that holds each row once, however often and late it is delivered.
 
-    Rows with equal ``keys`` must be copies. ``clustered_by`` is a non-null integer column that grows
-    roughly with arrival time. A batch is named after its range in that column and compared only with
-    batches whose range overlaps, so the check does not grow with the table.
+    Rows with equal ``keys`` must be copies, and no column may be a map. ``clustered_by`` is a non-null
+    integer column that grows roughly with arrival time. A batch is named after its range in that column
+    and compared only with batches whose range overlaps, so the check does not grow with the table.
     """
 
     def __init__(

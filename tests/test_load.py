@@ -1,5 +1,7 @@
 """The counted load: its count, its hooks, its audit trail and its settings."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -103,6 +105,11 @@ def test_a_list_is_previewed_and_counted(spark, capsys):
     assert "alice" in capsys.readouterr().out
 
 
+def test_times_in_a_list_do_not_depend_on_the_sessions_zone(spark, as_if_huge):
+    times = [datetime.fromisoformat(text) for text in ("1970-01-01T02:00+02:00", "1970-01-01T00:00")]
+    assert rows_of(LiteralSource(times, "at timestamp")(spark).select(F.unix_seconds("at"))) == [(0,), (0,)]
+
+
 def test_an_empty_list_keeps_its_schema(spark):
     report = Load(LiteralSource([]), ConsoleSink()).run(spark)
     assert report.records == 0 and report.result.dtypes == [("name", "string")]
