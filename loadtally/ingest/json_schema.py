@@ -3,12 +3,14 @@
 Every line that is one JSON object takes part, so a rare field is not missed as it could be in a sample.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.functions.json_lines import as_text, field_names, field_value, value_kind, with_json_fields
 from loadtally.ingest.json_feed import FEED_OBJECTS_SQL
-from loadtally.operators.skew import lookup
+from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
 
@@ -47,11 +49,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     commonest = F.min_by("kind", F.struct(-F.col("lines"), "kind")).alias("data_type")
     daily = checkpoint(_count_kinds(dated, "day").dropna().groupBy("day", "field").agg(commonest))
 
-    # One row per calendar day, whatever the size of the feed.
-    in_order = Window.orderBy("day")
-    days = daily.select("day").distinct().select("day", F.lead("day").over(in_order).alias("next_day")).dropna()
-    before = lookup(daily, days, ["day"], "inner").select("next_day", "field", "data_type")
-    after = lookup(daily, days.select(F.col("next_day").alias("day")), ["day"], "left_semi")
+    # One value per calendar day is collected, whatever the size of the feed.
+    days = sorted(row.day for row in daily.select("day").distinct().collect())
+    steps = literal_rows(lines.sparkSession, list(pairwise(days)), "day date, next_day date")
+    before = daily.join(steps, "day").select("next_day", "field", "data_type")
+    after = daily.where(~F.col("day").isin(days[:1]))
 
     old, new = F.col("previous_type"), F.col("data_type")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "retyped")

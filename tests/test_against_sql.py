@@ -97,3 +97,22 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__.removeprefix("query_"))
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        applications.query_usage_rollup,
+        applications.query_wasted_work,
+        dependencies.query_downstream_jobs,
+        diagnosis.query_retry_effectiveness,
+        history.query_record_history,
+        hosts.query_host_health,
+        hosts.query_host_peak_concurrency,
+        tasks.query_stage_skew,
+        tasks.query_straggler_tasks,
+        tasks.query_task_retries,
+    ],
+)
+def test_awkward_keys_give_the_same_result_when_none_is_split(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATED_IN_SQL[query])
