@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadtally.sources.sessions import tuned_session
 from loadtally.sources.stored import MergeTable
+from loadtally.sources.writers import Writer
 
 
 @dataclass
@@ -34,13 +35,23 @@ class StreamJob(ABC):
         reader = tuned_session(self.spark).readStream.schema(self.input_schema).options(**options)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
-    def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
-        """Process ``stream`` at intervals of ``every``; with None, until nothing is left."""
+    def start(self, stream: DataFrame, every: str | None = "1 minute", notify: Writer | None = None) -> StreamingQuery:
+        """Process ``stream`` at intervals of ``every``; with None, until nothing is left.
+
+        ``notify`` is given the job's result after each batch. If it fails, the stream stops, and a restart
+        calls it again for that batch.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.store(batch, batch_id)
+            if notify is not None:
+                notify(self.read())
+
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

@@ -58,6 +58,15 @@ def test_late_successes_withdraw_an_alert(spark, tmp_path):
     assert deliver(job, task_events(spark, [{"finish_ms": 300_000}] * 3)) == [("w1", -300_000, 3, 3)]
 
 
+def test_an_alert_whose_notice_failed_is_sent_after_a_restart(spark, tmp_path):
+    job, inbox, sent = FailureAlerts(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox", []
+    task_events(spark, [thrown("x")] * 3).write.parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        job.start(job.source(inbox), None, notify=lambda alerts: 1 / 0).awaitTermination()
+    job.start(job.source(inbox), None, notify=lambda alerts: sent.append(rows_of(alerts))).awaitTermination()
+    assert sent == [[("w1", -300_000, 3, 3), ("w1", 0, 3, 3)]]
+
+
 def test_a_monitor_takes_its_own_thresholds(spark, tmp_path):
     job = FailureAlerts(spark, str(tmp_path), window="1 minute", slide="1 minute", min_failures=1)
     assert deliver(job, task_events(spark, [thrown("x", finish_ms=61_000)])) == [("w1", 60_000, 1, 1)]
