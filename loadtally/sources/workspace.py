@@ -7,6 +7,7 @@ under a retention policy.
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,20 +35,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet copy in the shared folder.
 
     A written table has a true size, from which Spark picks its joins. ``DataFrame.checkpoint`` would
     carry the estimate along, and in a loop that number grows until planning no longer ends.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "checkpoint"))
+    return write_table(rows, fresh_folder(rows.sparkSession, "checkpoint"), **options)
 
 
-def checkpoint_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
+def checkpoint_and_measure(rows: DataFrame, measure: Column | None = None, **options: str) -> tuple[DataFrame, int]:
     """`checkpoint`, plus an aggregate taken in the same pass: by default the number of rows."""
     observation = Observation()
     measure = F.count("*") if measure is None else measure
-    saved = checkpoint(rows.observe(observation, measure.alias("measure")))
+    saved = checkpoint(rows.observe(observation, measure.alias("measure")), **options)
     return saved, observation.get["measure"] or 0
 
 
@@ -67,6 +68,12 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, named as ``DataFrame.inputFiles`` names it."""
+    files, path = _locate(spark, unquote(uri))
+    return files.getFileStatus(path).getLen()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. The file must not exist yet."""
     files, marker = _locate(spark, path)
