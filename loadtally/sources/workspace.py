@@ -4,10 +4,13 @@ Everything here outlives the loss of an executor. Nothing is ever deleted from i
 under a retention policy.
 """
 
+import os
 import re
 import tempfile
 import uuid
-from urllib.parse import unquote
+from functools import cached_property
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,10 +60,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
-    # A long listing crosses over from the JVM in one call, as "{scheme:/folder/a,scheme:/folder/b}".
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(re.findall(r"/([^/]+)(?=,[\w+.-]+:/|\}\Z)", listing))
+    return sorted(found.rpartition("/")[2] for found in _paths_of(spark, files.listStatus(path)))
+
+
+def folders_holding(spark: SparkSession, parent: str, pattern: str) -> set[str]:
+    """The full paths of the folders in ``parent`` that hold a file whose name fits the glob ``pattern``."""
+    files, path = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", parent) + f"/*/{pattern}")
+    return {found.rpartition("/")[0] for found in _paths_of(spark, files.globStatus(path))}
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
@@ -68,10 +74,69 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
 
 
-def file_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file, named as ``DataFrame.inputFiles`` names it."""
-    files, path = _locate(spark, unquote(uri))
-    return files.getFileStatus(path).getLen()
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that ``rows`` are read from."""
+    return [unquote(uri) for uri in _strings(rows.sparkSession, rows._jdf.inputFiles())]
+
+
+def true_location(spark: SparkSession, path: str) -> PurePosixPath:
+    """One form for all spellings of a path: with its file system, and without dots or local symbolic links."""
+    files, located = _locate(spark, path)
+    uri = urlsplit(files.makeQualified(located).toUri().toString())
+    within = os.path.realpath(unquote(uri.path)) if uri.scheme == "file" else unquote(uri.path)
+    return PurePosixPath(f"{uri.scheme}:{uri.username or ''}@{uri.hostname or ''}{within}")
+
+
+def write_lines(spark: SparkSession, path: str, lines: JavaObject) -> None:
+    """Write a Java collection of strings to a new text file."""
+    files, located = _locate(spark, path)
+    stream = files.create(located, False)
+    try:
+        getattr(spark._jvm, "org.apache.commons.io.IOUtils").writeLines(lines, "\n", stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class Turns:
+    """Numbered empty files, one for each change to a table, by which a writer notices others without a listing."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._next: int | None = None
+
+    def missed(self) -> bool:
+        """Whether there may have been changes, other than this writer's own, since the last call."""
+        if self._next is not None and not self._taken(self._next):
+            return False
+        self._next = len(names_in(self.spark, self.folder))
+        return True
+
+    def take(self) -> None:
+        """Announce a change. If others have come first, the next call of `missed` says so."""
+        turn = self._next
+        while self._taken(turn):
+            turn += 1
+        files, path = self._file(turn)
+        files.create(path, True).close()
+        self._next += turn == self._next
+
+    def _taken(self, turn: int) -> bool:
+        files, path = self._file(turn)
+        return files.exists(path)
+
+    def _file(self, turn: int) -> tuple[JavaObject, JavaObject]:
+        files, folder = self._located
+        return files, folder.suffix(f"/{turn}")
+
+    @cached_property
+    def _located(self) -> tuple[JavaObject, JavaObject]:
+        return _locate(self.spark, self.folder)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -80,6 +145,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(marker, False).close()
 
 
+def _paths_of(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    return _strings(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+
+def _strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text. However many there are, they cross over from the JVM in one call."""
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
