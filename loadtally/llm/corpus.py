@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadtally.operators.skew import Dimension
 from loadtally.sources.readers import literal_rows
-from loadtally.sources.workspace import file_bytes
+from loadtally.sources.workspace import input_files, stored_bytes
 
 _SPREAD_BYTES_PER_CORE = 4 << 20
 
@@ -26,9 +26,9 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. Any larger input stays where it is read."""
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, files = rows.sparkSession, input_files(rows)
     cores = spark.sparkContext.defaultParallelism
-    few = 0 < len(files) < cores and sum(file_bytes(spark, file) for file in files) <= cores * _SPREAD_BYTES_PER_CORE
+    few = 0 < len(files) < cores and sum(stored_bytes(spark, file) for file in files) <= cores * _SPREAD_BYTES_PER_CORE
     return rows.repartition(cores) if few else rows
 
 
