@@ -85,7 +85,7 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarr
         strip, skip = left[at : at + _STRIP_ROWS], at if left is right else 0
         products = codes[strip].astype(exact) @ right_codes[skip:].T
         products *= right_scales[skip:]
-        hopeful = may_reach(products.max(axis=1), strip, errors.max())
+        hopeful = may_reach(products.max(axis=1, initial=-np.inf), strip, errors.max())
         ours, theirs = np.nonzero(may_reach(products[hopeful], strip[hopeful, None], errors[right[skip:]]))
         ours, theirs = strip[hopeful][ours], right[skip:][theirs]
         yield (ours[ours < theirs], theirs[ours < theirs]) if left is right else (ours, theirs)

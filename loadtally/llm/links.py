@@ -25,7 +25,7 @@ def into_tiles(rows: DataFrame, blocks: Column) -> DataFrame:
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's two blocks. For a block with itself, both are the same array."""
+    """The row numbers of a tile's two blocks. For a block with itself, both are the same array. One may be empty."""
     low, high = (tile[name][0].as_py() for name in TILE)
     blocks = tile["block"].to_numpy()
     left = np.flatnonzero(blocks == low)

@@ -43,6 +43,8 @@ def similar_pairs(
 
     ``sets`` are sorted and not empty. If both sides are the same array, each pair of two rows comes once.
     """
+    if not len(left) or not len(right):
+        return
     rows, tokens = flatten(sets)
     sizes, bitmaps = np.bincount(rows), _shared_bitmaps(rows, tokens, len(sets))
     leaves = Level(bitmaps, sizes, sizes, _bits_set(bitmaps), _shared_bitmaps(*flatten(marks), len(sets)))
