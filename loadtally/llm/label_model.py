@@ -10,8 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.5
-_CONVERGED = 1e-6
-_MOST_STEPS = 200
+_STEPS = 200
+# Dependencies are let in strongest first. At the start, weaker ones would take over what the label explains.
+_ADMISSION_RATE = 0.93
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, t
         counts = np.where(known, counts, counts * counts[known].sum() / counts[~known].sum())
     beliefs = np.where(known, labels, 1 - np.prod(1 - trust * votes, axis=1))
     cast = np.eye(2)[votes]
-    for _ in range(_MOST_STEPS):
+    for step in range(_STEPS):
         mass = counts * np.stack([1 - beliefs, beliefs])
         seen = np.stack([np.einsum("ria,rjb->ijab", cast * share[:, None, None], cast, optimize=True) for share in mass])
         seen += _SMOOTHING * _unseen_shares(trust)
-        model = LabelModel(seen / seen[:, 0, 0].sum(), _dependency_forest(seen))
-        before, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
-        if np.abs(beliefs - before).max(initial=0) < _CONVERGED:
-            break
+        model = LabelModel(seen / seen[:, 0, 0].sum(), _dependency_forest(seen, _ADMISSION_RATE ** (step + 1)))
+        beliefs = np.where(known, labels, model.posterior(votes))
     return model
 
 
@@ -72,10 +71,15 @@ def _unseen_shares(trust: np.ndarray) -> np.ndarray:
     return np.einsum("yia,yjb->yijab", shares, shares)
 
 
-def _dependency_forest(seen: np.ndarray) -> np.ndarray:
-    """The parents in the forest whose edges add most to the likelihood, after the BIC's penalty for each."""
+def _dependency_forest(seen: np.ndarray, least_share: float) -> np.ndarray:
+    """The parents in the forest whose edges add most to the likelihood, after the BIC's penalty for each.
+
+    An edge must gain at least ``least_share`` of what the best one does.
+    """
     expected = seen.sum(axis=4, keepdims=True) * seen.sum(axis=3, keepdims=True) / seen.sum(axis=(3, 4), keepdims=True)
     gains = (seen * np.log(seen / expected)).sum(axis=(0, 3, 4)) - np.log1p(seen[:, 0, 0].sum())
+    np.fill_diagonal(gains, 0)
+    gains[gains < least_share * gains.max()] = 0
     parents, best, waiting = np.arange(len(gains)), np.zeros(len(gains)), np.ones(len(gains), bool)
     while waiting.any():
         voter = np.flatnonzero(waiting)[best[waiting].argmax()]
