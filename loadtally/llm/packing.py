@@ -2,7 +2,10 @@
 
 Let ``N(g)`` count the open sequences with ``g`` tokens left. Each piece goes where the sum of all ``N(g)**2``
 becomes least (Csirik and others, 2006). That keeps gaps of many sizes in stock, so later pieces tend to fit
-exactly. Only lengths are shuffled to decide this; the ids stay in the table of pieces.
+exactly. When the pieces run out, that stock would be waste. The pieces of the sequences still open are therefore
+placed once more by the same rule, now opening a sequence only for a piece that fits nowhere.
+
+Only lengths are shuffled to decide all this; the ids stay in the table of pieces.
 """
 
 import zlib
@@ -59,15 +62,15 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
+def sum_of_squares(lengths: list[int], capacity: int, keep_stock: bool = True) -> tuple[list[int], list[int]]:
     """Place items in the order given. Per item: the item that opened its bin, and its offset in that bin.
 
-    Among equally good places, the tightest fit wins.
+    Among equally good places, the tightest fit wins. Unless ``keep_stock``, a new bin is the last resort.
     """
     bins = [[] for _ in range(capacity + 1)]
     # What the sum gains when a bin arrives at a gap, or leaves it. Full and unopened bins are not counted.
     arrive, leave = np.ones(capacity + 1), np.full(capacity + 1, np.inf)
-    arrive[0] = leave[capacity] = 0
+    arrive[0], leave[capacity] = 0, 0 if keep_stock else 2 * len(lengths)
     openers, offsets = [], []
     for item, length in enumerate(lengths):
         gap = length + int((leave[length:] + arrive[: capacity + 1 - length]).argmin())
@@ -85,7 +88,11 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[i
 def _pack_shard(rows: pa.Table, capacity: int) -> pa.Table:
     # Longest first: the short pieces at the end close the gaps that the rule has kept open.
     rows = rows.sort_by([("length", "descending"), ("key", "ascending")])
-    openers, offsets = sum_of_squares(rows["length"].to_pylist(), capacity)
+    lengths = rows["length"].to_numpy()
+    openers, offsets = map(np.array, sum_of_squares(lengths.tolist(), capacity))
+    loose = np.flatnonzero(np.bincount(openers, lengths)[openers] < capacity)
+    reopeners, offsets[loose] = sum_of_squares(lengths[loose].tolist(), capacity, keep_stock=False)
+    openers[loose] = loose[reopeners]
     return pa.table({"key": rows["key"], "sequence_id": rows["key"].take(openers), "offset": offsets})
 
 
