@@ -18,11 +18,12 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from loadtally.llm.arrays import bytes_of, chunks, lists, offsets_of
 from loadtally.llm.corpus import per_worker, spread, whole_text
 from loadtally.llm.piece_viterbi import PieceViterbi
-from loadtally.llm.tokens import WordCache, tokenizer_path
+from loadtally.llm.tokens import WordCache, packed_ids, tokenizer_path
 from loadtally.sources.tables import read_table
 
 MARK = "▁"
 
+_ID = np.dtype(np.int32)
 _DECODED_ROWS = 1024
 
 
@@ -31,7 +32,7 @@ class PieceCodec:
 
     def __init__(self, normaliser: SentencePieceProcessor, viterbi: PieceViterbi, surfaces: list[bytes], opens_with_mark: bool):
         self.normaliser, self.viterbi, self.opens_with_mark = normaliser, viterbi, opens_with_mark
-        self.surfaces, self.cache = pa.array(surfaces, pa.binary()), WordCache(np.int32)
+        self.surfaces, self.cache = pa.array(surfaces, pa.binary()), WordCache()
         # Words are also cut beside ASCII punctuation and line breaks, wherever no piece spans the two bytes.
         plain = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
         self.cut_between = plain[:, None] | plain
@@ -41,7 +42,8 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         marked = pa.array([self.normaliser.normalize(text) for text in texts.to_pylist()], pa.string())
-        ids, offsets = self.cache.encode(marked, self._word_starts, self._segment)
+        data, ends = bytes_of(self.cache.encode(marked, self._word_starts, self._segment))
+        ids, offsets = data.view(_ID), ends // _ID.itemsize
         if not self.viterbi.byte_ids:
             # A run of unknown characters is one unknown piece.
             unknown = ids == self.viterbi.unknown_id
@@ -56,11 +58,14 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.viterbi.unknown_id)
         data, ends = bytes_of(self.surfaces.take(ids))
         bounds = ends[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())].tolist()
-        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in zip(bounds, bounds[1:])]
-        return pa.array([text.removeprefix(" ") for text in texts] if self.opens_with_mark else texts, pa.string())
+        texts = (str(data[start:stop], "utf-8", "replace") for start, stop in zip(bounds, bounds[1:]))
+        added = MARK if self.opens_with_mark else ""
+        return pa.array([text.removeprefix(added).replace(MARK, " ") for text in texts], pa.string())
 
-    def _segment(self, words: list[str]) -> list[tuple[int, ...]]:
-        return list(map(dict(self.viterbi.segment(words)).get, words))
+    def _segment(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(zero_copy_only=False)
+        ids = dict(self.viterbi.segment(spelled))
+        return packed_ids([ids[word] for word in spelled], _ID)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The first mark of every run of marks, and what `cut_between` allows."""
@@ -83,7 +88,7 @@ def load_codec(path: str) -> PieceCodec:
             raise ValueError(f"the piece {entry.piece!r} of {path} is not supported")
         surface = model.trainer_spec.unk_surface.encode() if entry.type == kind.UNKNOWN else b""
         if entry.type == kind.NORMAL:
-            pieces[entry.piece], surface = (number, entry.score), entry.piece.replace(MARK, " ").encode()
+            pieces[entry.piece], surface = (number, entry.score), entry.piece.encode()
         elif entry.type == kind.BYTE:
             surface = bytes([int(entry.piece.strip("<>"), 16)])
             byte_ids[surface] = number

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,14 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 # A tokenizer must give the same ids for this text whole and word by word, or else it is given whole texts.
 _TRIAL_TEXT = "It's one of the best,  isn't it?\n\nIn the U.S., e.g. 12 345.\tDéjà vu, café.\r\n   end of it ... "
+# Brackets and bars are left out, because special tokens are spelled with them.
+_MAY_START = bytes(chr(byte) in ' \n.,;:!?"#$%&*+=@' for byte in range(256))
+_BYTE_LEVEL_SPACE = "Ġ"
+_RUN_WORDS = 64
+_BYTES_PER_WORD = 20
+
+# From strings to their ids, packed into one binary value each.
+Encode = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,38 +36,37 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def packed_ids(id_lists: Sequence[Sequence[int]], dtype: np.dtype) -> pa.Array:
+    """Each list of ids as one binary value."""
+    return binaries(np.fromiter(chain.from_iterable(id_lists), dtype), offsets_of(list(map(len, id_lists))))
+
+
 class WordCache:
     """The ids of about ``limit`` words. When it is full, the later half goes: common words come early."""
 
-    def __init__(self, dtype: np.dtype, limit: int = 1 << 20):
-        self.dtype, self.limit = np.dtype(dtype), limit
+    def __init__(self, limit: int = 1 << 21):
+        self.limit = limit
         self.words = self.ids = pa.array([], pa.binary())
 
-    def encode(
-        self, texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[list[str]], Sequence]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the offsets of the texts in them.
-
-        ``word_starts`` marks the bytes before which a text may be cut without changing its ids.
-        """
+    def encode(self, texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Encode) -> pa.Array:
+        """The packed ids of each text. ``word_starts`` marks the bytes before which a cut changes no id."""
         data, offsets = bytes_of(texts)
         cut = np.append(word_starts(data), True)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = binaries(data, cuts).dictionary_encode()
         ids, ends = bytes_of(self._look_up(words.dictionary, encode_words).take(words.indices))
-        return ids.view(self.dtype), ends[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
+        return binaries(ids, ends[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, words: pa.Array, encode_words: Callable[[list[str]], Sequence]) -> pa.Array:
-        if len(self.words) > self.limit:
-            self.words, self.ids = self.words[: self.limit // 2], self.ids[: self.limit // 2]
+    def _look_up(self, words: pa.Array, encode_words: Encode) -> pa.Array:
+        while len(self.words) > self.limit or self.words.nbytes > self.limit * _BYTES_PER_WORD:
+            self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.words) // 2]
         wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self.words) + np.arange(len(new))
-        encoded = encode_words(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        new_ids = binaries(np.fromiter(chain.from_iterable(encoded), self.dtype), offsets_of(list(map(len, encoded))))
+        new_ids = encode_words(new.cast(pa.string()))
         self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, new_ids])
         return self.ids.take(slots)
 
@@ -71,30 +78,45 @@ class DocumentEncoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(Path(path).read_text("utf-8")), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_count = max(end_id, *self.tokenizer.get_vocab().values()) + 1
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_count = max(end_id, *vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self.cache = WordCache(self.dtype)
-        trial = " ".join([_TRIAL_TEXT, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values()), "end"])
-        by_words = self.cache.encode(pa.array([trial]), _word_starts, self._encode_each)[0]
-        self.word_by_word = by_words.tolist() == self._encode_each([trial])[0]
+        # A vocabulary marks either the last token of a word, or its first by the space before it.
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.marks_word = np.zeros(self.id_count, bool)
+        for token, number in vocabulary.items():
+            self.marks_word[number] = token.endswith(self.suffix) if self.suffix else token.startswith(_BYTE_LEVEL_SPACE)
+
+        self.cache = WordCache()
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        trial = pa.array([" ".join([_TRIAL_TEXT, *added, "end"])])
+        self.word_by_word = self.cache.encode(trial, _word_starts, self._encode_words) == self._encode_each(trial)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts in them."""
-        if self.word_by_word:
-            ids, offsets = self.cache.encode(texts, _word_starts, self._encode_each)
-        else:
-            encoded = self._encode_each(texts.to_pylist())
-            ids, offsets = np.fromiter(chain.from_iterable(encoded), self.dtype), offsets_of(list(map(len, encoded)))
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    def _encode_each(self, texts: list[str], step: int = 1024) -> list[list[int]]:
+        packed = self.cache.encode(texts, _word_starts, self._encode_words) if self.word_by_word else self._encode_each(texts)
+        data, offsets = bytes_of(packed)
+        offsets //= self.dtype.itemsize
+        return np.insert(data.view(self.dtype), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """`_encode_each`, but plain words go to the tokenizer in runs, as a call costs more than a word does."""
+        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        data, offsets = bytes_of(words.filter(is_plain))
+        runs = binaries(data, np.append(offsets[:-1:_RUN_WORDS], len(data))).cast(pa.string())
+        ids = bytes_of(self._encode_each(runs))[0].view(self.dtype)
+        marks = np.flatnonzero(self.marks_word[ids])
+        if len(marks) != is_plain.sum():
+            return self._encode_each(words)
+        plain = binaries(ids, np.append(0, marks + 1) if self.suffix else np.append(marks, len(ids)))
+        both = pa.concat_arrays([self._encode_each(words.filter(~is_plain)), plain])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [
-            encoding.ids
-            for at in range(0, len(texts), step)
-            for encoding in self.tokenizer.encode_batch_fast(texts[at : at + step], add_special_tokens=False)
-        ]
+        batches = (self.tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batched(texts.to_pylist(), 64))
+        return packed_ids([encoding.ids for batch in batches for encoding in batch], self.dtype)
 
 
 def map_token_ids(
@@ -111,11 +133,14 @@ def map_token_ids(
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces and line breaks after anything but white space, and full stops and commas after a letter a to z."""
-    starts = (data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(","))
+    """Spaces and line breaks after anything but white space, and punctuation after a Latin-1 letter."""
+    starts = np.frombuffer(data.tobytes().translate(_MAY_START), bool).copy()
     at = np.flatnonzero(starts)
     last, second_last, third_last = (data.take(at - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, white space beyond ASCII is two bytes from 0xC2 or three bytes from 0xE1 to 0xE3.
     after_ink = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    starts[at] = np.where(data[at] <= ord(" "), after_ink, (last >= ord("a")) & (last <= ord("z")))
+    # Bit 0x20 is the case. Two bytes from 0xC3 are a letter, except for the signs of multiplication and division.
+    small = last | 0x20
+    after_letter = ((small >= ord("a")) & (small <= ord("z"))) | ((second_last == 0xC3) & (small != 0xB7))
+    starts[at] = np.where(data[at] <= ord(" "), after_ink, after_letter)
     return starts
