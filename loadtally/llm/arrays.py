@@ -24,6 +24,9 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
     for batch in batches:
         for bounds in chunk_bounds(batch[column], limit):
             yield batch[bounds]
+    # A worker outlives its task. Left alone, Arrow's and C's allocators would keep what the task has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

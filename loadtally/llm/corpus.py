@@ -7,11 +7,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadtally.llm.arrays import CHUNK_BYTES
 from loadtally.operators.skew import Dimension
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.workspace import input_files, stored_bytes
 
 _SPREAD_BYTES_PER_CORE = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -32,6 +34,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if few else rows
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """`spread` rows that go to Python next. Unless the session says otherwise, they travel in batches of one chunk.
+
+    Spark's default batches are 16 times as large, and both the JVM and the worker hold several copies of one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+    return spread(rows)
+
+
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that are among ``keys``, or with ``left_anti`` the others.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import chunks, lists, offsets_of
-from loadtally.llm.corpus import matching, spread, whole_text
+from loadtally.llm.corpus import for_python, matching, whole_text
 from loadtally.llm.links import TALLY_SCHEMA, TILE, LinkTally, into_tiles, tile_sides, with_groups
 from loadtally.llm.shingles import HASH_RANGE, shingle_sets
 from loadtally.llm.signature_tree import similar_pairs
@@ -61,7 +61,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_s
     Texts count whole. A null or blank text has no shingles and no links. Rows without an id are left out.
     A repeated row is returned each time and counts as a copy. Other columns are ignored.
     """
-    texts = spread(docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), whole_text()))
+    texts = for_python(docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), whole_text()))
     outlines = checkpoint(texts.mapInArrow(partial(_describe_sets, similarity, False), _SET_SCHEMA))
     census = _census(outlines)
     own = census.where("shingle IS NULL").select(F.col("anchor").alias("doc_id"), F.col("holders").alias("own"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import flatten, lists
-from loadtally.llm.corpus import in_fold, matching, spread, whole_text
+from loadtally.llm.corpus import for_python, in_fold, matching, whole_text
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
 
@@ -76,7 +76,7 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 4096, landmarks
     slots = F.arrow_udf(lambda texts: pa.array([gram_slots(text.as_py()) for text in texts], pa.list_(pa.int32())), "array<int>")
     marks = chosen.select("doc_id", slots("text").alias("slots")).toArrow().sort_by("doc_id")["slots"]
 
-    terms = sample.mapInArrow(partial(_normal_equations, marks, languages), "sums array<double>")
+    terms = for_python(sample).mapInArrow(partial(_normal_equations, marks, languages), "sums array<double>")
     sums = terms.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum")).toArrow().sort_by("pos")
     gram, targets = np.hsplit(sums["sum"].to_numpy().reshape(len(marks), -1), [len(marks)])
     basis = _landmark_matrix(marks)
@@ -92,14 +92,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language in code point order. Every row is returned, also a repeated one or one without an id. Other columns
     are ignored.
     """
-    predicted = spread(docs.select("doc_id", "text")).select("doc_id", model.column(whole_text()).alias("guess"))
+    predicted = for_python(docs.select("doc_id", "text")).select("doc_id", model.column(whole_text()).alias("guess"))
     return predicted.select("doc_id", "guess.lang_pred", "guess.score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.4) -> DataFrame:
     """The rows, with all their columns, that score ``min_score`` in a ``wanted`` language: by default any learnt one."""
     guess = model.column(whole_text())
-    return docs.where(guess["lang_pred"].isin(model.languages if wanted is None else wanted) & (guess["score"] >= min_score))
+    return for_python(docs).where(guess["lang_pred"].isin(model.languages if wanted is None else wanted) & (guess["score"] >= min_score))
 
 
 def gram_slots(text: str) -> np.ndarray:

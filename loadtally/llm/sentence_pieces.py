@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from loadtally.llm.arrays import bytes_of, chunks, lists, offsets_of
-from loadtally.llm.corpus import per_worker, spread, whole_text
+from loadtally.llm.corpus import for_python, per_worker, whole_text
 from loadtally.llm.piece_viterbi import PieceViterbi
 from loadtally.llm.tokens import WordCache, packed_ids, tokenizer_path
 from loadtally.sources.tables import read_table
@@ -114,7 +114,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
             same = pc.equal(own_codec().decode(ids), chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": ids.value_lengths(), "round_trip": same})
 
-    texts = spread(docs.select(docs["doc_id"].cast("bigint"), whole_text()))
+    texts = for_python(docs.select(docs["doc_id"].cast("bigint"), whole_text()))
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, n_tokens int, round_trip boolean")
 
 

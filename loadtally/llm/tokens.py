@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from loadtally.llm.arrays import binaries, bytes_of, chunks, offsets_of
-from loadtally.llm.corpus import per_worker, spread, whole_text
+from loadtally.llm.corpus import for_python, per_worker, whole_text
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -129,7 +129,7 @@ def map_token_ids(
         for chunk in chunks(batches):
             yield pa.record_batch(rows_of(chunk["doc_id"], *own_encoder().encode(chunk["text"])))
 
-    return spread(docs.select(docs["doc_id"].cast("bigint"), whole_text())).mapInArrow(encode, schema)
+    return for_python(docs.select(docs["doc_id"].cast("bigint"), whole_text())).mapInArrow(encode, schema)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

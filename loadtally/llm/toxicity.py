@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import chunk_bounds
-from loadtally.llm.corpus import in_fold, spread, whole_text
+from loadtally.llm.corpus import for_python, in_fold, whole_text
 from loadtally.llm.label_model import LabelModel, fit_label_model
 from loadtally.llm.terms import TermCounts, count_terms, telling_terms
 from loadtally.llm.toxicity_voters import STANDING_VOTERS, Voter, cast_votes, induced_voters
@@ -84,7 +84,7 @@ def fit_toxicity_model(
         raise ValueError(f"there must be 1 to {MOST_VOTERS} voters, the learnt ones included")
 
     ballot = F.arrow_udf(lambda batch: cast_votes(voters, batch), "bigint")
-    ballots = checkpoint(spread(texts).select("doc_id", ballot("text").alias("ballot")))
+    ballots = checkpoint(for_python(texts).select("doc_id", ballot("text").alias("ballot")))
     label_model = _fit_to_ballots(ballots.join(labels, "doc_id", "left"), voters)
 
     drawn = _draw(ballots.where("doc_id IS NOT NULL").distinct(), sample_rows).toArrow()
@@ -99,13 +99,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of a text without any telling word. Every row is returned, also a
     repeated one or one without an id. Other columns are ignored.
     """
-    scored = spread(docs.select("doc_id", "text")).select("doc_id", model.column(whole_text()).alias("score"))
+    scored = for_python(docs.select("doc_id", "text")).select("doc_id", model.column(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
-    return docs.where(model.column(whole_text()) < threshold)
+    return for_python(docs).where(model.column(whole_text()) < threshold)
 
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
