@@ -44,6 +44,20 @@ def for_python(rows: DataFrame) -> DataFrame:
     return spread(rows)
 
 
+def shortlist(rows: DataFrame, id_column: str, count: int, total: Column | int) -> DataFrame:
+    """About twice ``count`` of ``total`` rows: those whose id has the least ``xxhash64``.
+
+    Take a sample from this list. Taken from all rows, it would gather the best of every partition in one task.
+    """
+    share = F.try_divide(F.lit(2 * count + 50), F.lit(total))
+    return rows.where(F.xxhash64(id_column) / 2.0**64 + 0.5 <= share)
+
+
+def draw(rows: DataFrame, id_column: str, count: int) -> DataFrame:
+    """A repeatable random sample of at most ``count`` rows."""
+    return shortlist(rows, id_column, count, rows.count()).orderBy(F.xxhash64(id_column)).limit(count)
+
+
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that are among ``keys``, or with ``left_anti`` the others.
 

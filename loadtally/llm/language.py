@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import flatten, lists
-from loadtally.llm.corpus import for_python, in_fold, matching, whole_text
+from loadtally.llm.corpus import for_python, in_fold, shortlist, whole_text
+from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
 
@@ -61,20 +62,13 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 4096, landmarks
     id, a language or a letter teach nothing, and a repeated row counts once. A model that has learnt nothing
     answers ``und``.
     """
-    labelled = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", whole_text())
-    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    drawn = labelled.select("doc_id", turn.alias("turn")).where(F.col("turn") <= rows_per_language).select("doc_id")
-    sample = checkpoint(matching(labelled, drawn.distinct()).where(F.col("text").rlike(_LETTER)).distinct())
-
-    languages = sorted(row.lang for row in sample.select("lang").distinct().limit(landmarks + 1).collect())
-    if len(languages) > landmarks:
-        raise ValueError(f"there are more languages than the {landmarks} landmarks")
+    sample = _training_sample(docs, rows_per_language, most_languages=landmarks)
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    chosen = sample.select("doc_id", turn.alias("turn")).where(F.col("turn") <= landmarks // len(languages))
-    chosen = sample.where(F.col("doc_id").isin([row.doc_id for row in chosen.collect()]))
-    slots = F.arrow_udf(lambda texts: pa.array([gram_slots(text.as_py()) for text in texts], pa.list_(pa.int32())), "array<int>")
-    marks = chosen.select("doc_id", slots("text").alias("slots")).toArrow().sort_by("doc_id")["slots"]
+    chosen = sample.join(F.broadcast(_first_ids(sample, landmarks // len(languages))), "doc_id")
+    slots = F.arrow_udf(_slot_lists, "array<int>")("text").alias("slots")
+    marks = chosen.select("doc_id", slots).toArrow().sort_by("doc_id")["slots"]
 
     terms = for_python(sample).mapInArrow(partial(_normal_equations, marks, languages), "sums array<double>")
     sums = terms.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum")).toArrow().sort_by("pos")
@@ -126,6 +120,26 @@ def kernel_products(texts: pa.Array, columns: np.ndarray) -> Iterator[np.ndarray
         yield (presence @ columns[used]).astype(np.float64)
 
 
+def _training_sample(docs: DataFrame, rows_per_language: int, most_languages: int) -> DataFrame:
+    labelled = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", whole_text())
+    sizes = labelled.groupBy("lang").count().limit(most_languages + 1).collect()
+    if len(sizes) > most_languages:
+        raise ValueError(f"there are more languages than the {most_languages} landmarks")
+    sized = labelled.join(F.broadcast(literal_rows(docs.sparkSession, sizes, "lang string, size bigint")), "lang")
+    drawn = _first_ids(shortlist(sized, "doc_id", rows_per_language, F.col("size")), rows_per_language)
+    return checkpoint(labelled.join(F.broadcast(drawn), "doc_id").where(F.col("text").rlike(_LETTER)).distinct())
+
+
+def _first_ids(docs: DataFrame, count: int) -> DataFrame:
+    """In each language, the ``count`` ids with the least hash."""
+    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    return docs.select("doc_id", turn.alias("turn")).where(F.col("turn") <= count).select("doc_id").distinct()
+
+
+def _slot_lists(texts: pa.Array) -> pa.Array:
+    return pa.array([gram_slots(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
 def _landmark_matrix(marks: pa.ChunkedArray) -> np.ndarray:
     """The landmarks' presence vectors as columns of length one."""
     landmark, slots = flatten(marks)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import flatten
-from loadtally.llm.corpus import shard_offsets
+from loadtally.llm.corpus import draw, shard_offsets
 from loadtally.llm.hilbert import curve_keys
 from loadtally.llm.vectors import by_dims, cosines, distinct_vectors, fingerprinted, matrix_of, unit_rows
 from loadtally.operators.skew import lookup
@@ -92,7 +92,7 @@ def build_index(points: DataFrame, curves: int) -> DataFrame:
 def fit_window(index: DataFrame, k: int, recall: float, probes: int) -> int:
     """How many positions to either side hold ``recall`` of the probes' ``k`` true neighbours on some curve."""
     points = index.select("node", "dims", "embedding", "positions")
-    chosen = by_dims(points.orderBy(F.xxhash64("node")).limit(probes).toArrow())
+    chosen = by_dims(draw(points, "node", probes).toArrow())
     scanned = points.mapInArrow(partial(_scan_for_probes, chosen, k + 1), "asker bigint, node bigint, score double, gap bigint")
     gaps = _best(scanned.where("asker != node"), k).select("gap").toArrow()["gap"].to_numpy()
     needed = int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import chunk_bounds
-from loadtally.llm.corpus import for_python, in_fold, whole_text
+from loadtally.llm.corpus import draw, for_python, in_fold, whole_text
 from loadtally.llm.label_model import LabelModel, fit_label_model
 from loadtally.llm.terms import TermCounts, count_terms, telling_terms
 from loadtally.llm.toxicity_voters import STANDING_VOTERS, Voter, cast_votes, induced_voters
@@ -78,7 +78,7 @@ def fit_toxicity_model(
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     labels = labels.agg((F.max(F.col("toxic").cast("int")) > 0).cast("double").alias("target"))
 
-    by_hand = _draw(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), sample_rows)
+    by_hand = draw(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", sample_rows)
     voters = [*voters, *induced_voters(*telling_terms(_with_texts(by_hand, texts), max_terms, _MIN_TEXTS), _MIN_TEXTS)]
     if not 0 < len(voters) <= MOST_VOTERS:
         raise ValueError(f"there must be 1 to {MOST_VOTERS} voters, the learnt ones included")
@@ -87,7 +87,7 @@ def fit_toxicity_model(
     ballots = checkpoint(for_python(texts).select("doc_id", ballot("text").alias("ballot")))
     label_model = _fit_to_ballots(ballots.join(labels, "doc_id", "left"), voters)
 
-    drawn = _draw(ballots.where("doc_id IS NOT NULL").distinct(), sample_rows).toArrow()
+    drawn = draw(ballots.where("doc_id IS NOT NULL").distinct(), "doc_id", sample_rows).toArrow()
     posteriors = pa.table({"doc_id": drawn["doc_id"], "target": label_model.posterior(_votes(drawn, voters))})
     found, targets = telling_terms(_with_texts(spark.createDataFrame(posteriors), texts), max_terms, _MIN_TEXTS)
     return ToxicityModel(found.vocabulary, *_logistic_regression(found, targets))
@@ -108,10 +108,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return for_python(docs).where(model.column(whole_text()) < threshold)
 
 
-def _draw(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("doc_id")).limit(count)
-
-
 def _with_texts(drawn: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct texts of a drawn, and thus bounded, set of documents, each with its mean ``target``."""
     return checkpoint(texts.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.avg("target").alias("target")))
