@@ -2,7 +2,8 @@
 
 Hosts with allowed pages seed trust, which follows links: good sites link to good sites (Gyöngyi and others, 2004).
 Hosts with blocked pages seed distrust, which runs against the links: whoever links to a bad site is suspect
-(Krishnan and Raj, 2006). Both are personalised PageRank. Everything here is DataFrame code.
+(Krishnan and Raj, 2006). Both are personalised PageRank. Beside the links, weaker edges tie each host to its
+parent domain, so that a fresh subdomain does not start with a clean slate. Everything here is DataFrame code.
 """
 
 from collections.abc import Sequence
@@ -37,13 +38,21 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return literal_rows(spark, list(rules), "host string, path string, verdict string")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, margin: float = 0.25, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    margin: float = 0.25,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    tie_weight: float = 0.2,
+) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``, ``html``): its ``host``, ``path``, ``rule`` and ``verdict``.
 
     One of ``rules`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if the URL's path starts
     with the rule's. The longest rule decides; between equals, blocking wins. A page without a rule is blocked if
     its host's ``distrust`` exceeds its ``trust`` by ``margin``; both are returned. A host seeds them with the
     shares of its pages that rules block and allow, so a wholly blocked host has a distrust of 1 or more.
+    The tie to a parent domain counts as ``tie_weight`` of a link in each direction.
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null HTML has no links. Rules
     without a host or a known verdict are ignored. Every row is returned, also a repeated one or one without an
@@ -52,8 +61,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, margin: float = 0.25, damping
     host, path = _lower(_url_part(1)).alias("host"), _url_part(2).alias("path")
     ruled = checkpoint(_with_rules(pages.select("page_id", host, path), rules))
     shares = [F.avg(F.col("verdict").eqNullSafe(verdict).cast("double")) for verdict in (ALLOW, BLOCK)]
-    seeds = ruled.groupBy("host").agg(*shares).toDF("host", "trust", "distrust")
-    scores = propagate(host_links(pages), seeds, damping, tolerance)
+    seeds = checkpoint(ruled.groupBy("host").agg(*shares).toDF("host", "trust", "distrust"))
+    links, ties = host_links(pages), domain_ties(seeds)
+    edges = links.withColumn("weight", F.lit(1.0)).union(ties.withColumn("weight", F.lit(tie_weight)))
+    scores = propagate(edges, seeds, damping, tolerance)
 
     scored = Dimension(scores, "host").onto(ruled).fillna(0, ["trust", "distrust"])
     by_graph = F.when(F.col("distrust") - F.col("trust") >= margin, BLOCK).otherwise(ALLOW)
@@ -67,18 +78,28 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("dst", _lower(F.col("dst"))).where("src != '' AND src != dst").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Spread the ``trust`` of the ``seeds`` along distinct ``links`` and their ``distrust`` against them, per ``host``.
+def domain_ties(hosts: DataFrame) -> DataFrame:
+    """(``src``, ``dst``) both ways between each named ``host`` and its parent, and so on below the top level."""
+    named = hosts.where(F.col("host").rlike(r"[a-z]\z"))
+    children = _with_domains(named.select("host")).where("depth > 2")
+    pairs = children.selectExpr("domain", "substring_index(domain, '.', 1 - depth) AS parent").distinct()
+    return pairs.selectExpr("stack(2, domain, parent, parent, domain) AS (src, dst)")
 
-    A host keeps what reaches it and hands ``damping`` times as much on, in equal parts. The passes end when no
-    more than ``tolerance`` of either kind's seed mass is still moving. Each pass ends in the shared folder.
+
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Per ``host``: the ``trust`` of the ``seeds`` spread along the ``edges``, and their ``distrust`` against them.
+
+    A host keeps what reaches it and hands ``damping`` times as much on, split by the edges' ``weight``. If its
+    weights come to less than one, it hands on that much less. The passes end when no more than ``tolerance``
+    of either kind's seed mass is still moving. Each pass ends in the shared folder.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance above 0")
     forward, node = F.col("forward"), ["forward", "host"]
-    arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, host, next)")
-    degrees = arcs.groupBy(*node).agg((damping / F.count("*")).alias("share"))
-    arcs = checkpoint(lookup(arcs, degrees, node))
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, host, next)", "weight")
+    totals = arcs.groupBy(*node).agg(F.greatest(F.sum("weight"), F.lit(1)).alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    arcs = checkpoint(lookup(arcs, totals, node).select(*node, "next", share))
 
     moving = F.array(*(F.coalesce(F.sum(F.when(side, F.col("fresh"))), F.lit(0.0)) for side in (forward, ~forward)))
     sown = seeds.selectExpr("stack(2, true, host, trust, false, host, distrust) AS (forward, host, score)")
@@ -100,9 +121,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), prefix.alias("prefix"))
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != "")).select(domain.alias("domain"), rule.alias("rule"))
 
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MOST_LABELS)))
-    domains = urls.select("host").distinct().select("host", F.explode(depths).alias("depth"))
-    fitting = domains.selectExpr("host", "substring_index(host, '.', -depth) AS domain").join(rules, "domain")
+    fitting = _with_domains(urls.select("host").distinct()).join(rules, "domain")
     by_host = Dimension(fitting.groupBy("host").agg(F.collect_set("rule").alias("rules")), "host")
 
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"])))
@@ -110,6 +129,13 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return decided.select(*urls.columns, F.col("best.name").alias("rule"), "best.verdict")
 
 
+def _with_domains(hosts: DataFrame) -> DataFrame:
+    """One row per ``host`` and ``domain`` that it lies in, itself included, with that domain's ``depth`` in labels."""
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MOST_LABELS)))
+    deep = hosts.withColumn("depth", F.explode(depths))
+    return deep.withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group)
 

@@ -8,6 +8,8 @@ from loadtally.sources.readers import literal_rows
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.odd_rows import with_clashing_columns
 
+EDGES = "src string, dst string, weight double"
+
 
 def pages(spark, rows):
     numbered = [(number, *row) for number, row in enumerate(rows)]
@@ -46,10 +48,22 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"bad", "shill", "fan"}
 
 
+def test_a_domain_with_many_blocked_subdomains_is_blocked_too(spark):
+    blocked = ["a.farm.test", "b.farm.test", "c.farm.test", "10.1.1.1"]
+    table = pages(spark, [(f"http://{host}/", None) for host in [*blocked, "farm.test", "d.farm.test", "other.test", "11.1.1.1"]])
+    judged = judge_urls(table, rule_table(spark, [(host, "/", "block") for host in blocked])).where("rule IS NULL")
+    assert {row.host: (row.verdict, row.distrust > 0) for row in judged.collect()} == {
+        "farm.test": ("block", True),
+        "d.farm.test": ("allow", True),
+        "other.test": ("allow", False),
+        "11.1.1.1": ("allow", False),
+    }
+
+
 def test_scores_are_those_of_personalised_pagerank(spark):
     random = np.random.default_rng(0)
     edges, seeds = (random.random((30, 30)) < 0.1) & ~np.eye(30, dtype=bool), random.random((30, 2)).round()
-    links = literal_rows(spark, [(str(a), str(b)) for a, b in np.argwhere(edges)], "src string, dst string")
+    links = literal_rows(spark, [(*pair, 1.0) for pair in np.argwhere(edges).astype(str)], EDGES)
     sown = literal_rows(spark, [(str(n), *pair) for n, pair in enumerate(seeds)], "host string, trust double, distrust double")
     found = np.zeros((30, 2))
     for host, *scores in propagate(links, sown, damping=0.5, tolerance=1e-3).collect():
