@@ -21,7 +21,7 @@ class Kind:
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?"""
-_KEY_ISSUER = "(?:AKIA|ASIA|gh[opsu]_|sk_live_)"
+_KEY_ISSUER = "(?:AKIA|ASIA|AIza|gh[opsu]_|hf_|sk-|sk_live_|xox[abp]-)"
 
 EMAIL = Kind(
     "email",
@@ -42,7 +42,7 @@ IBAN = Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5}(?:
 SECRET = Kind(
     "secret",
     # After a colon and a space, only a value that is quoted or not a plain word counts: the rest is prose.
-    rf"""{_SECRET_LABEL}(?!(?<=: )\p{{L}}++[.,;!?]?(?:\s|$))[^\s"']{{5,}}[^\s"'.,;]|{_KEY_ISSUER}[A-Za-z0-9]{{16,}}""",
+    rf"""{_SECRET_LABEL}(?!(?<=: )\p{{L}}++[.,;!?]?(?:\s|$))[^\s"']{{5,}}[^\s"'.,;]|{_KEY_ISSUER}[\w-]{{16,}}""",
     keep_start=f"{_SECRET_LABEL}|{_KEY_ISSUER}",
 )
 KINDS = (EMAIL, IPV4, CARD, SSN, PHONE, IPV6, IBAN, SECRET)
