@@ -1,6 +1,6 @@
 """Moving between Arrow and NumPy inside a task, in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def chunk_bounds(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into runs of at most ``limit`` bytes. A longer value is a run of its own."""
@@ -19,7 +21,7 @@ def chunk_bounds(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) -> Batches:
     """The same rows, in batches that `chunk_bounds` has cut by ``column``."""
     for batch in batches:
         for bounds in chunk_bounds(batch[column], limit):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import binaries, bytes_of
+from loadtally.llm.arrays import Batches, binaries, bytes_of
 from loadtally.llm.links import TALLY_SCHEMA, TILE, LinkTally, into_tiles, tile_sides, with_groups
 from loadtally.llm.vectors import by_dims, cosines, distinct_vectors, fingerprinted, matrix_of, unit_rows
 from loadtally.sources.tables import read_table
@@ -25,6 +25,7 @@ _LARGEST_CODE = 127
 # Covers the rounding of the floating-point steps around the exact integer product.
 _ROUNDING = 1e-6
 _STRIP_ROWS = 128
+_CODE_COLUMNS = ["node", "dims", "code", "scale", "error"]
 
 
 def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 8192) -> DataFrame:
@@ -60,12 +61,12 @@ def quantise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1)
 
 
-def _quantise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _quantise_batches(batches: Batches) -> Batches:
     for batch in batches:
         for dims, rows in by_dims(batch).items():
             codes, scales, errors = quantise(matrix_of(rows))
             packed = binaries(codes.ravel(), np.arange(len(rows) + 1) * dims)
-            yield pa.record_batch({"node": rows["node"], "dims": rows["dims"], "code": packed, "scale": scales, "error": errors})
+            yield pa.record_batch([rows["node"], rows["dims"], packed, scales, errors], _CODE_COLUMNS)
 
 
 def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

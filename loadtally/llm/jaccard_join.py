@@ -14,7 +14,6 @@ Equal sets travel as one. A crowded place is split into tiles, and a pair that m
 counted in the first. Shingles are compared by 63-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import chunks, lists, offsets_of
+from loadtally.llm.arrays import Batches, chunks, lists, offsets_of
 from loadtally.llm.corpus import for_python, matching, whole_text
 from loadtally.llm.links import TALLY_SCHEMA, TILE, LinkTally, into_tiles, tile_sides, with_groups
 from loadtally.llm.shingles import HASH_RANGE, shingle_sets
@@ -67,9 +66,11 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_s
     own = census.where("shingle IS NULL").select(F.col("anchor").alias("doc_id"), F.col("holders").alias("own"))
     suspects = outlines.join(own, "doc_id", "left").where("n_shingles > 0 AND coalesce(own, 0) <= spare")
 
-    described = matching(texts, suspects.select("doc_id")).mapInArrow(partial(_describe_sets, similarity, True), _SET_SCHEMA)
+    suspect_texts = matching(texts, suspects.select("doc_id"))
+    described = suspect_texts.mapInArrow(partial(_describe_sets, similarity, True), _SET_SCHEMA)
     alike = [F.first(name).alias(name) for name in ("n_shingles", "spare", "n_signposts", "shingles")]
-    sets = checkpoint(described.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *alike))
+    as_node = [F.min("doc_id").alias("node"), F.count("*").alias("copies")]
+    sets = checkpoint(described.groupBy("fingerprint").agg(*as_node, *alike))
 
     visits = _visits(sets, census.where("shingle IS NOT NULL"), similarity)
     tiles = _tiles(visits, block_shingles).join(sets.select("node", "copies", "shingles"), "node")
@@ -91,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.to(docs.schema)
 
 
-def _describe_sets(similarity: Similarity, whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_sets(similarity: Similarity, whole: bool, batches: Batches) -> Batches:
     """Rows of `_SET_SCHEMA`. Unless ``whole``, ``shingles`` holds only the signposts, with which a set begins."""
     low_hash = int(min(1, _SIGNPOST_SURPLUS * (100 - similarity.percent) / 100) * HASH_RANGE) - 1
     for chunk in chunks(batches):

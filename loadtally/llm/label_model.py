@@ -57,7 +57,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, t
     cast = np.eye(2)[votes]
     for step in range(_STEPS):
         mass = counts * np.stack([1 - beliefs, beliefs])
-        seen = np.stack([np.einsum("ria,rjb->ijab", cast * share[:, None, None], cast, optimize=True) for share in mass])
+        seen = np.stack([np.tensordot(cast * share[:, None, None], cast, (0, 0)).swapaxes(1, 2) for share in mass])
         seen += _SMOOTHING * _unseen_shares(trust)
         model = LabelModel(seen / seen[:, 0, 0].sum(), _dependency_forest(seen, _ADMISSION_RATE ** (step + 1)))
         beliefs = np.where(known, labels, model.posterior(votes))

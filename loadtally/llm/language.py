@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import flatten, lists
+from loadtally.llm.arrays import Batches, flatten, lists
 from loadtally.llm.corpus import for_python, in_fold, shortlist, whole_text
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import read_table
@@ -55,7 +55,9 @@ class LanguageModel:
         return F.arrow_udf(lambda texts: self.predict(texts), "lang_pred string, score double")(text)
 
 
-def fit_language_model(docs: DataFrame, rows_per_language: int = 4096, landmarks: int = 256, ridge: float = 0.01) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, rows_per_language: int = 4096, landmarks: int = 256, ridge: float = 0.01
+) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of up to ``rows_per_language`` documents of each language.
 
     The sample and the ``landmarks``, as many for each language, are drawn by a hash of ``doc_id``. Rows without an
@@ -90,10 +92,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "guess.lang_pred", "guess.score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, that score ``min_score`` in a ``wanted`` language: by default any learnt one."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.4
+) -> DataFrame:
+    """The rows, with all their columns, that score ``min_score`` in a ``wanted`` language: by default in any."""
     guess = model.column(whole_text())
-    return for_python(docs).where(guess["lang_pred"].isin(model.languages if wanted is None else wanted) & (guess["score"] >= min_score))
+    languages = model.languages if wanted is None else wanted
+    return for_python(docs).where(guess["lang_pred"].isin(languages) & (guess["score"] >= min_score))
 
 
 def gram_slots(text: str) -> np.ndarray:
@@ -148,7 +153,7 @@ def _landmark_matrix(marks: pa.ChunkedArray) -> np.ndarray:
     return basis
 
 
-def _normal_equations(marks: pa.ChunkedArray, languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _normal_equations(marks: pa.ChunkedArray, languages: list[str], batches: Batches) -> Batches:
     """A partition's sum of ``K'[K Y]``, where K holds kernel values with the landmarks and Y marks the language."""
     basis, sums = _landmark_matrix(marks), np.zeros((len(marks), len(marks) + len(languages)))
     for batch in batches:

@@ -53,7 +53,8 @@ class LinkTally:
     def table(self) -> pa.Table:
         """The linked nodes, as rows of `TALLY_SCHEMA`."""
         linked = self.links > 0
-        return pa.table({"node": self.nodes[linked], "root": self.nodes[self.roots[linked]], "links": self.links[linked]})
+        roots = self.nodes[self.roots[linked]]
+        return pa.table({"node": self.nodes[linked], "root": roots, "links": self.links[linked]})
 
 
 def with_groups(rows: DataFrame, nodes: DataFrame, tallies: DataFrame, id_column: str) -> DataFrame:
@@ -63,9 +64,10 @@ def with_groups(rows: DataFrame, nodes: DataFrame, tallies: DataFrame, id_column
     all link to each other, and is named by their smallest id. A row without a node links to nothing.
     """
     tallies = checkpoint(tallies)
-    components = checkpoint(connected_components(tallies.select(F.col("node").alias("src"), F.col("root").alias("dst"))))
+    components = checkpoint(connected_components(tallies.selectExpr("node AS src", "root AS dst")))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    linked = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(lookup(components, smallest, ["component"]), "node")
+    counts = tallies.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = counts.join(lookup(components, smallest, ["component"]), "node")
     groups = nodes.join(linked, "node", "left").select(
         "fingerprint",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

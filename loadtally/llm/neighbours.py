@@ -9,7 +9,6 @@ Clustered embeddings get narrow windows. Vectors without any structure need wide
 """
 
 import logging
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import flatten
+from loadtally.llm.arrays import Batches, flatten
 from loadtally.llm.corpus import draw, shard_offsets
 from loadtally.llm.hilbert import curve_keys
 from loadtally.llm.vectors import by_dims, cosines, distinct_vectors, fingerprinted, matrix_of, unit_rows
@@ -27,6 +26,7 @@ from loadtally.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+_FOUND_SCHEMA = "asker bigint, node bigint, score double"
 _NARROWEST_WINDOW = 16
 _STRIP_ROWS = 128
 # Scores of a matrix product that lie this close may be ties.
@@ -67,10 +67,12 @@ def nearest_neighbours(
     earliest = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
     ids = members.withColumn("copy", earliest).where(F.col("copy") <= k + 1).join(points, "fingerprint")
     best_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("distance"), "vec_id", "score")))
-    answers = lookup(found, ids.select("node", "vec_id"), ["node"], "inner").groupBy("asker").agg(best_first.alias("best"))
+    candidates = lookup(found, ids.select("node", "vec_id"), ["node"], "inner")
+    answers = candidates.groupBy("asker").agg(best_first.alias("best"))
     answers = answers.join(points.withColumnRenamed("node", "asker"), "asker")
     others = F.slice(F.filter("best", lambda hit: hit["vec_id"] != F.col("query_id")), 1, k)
-    hits = lookup(queries, answers, ["fingerprint"], "inner").select("query_id", F.posexplode(others).alias("place", "hit"))
+    answered = lookup(queries, answers, ["fingerprint"], "inner")
+    hits = answered.select("query_id", F.posexplode(others).alias("place", "hit"))
     return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score")
 
 
@@ -93,7 +95,7 @@ def fit_window(index: DataFrame, k: int, recall: float, probes: int) -> int:
     """How many positions to either side hold ``recall`` of the probes' ``k`` true neighbours on some curve."""
     points = index.select("node", "dims", "embedding", "positions")
     chosen = by_dims(draw(points, "node", probes).toArrow())
-    scanned = points.mapInArrow(partial(_scan_for_probes, chosen, k + 1), "asker bigint, node bigint, score double, gap bigint")
+    scanned = points.mapInArrow(partial(_scan_for_probes, chosen, k + 1), f"{_FOUND_SCHEMA}, gap bigint")
     gaps = _best(scanned.where("asker != node"), k).select("gap").toArrow()["gap"].to_numpy()
     needed = int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
     window = max(needed, k, _NARROWEST_WINDOW)
@@ -105,12 +107,13 @@ def _search_windows(index: DataFrame, asking: DataFrame, k: int, window: int, pa
     """(``asker``, ``node``, ``score``): each asking point's ``k`` best over its windows on all curves."""
 
     def on_pages(points: DataFrame, asks: bool, reach: int) -> DataFrame:
-        pages = F.expr(f"sequence(greatest(position - {reach}, 0) DIV {page_rows}, (position + {reach}) DIV {page_rows})")
+        ends = (f"greatest(position - {reach}, 0)", f"(position + {reach})")
+        pages = F.sequence(*(F.expr(f"{end} DIV {page_rows}") for end in ends))
         on_curves = points.select("node", "dims", "embedding", F.posexplode("positions").alias("curve", "position"))
         return on_curves.select("*", F.lit(asks).alias("asks"), F.explode(pages).alias("page"))
 
     pages = on_pages(index, False, 0).union(on_pages(asking, True, window)).groupBy("curve", "dims", "page")
-    found = pages.applyInArrow(lambda page: _search_page(page, k, window), "asker bigint, node bigint, score double")
+    found = pages.applyInArrow(lambda page: _search_page(page, k, window), _FOUND_SCHEMA)
     return _best(found.groupBy("asker", "node").agg(F.max("score").alias("score")), k)
 
 
@@ -119,13 +122,14 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def _key_batches(curves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_batches(curves: int, batches: Batches) -> Batches:
     for batch in batches:
         for rows in by_dims(batch).values():
             units = unit_rows(matrix_of(rows))
             for curve in range(curves):
                 keys = curve_keys(units, curve)
-                yield pa.record_batch({"curve": np.full(len(rows), curve), "dims": rows["dims"], "key": keys, "node": rows["node"]})
+                numbers = np.full(len(rows), curve)
+                yield pa.record_batch({"curve": numbers, "dims": rows["dims"], "key": keys, "node": rows["node"]})
 
 
 def _search_page(page: pa.Table, k: int, window: int) -> pa.Table:
@@ -135,7 +139,7 @@ def _search_page(page: pa.Table, k: int, window: int) -> pa.Table:
     return pa.table({"asker": askers["node"].take(ours), "node": points["node"].take(theirs), "score": scores})
 
 
-def _scan_for_probes(probes: dict[int, pa.Table], k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_for_probes(probes: dict[int, pa.Table], k: int, batches: Batches) -> Batches:
     """Each batch's best points for each probe, with the ``gap`` between them on the curve where it is least."""
     for batch in batches:
         for dims, points in by_dims(batch).items():

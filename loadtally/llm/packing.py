@@ -22,9 +22,12 @@ from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint_and_measure
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
+_PLACE_SCHEMA = "key bigint, sequence_id bigint, offset bigint"
 
 
-def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 1024, shard_pieces: int = 1 << 15) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: DocumentEncoder, capacity: int = 1024, shard_pieces: int = 1 << 15
+) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
     Only a longer document is cut: into full pieces, after a first one with the remainder. The columns are
@@ -45,7 +48,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 10
 
     shard = F.pmod(F.xxhash64("key"), F.lit(count // shard_pieces + 1))
     shards = pieces.where(short).select("key", "length", shard.alias("shard")).groupBy("shard")
-    places = shards.applyInArrow(lambda rows: _pack_shard(rows, capacity), "key bigint, sequence_id bigint, offset bigint")
+    places = shards.applyInArrow(lambda rows: _pack_shard(rows, capacity), _PLACE_SCHEMA)
     full = pieces.where(~short).withColumns({"sequence_id": F.col("key"), "offset": F.lit(0).cast("bigint")})
     placed = pieces.where(short).join(places, "key").unionByName(full)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

@@ -41,7 +41,9 @@ def session_secret(spark: SparkSession) -> str:
     return secret or _TRIAL_SECRET
 
 
-def replace_personal_data(docs: DataFrame, secret: str, report: str | None = None, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str, report: str | None = None, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """``docs`` with surrogates in each whole ``text``, and with all other columns as they are.
 
     If ``report`` names a column, it receives the ``kind`` and ``surrogate`` of each mention, in the text's order.
@@ -59,13 +61,15 @@ def replace_personal_data(docs: DataFrame, secret: str, report: str | None = Non
 
     written = F.concat("kept_start", render(F.col("surrogate"), F.col("body"), F.col("kind")), "kept_end")
     edits = lookup(mentions.distinct(), surrogates, ["kind", "identity"]).withColumn("surrogate", written)
-    edits = edits.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate"))).alias("edits"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate")))
+    edits = edits.groupBy("digest").agg(in_order.alias("edits"))
 
     rows = Dimension(edits, "digest").onto(docs.select(F.struct("*").alias("row"), digest))
     text = F.col("row.text")
     gaps = F.split(text, mention_pattern(names_in(text, known)))
-    rewritten = F.array_join(F.zip_with(gaps, "edits.surrogate", lambda gap, surrogate: F.concat_ws("", gap, surrogate)), "")
-    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.when(F.isnull("edits"), text).otherwise(rewritten)}
+    parts = F.zip_with(gaps, "edits.surrogate", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns["text"] = F.when(F.isnull("edits"), text).otherwise(F.array_join(parts, ""))
     if report:
         columns[report] = F.transform(F.coalesce("edits", F.array()), lambda edit: edit.dropFields("place"))
     return rows.select(*(column.alias(name) for name, column in columns.items()))
@@ -92,15 +96,18 @@ def assign_surrogates(mentions: DataFrame, secret: str, swaps: Mapping[str, str]
     The others try again with a new seed, until no collision is left.
     """
     kind, identity, attempt = F.col("kind"), F.col("identity"), F.col("attempt")
-    entities = mentions.select(kind, identity).distinct().withColumns({"attempt": F.lit(0), "surrogate": F.lit(None).cast("string")})
+    entities = mentions.select(kind, identity).distinct().selectExpr("*", "0 AS attempt", "string(null) AS surrogate")
     proposal = F.coalesce("surrogate", propose(kind, identity, F.col("seed"), attempt, swaps))
     # Every real value is claimed too, ahead of all proposals. Only chance brings several claims to one value.
     claims = f"stack(2, true, surrogate, false, if(kind = '{GIVEN_NAME}', null, identity)) AS (proposed, value)"
     won = F.row_number().over(Window.partitionBy(kind, "value").orderBy("proposed", attempt, identity)) == 1
     while True:
-        proposed = entities.withColumn("seed", keyed_seed(secret, kind, attempt, identity)).withColumn("surrogate", proposal)
-        judged = proposed.selectExpr("kind", "identity", "attempt", claims).where("value IS NOT NULL").withColumn("won", won)
-        outcome = judged.where("proposed").selectExpr("kind", "identity", "attempt + int(NOT won) AS attempt", "if(won, value, null) AS surrogate")
+        seeded = entities.withColumn("seed", keyed_seed(secret, kind, attempt, identity))
+        claimed = seeded.withColumn("surrogate", proposal).selectExpr("kind", "identity", "attempt", claims)
+        judged = claimed.where("value IS NOT NULL").withColumn("won", won).where("proposed")
+        outcome = judged.selectExpr(
+            "kind", "identity", "attempt + int(NOT won) AS attempt", "if(won, value, null) AS surrogate"
+        )
         entities, collisions = checkpoint_and_measure(outcome, F.count_if(F.isnull("surrogate")))
         if not collisions:
             return entities.drop("attempt")
@@ -109,4 +116,5 @@ def assign_surrogates(mentions: DataFrame, secret: str, swaps: Mapping[str, str]
 def query_pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and the list of those surrogates."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, session_secret(spark), report="entities").withColumn("n_entities", F.size("entities"))
+    replaced = replace_personal_data(docs, session_secret(spark), report="entities")
+    return replaced.withColumn("n_entities", F.size("entities"))

@@ -29,7 +29,11 @@ EMAIL = Kind(
     keep_end=r"\.\p{L}+",
 )
 IPV4 = Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")
-IPV6 = Kind("ipv6", rf"[23fF][0-9a-fA-F]{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})", keep_start=".")
+IPV6 = Kind(
+    "ipv6",
+    rf"[23fF][0-9a-fA-F]{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+    keep_start=".",
+)
 # A mistyped card number is still private, so the check digit is not tested.
 CARD = Kind("card", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}")
 SSN = Kind("ssn", r"\d{3}-\d\d-\d{4}")
@@ -51,7 +55,8 @@ GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 # Common given names, by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): """Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Emily Emma Olivia
-        Alice Jane Laura Julia Maria Anna Sophie Claire Ursula Monika Sabine Carmen Lucía Isabel Priya Fatima""".split(),
+        Alice Jane Laura Julia Maria Anna Sophie Claire Ursula Monika Sabine Carmen Lucía Isabel Priya
+        Fatima""".split(),
     ("latin", "male"): """James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Paul
         Peter George Bob Pierre Jacques Louis Hans Klaus Jürgen Stefan José Carlos Juan Miguel Rahul Ahmed""".split(),
     ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия".split(),
@@ -67,7 +72,8 @@ _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2
 def names_in(text: Column, given_names: list[str]) -> Column:
     """The distinct name words of a text: after a title, or a given name with the capitalised word after it."""
     titles, given = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+", rf"(?:{'|'.join(given_names)}) (?:\p{{Lu}}\. )?"
-    person = rf"(?=\p{{Lu}}){WORD_START}(?:{titles}|(?={given}\p{{Lu}}\p{{L}}|{given}\p{{Lu}}['’]))((?:{given}){{0,3}}{_NAME_WORD}){WORD_END}"
+    opening = rf"(?=\p{{Lu}}){WORD_START}(?:{titles}|(?={given}\p{{Lu}}[\p{{L}}'’]))"
+    person = f"{opening}((?:{given}){{0,3}}{_NAME_WORD}){WORD_END}"
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
 

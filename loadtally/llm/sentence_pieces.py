@@ -5,7 +5,6 @@ distinct marked words of a chunk that the worker has not met before go through t
 Nothing is shuffled.
 """
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from loadtally.llm.arrays import bytes_of, chunks, lists, offsets_of
+from loadtally.llm.arrays import Batches, bytes_of, chunks, lists, offsets_of
 from loadtally.llm.corpus import for_python, per_worker, whole_text
 from loadtally.llm.piece_viterbi import PieceViterbi
 from loadtally.llm.tokens import WordCache, packed_ids, tokenizer_path
@@ -30,7 +29,9 @@ _DECODED_ROWS = 1024
 class PieceCodec:
     """Texts to ids and back. `load_codec` makes one from a model file."""
 
-    def __init__(self, normaliser: SentencePieceProcessor, viterbi: PieceViterbi, surfaces: list[bytes], opens_with_mark: bool):
+    def __init__(
+        self, normaliser: SentencePieceProcessor, viterbi: PieceViterbi, surfaces: list[bytes], opens_with_mark: bool
+    ):
         self.normaliser, self.viterbi, self.opens_with_mark = normaliser, viterbi, opens_with_mark
         self.surfaces, self.cache = pa.array(surfaces, pa.binary()), WordCache()
         # Words are also cut beside ASCII punctuation and line breaks, wherever no piece spans the two bytes.
@@ -108,11 +109,12 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """
     own_codec = per_worker(docs.sparkSession, codec)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             ids = own_codec().encode(chunk["text"])
             same = pc.equal(own_codec().decode(ids), chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": ids.value_lengths(), "round_trip": same})
+            counts = ids.value_lengths()
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "n_tokens": counts, "round_trip": same})
 
     texts = for_python(docs.select(docs["doc_id"].cast("bigint"), whole_text()))
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, n_tokens int, round_trip boolean")
@@ -126,7 +128,7 @@ def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     """
     own_codec = per_worker(encoded.sparkSession, codec)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             for at in range(0, len(batch), _DECODED_ROWS):
                 rows = batch[at : at + _DECODED_ROWS]

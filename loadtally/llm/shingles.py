@@ -20,7 +20,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     filled = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(filled).cast(pa.binary()).dictionary_encode()
-    bounds = np.searchsorted(pc.list_parent_indices(split).filter(filled).to_numpy(), np.arange(len(texts) + 1)).tolist()
+    text_of_word = pc.list_parent_indices(split).filter(filled).to_numpy()
+    bounds = np.searchsorted(text_of_word, np.arange(len(texts) + 1)).tolist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     hashes = hashes[words.indices.to_numpy()]
     runs = _run_hashes(hashes, width)

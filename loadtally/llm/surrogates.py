@@ -45,7 +45,8 @@ def name_swaps(secret: str, given_names: Mapping[tuple[str, str], Sequence[str]]
     """A keyed cycle through each list of names: no name keeps its place, and no two get the same one."""
     swaps = {}
     for names in given_names.values():
-        cycle = sorted({name.lower() for name in names}, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
+        lowered = {name.lower() for name in names}
+        cycle = sorted(lowered, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
         if len(cycle) < 2 or not all(name.isalpha() and name not in swaps for name in cycle):
             raise ValueError("each list needs two or more given names, made of letters and in no other list")
         swaps |= dict(zip(cycle, cycle[1:] + cycle[:1]))
@@ -78,7 +79,8 @@ def render(surrogate: Column, body: Column, kind: Column) -> Column:
         cased = F.when(slot.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
         return F.concat_ws("", F.left(slot, F.length(slot) - 1), cased)
 
-    filled = F.concat(F.array_join(F.zip_with(slots, characters, fill), ""), F.substr(body, F.length(F.array_join(slots, "")) + 1))
+    after_slots = F.substr(body, F.length(F.array_join(slots, "")) + 1)
+    filled = F.concat(F.array_join(F.zip_with(slots, characters, fill), ""), after_slots)
     return F.when(kind.isin(GIVEN_NAME, FAMILY_NAME), F.initcap(surrogate)).otherwise(filled)
 
 
@@ -95,12 +97,14 @@ def _scramble(identity: Column, seed: Column) -> Column:
 
     def replaced(letters: Sequence[tuple[str, str]]) -> Column:
         def replace(character: Column, place: Column) -> Column:
-            alphabets = [F.when(character.rlike(pattern), alphabet) for pattern, alphabet in [(r"\p{N}", digits), *letters]]
+            classes = [(r"\p{N}", digits), *letters]
+            alphabets = [F.when(character.rlike(pattern), alphabet) for pattern, alphabet in classes]
             return _pick(F.coalesce(*alphabets, character), seed, place)
 
         return F.array_join(F.transform(F.split(identity, ""), replace), "")
 
-    scripts = [("[a-z]", ascii_lowercase), *((script, consonants + vowels) for script, consonants, vowels, _ in _SCRIPTS)]
+    scripts = [("[a-z]", ascii_lowercase)]
+    scripts += [(script, consonants + vowels) for script, consonants, vowels, _ in _SCRIPTS]
     return F.when(identity.rlike(r"\A[0-9a-f:]*+\z"), replaced([("[a-f]", "abcdef")])).otherwise(replaced(scripts))
 
 
@@ -131,7 +135,8 @@ def _with_luhn_digit(number: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(number), ""), worth), F.lit(0), lambda so_far, more: so_far + more)
+    worths = F.transform(F.split(F.reverse(number), ""), worth)
+    total = F.aggregate(worths, F.lit(0), lambda so_far, more: so_far + more)
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 

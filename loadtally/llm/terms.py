@@ -1,6 +1,5 @@
 """The terms of a text: its lower-cased words, and their stems, which are written as in ``insul*``."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import chunks, distinct, flatten, lists
+from loadtally.llm.arrays import Batches, chunks, distinct, flatten, lists
 
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
@@ -45,7 +44,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
     words = parts.flatten().dictionary_encode()
 
     lengths = pc.utf8_length(words.dictionary)
-    stems = {n: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, n), STEM_MARK, "") for n in STEM_LENGTHS}
+    starts = {n: pc.utf8_slice_codeunits(words.dictionary, 0, n) for n in STEM_LENGTHS}
+    stems = {n: pc.binary_join_element_wise(start, STEM_MARK, "") for n, start in starts.items()}
     forms = {1: words.dictionary} | stems
     spelled = pa.concat_arrays([pc.if_else(pc.greater_equal(lengths, n), form, None) for n, form in forms.items()])
     vocabulary = spelled.drop_null().unique() if vocabulary is None else vocabulary
@@ -53,7 +53,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
 
     spelling, word = pc.list_parent_indices(parts).to_numpy(), words.indices.to_numpy()
     known = (terms_of >= 0).any(axis=1)[word]
-    token, word = flatten(lists(word[known], np.searchsorted(spelling[known], np.arange(len(parts) + 1))).take(spellings.indices))
+    known_words = lists(word[known], np.searchsorted(spelling[known], np.arange(len(parts) + 1)))
+    token, word = flatten(known_words.take(spellings.indices))
     row, word = np.divmod(distinct(pc.list_parent_indices(tokens).to_numpy()[token] << 32 | word), 1 << 32)
     cells, counts = np.unique((row[:, None] << 32 | terms_of[word])[terms_of[word] >= 0], return_counts=True)
     return TermCounts(vocabulary, len(texts), *np.divmod(cells, 1 << 32), counts)
@@ -73,17 +74,19 @@ def telling_terms(sample: DataFrame, limit: int, min_texts: int) -> tuple[TermCo
 
     schema = "target double, terms array<int>, counts array<int>"
     table = sample.mapInArrow(partial(_term_rows, vocabulary), schema).toArrow()
-    return TermCounts(vocabulary, len(table), *flatten(table["terms"]), flatten(table["counts"])[1]), table["target"].to_numpy()
+    found = TermCounts(vocabulary, len(table), *flatten(table["terms"]), flatten(table["counts"])[1])
+    return found, table["target"].to_numpy()
 
 
-def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_sums(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         found = count_terms(chunk["text"])
         targets = chunk["target"].to_numpy()[found.rows]
-        yield pa.record_batch({"term": found.vocabulary, "texts": found.by_term(np.ones_like(targets)), "positive": found.by_term(targets)})
+        texts, positive = found.by_term(np.ones_like(targets)), found.by_term(targets)
+        yield pa.record_batch({"term": found.vocabulary, "texts": texts, "positive": positive})
 
 
-def _term_rows(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_rows(vocabulary: pa.Array, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         found = count_terms(chunk["text"], vocabulary)
         offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1))

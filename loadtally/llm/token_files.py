@@ -14,7 +14,6 @@ files safe against lost executors on any file system.
     unfinished folder cannot be read.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import binaries, bytes_of, chunks, lists, offsets_of
+from loadtally.llm.arrays import Batches, binaries, bytes_of, chunks, lists, offsets_of
 from loadtally.llm.corpus import shard_offsets
 from loadtally.llm.huffman import HuffmanCode, code_lengths
 from loadtally.llm.tokens import DocumentEncoder, map_token_ids, tokenizer_path
@@ -58,7 +57,8 @@ def write_token_files(
     encoded = map_token_ids(docs, encoder, _document_rows, "doc_id bigint, ids binary")
     tokens = checkpoint(encoded, compression="zstd")
 
-    counted = tokens.select("ids").mapInArrow(partial(_count_ids, encoder.dtype, encoder.id_count), "id bigint, count bigint")
+    count_ids = partial(_count_ids, encoder.dtype, encoder.id_count)
+    counted = tokens.select("ids").mapInArrow(count_ids, "id bigint, count bigint")
     counts = _by_id(counted.groupBy("id").agg(F.sum("count")))
     code = HuffmanCode(code_lengths(counts, max_bits))
 
@@ -92,14 +92,14 @@ def _document_rows(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> d
     return {"doc_id": doc_ids, "ids": binaries(ids, offsets)}
 
 
-def _count_ids(dtype: np.dtype, id_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(dtype: np.dtype, id_count: int, batches: Batches) -> Batches:
     counts = np.zeros(id_count, np.int64)
     for chunk in chunks(batches, "ids"):
         counts += np.bincount(bytes_of(chunk["ids"])[0].view(dtype), minlength=id_count)
     yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _encode_blocks(code: HuffmanCode, dtype: np.dtype, block_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_blocks(code: HuffmanCode, dtype: np.dtype, block_ids: int, batches: Batches) -> Batches:
     start = 0
     for block in chunks(batches, "ids", block_ids * dtype.itemsize):
         data, offsets = bytes_of(block["ids"])
@@ -119,7 +119,7 @@ def _encode_blocks(code: HuffmanCode, dtype: np.dtype, block_ids: int, batches:
         start += len(ids)
 
 
-def _decode_blocks(code: HuffmanCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_blocks(code: HuffmanCode, batches: Batches) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
             block = {name: batch[name][row] for name in batch.column_names}

@@ -1,7 +1,7 @@
 """Token ids of whole texts. Each distinct word is encoded once and then remembered."""
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from loadtally.llm.arrays import binaries, bytes_of, chunks, offsets_of
+from loadtally.llm.arrays import Batches, binaries, bytes_of, chunks, offsets_of
 from loadtally.llm.corpus import for_python, per_worker, whole_text
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -20,12 +20,14 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 _TRIAL_TEXT = "It's one of the best,  isn't it?\n\nIn the U.S., e.g. 12 345.\tDéjà vu, café.\r\n   end of it ... "
 # Brackets and bars are left out, because special tokens are spelled with them.
 _MAY_START = bytes(chr(byte) in ' \n.,;:!?"#$%&*+=@' for byte in range(256))
-_BYTE_LEVEL_SPACE = "Ġ"
-_RUN_WORDS = 64
+# How byte-level vocabularies spell a space.
+_SPACE_BYTE = "Ġ"
+_RUN_WORDS = _CALL_TEXTS = 64
 _BYTES_PER_WORD = 20
 
 # From strings to their ids, packed into one binary value each.
 Encode = Callable[[pa.Array], pa.Array]
+MarkBytes = Callable[[np.ndarray], np.ndarray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,7 +50,7 @@ class WordCache:
         self.limit = limit
         self.words = self.ids = pa.array([], pa.binary())
 
-    def encode(self, texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Encode) -> pa.Array:
+    def encode(self, texts: pa.Array, word_starts: MarkBytes, encode_words: Encode) -> pa.Array:
         """The packed ids of each text. ``word_starts`` marks the bytes before which a cut changes no id."""
         data, offsets = bytes_of(texts)
         cut = np.append(word_starts(data), True)
@@ -85,7 +87,7 @@ class DocumentEncoder:
         self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.marks_word = np.zeros(self.id_count, bool)
         for token, number in vocabulary.items():
-            self.marks_word[number] = token.endswith(self.suffix) if self.suffix else token.startswith(_BYTE_LEVEL_SPACE)
+            self.marks_word[number] = token.endswith(self.suffix) if self.suffix else token.startswith(_SPACE_BYTE)
 
         self.cache = WordCache()
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -94,7 +96,10 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts in them."""
-        packed = self.cache.encode(texts, _word_starts, self._encode_words) if self.word_by_word else self._encode_each(texts)
+        if self.word_by_word:
+            packed = self.cache.encode(texts, _word_starts, self._encode_words)
+        else:
+            packed = self._encode_each(texts)
         data, offsets = bytes_of(packed)
         offsets //= self.dtype.itemsize
         return np.insert(data.view(self.dtype), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
@@ -115,7 +120,8 @@ class DocumentEncoder:
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        batches = (self.tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batched(texts.to_pylist(), 64))
+        encode = self.tokenizer.encode_batch_fast
+        batches = (encode(batch, add_special_tokens=False) for batch in batched(texts.to_pylist(), _CALL_TEXTS))
         return packed_ids([encoding.ids for batch in batches for encoding in batch], self.dtype)
 
 
@@ -125,7 +131,7 @@ def map_token_ids(
     """Encode ``docs`` chunk by chunk, and return the columns that ``rows_of(doc_ids, ids, offsets)`` makes."""
     own_encoder = per_worker(docs.sparkSession, encoder)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             yield pa.record_batch(rows_of(chunk["doc_id"], *own_encoder().encode(chunk["text"])))
 

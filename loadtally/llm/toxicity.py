@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +117,10 @@ def _votes(rows: pa.Table, voters: Sequence[Voter]) -> np.ndarray:
 
 
 def _fit_to_ballots(ballots: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    counted = ballots.groupBy("ballot", "target").count().toArrow().sort_by([("ballot", "ascending"), ("target", "ascending")])
+    counted = ballots.groupBy("ballot", "target").count().toArrow()
+    counted = counted.sort_by([("ballot", "ascending"), ("target", "ascending")])
     trust = np.array([voter.trust for voter in voters])
-    model = fit_label_model(_votes(counted, voters), counted["count"].to_numpy().astype(float), counted["target"].to_numpy(), trust)
+    model = fit_label_model(_votes(counted, voters), counted["count"].to_numpy(), counted["target"].to_numpy(), trust)
     for voter, parent, precision, recall in zip(voters, model.parents, *model.accuracies()):
         depends = "no other voter" if voters[parent] is voter else voters[parent].name
         log.info("%s: precision %.2f, recall %.2f, depends on %s", voter.name, precision, recall, depends)

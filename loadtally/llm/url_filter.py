@@ -68,7 +68,7 @@ def judge_urls(
 
     scored = Dimension(scores, "host").onto(ruled).fillna(0, ["trust", "distrust"])
     by_graph = F.when(F.col("distrust") - F.col("trust") >= margin, BLOCK).otherwise(ALLOW)
-    return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_graph).alias("verdict"), "trust", "distrust")
+    return scored.withColumn("verdict", F.coalesce("verdict", by_graph))
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         handed = (F.col("fresh") * F.col("share")).alias("fresh")
         arriving = lookup(arcs, state.where("fresh > 0"), node, "inner").select(forward, "next", handed, handed)
         merged = state.withColumn("fresh", F.lit(0.0)).union(arriving).groupBy(*node)
-        state, left = checkpoint_and_measure(merged.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")), moving)
+        summed = merged.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
+        state, left = checkpoint_and_measure(summed, moving)
     scores = [F.sum(F.when(side, F.col("score")).otherwise(0)) for side in (forward, ~forward)]
     return state.groupBy("host").agg(*scores).toDF("host", "trust", "distrust")
 
@@ -119,7 +120,8 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domain, prefix = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(domain, prefix)
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), prefix.alias("prefix"))
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != "")).select(domain.alias("domain"), rule.alias("rule"))
+    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != ""))
+    rules = usable.select(domain.alias("domain"), rule.alias("rule"))
 
     fitting = _with_domains(urls.select("host").distinct()).join(rules, "domain")
     by_host = Dimension(fitting.groupBy("host").agg(F.collect_set("rule").alias("rules")), "host")

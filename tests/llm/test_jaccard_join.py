@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from loadtally.llm import signature_tree
-from loadtally.llm.jaccard_join import JACCARD_GROUPS_SQL, Similarity, drop_near_duplicates, jaccard_join, query_jaccard_join
+from loadtally.llm.jaccard_join import (
+    JACCARD_GROUPS_SQL,
+    Similarity,
+    drop_near_duplicates,
+    jaccard_join,
+    query_jaccard_join,
+)
 from tests.compare import assert_matches_sql
 from tests.llm.odd_rows import ODD_TEXTS, documents, link_groups
 

@@ -3,7 +3,15 @@
 import numpy as np
 import pytest
 
-from loadtally.llm.url_filter import EXAMPLE_RULES, URL_RULES_SQL, host_links, judge_urls, propagate, query_url_filter, rule_table
+from loadtally.llm.url_filter import (
+    EXAMPLE_RULES,
+    URL_RULES_SQL,
+    host_links,
+    judge_urls,
+    propagate,
+    query_url_filter,
+    rule_table,
+)
 from loadtally.sources.readers import literal_rows
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.odd_rows import with_clashing_columns
