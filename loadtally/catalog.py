@@ -1,4 +1,4 @@
-"""The named queries: every function ``query_<name>(spark, data_dir)`` of the package."""
+"""The named queries: every function ``query_<name>(spark, data_dir)`` on loads, tasks and metrics."""
 
 import importlib
 import pkgutil
@@ -6,16 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import loadtally
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("eventlog", "ingest", "metrics", "models", "plans", "reports", "streaming")
+
 
 def named_queries() -> dict[str, Query]:
     """Each query by its name."""
     found = {}
-    for module in pkgutil.walk_packages(loadtally.__path__, f"{loadtally.__name__}."):
-        for name, value in vars(importlib.import_module(module.name)).items():
-            if name.startswith("query_"):
-                found[name.removeprefix("query_")] = value
+    for package in (importlib.import_module(f"{__package__}.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name)).items()
+            found |= {name.removeprefix("query_"): value for name, value in members if name.startswith("query_")}
     return dict(sorted(found.items()))
