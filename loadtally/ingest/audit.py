@@ -1,4 +1,4 @@
-"""The audit trail: one stored row when a load starts and one when it ends."""
+"""The audit trail: one stored row when a load starts and one when it ends, and the attempts of its tasks."""
 
 import dataclasses
 import uuid
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.sessions import tuned_session
 from loadtally.sources.tables import SCHEMAS
+from loadtally.sources.workspace import holds_data
 
 START, SUCCESS, ERROR = "start", "success", "error"
 
@@ -23,7 +24,7 @@ def new_run_id(job: str) -> str:
 
 @dataclass(frozen=True)
 class AuditEvent:
-    """A row of ``audit_events``. ``app_id`` names the run, and ``seq`` orders its events."""
+    """A row of ``audit_events``. ``app_id`` names the run, and ``seq`` orders its events. An error has its ``trace``."""
 
     app_id: str
     seq: int
@@ -32,6 +33,7 @@ class AuditEvent:
     records: int | None = None
     elapsed_ms: int | None = None
     error: str | None = None
+    trace: str | None = None
 
 
 class AuditTrail:
@@ -43,7 +45,9 @@ class AuditTrail:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.schema = SCHEMAS["audit_events"]
+        self.schema = f"{SCHEMAS['audit_events']}, trace string"
+        # The underscore hides this folder from readers of the events.
+        self._tasks = f"{self.path}/_task_events"
 
     def __call__(self, event: AuditEvent) -> None:
         row = literal_rows(self.spark, [dataclasses.astuple(event)], self.schema)
@@ -53,6 +57,15 @@ class AuditTrail:
         """All events stored so far."""
         return tuned_session(self.spark).read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def add_task_events(self, events: DataFrame) -> None:
+        """Store rows of ``task_events`` whose ``app_id`` names a run."""
+        events.write.parquet(f"{self._tasks}/{uuid.uuid4().hex}")
+
+    def task_events(self) -> DataFrame:
+        """The task attempts of all traced runs, in the shape of ``task_events``."""
+        paths = [f"{self._tasks}/*"] if holds_data(self.spark, self._tasks) else []
+        return tuned_session(self.spark).read.schema(SCHEMAS["task_events"]).parquet(*paths)
+
     def runs(self) -> DataFrame:
         """The trail's runs in the shape of ``app_runs``, for the reports that group them by job."""
         return (

@@ -3,6 +3,7 @@
     read.path, write.path          required, unless the caller brings a reader or a writer
     read.format, write.format      parquet (the default), avro, json, csv, orc, text, ...
     read.schema                    DDL; without it the schema comes from the files
+    read.exact_bytes               true, to count all Parquet bytes read, at some cost on object stores
     write.mode                     error (the default), ignore, append, overwrite, replace_partitions
     write.partition_by             column names, separated by commas
     write.rebalance                true, to shuffle the rows into files of even size
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import AuditEvent, AuditTrail
 from loadtally.ingest.load import LOGGING_HOOKS, Hooks, Load, log_hook
-from loadtally.sources.readers import PathSource, Reader, literal_rows, rebalanced, strings_to_rows
+from loadtally.sources.readers import PathSource, Reader, Rebalanced, literal_rows, strings_to_rows
 from loadtally.sources.tables import SCHEMAS, read_table, table_path
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import ConsoleSink, PathSink, Writer
@@ -26,10 +27,13 @@ from loadtally.sources.writers import ConsoleSink, PathSink, Writer
 logger = logging.getLogger(__name__)
 
 _SETTINGS = {
-    "read.path", "read.format", "read.schema",
+    "read.path", "read.format", "read.schema", "read.exact_bytes",
     "write.path", "write.format", "write.mode", "write.partition_by", "write.rebalance",
 }
 
+# Parquet's vectored reads fetch column chunks side by side, on threads whose bytes Spark does not count.
+_EXACT_BYTES = {"parquet.hadoop.vectored.io.enabled": "false"}
+
 
 def configured_load(
     settings: Mapping[str, str],
@@ -44,8 +48,8 @@ def configured_load(
         if key.lower().startswith(("read.", "write.")) and not key.startswith(("read.option.", "write.option.")):
             logger.warning("%s: the setting %s is unknown and has no effect", name, key)
     load = Load(read or configured_source(settings), write or configured_sink(settings), hooks, audit, name=name)
-    if settings.get("write.rebalance", "").strip().lower() == "true":
-        return dataclasses.replace(load, read=rebalanced(load.read, _partition_columns(settings)))
+    if _switched_on(settings, "write.rebalance"):
+        return dataclasses.replace(load, read=Rebalanced(load.read, _partition_columns(settings)))
     return load
 
 
@@ -55,7 +59,7 @@ def configured_source(settings: Mapping[str, str]) -> PathSource:
         _required(settings, "read.path"),
         settings.get("read.format") or "parquet",
         settings.get("read.schema") or None,
-        _with_prefix(settings, "read.option."),
+        (_EXACT_BYTES if _switched_on(settings, "read.exact_bytes") else {}) | _with_prefix(settings, "read.option."),
     )
 
 
@@ -83,6 +87,10 @@ def _required(settings: Mapping[str, str], key: str) -> str:
     return settings[key]
 
 
+def _switched_on(settings: Mapping[str, str], key: str) -> bool:
+    return settings.get(key, "").strip().lower() == "true"
+
+
 def _partition_columns(settings: Mapping[str, str]) -> list[str]:
     return [column.strip() for column in settings.get("write.partition_by", "").split(",") if column.strip()]
 

@@ -1,9 +1,12 @@
 """The counted load: hooks, read, count, write, report."""
 
 import logging
+import posixpath
 import time
+import traceback
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 from typing import Any
@@ -14,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.ingest.audit import ERROR, START, SUCCESS, AuditEvent, new_run_id
-from loadtally.sources.readers import PathSource, Reader
+from loadtally.sources.readers import PathSource, Reader, Rebalanced
+from loadtally.sources.workspace import true_location
 from loadtally.sources.writers import PathSink, Writer
 
 logger = logging.getLogger(__name__)
@@ -73,6 +77,7 @@ class Load:
     that sorts globally pulls the rows twice, so put a sort into the reader.
 
     ``audit`` is given an `AuditEvent` at the start and at the end. ``name`` opens the id of each run.
+    ``moving`` gives a context that encloses the read and the write, but neither hooks nor audit.
     """
 
     read: Reader
@@ -81,12 +86,11 @@ class Load:
     audit: Callable[[AuditEvent], object] | None = None
     measures: Mapping[str, Column] = field(default_factory=dict)
     name: str = "load"
+    moving: Callable[[], AbstractContextManager] = nullcontext
 
     def __post_init__(self) -> None:
-        # Spark would empty the destination first and then miss its input. Paths are compared as spelled.
-        if isinstance(self.read, PathSource) and isinstance(self.write, PathSink) and self.write.mode == "overwrite":
-            if PurePosixPath(self.read.path).is_relative_to(self.write.path):
-                raise ValueError(f"overwriting {self.write.path} would delete the source before it is read")
+        # Spellings can be compared at once. Where the paths really lead is checked when there is a session.
+        self._refuse_overlap(lambda path: PurePosixPath(posixpath.normpath(path)))
 
     def run(self, spark: SparkSession, run_id: str | None = None) -> LoadReport:
         """Run the load. A failure, even a hook's, is raised once the error hooks and the audit have it."""
@@ -102,7 +106,9 @@ class Load:
             run.begin()
             for hook in self.hooks.on_start:
                 hook(spark)
-            result = self.write(run.count(self.read(spark), self.measures))
+            self._refuse_overlap(lambda path: true_location(spark, path))
+            with self.moving():
+                result = self.write(run.count(self.read(spark), self.measures))
             for hook in self.hooks.on_success:
                 hook(spark)
             report = run.report(result=result)
@@ -114,14 +120,37 @@ class Load:
             without_hiding(error, run.end, report)
         return report
 
-
-def run_all(spark: SparkSession, loads: Iterable[Load], at_once: int = 4) -> list[LoadReport]:
-    """Run independent loads side by side, each to its own end. Reports come in the order of ``loads``."""
+    def _refuse_overlap(self, locate: Callable[[str], PurePosixPath]) -> None:
+        read = self.read.read if isinstance(self.read, Rebalanced) else self.read
+        if isinstance(read, PathSource) and isinstance(self.write, PathSink) and self.write.mode == "overwrite":
+            source, target = locate(read.path), locate(self.write.path)
+            if source.is_relative_to(target) or target.is_relative_to(source):
+                raise ValueError(f"overwriting {self.write.path} would delete all or part of the source")
+
+
+def run_all(
+    spark: SparkSession,
+    loads: Iterable[Load],
+    at_once: int = 4,
+    attempt: Callable[[Load, SparkSession], LoadReport] = Load.attempt,
+) -> list[LoadReport]:
+    """``attempt`` independent loads side by side, each to its own end. Reports come in the order of ``loads``."""
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(load.attempt), spark) for load in loads]
+        runs = [pool.submit(inheritable_thread_target(spark)(attempt), load, spark) for load in loads]
         return [run.result() for run in runs]
 
 
+def stack_trace(error: BaseException) -> str:
+    """The error's traceback with its causes, followed by those in the JVM that PySpark leaves out."""
+    trace, seen = "".join(traceback.format_exception(error)), []
+    while error is not None and error not in seen:
+        if (in_jvm := getattr(error, "_stackTrace", None) or "") not in trace:
+            trace += f"\nIn the JVM:\n{in_jvm}"
+        seen.append(error)
+        error = error.__cause__ or error.__context__
+    return trace
+
+
 def without_hiding(error: Exception, step: Callable, *arguments: object) -> None:
     """Run a step of error handling. If it fails too, the first error stays the one that is raised."""
     try:
@@ -159,8 +188,9 @@ class _Run:
         error = None if report.error is None else f"{type(report.error).__name__}: {report.error}"
         level = logging.INFO if error is None else logging.ERROR
         summary = (self.run_id, report.records, report.elapsed_ms, error or SUCCESS)
-        logger.log(level, "%s ended after %s records and %d ms: %s", *summary)
-        self._record(report.status, records=report.records, elapsed_ms=report.elapsed_ms, error=error)
+        logger.log(level, "%s ended after %s records and %d ms: %s", *summary, exc_info=report.error)
+        trace = None if error is None else stack_trace(report.error)
+        self._record(report.status, records=report.records, elapsed_ms=report.elapsed_ms, error=error, trace=trace)
 
     def _record(self, event: str, **details: object) -> None:
         self.events += 1

@@ -1,5 +1,9 @@
 """File formats, with the options under which each gives back exactly what it was given."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+
 # Some Spark builds hold the Avro source without registering its short name.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
@@ -8,13 +12,18 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# CSV follows RFC 4180: quotes are doubled, and a quoted value may hold line breaks. That keeps Spark from
+# splitting a file, so set multiLine to false for huge files that are known to have one line per row.
+_CSV = {"escape": '"', "nullValue": r"\N"}
 _WRITE_OPTIONS = {
     "json": _MICROSECONDS,
-    "csv": {**_MICROSECONDS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": _MICROSECONDS | _CSV | {
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n", "quoteAll": "true",
+    },
 }
 
 # A line that does not fit the schema stops the load, where Spark would land a row of nulls.
-_READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "csv": {"mode": "FAILFAST"}}
+_READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "csv": _CSV | {"mode": "FAILFAST", "multiLine": "true"}}
 
 
 def provider(file_format: str) -> str:
@@ -30,3 +39,14 @@ def read_options(file_format: str) -> dict[str, str]:
 def write_options(file_format: str) -> dict[str, str]:
     """Default options for writing the format."""
     return dict(_WRITE_OPTIONS.get(file_format.lower(), {}))
+
+
+def would_change(file_format: str, options: Mapping[str, str], text: Column) -> Column | None:
+    """Whether a string would come back as something else; None for a format that holds every string."""
+    chosen = {key.lower(): value for key, value in options.items()}
+    match file_format.lower():
+        case "csv":
+            return text.eqNullSafe(chosen["nullvalue"])
+        case "text":
+            return text.isNull() | (text.contains(chosen["linesep"]) if "linesep" in chosen else text.rlike("[\\r\\n]"))
+    return None

@@ -60,13 +60,19 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
 
 
-def rebalanced(read: Reader, partition_by: Sequence[str] = ()) -> Reader:
+@dataclass(frozen=True)
+class Rebalanced:
     """A reader whose rows come in tasks of Spark's advisory size, each of few ``partition_by`` values.
 
     Without this shuffle, every task writes a file into every partition it meets. With it, small
     partitions share a task and a large one is split over many.
     """
-    return lambda spark: read(spark).hint("rebalance", *partition_by)
+
+    read: Reader
+    partition_by: Sequence[str] = ()
+
+    def __call__(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark).hint("rebalance", *self.partition_by)
 
 
 def strings_to_rows(strings: DataFrame, column: str = "name") -> DataFrame:

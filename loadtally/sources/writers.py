@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from loadtally.functions.columns import named
 from loadtally.sources import formats
 from loadtally.sources.readers import PathSource
+from loadtally.sources.workspace import input_files, true_location
 
 Writer = Callable[[DataFrame], object]
 
@@ -28,6 +29,8 @@ class PathSink:
     skips it, ``append`` adds to what is there, ``overwrite`` replaces all of it, and
     ``replace_partitions`` replaces only the partitions that the load delivers. If a task fails for
     good, none of the load's rows land, but ``overwrite`` has emptied the path by then.
+
+    It refuses to overwrite files that the rows are read from, and fails on a string that the format would change.
     """
 
     path: str
@@ -43,10 +46,13 @@ class PathSink:
             raise ValueError(f"{REPLACE_PARTITIONS} needs partition_by, or it would replace everything")
 
     def __call__(self, rows: DataFrame) -> None:
+        if self.mode == "overwrite":
+            self._protect_inputs(rows)
         by_partition = self.mode == REPLACE_PARTITIONS
         writer = (
-            rows.write.format(formats.provider(self.format))
-            .options(**{**_ALL_OR_NOTHING, **formats.write_options(self.format), **self.options})
+            self._only_what_fits(rows)
+            .write.format(formats.provider(self.format))
+            .options(**_ALL_OR_NOTHING | self._all_options())
             .option("partitionOverwriteMode", "dynamic" if by_partition else "static")
             .mode("overwrite" if by_partition else self.mode)
         )
@@ -54,7 +60,26 @@ class PathSink:
 
     def source(self, schema: StructType | str | None = None) -> PathSource:
         """A reader of what lies at the destination. Text formats need the ``schema`` that was written."""
-        return PathSource(self.path, self.format, schema, self.options)
+        line_ends = {key: value for key, value in self._all_options().items() if key == "lineSep"}
+        return PathSource(self.path, self.format, schema, {**line_ends, **self.options})
+
+    def _all_options(self) -> dict[str, str]:
+        return {**formats.write_options(self.format), **self.options}
+
+    def _protect_inputs(self, rows: DataFrame) -> None:
+        spark, files = rows.sparkSession, [file.rpartition("/") for file in input_files(rows)]
+        target = true_location(spark, self.path)
+        folders = {folder: true_location(spark, f"{folder}/") for folder in {folder for folder, _, _ in files}}
+        if any((folders[folder] / name).is_relative_to(target) for folder, _, name in files):
+            raise ValueError(f"overwriting {self.path} would delete the source before it is read")
+
+    def _only_what_fits(self, rows: DataFrame) -> DataFrame:
+        for column in rows.schema:
+            if isinstance(column.dataType, StringType) and column.name not in self.partition_by:
+                changed = formats.would_change(self.format, self._all_options(), named(column.name))
+                if changed is not None:
+                    rows = rows.where(F.assert_true(~changed, f"{self.format} cannot hold a value of {column.name}").isNull())
+        return rows
 
 
 @dataclass(frozen=True)
