@@ -1,6 +1,6 @@
 """The history of every metric in Graphite's plaintext form, to fill or refill a dashboard's store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.functions.times import MINUTE_MS, floor_to
@@ -11,27 +11,37 @@ from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import fresh_folder
 from loadtally.sources.writers import PathSink, Writer
 
-_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+EMPTY_NODE = "_empty"
+
+# To Graphite, other characters end a path, name a folder, open a tag or form a pattern.
+_UNSAFE = "[^A-Za-z0-9_-]+"
 
 
 def graphite_lines(updates: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """A ``line`` of "path value epoch-seconds" for every metric and every minute in which it was updated.
 
     The path is ``<app_id>.<namespace>.<key>``, followed by ``.count`` for a counter. The value is the
-    counter's total or the gauge's last setting. White space would break a line and becomes a hyphen.
-    That is done before summing, so counters that then share a path add up and do not overwrite each other.
+    counter's total or the gauge's last setting. In each node of the path, a run of characters other than
+    ASCII letters, digits and underscores becomes a hyphen, and an empty node is named `EMPTY_NODE`. That is
+    done before summing, so counters that then share a path add up and do not overwrite each other.
     """
-    safe = updates.withColumns({name: F.regexp_replace(name, _WHITE_SPACE, "-") for name in ("app_id", "key")})
+    key = F.array_join(F.transform(F.split("key", r"\."), _node), ".")
+    # The sender stays part of each update's number, in case two applications come to share a path.
+    safe = updates.withColumns({"app_id": _node(F.col("app_id")), "key": key, "seq": F.struct("seq", "app_id")})
     counters = counter_time_series(safe).select("app_id", F.concat("key", F.lit(".count")), "minute_ms", "total")
     gauges = (
         safe.where(F.col("kind") == GAUGE)
         .groupBy("app_id", "key", floor_to("sent_ms", MINUTE_MS).alias("minute_ms"))
         .agg(F.max_by("value", "seq").alias("value"))
     )
-    path = F.concat_ws(".", "app_id", F.lit(namespace), "key")
+    path = F.concat_ws(".", "app_id", _node(F.lit(namespace)), "key")
     return gauges.union(counters).select(F.concat_ws(" ", path, "value", F.expr("minute_ms div 1000")).alias("line"))
 
 
+def _node(text: Column) -> Column:
+    return F.when(text == "", EMPTY_NODE).otherwise(F.regexp_replace(text, _UNSAFE, "-"))
+
+
 def export_metrics(updates: DataFrame, destination: Writer, namespace: str = NAMESPACE) -> LoadReport:
     """Hand the `graphite_lines` of ``metric_updates`` to ``destination``, counting them."""
     lines = graphite_lines(updates, namespace)
@@ -47,7 +57,8 @@ def query_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GRAPHITE_LINES_SQL = r"""
 WITH minutes AS (
-    SELECT regexp_replace(app_id || '.custom_metrics.' || key, '[\s\v]+', '-', 'g') AS path, kind,
+    SELECT array_to_string([if(node = '', '_empty', regexp_replace(node, '[^A-Za-z0-9_-]+', '-', 'g'))
+                            FOR node IN [app_id, 'custom_metrics'] || string_split(key, '.')], '.') AS path, kind,
            floor(sent_ms / 60000)::BIGINT * 60 AS seconds, sum(value) AS added, arg_max(value, seq) AS setting
     FROM (SELECT DISTINCT * FROM metric_updates) GROUP BY ALL
 )

@@ -17,16 +17,22 @@ POSITION, BLOCK = "_position", "_block"
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, value: Column, prepare: Work
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    value: Column,
+    prepare: Work = lambda rows: rows,
 ) -> DataFrame:
-    """Add the non-null ``value`` of the key's row just before each row; null for the key's first row.
+    """Add the last non-null ``value`` among the key's rows before each row; null if there is none.
 
     Keys of ordinary size use a plain window, and only heavy ones take a `sequence`. ``prepare`` must
     leave no ties in ``order``, for example by dropping copies, and shares the window's shuffle.
     """
 
     def in_one_task(groups: DataFrame) -> DataFrame:
-        return prepare(groups).withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return prepare(groups).withColumn(name, F.last(value, ignorenulls=True).over(earlier))
 
     def in_blocks(groups: DataFrame) -> DataFrame:
         return with_last_before(sequence(prepare(groups), keys, order), keys, name, value).drop(POSITION, BLOCK)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.functions.outcomes import error_message, failed, succeeded
+from loadtally.functions.outcomes import error_message, failed, succeeded, threw
 from loadtally.functions.tags import message_tag
 from loadtally.ingest.audit import ERROR, SUCCESS
-from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, attempts, is_attempt
+from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, attempts, committed, is_attempt
 from loadtally.operators.sequence import with_previous
 from loadtally.sources.tables import read_table, read_tables
+from loadtally.sources.workspace import checkpoint
 
 
 def failed_load_causes(audit: DataFrame, events: DataFrame) -> DataFrame:
@@ -50,22 +51,62 @@ def failed_load_causes(audit: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def traced_runs(audit: DataFrame, events: DataFrame) -> DataFrame:
+    """Per run of an `AuditTrail`: its last event as ``status``, whether ``tasks_threw``, and an error's ``trace``.
+
+    A run that succeeded also has the records that it reported and those that its tasks committed.
+    """
+    last = [F.max_by(column, "seq").alias(column) for column in ("event", "records", "trace")]
+    written = committed(events, "records_written").groupBy("app_id").agg(F.sum("records_written").alias("written"))
+    thrown = events.groupBy("app_id").agg(F.bool_or(threw()).alias("threw"))
+    good = F.col("event") == SUCCESS
+    return (
+        audit.groupBy("app_id")
+        .agg(*last)
+        .join(written, "app_id", "left")
+        .join(thrown, "app_id", "left")
+        .select(
+            "app_id",
+            F.col("event").alias("status"),
+            F.when(good, F.col("records")).alias("records_reported"),
+            F.when(good, F.zeroifnull("written")).alias("records_committed"),
+            F.col("threw").eqNullSafe(True).alias("tasks_threw"),
+            "trace",
+        )
+    )
+
+
 def retry_effectiveness(events: DataFrame) -> DataFrame:
     """Per message tag: how many failures were followed by another try, and how many of those it rescued.
 
+    The retry is the task's first attempt to launch once the failure had finished. A failure is ``superseded``, and
+    not retried, if the latest success launched before its end ran at the same time, as a speculative copy does.
+
     A low ``rescue_rate`` marks a fault that retries only prolong. The same counts for tries on the host
     that had just failed show whether excluding such hosts would help.
     """
+    troubled = events.join(events.where(failed() & is_attempt()).select(*TASK).distinct(), list(TASK), "left_semi")
     tag = F.when(failed(), message_tag(error_message())).alias("message_tag")
-    tried = events.where(is_attempt()).select(*TASK, "launch_ms", "event_id", "host", succeeded().alias("ok"), tag)
-    latest_first = [F.desc("launch_ms"), F.desc("event_id")]
+    end_ms = F.greatest("launch_ms", "finish_ms").alias("end_ms")
+    tried = attempts(troubled, *TASK, "launch_ms", end_ms, "host", succeeded().alias("ok"), tag)
+
+    # A task's timeline has every launch and every failure's end. Within a millisecond ends come first, except
+    # that an attempt without any length ends right after its own launch.
+    moments = tried.selectExpr("*", "stack(2, false, launch_ms, true, end_ms) AS (ends, at_ms)").where("NOT (ends AND ok)")
+    ends, ok = F.col("ends"), F.col("ok")
+    order = [F.col("at_ms"), F.col("at_ms") == F.col("launch_ms"), F.col("event_id"), ends]
+    moments = with_previous(checkpoint(moments), TASK, order, "success_end_ms", F.when(ok, F.col("end_ms")))
+    moments = with_previous(moments, TASK, [key.desc() for key in order], "next", F.when(~ends, F.struct("ok", "host")))
+
+    superseded = (F.col("success_end_ms") > F.col("launch_ms")).eqNullSafe(True)
     rescued, same_host = F.col("next.ok"), F.col("next.host") == F.col("host")
     return (
-        with_previous(tried, TASK, latest_first, "next", F.struct("ok", "host"), prepare=DataFrame.distinct)
-        .where(~F.col("ok"))
+        moments.where(ends)
+        .withColumn("next", F.when(~superseded, F.col("next")))
         .groupBy("message_tag")
         .agg(
             F.count("*").alias("failures"),
+            F.count_if(superseded).alias("superseded"),
             F.count("next").alias("retried"),
             F.count_if(rescued).alias("rescued"),
             F.count_if(same_host).alias("retried_on_same_host"),
@@ -104,11 +145,18 @@ FROM errors LEFT JOIN messages USING (app_id) LEFT JOIN hosts USING (app_id)
 """
 
 RETRY_EFFECTIVENESS_SQL = f"""
-SELECT message_tag, count(*) AS failures, count(next_ok) AS retried, count(*) FILTER (next_ok) AS rescued,
-       count(*) FILTER (same_host) AS retried_on_same_host,
-       count(*) FILTER (same_host AND next_ok) AS rescued_on_same_host, rescued / nullif(retried, 0) AS rescue_rate
-FROM (
-    SELECT *, lead(reason) OVER tries = 'Success' AS next_ok, lead(host) OVER tries = host AS same_host
-    FROM {ATTEMPTS_SQL} WINDOW tries AS (PARTITION BY app_id, stage_id, task_index ORDER BY launch_ms, event_id))
-WHERE reason <> 'Success' GROUP BY message_tag
+WITH tries AS MATERIALIZED (SELECT *, launch_ms + duration_ms AS end_ms, reason = 'Success' AS ok FROM {ATTEMPTS_SQL}),
+pairs AS (
+    SELECT f.event_id, f.message_tag, o.ok, o.host = f.host AS same_host, (o.launch_ms, o.event_id) AS turn,
+           o.end_ms > f.launch_ms AS overlapping, o.launch_ms >= f.end_ms AND turn > (f.launch_ms, f.event_id) AS later
+    FROM tries f JOIN tries o USING (app_id, stage_id, task_index) WHERE NOT f.ok
+), failures AS (
+    SELECT message_tag, coalesce(arg_max(overlapping, turn) FILTER (ok AND NOT later), false) AS beaten,
+           if(beaten, NULL, arg_min([ok, same_host], turn) FILTER (later)) AS retry
+    FROM pairs GROUP BY event_id, message_tag
+)
+SELECT message_tag, count(*) AS failures, count(*) FILTER (beaten) AS superseded, count(retry) AS retried,
+       count(*) FILTER (retry[1]) AS rescued, count(*) FILTER (retry[2]) AS retried_on_same_host,
+       count(*) FILTER (retry[1] AND retry[2]) AS rescued_on_same_host, rescued / nullif(retried, 0) AS rescue_rate
+FROM failures GROUP BY message_tag
 """
