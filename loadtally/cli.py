@@ -14,13 +14,14 @@ from loadtally.eventlog.metrics_job import publish_log_metrics
 from loadtally.eventlog.parse import app_run_table, task_event_table
 from loadtally.ingest import job
 from loadtally.ingest.audit import AuditTrail
-from loadtally.ingest.load import LoadReport, run_all
-from loadtally.ingest.measured import run_measured
+from loadtally.ingest.load import Load, LoadReport, run_all
+from loadtally.ingest.measured import attempt_measured, run_measured
 from loadtally.ingest.verify import verify_load
 from loadtally.metrics.registry import MetricsRegistry
 from loadtally.sources.event_logs import read_log_lines
 from loadtally.sources.readers import literal_rows
-from loadtally.sources.tables import SCHEMAS, table_path, write_table
+from loadtally.sources.tables import SCHEMAS, read_table, table_path, write_table
+from loadtally.sources.workspace import create_marker, names_in
 from loadtally.sources.writers import ConsoleSink
 from loadtally.streaming.alerts import FailureAlerts, FailureBursts, OverdueLoads
 from loadtally.streaming.counters import ApplicationMonitor, RunningCounters
@@ -95,7 +96,7 @@ def _arguments() -> dict[str, dict]:
         "folder": dict(help="holds the job's progress and tables"),
         "--settings": dict(type=Path, metavar="FILE", help="a Java properties file"),
         "--name": dict(default="load", help="the job's name, which opens the id of the run"),
-        "--audit": dict(metavar="DIR", help="store audit events here"),
+        "--audit": dict(metavar="DIR", help="store audit events and task attempts here"),
         "--metrics": dict(metavar="DIR", help="publish the run's task metrics to this registry"),
         "--preview": dict(action="store_true", help="print 20 rows and write nothing"),
         "--single-files": dict(action="store_true", help="also read logs of one file per application"),
@@ -131,7 +132,13 @@ def _hand_over(result: DataFrame, arguments: Namespace) -> None:
 
 
 def _add_table(name: str, rows: DataFrame, arguments: Namespace) -> DataFrame:
-    table = write_table(rows, table_path(arguments.data_dir, name))
+    """Add the command's rows to a table that other commands may fill too. A rerun would double them and is refused."""
+    spark, path, marker = rows.sparkSession, table_path(arguments.data_dir, name), f"_from_{arguments.command}"
+    if marker in names_in(spark, path):
+        raise FileExistsError(f"{path} already holds rows from {arguments.command}")
+    rows.write.parquet(path, "append")
+    create_marker(spark, f"{path}/{marker}")
+    table = read_table(spark, arguments.data_dir, name)
     print(f"{name}: {table.count()} rows")
     return table
 
@@ -144,17 +151,15 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
         audit=_audit(spark, arguments),
         name=arguments.name,
     )
-    if arguments.metrics:
-        _print_report(run_measured(spark, load, MetricsRegistry(spark, arguments.metrics)))
-    else:
-        _print_report(load.run(spark))
+    registry = MetricsRegistry(spark, arguments.metrics) if arguments.metrics else None
+    _print_report(run_measured(spark, load, registry) if registry or load.audit else load.run(spark))
 
 
 def _load_all(spark: SparkSession, arguments: Namespace) -> int:
     """Run several independent loads. One that fails stops no other, and makes the exit status 1."""
     audit = _audit(spark, arguments)
     loads = [job.configured_load(_settings(spark, file), audit=audit, name=file.stem) for file in arguments.files]
-    reports = run_all(spark, loads)
+    reports = run_all(spark, loads, attempt=attempt_measured if audit else Load.attempt)
     for report in reports:
         _print_report(report)
     return int(any(report.error is not None for report in reports))
@@ -190,9 +195,10 @@ def _log_tables(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _audit_tables(spark: SparkSession, arguments: Namespace) -> None:
-    """Turn an audit trail into the tables audit_events and app_runs."""
+    """Turn an audit trail into the tables audit_events, task_events and app_runs."""
     trail = AuditTrail(spark, arguments.trail)
     _add_table("audit_events", trail.read(), arguments)
+    _add_table("task_events", trail.task_events(), arguments)
     _add_table("app_runs", trail.runs(), arguments)
 
 

@@ -1,20 +1,24 @@
-"""Work that publishes its own task counters while it runs, and its run time when it ends."""
+"""Work that hands on its own task attempts and counters while it runs, and its run time when it ends."""
 
+import dataclasses
 import itertools
 import logging
+import queue
+import threading
 import time
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.eventlog.parse import task_ends
+from loadtally.eventlog.parse import task_ends, task_event_table
 from loadtally.functions.outcomes import EXCEPTION, OTHER_FAILURE, SUCCESS
 from loadtally.functions.tags import first_label
-from loadtally.ingest.audit import new_run_id
+from loadtally.ingest.audit import AuditTrail, new_run_id
 from loadtally.ingest.job import configured_load
 from loadtally.ingest.load import Load, LoadReport, without_hiding
 from loadtally.ingest.task_feed import TaskFeed
@@ -39,8 +43,9 @@ logger = logging.getLogger(__name__)
 # With spark.scheduler.mode=FAIR, publishing in this pool does not queue behind the load's own tasks.
 PUBLISHING_POOL = "loadtally-metrics"
 
-_EVENTS_PER_BATCH = 5_000
-_DRAIN_SECONDS = 600
+INTERVAL_SECONDS = 2.0
+
+_CLOSING_POLL_SECONDS = 0.01
 
 
 class MetricSink(Protocol):
@@ -50,52 +55,106 @@ class MetricSink(Protocol):
         """Take rows in the shape of ``metric_updates``. No two calls have the same ``batch``."""
 
 
-def run_measured(spark: SparkSession, load: Load, sink: MetricSink) -> LoadReport:
-    """Run ``load`` while `measuring` it, with the run's id as the ``app_id`` of its metrics."""
-    run_id = new_run_id(load.name)
-    with measuring(spark, sink, run_id):
-        return load.run(spark, run_id)
+def run_measured(
+    spark: SparkSession, load: Load, sink: MetricSink | None = None, every: float = INTERVAL_SECONDS
+) -> LoadReport:
+    """Run ``load`` and follow the tasks of its reader and writer. Those of hooks and audit do not count.
+
+    Their metrics go to ``sink`` as in `measuring`. If the load has an `AuditTrail`, the attempts themselves are
+    stored there, also those of a failed load. The run's id is the ``app_id`` of all three.
+    """
+    report = attempt_measured(load, spark, sink, every)
+    if report.error is not None:
+        raise report.error
+    return report
+
+
+def attempt_measured(
+    load: Load, spark: SparkSession, sink: MetricSink | None = None, every: float = INTERVAL_SECONDS
+) -> LoadReport:
+    """`run_measured`, with a failure of the load, or else of its measurement, returned in the report."""
+    run_id, trail = new_run_id(load.name), load.audit if isinstance(load.audit, AuditTrail) else None
+    report = LoadReport(run_id, records=None, elapsed_ms=0)
+    try:
+        with _following(spark, run_id, sink, trail, every) as feed:
+            report = dataclasses.replace(load, moving=feed.watching).attempt(spark, run_id)
+            if report.error is not None:
+                raise report.error
+    except Exception as error:
+        return dataclasses.replace(report, error=error)
+    return report
 
 
 @contextmanager
-def measuring(spark: SparkSession, sink: MetricSink, app_id: str) -> Iterator[None]:
+def measuring(spark: SparkSession, sink: MetricSink, app_id: str, every: float = INTERVAL_SECONDS) -> Iterator[None]:
     """Publish the metrics of the Spark jobs that the block starts to ``sink``, under a new ``app_id``.
 
-    Whenever some of their tasks have ended, the increments are handed over, so the sink shows progress
-    while the block is still running. Other work in the session is not counted. A block that fails has
-    its metrics published too, before its error is raised.
+    The increments are handed over ``every`` so many seconds, so the sink shows progress while the block is still
+    running. A slow sink gets fewer and larger batches, and the block is left only when it has them all. If Spark
+    loses events, `BrokenFeed` is raised. Other work in the session is not counted, nor is a killed attempt that
+    outlives the block. A block that fails has its metrics published too, before its error is raised.
     """
-    if spark.conf.get("spark.scheduler.mode", "FIFO").upper() != "FAIR":
+    with _following(spark, app_id, sink, None, every) as feed, feed.watching():
+        yield
+
+
+@contextmanager
+def _following(
+    spark: SparkSession, app_id: str, sink: MetricSink | None, trail: AuditTrail | None, every: float
+) -> Iterator[TaskFeed]:
+    """One thread moves task ends to files and another hands those on, so no backlog is ever held in memory."""
+    if sink is not None and spark.conf.get("spark.scheduler.mode", "FIFO").upper() != "FAIR":
         logger.warning("%s: without spark.scheduler.mode=FAIR, metrics wait until a core is free", app_id)
-    with ThreadPoolExecutor(1) as background, TaskFeed(spark) as feed:
-        publishing = background.submit(_publish_counters, feed, sink, app_id)
+    files, closing, numbers = queue.SimpleQueue(), threading.Event(), itertools.count(1)
+
+    def hand_on(paths: list[str]) -> None:
+        log_path = F.lit(f"{FOLDER_PREFIX}{quote(app_id, safe='')}/events")
+        lines = spark.read.schema("line string").text(paths, lineSep="\n").withColumn("log_path", log_path)
+        if trail is not None:
+            trail.add_task_events(task_event_table(lines).withColumn("app_id", F.lit(app_id)))
+        if sink is not None:
+            _publish(sink, app_id, next(numbers), COUNTER, increments(tagged_task_events(task_ends(lines))))
+
+    with ThreadPoolExecutor(2) as background, TaskFeed(spark) as feed:
+        threads = [background.submit(_spool, feed, files, closing, every), background.submit(_consume, spark, files, hand_on)]
         began = time.monotonic()
 
         def finish() -> None:
             elapsed_ms = int((time.monotonic() - began) * 1000)
-            if not wait([publishing], _DRAIN_SECONDS).done:
-                logger.warning("%s: the last task events never came, so its counters may be short", app_id)
-                feed.finished = True
-            publishing.result()
-            _publish_elapsed(spark, sink, app_id, elapsed_ms)
+            feed.end()
+            closing.set()
+            for thread in threads:
+                thread.result()
+            if sink is not None:
+                _publish_elapsed(spark, sink, app_id, elapsed_ms)
 
         try:
-            with feed.watching():
-                yield
+            yield feed
         except Exception as error:
             without_hiding(error, finish)
             raise
         finish()
 
 
-def _publish_counters(feed: TaskFeed, sink: MetricSink, app_id: str) -> None:
-    feed.spark.sparkContext.setLocalProperty("spark.scheduler.pool", PUBLISHING_POOL)
-    numbers = itertools.count(1)
-    while not feed.finished:
-        if lines := feed.take(_EVENTS_PER_BATCH):
-            logged = [(f"{FOLDER_PREFIX}live/events", line) for line in lines]
-            events = task_ends(literal_rows(feed.spark, logged, "log_path string, line string"))
-            _publish(sink, app_id, next(numbers), COUNTER, increments(tagged_task_events(events)))
+def _spool(feed: TaskFeed, files: queue.SimpleQueue, closing: threading.Event, every: float) -> None:
+    try:
+        while not feed.finished:
+            if closing.wait(every):
+                time.sleep(_CLOSING_POLL_SECONDS)
+            if path := feed.spool():
+                files.put(path)
+    finally:
+        files.put(None)
+        feed.close()
+
+
+def _consume(spark: SparkSession, files: queue.SimpleQueue, hand_on: Callable[[list[str]], None]) -> None:
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", PUBLISHING_POOL)
+    waiting = []
+    while None not in waiting:
+        waiting = [files.get(), *(files.get() for _ in range(files.qsize()))]
+        if paths := [path for path in waiting if path is not None]:
+            hand_on(paths)
 
 
 def _publish_elapsed(spark: SparkSession, sink: MetricSink, app_id: str, elapsed_ms: int) -> None:
@@ -136,6 +195,7 @@ def run_totals(registry: MetricsRegistry, report: LoadReport) -> DataFrame:
 
 def _measure_copy(spark: SparkSession, data_dir: str, table: str) -> tuple[MetricsRegistry, LoadReport]:
     settings = {"read.path": table_path(data_dir, table), "write.path": fresh_folder(spark, table)}
+    settings["read.exact_bytes"] = "true"
     registry = MetricsRegistry(spark, fresh_folder(spark, "metrics"))
     return registry, run_measured(spark, configured_load(settings, name=table), registry)
 

@@ -1,81 +1,112 @@
-"""The task ends of a running load, as they happen and without an event log.
+"""The task ends of running work, as event-log files in the shared folder, without waiting for a finished log.
 
-PySpark has no listener API of its own, and a listener written in Python would need a callback
-server. Instead, the JDK's ``EventHandler`` makes a listener that puts events on a queue inside the
-JVM, and Python takes them from there, in the JSON form that event logs use.
+PySpark has no listener API of its own, and a listener written in Python would need a callback server. Instead,
+the JDK's ``EventHandler`` makes listeners that put events on queues inside the JVM. Python never sees a task
+event: it only tells the JVM to write out all that have come, and Spark then reads the files like any log.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from loadtally.eventlog.parse import TASK_END
+from loadtally.sources.workspace import fresh_folder, write_lines
 
 _OWNER_PROPERTY = "loadtally.taskFeed"
 
 
+class BrokenFeed(RuntimeError):
+    """Task events were lost, so totals taken from the feed would be too low."""
+
+
 class TaskFeed:
     """Listens, while entered, for the ends of tasks whose jobs start inside `watching`."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.finished = False
+        self.spark, self.finished = spark, False
+        self._folder = fresh_folder(spark, "task-feed")
         self._owner, self._end_mark = uuid.uuid4().hex, uuid.uuid4().hex
-        self._stages: set[int] = set()
 
-        jvm = spark._jvm
-        self._queue = jvm.java.util.concurrent.LinkedBlockingQueue()
-        self._milliseconds = jvm.java.util.concurrent.TimeUnit.MILLISECONDS
-        self._to_json = jvm.org.apache.spark.util.JsonProtocol.sparkEventToJsonString
-        listener_type = jvm.java.lang.Class.forName("org.apache.spark.scheduler.SparkListenerInterface")
+        self._context, java = spark.sparkContext._jsc.sc(), spark._jvm.java
+        self._jobs, self._tasks = java.util.concurrent.LinkedBlockingQueue(), java.util.concurrent.LinkedBlockingQueue()
+        self._stages = java.util.HashSet()
+        listener = "org.apache.spark.scheduler.SparkListenerInterface"
         self._listeners = [
-            jvm.java.beans.EventHandler.create(listener_type, self._queue, "add", "", callback)
-            for callback in ("onJobStart", "onTaskEnd")
+            self._forwarder(listener, "onJobStart", self._jobs, "add"),
+            self._forwarder(listener, "onTaskEnd", self._tasks, "add"),
         ]
+        protocol = getattr(getattr(spark._jvm, "org.apache.spark.util.JsonProtocol$"), "MODULE$")
+        self._to_json = self._forwarder("java.util.function.Function", "apply", protocol, "sparkEventToJsonString")
+        self._is_watched = self._forwarder("java.util.function.Predicate", "test", self._stages, "contains", "stageId")
 
     def __enter__(self) -> "TaskFeed":
+        self._dropped_before = self._dropped_events()
         for listener in self._listeners:
-            self.spark.sparkContext._jsc.sc().addSparkListener(listener)
+            self._context.addSparkListener(listener)
         return self
 
     def __exit__(self, *exception: object) -> None:
-        for listener in self._listeners:
-            self.spark.sparkContext._jsc.sc().removeSparkListener(listener)
+        self.close()
+
+    def close(self) -> None:
+        """Stop listening."""
         self.finished = True
+        for listener in self._listeners:
+            self._context.removeSparkListener(listener)
+
+    def watching(self) -> AbstractContextManager[None]:
+        """Claim the jobs that this thread starts in the block."""
+        return self._owned_by(self._owner)
+
+    def end(self) -> None:
+        """Mark the end of the work. Events reach listeners late but in order, so all of the work's come before."""
+        try:
+            with self._owned_by(self._end_mark):
+                self.spark.range(0, 1, 1, 1).collect()
+        except BaseException:
+            self.finished = True
+            raise
+
+    def spool(self) -> str | None:
+        """Move the task ends that have come into a new file and return its path, or None if there were none."""
+        if self._context.isStopped() or self._dropped_events() > self._dropped_before:
+            raise BrokenFeed("Spark stopped or dropped events; see spark.scheduler.listenerbus.eventqueue.capacity")
+        # Tasks come first: the jobs of all that are taken now are then sure to be on the other queue.
+        ended = self.spark._jvm.java.util.ArrayList()
+        self._tasks.drainTo(ended)
+        marked = False
+        while not marked and (job := self._jobs.poll()) is not None:
+            owner = job.properties() and job.properties().getProperty(_OWNER_PROPERTY)
+            marked = owner == self._end_mark
+            if owner == self._owner:
+                for stage in job.stageIds().mkString(" ").split():
+                    self._stages.add(int(stage))
+        if marked:
+            self._tasks.drainTo(ended)
+
+        lines, path = ended.stream().filter(self._is_watched).map(self._to_json).toList(), None
+        if not lines.isEmpty():
+            path = f"{self._folder}/events_{uuid.uuid4().hex}"
+            write_lines(self.spark, path, lines)
+        self.finished |= marked
+        return path
 
     @contextmanager
-    def watching(self) -> Iterator[None]:
-        """Claim the jobs that this thread starts. Leaving the block ends the feed."""
+    def _owned_by(self, owner: str) -> Iterator[None]:
         context = self.spark.sparkContext
         outer = context.getLocalProperty(_OWNER_PROPERTY)
-        context.setLocalProperty(_OWNER_PROPERTY, self._owner)
+        context.setLocalProperty(_OWNER_PROPERTY, owner)
         try:
             yield
         finally:
-            # Events reach listeners late but in order, so the start of this job marks the last of them.
-            context.setLocalProperty(_OWNER_PROPERTY, self._end_mark)
-            try:
-                self.spark.range(0, 1, 1, 1).collect()
-            finally:
-                context.setLocalProperty(_OWNER_PROPERTY, outer)
-
-    def take(self, at_most: int, wait_ms: int = 200) -> list[str]:
-        """The next task ends. Waits up to ``wait_ms`` for one; those beyond ``at_most`` stay queued."""
-        lines = []
-        while len(lines) < at_most and not self.finished:
-            event = self._queue.poll(0 if lines else wait_ms, self._milliseconds)
-            if event is None:
-                break
-            line = self._to_json(event)
-            fields = json.loads(line)
-            owner = fields.get("Properties", {}).get(_OWNER_PROPERTY)
-            if fields["Event"] == TASK_END and fields["Stage ID"] in self._stages:
-                lines.append(line)
-            elif owner == self._owner:
-                self._stages.update(fields["Stage IDs"])
-            elif owner == self._end_mark:
-                self.finished = True
-        return lines
+            context.setLocalProperty(_OWNER_PROPERTY, outer)
+
+    def _forwarder(self, interface: str, method: str, target: JavaObject, action: str, field: str = "") -> JavaObject:
+        """A Java object whose ``method`` calls ``target.action`` with its argument, or with a ``field`` of that."""
+        java = self.spark._jvm.java
+        return java.beans.EventHandler.create(java.lang.Class.forName(interface), target, action, field, method)
+
+    def _dropped_events(self) -> int:
+        return self._context.listenerBus().metrics().metricRegistry().counter("queue.shared.numDroppedEvents").getCount()

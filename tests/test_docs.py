@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 from loadtally.catalog import named_queries
+from loadtally.ingest.measured import run_totals
 
 ROOT = Path(__file__).parent.parent
 README = (ROOT / "README.md").read_text("utf-8")
@@ -13,7 +14,8 @@ def test_the_python_example_loads_and_measures_a_table(spark, tmp_path):
     spark.range(12).write.parquet(f"{tmp_path}/landing/orders")
     names = {"spark": spark, "root": tmp_path}
     exec(re.search(r"```python\n(.*?)```", README, re.DOTALL)[1], names)
-    assert names["report"].records == 12 and not names["registry"].read().isEmpty()
+    totals = run_totals(names["registry"], names["report"]).first()
+    assert totals.records_observed == totals.records_read == totals.records_written == 12
 
 
 def test_every_query_that_answers_a_question_exists():

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from loadtally.ingest.load import Load
+from loadtally.ingest.audit import AuditTrail
+from loadtally.ingest.load import Hooks, Load
 from loadtally.ingest.measured import (
     measuring,
     query_ingest_with_task_metrics,
@@ -15,8 +16,11 @@ from loadtally.ingest.measured import (
     run_measured,
     run_totals,
 )
+from loadtally.ingest.task_feed import BrokenFeed, TaskFeed
 from loadtally.metrics.registry import MetricsRegistry
-from loadtally.sources.tables import read_table
+from loadtally.reports.diagnosis import failed_load_causes, traced_runs
+from loadtally.sources.tables import read_table, table_path
+from loadtally.sources.workspace import stored_bytes
 from loadtally.sources.writers import PathSink
 
 
@@ -116,3 +120,71 @@ def test_loads_that_run_side_by_side_share_a_registry(spark, tmp_path):
         reports = list(pool.map(measure, range(10, 16)))
     written = MetricsRegistry(spark, f"{tmp_path}/metrics").read().where("key LIKE 'Task_output_recordsWritten.%'")
     assert dict(written.select("app_id", "value").collect()) == {report.run_id: report.records for report in reports}
+
+
+def test_a_slow_sink_gets_exact_totals_in_few_batches(spark, tmp_path):
+    class SlowRegistry(MetricsRegistry):
+        def publish(self, batch, updates):
+            written.wait()
+            super().publish(batch, updates)
+
+    written, registry = threading.Event(), SlowRegistry(spark, f"{tmp_path}/metrics")
+    done = [lambda spark: time.sleep(0.5), lambda spark: written.set()]
+    load = Load(lambda spark: spark.range(0, 4000, 1, 200), PathSink(f"{tmp_path}/out"), Hooks([], done, done))
+    totals = run_totals(registry, run_measured(spark, load, registry, every=0.05)).first()
+    assert (totals.records_written, totals.successful_attempts) == (4000, 200)
+    assert len(registry.entries.batches()) <= 4
+
+
+def test_python_does_no_work_per_task_event(spark, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    with TaskFeed(spark) as feed:
+        with feed.watching():
+            spark.range(0, 1000, 1, 1000).write.format("noop").mode("append").save()
+        feed.end()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", lambda command, **more: calls.append(command[0]) or send(command, **more))
+            path = feed.spool()
+        assert feed.finished and calls.count("c") < 100 and spark.read.text(path).count() == 1000
+
+
+def test_lost_events_raise_after_the_load_has_finished(spark, tmp_path):
+    def lose_an_event(spark):
+        spark.sparkContext._jsc.sc().listenerBus().metrics().metricRegistry().getCounters()["queue.shared.numDroppedEvents"].inc()
+
+    load = Load(lambda spark: spark.range(5), PathSink(f"{tmp_path}/out"), Hooks([lose_an_event]))
+    with pytest.raises(BrokenFeed):
+        run_measured(spark, load, MetricsRegistry(spark, f"{tmp_path}/metrics"))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+def test_hooks_and_audit_do_not_count_and_all_tables_share_the_runs_id(spark, tmp_path):
+    trail, registry = AuditTrail(spark, f"{tmp_path}/audit"), MetricsRegistry(spark, f"{tmp_path}/metrics")
+    hooks = Hooks([lambda spark: spark.range(9).write.parquet(f"{tmp_path}/hook")])
+    load = Load(lambda spark: spark.range(50), PathSink(f"{tmp_path}/out"), hooks, trail, name="team/job 1")
+    report = run_measured(spark, load, registry)
+    assert run_totals(registry, report).first().records_written == 50
+    assert traced_runs(trail.read(), trail.task_events()).collect() == [(report.run_id, "success", 50, 50, False, None)]
+
+
+def test_a_failed_load_leaves_its_attempts_and_its_stack_trace(spark, tmp_path, caplog):
+    def write_and_wrap(rows):
+        try:
+            PathSink(f"{tmp_path}/out")(rows.where(F.assert_true(F.col("id") > 0, "planted").isNull()))
+        except Exception as error:
+            raise OSError("wrapped") from error
+
+    trail = AuditTrail(spark, f"{tmp_path}/audit")
+    with pytest.raises(OSError):
+        run_measured(spark, Load(lambda spark: spark.range(0, 1, 1, 1), write_and_wrap, audit=trail))
+    run = traced_runs(trail.read(), trail.task_events()).first()
+    assert run.tasks_threw and all(part in run.trace for part in ("write_and_wrap", "planted", "wrapped", "at org.apache"))
+    assert failed_load_causes(trail.read(), trail.task_events()).first().phase == "in_tasks"
+    assert "write_and_wrap" in caplog.text
+
+
+def test_exact_bytes_cover_the_whole_file(spark, sample_dir):
+    size = stored_bytes(spark, table_path(sample_dir, "orders"))
+    assert query_ingest_with_task_metrics(spark, sample_dir).first().bytes_read == pytest.approx(size, rel=0.02)
