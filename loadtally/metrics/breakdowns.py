@@ -3,7 +3,7 @@
 Like the counters themselves, these take every delivered event, repeats included.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import (
@@ -19,7 +19,6 @@ from loadtally.functions.outcomes import (
 )
 from loadtally.functions.tags import host_tag, message_tag
 from loadtally.operators.attempts import VALID_EVENTS_SQL, valid_task_events
-from loadtally.operators.skew import lookup
 from loadtally.sources.tables import read_table
 
 
@@ -39,9 +38,8 @@ def io_volume_by_host(events: DataFrame) -> DataFrame:
     """Per application and host tag: the four volumes, and the host's share of the bytes read."""
     reported = valid_task_events(events).where(F.coalesce(*VOLUMES).isNotNull())
     by_host = reported.groupBy("app_id", host_tag().alias("host_tag")).agg(*volume_sums())
-    by_app = valid_task_events(events).groupBy("app_id").agg(F.sum("bytes_read").alias("app_bytes"))
-    shared = lookup(by_host, by_app, ["app_id"])
-    return shared.withColumn("read_share", F.try_divide("bytes_read", "app_bytes")).drop("app_bytes")
+    # The window sees one row per host tag, however many attempts an application has.
+    return by_host.withColumn("read_share", F.try_divide("bytes_read", F.sum("bytes_read").over(Window.partitionBy("app_id"))))
 
 
 def exceptions_by_message(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadtally.operators.sequence import BLOCK, POSITION, sequence
-from loadtally.operators.skew import Work, per_key
+from loadtally.operators.skew import Dimension, Work, per_key
 from loadtally.sources.workspace import checkpoint
 
 
@@ -16,7 +16,7 @@ def with_median(
     """Add to every row the median of ``value`` in its group. Neither keys nor values may be null.
 
     Groups of ordinary size use a window. Heavy ones are never brought together: their medians come
-    from a distributed selection and are broadcast back, one row per heavy key. ``prepare`` thins out
+    from a distributed selection and are joined back, one row per heavy key. ``prepare`` thins out
     each group beforehand, for example by dropping copies, and shares the window's shuffle.
     """
 
@@ -25,7 +25,7 @@ def with_median(
 
     def spread_out(groups: DataFrame) -> DataFrame:
         prepared = checkpoint(prepare(groups))
-        return prepared.join(F.broadcast(_select_medians(prepared, list(keys), value, name)), list(keys))
+        return Dimension(_select_medians(prepared, list(keys), value, name), *keys).onto(prepared)
 
     return per_key(rows, keys, in_one_task, spread_out)
 

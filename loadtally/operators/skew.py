@@ -2,17 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadtally.functions.columns import row_fingerprint
 from loadtally.sources.readers import literal_rows
-from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
+from loadtally.sources.workspace import checkpoint_and_measure
 
 GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS = "spark.loadtally.groupRows", 50_000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.loadtally.broadcastBytes", 32 * 1024 * 1024
 
-# A key counts as heavy only if it holds more than 1 / MAX_HEAVY_KEYS of all rows. There cannot be
-# more such keys than this, whatever the size of the table, so they are safe to broadcast.
+# Up to so many heavy keys are broadcast. More than that are joined by a shuffle.
 MAX_HEAVY_KEYS = 20_000
 _BUCKETS = 4 * MAX_HEAVY_KEYS
 
@@ -27,21 +27,21 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that need splitting, with their size in `KEY_ROWS`; None if there can be none.
+    """The keys with more than `group_rows` rows, with their size in `KEY_ROWS`; None if there can be none.
 
     This runs a job that reads only the key columns and counts rows in a fixed number of hash buckets.
     No key is larger than its bucket, so keys are counted one by one only in buckets that are too full.
+    The result is marked for broadcast if it is small enough.
     """
     bucketed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket"))
-    everything, limit = Observation(), group_rows(rows.sparkSession)
-    buckets = bucketed.groupBy("_bucket").count().observe(everything, F.sum("count").alias("rows"))
-    sizes = dict(buckets.where(F.col("count") > limit).collect())
-    threshold = max(limit, everything.get["rows"] // MAX_HEAVY_KEYS) if sizes else limit
-    too_full = [(bucket,) for bucket, size in sizes.items() if size > threshold]
+    limit = group_rows(rows.sparkSession)
+    too_full = [(bucket,) for bucket, _ in bucketed.groupBy("_bucket").count().where(F.col("count") > limit).collect()]
     if not too_full:
         return None
     suspects = bucketed.join(F.broadcast(literal_rows(rows.sparkSession, too_full, "_bucket bigint")), "_bucket")
-    return checkpoint(suspects.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS)).where(F.col(KEY_ROWS) > threshold))
+    sizes = suspects.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
+    heavy, count = checkpoint_and_measure(sizes.where(F.col(KEY_ROWS) > limit))
+    return F.broadcast(heavy) if count <= MAX_HEAVY_KEYS else heavy
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work |
     heavy = heavy_keys(rows, keys)
     if heavy is None:
         return work(rows.repartition(*keys))
-    ordinary, large = (lookup(rows, F.broadcast(heavy), keys, how) for how in ("left_anti", "left_semi"))
+    ordinary, large = (lookup(rows, heavy, keys, how) for how in ("left_anti", "left_semi"))
     return work(ordinary.repartition(*keys)).unionByName((heavy_work or work)(large))
 
 
@@ -83,9 +83,9 @@ def salted_join(
         return lookup(rows, others, keys, how)
 
     pieces = F.least(F.ceil(F.col(KEY_ROWS) / group_rows(rows.sparkSession)), F.lit(MAX_HEAVY_KEYS))
-    heavy = F.broadcast(heavy.select(*keys, pieces.alias("_salt")))
+    heavy = heavy.select(*keys, pieces.alias("_salt"))
     salts = F.coalesce("_salt", F.lit(1))
-    dealt = lookup(rows, heavy, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = lookup(rows, heavy, keys).withColumn("_salt", F.pmod(row_fingerprint(rows.schema), salts))
     copied = lookup(others, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

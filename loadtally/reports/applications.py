@@ -14,7 +14,7 @@ from loadtally.functions.outcomes import (
     volume_sums,
 )
 from loadtally.functions.times import utc_day
-from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, VALID_EVENTS_SQL, is_attempt, valid_task_events
+from loadtally.operators.attempts import ATTEMPTS_SQL, TASK, VALID_EVENTS_SQL, attempts, is_attempt, valid_task_events
 from loadtally.operators.intervals import gaps
 from loadtally.operators.skew import per_key
 from loadtally.sources.tables import read_table, read_tables
@@ -108,17 +108,12 @@ def usage_rollup(runs: DataFrame, events: DataFrame) -> DataFrame:
     """
     measures = ("failures", "task_ms", "bytes_read", "bytes_written")
     sums = [F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures]
-    tried = events.where(is_attempt()).withColumns(
-        {"day": utc_day("finish_ms"), "failures": failed().cast("int"), "task_ms": duration_ms()}
-    )
-
-    def sum_up(tries: DataFrame) -> DataFrame:
-        distinct = tries.dropDuplicates(["app_id", "day", "event_id"])
-        return distinct.groupBy("app_id", "day").agg(F.count("*").alias("attempts"), *sums)
-
+    own = [utc_day("finish_ms").alias("day"), failed().cast("int").alias("failures"), duration_ms().alias("task_ms")]
     levels = F.array(*map(F.lit, ("job_day", "job", "day", "all")))
     return (
-        per_key(tried, ["app_id", "day"], sum_up)
+        attempts(events, "app_id", *own, "bytes_read", "bytes_written")
+        .groupBy("app_id", "day")
+        .agg(F.count("*").alias("attempts"), *sums)
         .join(runs.select("app_id", "app_name"), "app_id", "left")
         .fillna({"app_name": UNKNOWN})
         .cube("app_name", "day")

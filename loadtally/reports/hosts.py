@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from loadtally.functions.outcomes import UNKNOWN, duration_ms, failed, succeeded
 from loadtally.functions.tags import host_tag
-from loadtally.operators.attempts import ATTEMPTS_SQL, VALID_EVENTS_SQL, distinct_events, is_attempt
+from loadtally.operators.attempts import ATTEMPTS_SQL, VALID_EVENTS_SQL, attempts, distinct_events, is_attempt
 from loadtally.operators.intervals import occupancy
-from loadtally.operators.skew import lookup, per_key
 from loadtally.sources.tables import read_table
-from loadtally.sources.workspace import checkpoint
 
 # How Spark's description of a fetch failure begins: the executor and the host that held the data.
 _FETCH_SOURCE = r"^FetchFailed\(BlockManagerId\([^,]*, ([^,]*),"
@@ -24,23 +22,13 @@ def host_health(events: DataFrame) -> DataFrame:
 
     A host that merely served a broken job has a ``failure_ratio`` near 1. A faulty one is well above.
     """
-
-    def by_host(tries: DataFrame) -> DataFrame:
-        served = tries.dropDuplicates(["app_id", "host", "event_id"]).groupBy("app_id", "host")
-        return served.agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures"))
-
-    def rate_in_place(tries: DataFrame) -> DataFrame:
-        app = Window.partitionBy("app_id")
-        return by_host(tries).withColumn("app_rate", F.sum("failures").over(app) / F.sum("attempts").over(app))
-
-    def rate_by_join(tries: DataFrame) -> DataFrame:
-        served = checkpoint(by_host(tries))
-        rates = served.groupBy("app_id").agg((F.sum("failures") / F.sum("attempts")).alias("app_rate"))
-        return lookup(served, rates, ["app_id"])
-
-    placed = events.where(is_attempt() & F.col("host").isNotNull())
+    placed = attempts(events.where(F.col("host").isNotNull()), "app_id", "host", failed().alias("failed"))
+    # The window sees one row per host, however many attempts an application has.
+    app = Window.partitionBy("app_id")
     return (
-        per_key(placed, ["app_id"], rate_in_place, heavy_work=rate_by_join)
+        placed.groupBy("app_id", "host")
+        .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+        .withColumn("app_rate", F.sum("failures").over(app) / F.sum("attempts").over(app))
         .groupBy("host")
         .agg(
             F.sum("attempts").alias("attempts"),

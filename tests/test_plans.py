@@ -9,10 +9,13 @@ from loadtally.eventlog.health import query_event_log_health
 from loadtally.eventlog.metrics_job import query_event_log_message_counters
 from loadtally.eventlog.root_causes import query_root_causes
 from loadtally.ingest.json_schema import query_json_schema_inference
+from loadtally.metrics.breakdowns import query_io_volume_by_host
 from loadtally.metrics.counters import metric_counters
 from loadtally.metrics.families import query_successes_by_host
 from loadtally.operators.skew import lookup
+from loadtally.reports.applications import query_usage_rollup
 from loadtally.reports.errors import query_top_errors_per_job
+from loadtally.reports.hosts import query_host_health
 from loadtally.reports.tasks import query_stage_skew, query_straggler_tasks, query_task_retries
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
@@ -47,6 +50,11 @@ def test_ordinary_tasks_and_stages_are_shuffled_once(spark, sample_dir, query):
     assert plan.count("Exchange") == 1 and "exception_message" not in plan
 
 
+@pytest.mark.parametrize("query", [query_host_health, query_usage_rollup, query_io_volume_by_host])
+def test_task_events_are_scanned_once_even_with_heavy_keys(spark, sample_dir, as_if_huge, query):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*reason", plan_of(query(spark, sample_dir)))) == 1
+
+
 def test_top_errors_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(query_top_errors_per_job(spark, sample_dir)))
 
