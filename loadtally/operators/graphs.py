@@ -1,16 +1,21 @@
 """Graph questions over a table of edges (``src``, ``dst``).
 
 Every loop runs until it has converged, with no cap on depth. Each pass contracts the graph or
-doubles the distance covered, so a long chain takes a logarithmic number of passes, and each pass
-ends in the shared folder. Hubs are met only by combinable aggregates and by joins that adaptive
-execution can split.
+lengthens its edges, so a long chain takes far fewer passes than it has links, and each pass ends in
+the shared folder. Hubs are met only by combinable aggregates and by joins that adaptive execution
+can split.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadtally.operators.skew import lookup
-from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
+from loadtally.sources.workspace import checkpoint_and_measure
+
+# Shortcuts never give a node more edges than the square of this, unless it had more to begin with.
+_NARROW = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,59 +74,66 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     An edge with a null ``src`` gives its node a head start. Nodes on or after a cycle have no greatest
     length and are left out.
 
-    A node is settled once a head start is all that leads to it. In each pass, edges that leave a node
-    with at most one predecessor are redrawn to begin where that node's own edges begin. This never
-    adds to the edges between nodes, and it halves every unbranched stretch.
+    A node is settled, and leaves the graph, once a head start is all that leads to it. In each pass, edges
+    are redrawn to begin where the edges into their first node begin. This is done where that node has one
+    predecessor, which halves every unbranched stretch, and between nodes with few predecessors, which lets
+    a branching stretch advance by a dozen or more levels in a pass.
     """
     length, between_nodes = F.col("length"), F.col("src").isNotNull()
     every_node = edges.select(F.explode(F.array("src", "dst")).alias("dst"), F.lit(0).alias("length"))
     # Lengths are doubles while the passes run, because they double without end on a cycle.
     candidates = edges.unionByName(every_node, allowMissingColumns=True).where(F.col("dst").isNotNull())
     candidates = candidates.withColumn("length", length.cast("double"))
-    leading_in = [
-        F.count("src").alias("predecessors"),
-        F.max(F.when(~between_nodes, length)).alias("head_start"),
-        F.max("src").alias("origin"),
-        F.max(F.when(between_nodes, length)).alias("from_origin"),
-    ]
-    bypasses = F.array(
-        F.struct(F.lit(None).alias("src"), (length + F.col("head_start")).alias("length")),
-        F.struct(F.col("origin").alias("src"), (length + F.col("from_origin")).alias("length")),
-    )
-    redrawn = F.inline(F.when(F.col("predecessors") <= 1, bypasses).otherwise(F.array(F.struct("src", "length"))))
-    before = None
+    # A node's head start comes first. One edge beyond the narrow number is enough to tell that it is wide.
+    turn = F.row_number().over(Window.partitionBy("dst").orderBy("src"))
+    predecessors = F.size("ways") - 1
+    bypassed = between_nodes & ((predecessors <= 1) | (F.greatest(predecessors, F.col("rivals")) <= _NARROW))
+    bypasses = F.transform("ways", lambda way: _edge(way["src"], F.col("dst"), way["length"] + length, True))
+    redrawn = F.when(bypassed, bypasses).otherwise(F.array(_edge(F.col("src"), F.col("dst"), length, True)))
+    # A settled node stays for one more pass while edges leave it, as others may just have been redrawn to it.
+    head_start = _edge(F.lit(None), F.col("src"), F.col("ways")[0]["length"], False)
+    next_edges = F.when(predecessors == 0, F.concat(redrawn, F.array(head_start))).otherwise(redrawn)
+
+    passes, before, candidates = [], None, candidates.withColumn("was_open", F.lit(True))
+    measures = F.array(F.count("src"), F.count_if(F.col("was_open") & ~between_nodes))
     while True:
-        longest = candidates.groupBy("dst", "src").agg(F.max(length).alias("length"))
-        edges, remaining = checkpoint_and_measure(longest, F.count("src"))
-        nodes = edges.groupBy("dst").agg(*leading_in)
-        if remaining in (0, before):
-            settled = nodes.where("predecessors = 0")
-            return settled.select(F.col("dst").alias("node"), F.col("head_start").cast("bigint").alias("length"))
-        before = remaining
-        leaving = lookup(edges, nodes.withColumnRenamed("dst", "src"), ["src"])
-        candidates = leaving.select("dst", redrawn).dropna(subset="length")
-
-
-def cycle_edges(edges: DataFrame, few: int = 2000) -> DataFrame:
+        longest = candidates.groupBy("dst", "src").agg(F.max(length).alias("length"), F.max("was_open").alias("was_open"))
+        edges, (links, were_open) = checkpoint_and_measure(longest, measures)
+        passes.append(edges.withColumn("pass", F.lit(len(passes))))
+        if not links or were_open == before:
+            break
+        before = were_open
+        ways_in = edges.withColumn("turn", turn).where(F.col("turn") <= _NARROW + 2)
+        ways_in = ways_in.groupBy("dst").agg(F.collect_list(F.struct("src", "length")).alias("ways"))
+        arriving = lookup(edges, ways_in.select("dst", predecessors.alias("rivals")), ["dst"]).where("rivals > 0")
+        candidates = lookup(arriving, ways_in.withColumnRenamed("dst", "src"), ["src"]).select(F.inline(next_edges))
+
+    counted = reduce(DataFrame.union, passes).groupBy("dst", "pass").agg(F.count("src").alias("links"), F.max(length).alias("length"))
+    return counted.where("links = 0").select(F.col("dst").alias("node"), length.cast("bigint")).distinct()
+
+
+def cycle_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges that lie on a cycle.
 
     Every node gets the least-ranked node that reaches it and the least-ranked node that it reaches.
     The ends of an edge on a cycle agree in both, so other edges are dropped. Where the two labels are
-    the same node, the edge is on a cycle through it. What is still undecided goes again, until so
-    ``few`` edges are left that it is quicker to work out which of their ends reach each other.
+    the same node, the edge is on a cycle through it. What is still undecided goes again.
     """
     src, dst = F.col("src"), F.col("dst")
-    undecided, remaining = checkpoint_and_measure(edges.select(src, dst).distinct())
+    undecided, remaining = checkpoint_and_measure(edges.select(src, dst).distinct(), F.count_if(src != dst))
     found = undecided.where(src == dst)
-    while remaining > few:
-        dead_ends = longest_chains(undecided.toDF("dst", "src").withColumn("length", F.lit(1)))
-        core = checkpoint(lookup(undecided.where(src != dst), dead_ends.toDF("dst", "length"), ["dst"], "left_anti"))
-        agreeing = _label_both_ends(core, _least_relatives(core, seed=remaining)).where("src_label = dst_label")
-        closed = F.col("src_label.ancestor") == F.col("src_label.descendant")
-        found = found.union(agreeing.where(closed).select(src, dst))
-        undecided, remaining = checkpoint_and_measure(agreeing.where(~closed).select(src, dst))
-    ways_back = shortest_hops(undecided).select(dst.alias("src"), src.alias("dst"))
-    return found.union(undecided.join(ways_back, ["src", "dst"], "left_semi"))
+    while remaining:
+        agreeing = _label_both_ends(undecided.where(src != dst), _least_relatives(undecided, seed=remaining))
+        closed = (F.col("src_label.ancestor") == F.col("src_label.descendant")).alias("closed")
+        agreeing = agreeing.where("src_label = dst_label").select(src, dst, closed)
+        agreeing, remaining = checkpoint_and_measure(agreeing, F.count_if(~F.col("closed")))
+        found = found.union(agreeing.where("closed").select(src, dst))
+        undecided = agreeing.where("NOT closed").select(src, dst)
+    return found
+
+
+def _edge(src: Column, dst: Column, length: Column, was_open: bool) -> Column:
+    return F.struct(src.alias("src"), dst.alias("dst"), length.alias("length"), F.lit(was_open).alias("was_open"))
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loadtally.operators import graphs, skew
 from loadtally.operators.graphs import connected_components, cycle_edges, longest_chains, shortest_hops
 from loadtally.operators.intervals import gaps, occupancy
 from loadtally.operators.median import with_median
@@ -46,6 +47,13 @@ def test_only_keys_above_the_limit_are_heavy(spark, as_if_huge):
     assert heavy_keys(rows.where("key = 'four'"), ["key"]) is None
 
 
+def test_the_limit_holds_for_more_heavy_keys_than_can_be_broadcast(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
+    rows = spark.range(50).selectExpr("id div 5 AS key", "id AS value")
+    assert rows_of(heavy_keys(rows, ["key"])) == [(key, 5) for key in range(10)]
+    assert all(row.median == 5 * row.key + 2 for row in with_median(rows, ["key"], "value", "median").collect())
+
+
 def test_a_large_dimension_spreads_a_heavy_key_over_many_tasks(spark, as_if_huge):
     rows = spark.range(300).withColumn("key", F.when(F.col("id") >= 200, F.col("id")))
     facts = spark.createDataFrame([(None, "heavy"), (250, "light")], "key bigint, fact string")
@@ -114,12 +122,12 @@ def test_components_and_hops_match_a_breadth_first_search(spark, seed):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize(("seed", "few"), [(0, 0), (3, 5), (3, 2000)])
-def test_cycle_edges_are_those_whose_end_leads_back(spark, seed, few):
+@pytest.mark.parametrize("seed", [0, 3])
+def test_cycle_edges_are_those_whose_end_leads_back(spark, seed):
     edges = random_edges(seed)
     expected = [(src, dst) for src, dst in edges if src in hops_from(edges, dst)]
     assert any(src != dst for src, dst in expected)
-    assert sorted(rows_of(cycle_edges(spark.createDataFrame(edges, "src bigint, dst bigint"), few))) == expected
+    assert sorted(rows_of(cycle_edges(spark.createDataFrame(edges, "src bigint, dst bigint")))) == expected
 
 
 def test_longest_chains_take_the_long_way_and_leave_out_what_follows_a_cycle(spark):
@@ -142,6 +150,15 @@ def test_jobs_that_rewrite_their_own_input_and_a_chain_of_a_thousand(spark):
     }
 
 
+def test_sixty_branching_levels_take_few_passes(spark, monkeypatch):
+    passes, store = [], graphs.checkpoint_and_measure
+    monkeypatch.setattr(graphs, "checkpoint_and_measure", lambda *arguments: passes.append(1) or store(*arguments))
+    jobs = {f"{level}+{step}": (f"/p{level}", f"/p{level + step}") for level in range(60) for step in (1, 2)}
+    order = job_run_order(job_settings(spark, jobs)).collect()
+    assert {row.app_name: row.wave for row in order} == {name: int(name.partition("+")[0]) for name in jobs}
+    assert len(passes) <= 12
+
+
 def test_an_incident_that_hops_between_hosts_and_applications_stays_whole(spark):
     hops = [thrown("x", app_id=f"a{n // 2}", host=f"h{(n + 1) // 2}", finish_ms=n * 60_000) for n in range(3000)]
     incidents = failure_incidents(task_events(spark, hops))
