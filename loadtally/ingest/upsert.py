@@ -22,7 +22,7 @@ class UpsertTable:
         self, spark: SparkSession, path: str, schema: StructType | str, key: str, newest_by: Sequence[str]
     ):
         self.key, self.newest_by = key, list(newest_by)
-        self.records = MergeTable(spark, f"{path}/records", schema, self._newest)
+        self.records = MergeTable(spark, f"{path}/records", schema, self._newest, keys=[key])
         self.quarantine = BatchTable(spark, f"{path}/quarantine", schema)
 
     def __call__(self, rows: DataFrame) -> None:

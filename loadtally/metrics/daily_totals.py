@@ -1,52 +1,71 @@
 """Stored totals per day and host, kept current as task events arrive."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadtally.functions.columns import row_fingerprint
 from loadtally.functions.outcomes import OUTCOME_COUNTS_SQL, VOLUME_SUMS_SQL, VOLUMES, outcome_counts, volume_sums
 from loadtally.functions.tags import host_tag
 from loadtally.functions.times import DAY_MS, utc_day
 from loadtally.operators.attempts import VALID_EVENTS_SQL, valid_task_events
-from loadtally.sources.stored import MergeTable
+from loadtally.sources.stored import BatchTable, MergeTable
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint, fresh_folder
 
 _EPOCH = datetime.date(1970, 1, 1)
 _MEASURES = ("successes", "exceptions", "other_failures", *VOLUMES)
 _SCHEMA = "day date, host_tag string, " + ", ".join(f"{measure} bigint" for measure in _MEASURES)
+_JOURNAL_SCHEMA = "received date, event_id bigint, day date, host_tag string, reason string, " + ", ".join(
+    f"{volume} bigint" for volume in VOLUMES
+)
 
 
 class DailyHostTotals:
     """Outcomes and volumes per UTC day of finishing and host tag.
 
-    A batch is everything received on one UTC day. A late event comes in a later batch and still adds
-    to the day it finished on. The table records its batches, so a restart resumes after the last.
+    A batch is what is new among the events received on one UTC day. A late event comes in a later batch and
+    still adds to the day it finished on. New events go into a slim journal first, and the totals follow from
+    the journal and record their batches, so a restart neither loses nor doubles one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergeTable(spark, path, _SCHEMA, _add_up)
+        self.journal = BatchTable(spark, f"{path}/journal", _JOURNAL_SCHEMA)
 
     def catch_up(self, events: DataFrame, before: datetime.date | None = None) -> list[datetime.date]:
-        """Merge the days received since the last merged one, oldest first, and return them.
+        """Merge those ``events``, received ``before`` that day, that are not in yet. Returns their days, oldest first.
 
-        A merged day is final. While events are still coming in, pass today as ``before``.
+        No day is ever closed. Offer the whole table again or only what has come since, and days in any order.
+        Copies of an event count as often as they were ever offered together.
         """
-        received = F.col("received_ms")
-        pending = valid_task_events(events)
-        if merged := self.table.batches():
-            pending = pending.where(received >= _start_ms(datetime.date.fromisoformat(merged[-1])) + DAY_MS)
+        events = valid_task_events(events)
         if before is not None:
-            pending = pending.where(received < _start_ms(before))
-
-        # One scan serves all pending batches. What is left of it is at most days × days × hosts.
-        groups = [utc_day(received).alias("batch"), utc_day("finish_ms").alias("day")]
-        by_host = pending.groupBy(*groups, host_tag().alias("host_tag"))
+            events = events.where(F.col("received_ms") < _start_ms(before))
+        places = [utc_day("finish_ms").alias("day"), host_tag().alias("host_tag")]
+        offered = events.select(utc_day("received_ms").alias("received"), "event_id", *places, "reason", *VOLUMES)
+        if days := self._days_that_differ(offered):
+            in_question = F.col("received").isin(days)
+            self.journal.append(uuid.uuid4().hex, offered.where(in_question).exceptAll(self.journal.read().where(in_question)))
+        merged = set(self.table.batches())
+        return sorted({day for entry in self.journal.batches() if entry not in merged for day in self._merge(entry)})
+
+    def _days_that_differ(self, offered: DataFrame) -> list[datetime.date]:
+        """The offered days whose checksum is not the journal's. Only their events are shuffled."""
+        both = offered.withColumn("side", F.lit(1)).union(self.journal.read().withColumn("side", F.lit(-1)))
+        balance = F.sum(row_fingerprint(offered.schema).cast("decimal(20, 0)") * F.col("side"))
+        days = both.groupBy("received").agg(((F.max("side") > 0) & (balance != 0)).alias("differs"))
+        return [row.received for row in days.where("differs").collect()]
+
+    def _merge(self, entry: str) -> list[datetime.date]:
+        """Merge a journal entry day by day. Its last batch has the entry's own name, which marks it as done."""
+        by_host = self.journal.read_batches([entry]).groupBy("received", "day", "host_tag")
         totals = checkpoint(by_host.agg(*outcome_counts(), *volume_sums()))
-        days = sorted(row.batch for row in totals.select("batch").distinct().collect())
-        for day in days:
-            self.table.merge(day.isoformat(), totals.where(F.col("batch") == day).drop("batch"), folded=True)
+        days = sorted(row.received for row in totals.select("received").distinct().collect())
+        for name, batch in [*((f"{entry}-{day}", [day]) for day in days[:-1]), (entry, days[-1:])]:
+            self.table.merge(name, totals.where(F.col("received").isin(batch)).drop("received"), folded=True)
         return days
 
     def read(self) -> DataFrame:

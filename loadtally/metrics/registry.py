@@ -1,5 +1,7 @@
 """A stored metrics registry: counters add up, and gauges keep their last setting."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ _ENTRY_SCHEMA = """
 class MetricsRegistry:
     """One entry per application, kind and key, kept current from batches of ``metric_updates``."""
 
-    def __init__(self, spark: SparkSession, path: str, namespace: str = NAMESPACE):
-        self.namespace, folder = namespace, f"{path}/{namespace}"
+    def __init__(self, spark: SparkSession, path: str, namespace: str = NAMESPACE, fold_every: int = 10):
+        self.namespace, self.fold_every, folder = namespace, fold_every, f"{path}/{namespace}"
         self.journal = DistinctTable(
             spark, f"{folder}/journal", SCHEMAS["metric_updates"], ["app_id", "seq"], clustered_by="sent_ms"
         )
@@ -25,34 +27,38 @@ class MetricsRegistry:
     def apply(self, updates: DataFrame) -> None:
         """Merge updates that may have come before, in this batch or any other. Each takes effect once.
 
-        New updates go into the journal first, and the entries follow from the journal. If the process
-        dies between the two, the next call catches up. Only one process at a time may call this.
+        New updates count from the moment they are in the journal, which takes one write. After ``fold_every``
+        batches they are folded into the entries. Only one process at a time may call this.
         """
         self.journal.add(updates.where(F.col("kind").isin(COUNTER, GAUGE)))
-        merged = set(self.entries.batches())
-        for batch in self.journal.batches():
-            if batch not in merged:
-                self.publish(batch, self.journal.read_batches([batch]))
+        if len(waiting := self._unfolded()) >= self.fold_every:
+            self.publish(waiting[-1], self.journal.read_batches(waiting))
 
     def publish(self, batch: str, updates: DataFrame) -> None:
         """Merge updates that are known to be distinct, once per ``batch`` name and without the journal.
 
         Any number of applications may publish to one registry at the same time.
         """
-        entries = updates.select(
-            "app_id",
-            "kind",
-            "key",
-            "value",
-            F.lit(1).cast("bigint").alias("updates"),
-            F.col("sent_ms").alias("last_sent_ms"),
-            F.col("seq").alias("last_seq"),
-        )
-        self.entries.merge(batch, entries)
+        self.entries.merge(batch, _as_entries(updates))
 
     def read(self) -> DataFrame:
         """Every entry with its value, the number of updates behind it and when the last was sent."""
-        return self.entries.read().select(F.lit(self.namespace).alias("namespace"), "*").drop("last_seq")
+        before, waiting = None, self._unfolded()
+        # A fold between the looks at the two tables would make its updates count twice.
+        while waiting != before:
+            before, entries, waiting = waiting, self.entries.read(), self._unfolded()
+        if waiting:
+            entries = _fold_entries(entries.union(_as_entries(self.journal.read_batches(waiting))))
+        return entries.select(F.lit(self.namespace).alias("namespace"), "*").drop("last_seq")
+
+    def _unfolded(self) -> list[str]:
+        """The journal's batches after the last one that has given a fold its name."""
+        folded = set(self.entries.batches())
+        return list(takewhile(lambda batch: batch not in folded, reversed(self.journal.batches())))[::-1]
+
+
+def _as_entries(updates: DataFrame) -> DataFrame:
+    return updates.selectExpr("app_id", "kind", "key", "value", "1L AS updates", "sent_ms AS last_sent_ms", "seq AS last_seq")
 
 
 def _fold_entries(entries: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 Every batch is one Spark write into a folder of its own, and counts from the moment an empty marker
 of the same name appears in ``_commits``. The rows and the record of having applied them thus appear
 together: a write that dies is never read, and a batch that comes again is skipped. Different batches
-may be written at the same time, and no file is ever changed or deleted.
+may be written at the same time, and no file is ever changed or deleted. A writer lists the markers
+once, and again only after another writer has been at work.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadtally.sources.workspace import create_marker, names_in
+from loadtally.functions.times import floor_to
+from loadtally.operators.skew import Dimension, lookup
+from loadtally.sources.workspace import Turns, create_marker, names_in, stored_bytes
 
 # The batch name of a commit that only restates earlier ones.
 _COMPACTION = "_compaction"
+# As many ranges of 64-bit numbers as fit into a file name.
+_RANGES_IN_NAME = 4
 
 
 class _Commit(NamedTuple):
@@ -35,25 +42,27 @@ class _Commit(NamedTuple):
 
 
 class BatchTable:
-    """The rows of all batches since the table was last replaced."""
+    """The rows of all batches since the table was last replaced. With ``more_columns``, each may add to ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, more_columns: bool = False):
+        self.spark, self.path, self.schema, self.more_columns = spark, path.rstrip("/"), schema, more_columns
+        self._turns, self._lock = Turns(spark, f"{self.path}/_turns"), threading.RLock()
+        self._seen: list[_Commit] | None = None
 
     def batches(self) -> list[str]:
         """The names of all batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits() if commit.batch != _COMPACTION]
+        return [commit.batch for commit in self._known() if commit.batch != _COMPACTION]
 
     def append(self, batch: str, rows: DataFrame, check: Callable[[], object] | None = None) -> bool:
         """Add ``rows`` unless the batch is already in. Returns whether they were written.
 
         ``check`` is called once they are written but not yet visible. If it raises, they never will be.
         """
-        return self._commit(self._commits(), batch, rows, check=check)
+        return self._commit(self._known(), batch, rows, check=check)
 
     def replace(self, batch: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        return self._commit(self._commits(), batch, rows, covers_from=0)
+        return self._commit(self._known(), batch, rows, covers_from=0)
 
     def read(self) -> DataFrame:
         """The table as it is now; later batches do not change the result."""
@@ -61,13 +70,20 @@ class BatchTable:
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that these batches wrote."""
-        return self._read([commit for commit in self._commits() if commit.batch in batches])
+        return self._read([commit for commit in self._known() if commit.batch in batches])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer needs. They may be expired while no job is using the table."""
         commits = self._commits()
         return sorted(commit.folder for commit in set(commits) - set(_live(commits)))
 
+    def _known(self) -> list[_Commit]:
+        """`_commits`, without a listing if only this object has written since the last one."""
+        with self._lock:
+            if self._turns.missed() or self._seen is None:
+                self._seen = self._commits()
+            return self._seen
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for name in names_in(self.spark, f"{self.path}/_commits"):
@@ -90,11 +106,16 @@ class BatchTable:
         rows.write.parquet(f"{self.path}/commit={name}")
         if check is not None:
             check()
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
+        with self._lock:
+            known, self._seen = self._known(), None
+            create_marker(self.spark, f"{self.path}/_commits/{name}")
+            self._turns.take()
+            self._seen = sorted([*known, _Commit(len(seen), covers_from, batch, f"{self.path}/commit={name}")])
         return True
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
+        reader = self.spark.read.option("mergeSchema", True) if self.more_columns and commits else self.spark.read.schema(self.schema)
+        return reader.parquet(*(commit.folder for commit in commits))
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:
@@ -113,28 +134,49 @@ class DistinctTable(BatchTable):
     """A table with a single writer that holds each row once, however often and late it is delivered.
 
     Rows with equal ``keys`` must be copies, and no column may be a map. ``clustered_by`` is a non-null
-    integer column that grows roughly with arrival time. A batch is named after its range in that column
-    and compared only with batches whose range overlaps, so the check does not grow with the table.
+    integer column that grows roughly with arrival time. A batch is named after the few ranges that it fills in
+    that column, and new rows are compared only with the batches and the buckets of ``width`` that they fall
+    into. So the check does not grow with the table, and one old row adds only its own bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], clustered_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        clustered_by: str,
+        width: int = 3_600_000,
     ):
         super().__init__(spark, path, schema)
-        self.keys, self.clustered_by = list(keys), clustered_by
+        self.keys, self.clustered_by, self.width = list(keys), clustered_by, width
 
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows`` that the table lacks."""
-        low, high = rows.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
-        if low is None:
+        value, bucket = F.col(self.clustered_by), floor_to(self.clustered_by, self.width)
+        ranges = sorted(row[1:] for row in rows.groupBy(bucket).agg(F.min(value), F.max(value)).collect())
+        if not ranges:
             return
-        commits = self._commits()
-        ranges = ((commit, *map(int, commit.batch.split("_")[:2])) for commit in commits)
-        new = rows.distinct()
-        if overlapping := [commit for commit, first, last in ranges if first <= high and low <= last]:
-            known = self._read(overlapping).where(F.col(self.clustered_by).between(low, high))
+        commits, new = self._known(), rows.distinct()
+        if overlapping := [commit for commit in commits if _overlap(_ranges_in(commit.batch), ranges)]:
+            buckets = [low - low % self.width for low, _ in ranges]
+            known = self._read(overlapping).where(value.between(ranges[0][0], ranges[-1][1]) & bucket.isin(buckets))
             new = new.join(known, self.keys, "left_anti").select(rows.columns)
-        self._commit(commits, f"{low}_{high}_{len(commits)}", new)
+        self._commit(commits, "_".join(map(str, [*_outline(ranges), len(commits)])), new)
+
+
+def _outline(ranges: list[tuple[int, int]]) -> list[int]:
+    """The ends of a few ranges that cover the sorted ``ranges`` and leave out their widest gaps."""
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(ranges)), key=lambda gap: gap[0] - gap[1])
+    return sorted([ranges[0][0], *chain(*gaps[: _RANGES_IN_NAME - 1]), ranges[-1][1]])
+
+
+def _ranges_in(batch: str) -> list[tuple[int, int]]:
+    return list(batched(map(int, batch.split("_")[:-1]), 2))
+
+
+def _overlap(ours: list[tuple[int, int]], theirs: list[tuple[int, int]]) -> bool:
+    return any(low <= last and first <= high for low, high in ours for first, last in theirs)
 
 
 class MergeTable(BatchTable):
@@ -144,7 +186,11 @@ class MergeTable(BatchTable):
     original rows, as sums and "newest wins" do. A batch is stored as its folded changes, so it costs
     what the batch costs, however large the table is. Every ``fan_in`` batches are then folded into one
     folder, every ``fan_in`` of those into another, and so on. Both the folders left to a reader and the
-    rewrites of a row thus grow only logarithmically.
+    rewrites of a row thus grow only logarithmically. A folder is not rewritten for the sake of batches
+    that together have less than 1 / ``fan_in`` of its bytes.
+
+    If the ``keys`` are named, a read folds only the rows that later batches touch. While the touched keys fit
+    the broadcast limit, the rest of the largest folder passes through without a shuffle.
     """
 
     def __init__(
@@ -154,11 +200,12 @@ class MergeTable(BatchTable):
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame],
         fan_in: int = 10,
+        keys: Sequence[str] = (),
     ):
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         super().__init__(spark, path, schema)
-        self.fold, self.fan_in = fold, fan_in
+        self.fold, self.fan_in, self.keys = fold, fan_in, list(keys)
 
     def merge(self, batch: str, rows: DataFrame, folded: bool = False) -> bool:
         """Fold ``rows`` into the table unless the batch is already in. Returns whether it was new.
@@ -172,16 +219,29 @@ class MergeTable(BatchTable):
     def read(self) -> DataFrame:
         """One row per key, with all batches so far folded in."""
         live = _live(self._commits())
-        return self.fold(self._read(live)) if len(live) > 1 else self._read(live)
+        if len(live) <= 1:
+            return self._read(live)
+        if self.keys:
+            *others, largest = sorted(live, key=self._bytes)
+            base, changes = self._read([largest]), self._read(others)
+            touched = Dimension(changes.select(self.keys).distinct(), *self.keys)
+            if touched.small:
+                kept, met = (lookup(base, F.broadcast(touched.facts), self.keys, how) for how in ("anti", "semi"))
+                return kept.unionByName(self.fold(met.union(changes)))
+        return self.fold(self._read(live))
+
+    def _bytes(self, commit: _Commit) -> int:
+        return stored_bytes(self.spark, commit.folder)
 
     def _compact(self) -> None:
         """Fold the live commits from the oldest that makes up at most 1 / ``fan_in`` of all since it began."""
-        commits = self._commits()
+        commits = self._known()
         # A listing made during another writer's commit can show a later marker without an earlier one.
         if commits[-1].number >= len(commits):
             return
         live = _live(commits)
         for position, oldest in enumerate(live):
-            if oldest.span * self.fan_in <= len(commits) - oldest.covers_from:
+            outnumbered = oldest.span * self.fan_in <= len(commits) - oldest.covers_from
+            if outnumbered and self._bytes(oldest) <= self.fan_in * sum(map(self._bytes, live[position + 1 :])):
                 self._commit(commits, _COMPACTION, self.fold(self._read(live[position:])), oldest.covers_from)
                 return

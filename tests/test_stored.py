@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadtally.functions.times import DAY_MS
+from loadtally.ingest.upsert import UpsertTable
 from loadtally.metrics.daily_totals import DailyHostTotals
 from loadtally.metrics.registry import MetricsRegistry
 from loadtally.sources import stored
 from loadtally.sources.stored import BatchTable, DistinctTable, MergeTable
-from loadtally.sources.workspace import shared_folder
+from loadtally.sources.workspace import names_in, shared_folder
 from tests.builders import table, task_events
 from tests.compare import rows_of
 
@@ -96,6 +97,8 @@ def test_no_order_of_markers_loses_or_doubles_a_batch(monkeypatch, fan_in, seed)
 
     monkeypatch.setattr(stored, "names_in", lambda spark, folder: markers)
     monkeypatch.setattr(stored, "create_marker", create_marker)
+    monkeypatch.setattr(stored, "stored_bytes", lambda spark, folder: len(files[folder]))
+    monkeypatch.setattr(stored, "Turns", lambda *_: SimpleNamespace(missed=lambda: True, take=lambda: None))
     names = MergeTable(None, "table", "", lambda rows: rows, fan_in)
     names._read = lambda commits: rows([value for commit in commits for value in files[commit.folder]])
     for batch in map(str, range(120)):
@@ -112,11 +115,12 @@ def test_copies_are_dropped_within_and_across_batches(spark, tmp_path):
     assert sorted(row.id for row in ids.read().collect()) == list(range(-5, 16))
 
 
-def test_registry_updates_take_effect_once_in_any_division_into_batches(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [1, 2, 10])
+def test_registry_updates_take_effect_once_in_any_division_into_batches(spark, tmp_path, fold_every):
     added, again = ("a", 1, "counter", "k", 5, 10), ("a", 2, "counter", "k", 7, 20)
     last_setting, earlier_setting = ("a", 4, "gauge", "k", 1, 30), ("a", 3, "gauge", "k", 99, 40)
     for batch in ([added, added, last_setting], [added, again, ("a", 5, "timer", "k", 1, 50)], [earlier_setting]):
-        MetricsRegistry(spark, str(tmp_path)).apply(table(spark, "metric_updates", batch))
+        MetricsRegistry(spark, str(tmp_path), fold_every=fold_every).apply(table(spark, "metric_updates", batch))
     assert rows_of(MetricsRegistry(spark, str(tmp_path)).read()) == [
         ("custom_metrics", "a", "counter", "k", 12, 2, 20),
         ("custom_metrics", "a", "gauge", "k", 1, 2, 40),
@@ -125,7 +129,7 @@ def test_registry_updates_take_effect_once_in_any_division_into_batches(spark, t
 
 def test_the_registry_catches_up_after_dying_between_journal_and_entries(spark, tmp_path):
     updates = table(spark, "metric_updates", [("a", 1, "counter", "k", 5, 10)])
-    dying = MetricsRegistry(spark, str(tmp_path))
+    dying = MetricsRegistry(spark, str(tmp_path), fold_every=1)
     dying.entries.merge = die
     with pytest.raises(OSError):
         dying.apply(updates)
@@ -143,6 +147,73 @@ def test_a_late_event_corrects_the_day_it_finished_on(spark, tmp_path):
     assert rows_of(totals.read()) == [(first, "w1", 1, 0, 1, 1, None, None, None)]
 
 
+@pytest.mark.parametrize(
+    "offers",
+    [
+        ["event_id < 6", "true"],
+        ["event_id < 6", "event_id >= 6"],
+        ["event_id >= 8", "event_id < 4", "event_id BETWEEN 4 AND 7"],
+        ["event_id % 2 = 1", "event_id < 7", "event_id > 2", "true"],
+    ],
+)
+def test_part_days_and_days_out_of_order_give_the_totals_of_one_batch(spark, tmp_path, offers):
+    events = task_events(spark, [{"received_ms": n * DAY_MS // 4, "bytes_read": 2**n} for n in range(12)])
+    events = events.union(events.where("event_id = 0"))
+    for offer in offers:
+        DailyHostTotals(spark, str(tmp_path)).catch_up(events.where(offer))
+    assert rows_of(DailyHostTotals(spark, str(tmp_path)).read().select("successes", "bytes_read")) == [(13, 2**12)]
+
+
+def test_the_totals_catch_up_after_dying_between_two_days(spark, tmp_path):
+    events, dying = task_events(spark, [{}, {"received_ms": DAY_MS}]), DailyHostTotals(spark, str(tmp_path))
+    dying.table._compact = die
+    with pytest.raises(OSError):
+        dying.catch_up(events)
+    restarted = DailyHostTotals(spark, str(tmp_path))
+    restarted.catch_up(events.limit(0))
+    assert restarted.read().first().successes == 2
+
+
+def test_a_commit_lists_the_markers_only_after_another_writer(spark, tmp_path, monkeypatch):
+    ours, theirs, listings = totals_in(spark, tmp_path, fan_in=3), totals_in(spark, tmp_path, fan_in=3), []
+    monkeypatch.setattr(stored, "names_in", lambda spark, folder: listings.append(folder) or names_in(spark, folder))
+    assert all(ours.merge(name, ones(spark, 1)) for name in "abcd") and len(listings) == 1
+    assert theirs.merge("e", ones(spark, 1)) and not ours.merge("e", ones(spark, 1)) and len(listings) == 3
+    assert rows_of(ours.read()) == [(0, 5)]
+
+
+def test_one_old_row_does_not_bring_in_all_history(spark, tmp_path):
+    ids, compared = DistinctTable(spark, str(tmp_path), "id bigint", ["id"], clustered_by="id", width=10), []
+    read = ids._read
+    ids._read = lambda commits: compared.append([commit.number for commit in commits]) or read(commits)
+    for batch in range(5):
+        ids.add(spark.range(100 * batch, 100 * batch + 100))
+    ids.add(spark.range(500, 600).union(spark.range(3, 4)))
+    ids.add(spark.range(250, 251))
+    assert compared == [[0], [2]] and ids.read().count() == 600
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_small_upserts_neither_shuffle_nor_rewrite_the_base(spark, tmp_path):
+    def versions(count, version):
+        return spark.range(count).selectExpr("id", f"{version} AS version", "sha2(string(id), 256) AS payload")
+
+    upsert = UpsertTable(spark, str(tmp_path), versions(0, 0).schema, "id", ["version"])
+    upsert.records.fan_in = 3
+    upsert(versions(100_000, 0))
+    (base,), before = folders_read(upsert.records), shuffled_bytes(spark)
+    for version in range(1, 5):
+        upsert(versions(2, version))
+    assert rows_of(upsert.records.read().groupBy("version").agg(F.count("payload"))) == [(0, 99_998), (4, 2)]
+    assert 0 < shuffled_bytes(spark) - before < 100_000
+    assert base in folders_read(upsert.records) and upsert.records.superseded_folders()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
