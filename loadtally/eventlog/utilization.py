@@ -1,6 +1,6 @@
 """How much of the cluster each application held, and how much of that its tasks used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.eventlog.parse import EXECUTOR_ADDED, EXECUTOR_REMOVED, LOG_EVENTS_SQL, TASK_END, parse_lines
@@ -9,42 +9,42 @@ from loadtally.sources.tables import read_table
 # The fields that tell of executors and time, as Spark logs them.
 _FIELDS = """
     `Event` string, `Timestamp` bigint, `Executor ID` string, `Executor Info` struct<`Total Cores` int>,
-    `Spark Properties` struct<`spark.executor.cores` string>,
+    `Spark Properties` struct<`spark.executor.cores` string, `spark.task.cpus` string>,
     `Task Info` struct<`Task ID` bigint, `Executor ID` string, `Launch Time` bigint, `Finish Time` bigint>"""
 
 
 def executor_utilization(lines: DataFrame) -> DataFrame:
-    """Per application that logged an executor: the core time it held beside the time its attempts ran.
+    """Per application with executors or attempts: the core time it held beside the core time its attempts took.
 
-    An executor is held from when it was added until it was removed, or else until the last time in the
-    log. ``unused_executors`` never ended a task. If the line that added an executor is lost, neither it
-    nor its attempts count. Events that were logged twice count once.
+    An executor is held from when it was first added until it was first removed, or else until the last time in
+    the log. It counts with its own cores, or else the configured number, or else one. An attempt takes
+    ``spark.task.cpus`` cores. ``unused_executors`` never ended a task. Events that were logged twice count once.
+
+    Every attempt counts. An executor whose "added" line is lost is held from its first launch. That, like an
+    attempt without an executor, makes the figures ``estimated``.
     """
-    added, removed = F.col("added_ms"), F.col("removed_ms")
-    known = added.isNotNull()
-    applications = (
+    # The window sees one row per executor, however many attempts an application has.
+    app = Window.partitionBy("app_id")
+    named, lost = F.col("executor_id").isNotNull(), F.col("added_ms").isNull()
+    cores = F.coalesce("cores", F.max("usual_cores").over(app), F.lit(1))
+    held_ms = F.coalesce("removed_ms", F.max("last_ms").over(app)) - F.coalesce("added_ms", "first_launch_ms")
+    shares = {
+        "cores": F.when(named, cores),
+        "core_ms": F.when(named, F.greatest(held_ms, F.lit(0)) * cores),
+        "task_ms": F.col("task_ms") * F.coalesce(F.max("task_cpus").over(app), F.lit(1)),
+    }
+    return (
         _executors(lines)
+        .withColumns(shares)
+        .where(named | F.col("task_ms").isNotNull())
         .groupBy("app_id")
         .agg(
-            F.count(added).alias("executors"),
-            F.count_if(known & F.col("task_ms").isNull()).alias("unused_executors"),
-            F.coalesce(F.max("cores"), F.lit(1)).alias("cores_each"),
-            F.count_if(known & removed.isNull()).alias("held_to_the_end"),
-            F.sum(F.zeroifnull(removed) - added).alias("balance_ms"),
-            F.max("last_ms").alias("last_ms"),
-            F.zeroifnull(F.sum(F.when(known, F.col("task_ms")))).alias("task_ms"),
+            F.count_if(named).alias("executors"),
+            F.count_if(F.col("task_ms").isNull()).alias("unused_executors"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in shares),
+            F.bool_or(lost).alias("estimated"),
         )
-        .where(F.col("executors") > 0)
-    )
-    core_ms = (F.col("balance_ms") + F.col("held_to_the_end") * F.col("last_ms")) * F.col("cores_each")
-    return applications.select(
-        "app_id",
-        "executors",
-        "unused_executors",
-        "cores_each",
-        core_ms.alias("core_ms"),
-        "task_ms",
-        F.when(core_ms > 0, F.col("task_ms") / core_ms).alias("utilization"),
+        .withColumn("utilization", F.try_divide("task_ms", "core_ms"))
     )
 
 
@@ -54,14 +54,21 @@ def _executors(lines: DataFrame) -> DataFrame:
     def of(event: str, value: Column) -> Column:
         return F.when(F.col("Event") == event, value)
 
-    task = F.col("Task Info")
-    executor = F.coalesce(of(TASK_END, task["Executor ID"]), "Executor ID")
+    def combined(first: dict, last: dict) -> list[Column]:
+        return [how(fact).alias(name) for how, facts in ((F.min, first), (F.max, last)) for name, fact in facts.items()]
+
+    task, properties = F.col("Task Info"), F.col("Spark Properties")
+    executor = F.coalesce(task["Executor ID"], "Executor ID")
     stamped = F.when(executor.isNotNull(), F.col("Timestamp"))
-    configured_cores = F.col("Spark Properties")["spark.executor.cores"].try_cast("int")
-    facts = {
+    least = {
         "added_ms": of(EXECUTOR_ADDED, stamped),
         "removed_ms": of(EXECUTOR_REMOVED, stamped),
-        "cores": F.coalesce(F.col("Executor Info")["Total Cores"], configured_cores),
+        "first_launch_ms": task["Launch Time"],
+    }
+    greatest = {
+        "cores": F.col("Executor Info")["Total Cores"],
+        "usual_cores": properties["spark.executor.cores"].try_cast("int"),
+        "task_cpus": properties["spark.task.cpus"].try_cast("int"),
         "last_ms": F.greatest("Timestamp", task["Launch Time"], task["Finish Time"]),
     }
     duration = of(TASK_END, F.greatest(task["Finish Time"] - task["Launch Time"], F.lit(0)))
@@ -69,9 +76,9 @@ def _executors(lines: DataFrame) -> DataFrame:
         parse_lines(lines, _FIELDS)
         .select("app_id", "logged.*")
         .groupBy("app_id", executor.alias("executor_id"), of(TASK_END, task["Task ID"]).alias("task_id"))
-        .agg(F.max(duration).alias("task_ms"), *(F.max(fact).alias(name) for name, fact in facts.items()))
+        .agg(F.max(duration).alias("task_ms"), *combined(least, greatest))
         .groupBy("app_id", "executor_id")
-        .agg(F.sum("task_ms").alias("task_ms"), *(F.max(name).alias(name) for name in facts))
+        .agg(F.sum("task_ms").alias("task_ms"), *combined(dict(zip(least, least)), dict(zip(greatest, greatest))))
     )
 
 
@@ -80,29 +87,43 @@ def query_executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return executor_utilization(read_table(spark, data_dir, "event_log_lines"))
 
 
+def query_dynamic_executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`executor_utilization` of ``executor_log_lines``, whose executors come and go and differ in size."""
+    return executor_utilization(read_table(spark, data_dir, "executor_log_lines"))
+
+
 UTILIZATION_SQL = f"""
-WITH events AS (
-    SELECT app_id, event, task_id, (doc ->> 'Timestamp')::BIGINT AS at_ms, doc ->> 'Executor ID' AS executor,
-           doc ->> '/Task Info/Executor ID' AS ran_on, (doc ->> '/Task Info/Launch Time')::BIGINT AS launch_ms,
-           (doc ->> '/Task Info/Finish Time')::BIGINT AS finish_ms,
-           try_cast(coalesce(doc ->> '/Executor Info/Total Cores', doc ->> '/Spark Properties/spark.executor.cores')
-                    AS INT) AS cores
+WITH events AS MATERIALIZED (
+    SELECT app_id, event, task_id, (doc ->> 'Timestamp')::BIGINT AS at_ms,
+           coalesce(doc ->> '/Task Info/Executor ID', doc ->> 'Executor ID') AS executor,
+           (doc ->> '/Task Info/Launch Time')::BIGINT AS launch_ms,
+           (doc ->> '/Task Info/Finish Time')::BIGINT AS finish_ms, (doc ->> '/Executor Info/Total Cores')::INT AS own,
+           try_cast(doc ->> '/Spark Properties/spark.executor.cores' AS INT) AS usual,
+           try_cast(doc ->> '/Spark Properties/spark.task.cpus' AS INT) AS cpus
     FROM {LOG_EVENTS_SQL}
 ), apps AS (
-    SELECT app_id, coalesce(max(cores), 1) AS cores_each, max(greatest(at_ms, launch_ms, finish_ms)) AS last_ms
+    SELECT app_id, coalesce(max(usual), 1) AS usual, coalesce(max(cpus), 1) AS cpus,
+           max(greatest(at_ms, launch_ms, finish_ms)) AS last_ms
     FROM events GROUP BY ALL
 ), held AS (
-    SELECT app_id, executor, max(at_ms) FILTER (event = 'SparkListenerExecutorAdded') AS added_ms,
-           max(at_ms) FILTER (event = 'SparkListenerExecutorRemoved') AS removed_ms
-    FROM events WHERE executor IS NOT NULL GROUP BY ALL HAVING added_ms IS NOT NULL
+    SELECT app_id, executor, max(own) AS own, min(launch_ms) AS first_ms,
+           min(at_ms) FILTER (event = 'SparkListenerExecutorAdded') AS added_ms,
+           min(at_ms) FILTER (event = 'SparkListenerExecutorRemoved') AS removed_ms
+    FROM events WHERE executor IS NOT NULL GROUP BY ALL
 ), used AS (
     SELECT app_id, executor, sum(ms) AS ms
-    FROM (SELECT app_id, coalesce(ran_on, executor) AS executor, task_id, max(greatest(finish_ms - launch_ms, 0)) AS ms
+    FROM (SELECT app_id, executor, task_id, max(greatest(finish_ms - launch_ms, 0)) AS ms
           FROM events WHERE event = 'SparkListenerTaskEnd' GROUP BY ALL)
     GROUP BY ALL
+), sized AS (
+    SELECT *, if(executor IS NULL, 0, coalesce(own, usual)) AS size
+    FROM held FULL JOIN used USING (app_id, executor) JOIN apps USING (app_id)
 )
-SELECT app_id, count(*) AS executors, count(*) - count(ms) AS unused_executors, cores_each,
-       (sum(coalesce(removed_ms, last_ms) - added_ms) * cores_each)::BIGINT AS core_ms,
-       coalesce(sum(ms), 0)::BIGINT AS task_ms, if(core_ms > 0, task_ms / core_ms, NULL) AS utilization
-FROM held JOIN apps USING (app_id) LEFT JOIN used USING (app_id, executor) GROUP BY app_id, cores_each
+SELECT app_id, count(executor) AS executors, count(*) - count(ms) AS unused_executors, sum(size)::BIGINT AS cores,
+       sum(greatest(coalesce(removed_ms, last_ms) - coalesce(added_ms, first_ms), 0) * size)::BIGINT AS core_ms,
+       coalesce(sum(ms * cpus), 0)::BIGINT AS task_ms, bool_or(added_ms IS NULL) AS estimated,
+       task_ms / nullif(core_ms, 0) AS utilization
+FROM sized GROUP BY app_id
 """
+
+DYNAMIC_UTILIZATION_SQL = UTILIZATION_SQL.replace("event_log_lines", "executor_log_lines")

@@ -4,14 +4,20 @@ Files may be plain or compressed with a codec that Spark's text reader knows by
 the default ``.zstd``. Each file is a task's worth of work, so one huge application spreads out.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from loadtally.sources.sessions import tuned_session
+from loadtally.sources.workspace import folders_holding, names_in
 
 FOLDER_PREFIX = "eventlog_v2_"
 
+# Spark keeps this marker in an application's folder until it has closed the last file there.
+_RUNNING_MARKER = "appstatus_*.inprogress"
+
 
 def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False) -> DataFrame:
     """(``log_path``, ``line``) for every line of every file below ``log_dir``.
@@ -19,7 +25,7 @@ def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False
     With ``single_files``, a file outside the rolling logs' folders is taken as the whole log of the
     application it is named after, which is how Spark wrote logs by default before version 4.
     """
-    lines = _lines(tuned_session(spark).read, log_dir)
+    lines = read_log_files(tuned_session(spark), [log_dir], recursiveFileLookup="true")
     if not single_files:
         return lines
     app_id = F.substring_index(F.substring_index("log_path", "/", -1), ".", 1)
@@ -28,13 +34,32 @@ def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False
     return lines.withColumn("log_path", F.when(rolled, F.col("log_path")).otherwise(as_if_rolled))
 
 
-def stream_log_lines(spark: SparkSession, log_dir: str, **options: str) -> DataFrame:
-    """`read_log_lines` as a stream. A file is read once, so it must be complete when it appears."""
-    return _lines(tuned_session(spark).readStream.options(**options), log_dir)
+def read_log_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """(``log_path``, ``line``) for every line of the files at ``paths``."""
+    files = spark.read.options(**options).schema("line string").text(list(paths), lineSep="\n")
+    return files.select(_plain_path(), "line")
+
+
+def stream_log_files(spark: SparkSession, log_dir: str, **options: str) -> DataFrame:
+    """A stream of the ``log_path`` of every file that appears below ``log_dir``. No content is read.
+
+    A file that is empty at that moment starts a batch but has no row.
+    """
+    reader = tuned_session(spark).readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(schema).load(log_dir).select(_plain_path())
+
+
+def open_log_files(spark: SparkSession, log_dir: str) -> list[str]:
+    """The files that Spark may still be writing: the last one of each running application in ``log_dir``."""
+    still_open = []
+    for folder in folders_holding(spark, log_dir, _RUNNING_MARKER):
+        numbered = (re.fullmatch(r"events_(\d+)_.*", name) for name in names_in(spark, folder))
+        still_open += [f"{folder}/{last[0]}" for last in sorted(filter(None, numbered), key=lambda file: int(file[1]))[-1:]]
+    return still_open
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, log_dir: str) -> DataFrame:
-    files = reader.schema("line string").text(log_dir, lineSep="\n", recursiveFileLookup=True)
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("log_path"), "line")
+def _plain_path() -> Column:
+    # The path is a URI, in which a plus sign stands for itself and an empty host may be spelled out.
+    uri = F.replace(F.regexp_replace("_metadata.file_path", ":///", ":/"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(uri).alias("log_path")

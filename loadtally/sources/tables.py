@@ -24,6 +24,8 @@ SCHEMAS = {
     "job_settings": "app_name string, line_no int, setting string, value string",
     # One row per line of a Spark event log. Lines read straight from files have no number.
     "event_log_lines": "log_path string, line_no bigint, line string",
+    # The same for applications under dynamic allocation.
+    "executor_log_lines": "log_path string, line_no bigint, line string",
     # Counter increments and gauge settings. Rows equal in (app_id, seq) are copies.
     "metric_updates": "app_id string, seq bigint, kind string, key string, value bigint, sent_ms bigint",
     # Raw text and raw JSON waiting to be loaded.

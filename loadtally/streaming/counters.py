@@ -1,17 +1,24 @@
 """Counters and application lines that stay current as events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.eventlog.parse import APP_END, log_events
 from loadtally.functions.outcomes import failed, succeeded
 from loadtally.metrics.counters import metric_counters
-from loadtally.sources.event_logs import stream_log_lines
+from loadtally.sources.event_logs import open_log_files, read_log_files, stream_log_files
+from loadtally.sources.readers import literal_rows
+from loadtally.sources.stored import BatchTable, MergeTable
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import fresh_folder
-from loadtally.streaming.jobs import RunningAggregate
+from loadtally.streaming.jobs import RunningAggregate, StreamJob
 from loadtally.streaming.replay import replay
 
+_OPEN, _FINISHED, _COUNTED = "open", "finished", "counted earlier"
+_COUNTS = ("successes", "failures", "records_read", "records_written")
+
 
 class RunningCounters(RunningAggregate):
     """All counter families of every application. They never reset, and late events simply add."""
@@ -27,45 +34,76 @@ class RunningCounters(RunningAggregate):
         return metric_counters(stream)
 
 
-class ApplicationMonitor(RunningAggregate):
-    """One line per application, from event-log files that arrive whole and in any order."""
+@dataclass
+class ApplicationMonitor(StreamJob):
+    """One line per application, from event-log files that arrive in any order, also while Spark writes them.
+
+    The stream announces files. Each is stored once, when it is finished: a later one exists or its application
+    no longer runs. Until then it waits, and `read` adds whatever it holds at that moment.
+    """
 
-    state_schema = """
-        app_id string, ended boolean, start_ms bigint, end_ms bigint, successes bigint, failures bigint,
-        records_read bigint, records_written bigint"""
-    keys = ("app_id",)
+    def __post_init__(self) -> None:
+        counts = ", ".join(f"{count} bigint" for count in _COUNTS)
+        schema = f"app_id string, ended boolean, start_ms bigint, end_ms bigint, {counts}"
+        self.table = MergeTable(self.spark, f"{self.folder}/table", schema, _fold_applications)
+        self.files = BatchTable(self.spark, f"{self.folder}/files", "log_path string, state string, announced boolean")
+        self._inboxes: set[str] = set()
 
     def source(self, inbox: str, **options: str) -> DataFrame:
-        """The lines of the rolled log files that arrive below ``inbox``."""
-        return stream_log_lines(self.spark, inbox, **options)
+        """The log files that appear below ``inbox``."""
+        self._inboxes.add(inbox)
+        return stream_log_files(self.spark, inbox, **options)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        counts = F.col("reason").isNotNull()
-        return (
-            log_events(stream)
-            .where("readable")
-            .groupBy("app_id")
-            .agg(
-                F.bool_or(F.col("event").eqNullSafe(APP_END)).alias("ended"),
-                F.min("start_ms").alias("start_ms"),
-                F.max("end_ms").alias("end_ms"),
-                F.count_if(succeeded()).alias("successes"),
-                F.count_if(failed()).alias("failures"),
-                F.zeroifnull(F.sum(F.when(counts, F.col("records_read")))).alias("records_read"),
-                F.zeroifnull(F.sum(F.when(counts, F.col("records_written")))).alias("records_written"),
-            )
-        )
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # An open file can be found before the stream announces it. It is remembered until then, so that it counts once.
+        carried = {row.log_path: row for row in self._decided(batch_id - 1) if row.state == _OPEN or not row.announced}
+        new = {row.log_path for row in batch.collect()}
+        log_dirs = self._inboxes | {path.rsplit("/", 2)[0] for path in {*new, *carried}}
+        still_open = {path for log_dir in log_dirs for path in open_log_files(self.spark, log_dir)}
+        states = dict.fromkeys([*new, *carried], _FINISHED) | dict.fromkeys(still_open, _OPEN)
+        states |= {path: _COUNTED for path, row in carried.items() if row.state != _OPEN}
+        announced = new | {path for path, row in carried.items() if row.announced}
+        # The batch's decision is stored first, so that a replay counts the same files.
+        decided = [(path, state, path in announced) for path, state in states.items()]
+        self.files.replace(str(batch_id), literal_rows(self.spark, decided, self.files.schema).coalesce(1))
+        finished = read_log_files(batch.sparkSession, self._paths(batch_id, _FINISHED))
+        self.table.merge(str(batch_id), _application_facts(finished))
 
     def read(self) -> DataFrame:
-        return super().read().select(
-            "app_id",
-            F.when(F.col("ended"), "ended").otherwise("running").alias("state"),
-            (F.col("end_ms") - F.col("start_ms")).alias("elapsed_ms"),
-            "successes",
-            "failures",
-            "records_read",
-            "records_written",
-        )
+        before, batches = None, self.table.batches()
+        # A batch that is stored between the looks at the two tables would make a file count twice.
+        while batches != before:
+            before, lines, batches = batches, self.table.read(), self.table.batches()
+        if waiting := self._paths(len(batches) - 1, _OPEN):
+            # An open file may end in the middle of a compressed block.
+            so_far = read_log_files(self.spark, waiting, ignoreCorruptFiles="true")
+            lines = _fold_applications(lines.union(_application_facts(so_far)))
+        state = F.when(F.col("ended"), "ended").otherwise("running")
+        return lines.select("app_id", state.alias("state"), (F.col("end_ms") - F.col("start_ms")).alias("elapsed_ms"), *_COUNTS)
+
+    def _decided(self, batch_id: int) -> list[Row]:
+        """The files that one batch dealt with, no more than Spark's file source has just listed."""
+        return self.files.read_batches([str(batch_id)]).collect()
+
+    def _paths(self, batch_id: int, state: str) -> list[str]:
+        return [row.log_path for row in self._decided(batch_id) if row.state == state]
+
+
+def _application_facts(lines: DataFrame) -> DataFrame:
+    counted = F.col("reason").isNotNull()
+    counts = [succeeded(), failed(), F.when(counted, F.col("records_read")), F.when(counted, F.col("records_written"))]
+    return log_events(lines).where("readable").select(
+        "app_id",
+        F.col("event").eqNullSafe(APP_END).alias("ended"),
+        "start_ms",
+        "end_ms",
+        *(F.zeroifnull(count.cast("bigint")).alias(name) for name, count in zip(_COUNTS, counts)),
+    )
+
+
+def _fold_applications(facts: DataFrame) -> DataFrame:
+    folds = {"ended": F.bool_or, "start_ms": F.min, "end_ms": F.max} | dict.fromkeys(_COUNTS, F.sum)
+    return facts.groupBy("app_id").agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
 def query_running_counters(spark: SparkSession, data_dir: str) -> DataFrame:

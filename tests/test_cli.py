@@ -28,7 +28,7 @@ def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use
     spark.range(0, 1234, 1, 2).write.parquet(f"{tmp_path}/in")
     (tmp_path / "job.properties").write_text(f"read.path={tmp_path}/in\nwrite.path=/overridden\n")
     options = f"--conf spark.ui.enabled=false --conf spark.eventLog.enabled=true --conf spark.eventLog.dir={logs}"
-    load = ["load", "--settings", tmp_path / "job.properties", f"write.path={tmp_path}/out"]
+    load = ["load", "--settings", tmp_path / "job.properties", f"write.path={tmp_path}/out", "--audit", tmp_path / "audit"]
     finished = subprocess.run(
         [sys.executable, "-m", "loadtally", *load],
         cwd=Path(loadtally.__file__).parent.parent,
@@ -42,21 +42,29 @@ def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use
     run(spark, "log-metrics", logs, tmp_path / "metrics")
     metrics = read_log_metrics(spark, f"{tmp_path}/metrics")
     families = {row.key.partition(".")[0]: row.value for row in metrics.collect()}
-    assert families["Task_input_recordsRead"] == families["Task_output_recordsWritten"] == 1234
+    # The application as a whole has also read an end mark and the load's task events, and stored those with two audit events.
+    attempts = AuditTrail(spark, f"{tmp_path}/audit").task_events().count()
+    assert (families["Task_input_recordsRead"], families["Task_output_recordsWritten"]) == (1235 + attempts, 1236 + attempts)
     assert families["applicationElapsedTimeInSecs"] > 0
 
     run(spark, "log-tables", logs, data)
     run(spark, "query", "app_summary", data, "--output", tmp_path / "summary")
     summary = spark.read.parquet(f"{tmp_path}/summary").first()
-    assert (summary.app_name, summary.records_written) == ("loadtally load", 1234)
+    assert (summary.app_name, summary.records_written) == ("loadtally load", 1236 + attempts)
     assert named_queries()["event_log_health"](spark, data).first().complete
     held = named_queries()["executor_utilization"](spark, data).first()
-    assert (held.executors, held.cores_each) == (1, 2) and 0 < held.utilization < 1
+    assert (held.executors, held.cores) == (1, 2) and 0 < held.utilization < 1
 
     run(spark, "stream", "counters", data / "task_events.parquet", tmp_path / "stream")
     streamed = RunningCounters(spark, f"{tmp_path}/stream").read()
     assert rows_of(streamed) == rows_of(metrics.where("kind = 'counter'").select(streamed.columns))
 
+    run(spark, "audit-tables", tmp_path / "audit", data)
+    reconciled = named_queries()["load_count_reconciliation"](spark, data)
+    assert rows_of(reconciled.select("records_committed", "verdict")) == [(1234, "match")]
+    with pytest.raises(FileExistsError):
+        run(spark, "audit-tables", tmp_path / "audit", data)
+
 
 def test_a_preview_needs_no_write_path_and_can_be_audited(spark, tmp_path, capsys):
     (tmp_path / "in.txt").write_text("bob\nalice\n")
@@ -80,6 +88,7 @@ def test_several_loads_run_to_their_own_ends_and_can_be_reported_on_by_their_fil
     statuses, checks = (named_queries()[name](spark, data) for name in ("load_run_status", "job_settings_check"))
     assert rows_of(statuses.select("app_name", "status")) == [("gone", "failed"), ("good", "succeeded")]
     assert rows_of(checks.select("app_name", "verdict", "runs")) == [("gone", "ok", 1), ("good", "ok", 1)]
+    assert rows_of(named_queries()["load_count_reconciliation"](spark, data).select("verdict")) == [("match",)]
 
 
 def test_the_metrics_of_a_load_can_be_exported_as_a_plain_table(spark, tmp_path):

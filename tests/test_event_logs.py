@@ -114,16 +114,65 @@ def test_the_monitor_follows_files_that_come_out_of_order(spark, tmp_path):
     assert after_file(1, START, task_end("TaskKilled")) == [("a", "ended", 4500, 1, 1, 20, 0)]
 
 
-def test_executors_are_held_until_they_are_removed_or_the_log_ends(spark):
-    def executor(change, name, at):
-        return {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at}
+def test_the_monitor_waits_for_a_file_that_is_still_growing(spark, tmp_path):
+    def now():
+        monitor = ApplicationMonitor(spark, str(tmp_path / "job"))
+        monitor.catch_up(str(logs))
+        return rows_of(monitor.read().select("state", "successes")), rows_of(monitor.table.read().select("successes"))
 
-    def attempt(task_id, name, launch, finish):
-        info = {"Task ID": task_id, "Executor ID": name, "Launch Time": launch, "Finish Time": finish}
-        return {"Event": "SparkListenerTaskEnd", "Task Info": info}
+    logs, success = tmp_path / "logs", task_end("Success")
+    marker = logs / "eventlog_v2_a" / "appstatus_a.inprogress"
+    write_log(logs, "a", 9, START, success)
+    marker.touch()
+    assert now() == ([("running", 1)], [])
+    write_log(logs, "a", 9, START, *[success] * 4)
+    write_log(logs, "a", 10, success)
+    assert now() == ([("running", 5)], [(4,)])
+    write_log(logs, "a", 10, *[success] * 6, END)
+    marker.rename(marker.with_suffix(""))
+    assert now() == now() == ([("ended", 10)], [(10,)])
 
-    events = [ENVIRONMENT | {"Spark Properties": {"spark.executor.cores": "2"}}, END]
-    events += [executor("Added", "1", 1500)] * 2 + [executor("Added", "2", 2000), executor("Removed", "2", 3000)]
-    events += [attempt(0, "1", 2000, 4000)] * 2 + [attempt(1, "1", 2000, 2500), attempt(2, "never added", 0, 900)]
+
+def test_the_monitor_counts_a_file_that_was_empty_when_it_appeared(spark, tmp_path):
+    monitor, folder = ApplicationMonitor(spark, str(tmp_path / "job")), tmp_path / "logs" / "eventlog_v2_a"
+    folder.mkdir(parents=True)
+    for name in ("events_1_a", "appstatus_a.inprogress"):
+        (folder / name).touch()
+    monitor.catch_up(str(folder.parent))
+    write_log(folder.parent, "a", 1, task_end("Success"), END)
+    (folder / "appstatus_a.inprogress").rename(folder / "appstatus_a")
+    monitor.catch_up(str(folder.parent))
+    assert rows_of(monitor.read().select("state", "successes")) == [("ended", 1)]
+
+
+def executor(change, name, at, cores=None):
+    return {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at, "Executor Info": {"Total Cores": cores}}
+
+
+def attempt(task_id, name, launch, finish):
+    info = {"Task ID": task_id, "Executor ID": name, "Launch Time": launch, "Finish Time": finish}
+    return {"Event": "SparkListenerTaskEnd", "Task Info": info}
+
+
+def utilization_of(spark, events):
     lines = table(spark, "event_log_lines", [("eventlog_v2_a/events_1_a", 1, json.dumps(event)) for event in events])
-    assert rows_of(executor_utilization(lines)) == [("a", 2, 1, 2, 10_000, 2500, 0.25)]
+    return rows_of(executor_utilization(lines))
+
+
+def test_executors_are_held_until_they_are_removed_or_the_log_ends(spark):
+    events = [ENVIRONMENT | {"Spark Properties": {"spark.executor.cores": "2"}}, END]
+    events += [executor("Added", "1", 1500)] * 2 + [executor("Added", "2", 2000)]
+    events += [executor("Removed", "2", 3000), executor("Removed", "2", 3500)]
+    events += [attempt(0, "1", 2000, 4000)] * 2 + [attempt(1, "1", 2000, 2500)]
+    assert utilization_of(spark, events) == [("a", 2, 1, 4, 10_000, 2500, False, 0.25)]
+
+
+def test_each_executor_counts_with_its_own_cores_and_each_attempt_with_those_it_takes(spark):
+    events = [ENVIRONMENT | {"Spark Properties": {"spark.task.cpus": "4"}}, END, attempt(0, "2", 4500, 5350)]
+    events += [executor("Added", "1", 4500, cores=1), executor("Added", "2", 4500, cores=16)]
+    assert utilization_of(spark, events) == [("a", 2, 1, 17, 17_000, 3400, False, 0.2)]
+
+
+def test_attempts_count_even_if_their_executor_was_never_logged(spark):
+    events = [END, attempt(0, "never added", 3500, 4400), attempt(1, None, 0, 100)]
+    assert utilization_of(spark, events) == [("a", 1, 0, 1, 2000, 1000, True, 0.5)]
