@@ -5,6 +5,7 @@ What it takes to write a load is importable from here. Metrics, reports and stre
 
 from loadtally.ingest.audit import AuditTrail
 from loadtally.ingest.deliveries import DailyDeliveries
+from loadtally.ingest.evolving import EvolvingTable
 from loadtally.ingest.history import record_history
 from loadtally.ingest.job import configured_load
 from loadtally.ingest.json_feed import JsonField, JsonLanding
@@ -27,6 +28,7 @@ __all__ = [
     "BatchTable",
     "ConsoleSink",
     "DailyDeliveries",
+    "EvolvingTable",
     "GatedSink",
     "Hooks",
     "JsonField",

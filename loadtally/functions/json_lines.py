@@ -76,6 +76,12 @@ def as_text(value: Column) -> Column:
     return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
 
 
+def as_json(value: Column) -> Column:
+    """An object or an array, as JSON text."""
+    unmarked = F.regexp_replace(value, f'"{_STRING_MARK}{_STRING_LITERAL[1:]}', '"$1')
+    return F.when(value.startswith("{") | value.startswith("["), unmarked)
+
+
 def as_date(value: Column) -> Column:
     """A string of the form yyyy-MM-dd that names a real day."""
     return F.when(value.rlike(_CALENDAR_DAY), as_text(value).try_cast("date"))

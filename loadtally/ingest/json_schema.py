@@ -86,22 +86,22 @@ def query_json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, "feed_lines"))
 
 
-_FIELD_KINDS_SQL = f"""(
-    SELECT DISTINCT ON (line_id, entry.key) file_name, entry.key AS field,
+FIELD_KINDS_SQL = f"""(
+    SELECT DISTINCT ON (line_id, entry.key) file_name, entry.key AS field, entry.value,
         CASE WHEN entry.type IN ('BIGINT', 'UBIGINT') AND try_cast(entry.value::VARCHAR AS BIGINT) IS NOT NULL
              THEN 'bigint'
              WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'double'
              WHEN entry.type = 'OBJECT' THEN 'struct'
              WHEN entry.type = 'VARCHAR' THEN 'string'
              WHEN entry.type <> 'NULL' THEN lower(entry.type) END AS kind
-    FROM {FEED_OBJECTS_SQL}, json_each(doc) AS entry)"""
+    FROM {FEED_OBJECTS_SQL}, json_each(doc) AS entry ORDER BY entry.id)"""
 
 INFERRED_FIELDS_SQL = f"""
 SELECT field,
        CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
             WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type,
        count(*) AS lines_present, count(*) - count(kind) AS lines_null, min(file_name) AS first_file
-FROM {_FIELD_KINDS_SQL} GROUP BY field
+FROM {FIELD_KINDS_SQL} GROUP BY field
 """
 
 SCHEMA_DRIFT_SQL = rf"""
@@ -109,7 +109,7 @@ WITH daily AS (
     SELECT day, field, first(kind ORDER BY n DESC, kind) AS data_type
     FROM (SELECT try_cast(regexp_extract('/' || file_name, '/(\d\d\d\d-\d\d-\d\d)/', 1) AS DATE) AS day,
                  field, kind, count(*) AS n
-          FROM {_FIELD_KINDS_SQL} GROUP BY ALL)
+          FROM {FIELD_KINDS_SQL} GROUP BY ALL)
     WHERE day IS NOT NULL AND kind IS NOT NULL GROUP BY ALL
 ), grid AS (SELECT field, unnest((SELECT list(DISTINCT day) FROM daily)) AS day FROM daily GROUP BY field)
 SELECT day, field,

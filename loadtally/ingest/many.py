@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadtally.ingest.audit import AuditTrail
 from loadtally.ingest.load import LOGGING_HOOKS, Load, LoadReport, run_all
-from loadtally.sources.readers import PathSource, Reader, literal_rows
-from loadtally.sources.tables import table_path
-from loadtally.sources.workspace import fresh_folder, holds_data
+from loadtally.sources.readers import Reader, literal_rows
+from loadtally.sources.workspace import holds_data
 from loadtally.sources.writers import PathSink
 
 SUMMARY_SCHEMA = "source_name string, status string, records_observed bigint, records_landed bigint, column_count int"
 
-# No table is named "absent". Its run shows how a source that cannot be read is reported.
-SOURCE_NAMES = ("nation", "customer", "absent", "orders", "lineitem", "documents", "embeddings")
-
 
 def load_tables(
     spark: SparkSession, sources: Mapping[str, Reader], output_dir: str, audit: AuditTrail
@@ -37,20 +33,3 @@ def landing_summary(spark: SparkSession, reports: Mapping[str, LoadReport], outp
             records, columns = landed.count(), len(landed.columns)
         lines.append((name, report.status, report.records, records, columns))
     return literal_rows(spark, lines, SUMMARY_SCHEMA)
-
-
-def query_ingest_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every table of `SOURCE_NAMES` that can be read, and return the `landing_summary` of them all."""
-    sources = {name: PathSource(table_path(data_dir, name)) for name in SOURCE_NAMES}
-    output_dir, audit = fresh_folder(spark, "tables"), AuditTrail(spark, fresh_folder(spark, "audit"))
-    return landing_summary(spark, load_tables(spark, sources, output_dir, audit), output_dir)
-
-
-TABLE_COUNTS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS source_name, 'success' AS status, count(*) AS records_observed,
-               count(*) AS records_landed, (SELECT count(*) FROM (DESCRIBE {name}))::INT AS column_count
-        FROM {name}"""
-    if name != "absent"
-    else "SELECT 'absent', 'error', NULL, 0, NULL"
-    for name in SOURCE_NAMES
-)

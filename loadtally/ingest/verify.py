@@ -73,6 +73,20 @@ def query_ingest_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_load(spark, source, sink).summary()
 
 
+def query_stored_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that ``feed_copy``, which earlier loads left behind, has lost, doubled or changed."""
+    source, copy = (table_path(data_dir, name) for name in ("feed_records", "feed_copy"))
+    return verify_load(spark, PathSource(source), PathSink(copy)).summary()
+
+
+COPY_DIFFERENCES_SQL = """
+WITH source AS (SELECT * REPLACE (list_sort(map_entries(attrs)) AS attrs) FROM feed_records),
+landed AS (SELECT * REPLACE (list_sort(map_entries(attrs)) AS attrs) FROM feed_copy)
+SELECT (SELECT count(*) FROM source) AS source_rows, (SELECT count(*) FROM landed) AS landed_rows,
+       (SELECT count(*) FROM (FROM source EXCEPT ALL FROM landed)) AS missing_rows,
+       (SELECT count(*) FROM (FROM landed EXCEPT ALL FROM source)) AS extra_rows
+"""
+
 FAITHFUL_COPY_SQL = """
 SELECT count(*) AS source_rows, count(*) AS landed_rows, 0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows
 FROM feed_records

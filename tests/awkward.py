@@ -61,6 +61,11 @@ def _tables(pick: random.Random) -> dict[str, pa.Table]:
         return table([{key: number, text: pick.choice(TEXTS)} for number in range(25)])
 
     small = pa.int32()
+    feed_types = {
+        "amount": pa.decimal128(18, 2),
+        "attrs": pa.map_(pa.string(), pa.string()),
+        "point": pa.struct({"x": small, "y": small}),
+    }
     return {
         "task_events": table(_task_events(pick), copies=True, task_index=small, attempt=small),
         "app_runs": table(_app_runs(pick)),
@@ -70,16 +75,12 @@ def _tables(pick: random.Random) -> dict[str, pa.Table]:
         "metric_updates": table(_metric_updates(pick), copies=True),
         "name_lines": table([{"line_id": number - 5, "value": pick.choice(TEXTS)} for number in range(60)]),
         "feed_lines": table(_feed_lines(pick)),
-        "feed_records": table(
-            _feed_records(pick),
-            copies=True,
-            amount=pa.decimal128(18, 2),
-            attrs=pa.map_(pa.string(), pa.string()),
-            point=pa.struct({"x": small, "y": small}),
-        ),
+        "feed_records": table(feed := _feed_records(pick), copies=True, **feed_types),
         "nation": payload("n_nationkey", "n_name"),
         "customer": payload("c_custkey", "c_name"),
         **{name: payload("key", "text") for name in ("orders", "lineitem", "events", "documents", "embeddings")},
+        "feed_copy": table(feed[20:] + _feed_records(pick)[:10], copies=True, **feed_types),
+        "executor_log_lines": table(_event_log_lines(pick)),
     }
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from loadtally.eventlog import health, metrics_job, parse, root_causes, utilization
-from loadtally.ingest import convert, history, job, json_feed, json_schema, many, quality, verify
+from loadtally.ingest import convert, evolving, history, job, json_feed, json_schema, quality, verify
 from loadtally.metrics import breakdowns, counters, daily_totals, event_views, export, families, series
 from loadtally.models import job_runtime
 from loadtally.plans import dependencies, freshness, settings
@@ -20,11 +20,12 @@ STATED_IN_SQL = {
     job.query_path_sink: job.CUSTOMERS_LANDED_SQL,
     job.query_strings_to_rows: job.NAME_ROWS_SQL,
     job.query_console_sink: job.PREVIEW_SQL,
-    many.query_ingest_many_tables: many.TABLE_COUNTS_SQL,
     convert.query_ingest_parquet: convert.FEED_UNCHANGED_SQL,
     convert.query_ingest_avro: convert.FEED_UNCHANGED_SQL,
     convert.query_ingest_json: convert.FEED_UNCHANGED_SQL,
     verify.query_ingest_verified: verify.FAITHFUL_COPY_SQL,
+    verify.query_stored_copy_check: verify.COPY_DIFFERENCES_SQL,
+    evolving.query_ingest_schema_evolution: evolving.EVOLVED_COLUMNS_SQL,
     quality.query_ingest_quality_gate: quality.FEED_FINDINGS_SQL,
     history.query_record_history: history.RECORD_HISTORY_SQL,
     json_feed.query_ingest_json_quarantine: json_feed.LINE_STATUS_SQL,
@@ -35,6 +36,7 @@ STATED_IN_SQL = {
     metrics_job.query_event_log_message_counters: metrics_job.LOG_MESSAGE_COUNTERS_SQL,
     health.query_event_log_health: health.LOG_HEALTH_SQL,
     utilization.query_executor_utilization: utilization.UTILIZATION_SQL,
+    utilization.query_dynamic_executor_utilization: utilization.DYNAMIC_UTILIZATION_SQL,
     root_causes.query_root_causes: root_causes.ROOT_CAUSES_SQL,
     counters.query_metric_counters: counters.COUNTERS_SQL,
     counters.query_metric_sink: counters.INCREMENTS_SQL,
