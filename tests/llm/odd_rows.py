@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " ".join(f"word{number % 9973}" for number in range(120_000)),
 ]
 
-ODD_VECTORS = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [1.0, float("nan"), 0.0, 0.0], [float("-inf"), 1.0, 0.0, 0.0]]
+ODD_VECTORS = [None, [], [0.0] * 4, *([1.0, odd, 0.0, 0.0] for odd in (None, float("nan"), float("-inf")))]
 
 # Names that operators use inside or return.
 CLASHING = """score predicted lang_pred guess ballot target node copies fingerprint shingles n_shingles component_id
@@ -61,6 +61,6 @@ def link_groups(ids: list[int], linked) -> list[tuple[int, int, int]]:
     """(id, links, smallest reachable id) per row, where ``linked`` tells of two row numbers whether they link."""
     partners = [[other for other in range(len(ids)) if other != row and linked(row, other)] for row in range(len(ids))]
     smallest = list(ids)
-    while (lower := [min(smallest[other] for other in [row, *others]) for row, others in enumerate(partners)]) != smallest:
+    while (lower := [min(smallest[n] for n in [row, *others]) for row, others in enumerate(partners)]) != smallest:
         smallest = lower
     return sorted(zip(ids, map(len, partners), smallest))

@@ -14,7 +14,8 @@ def test_every_link_is_found_and_counted_once(spark, as_if_huge, block_rows):
     random = np.random.default_rng(block_rows)
     centres = random.standard_normal((4, 16))
     vectors = (centres[random.integers(4, size=160)] + 0.3 * random.standard_normal((160, 16))).tolist()
-    vectors += [vectors[0]] * 20 + [[1e200, 1e199, 0.0, 0.0], [1e-200, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0], *ODD_VECTORS * 2]
+    vectors += [vectors[0]] * 20 + ODD_VECTORS * 2
+    vectors += [[1e200, 1e199, 0.0, 0.0], [1e-200, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
     rows = [*zip(random.permutation(len(vectors)).tolist(), vectors)]
     rows.append(rows[1])
 
@@ -25,7 +26,8 @@ def test_every_link_is_found_and_counted_once(spark, as_if_huge, block_rows):
 
 
 def test_pairs_closer_to_the_threshold_than_int8_can_tell_are_decided_exactly(spark):
-    rows = [(0, [1.0, 0.0]), *((n, [c, side * (1 - c * c) ** 0.5]) for n, side, c in [(1, 1, 0.9 + 1e-12), (2, -1, 0.9 - 1e-12)])]
+    angles = [0, np.arccos(0.9 + 1e-12), -np.arccos(0.9 - 1e-12)]
+    rows = [(number, [np.cos(angle), np.sin(angle)]) for number, angle in enumerate(angles)]
     found = embedding_duplicates(embeddings(spark, rows)).orderBy("vec_id")
     assert [row.component_id for row in found.collect()] == [0, 0, 2]
 

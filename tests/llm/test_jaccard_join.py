@@ -32,12 +32,15 @@ def edited_copies(seed):
         words = passage * (family % 2) + [f"w{pick.randrange(300)}" for _ in range(pick.choice([2, 8, 33, 130]))]
         for _ in range(pick.choice([1, 3, 30])):
             at = pick.randrange(len(words))
-            words = words[:at] + [f"E{pick.randrange(9)}"] * pick.randint(0, 2) + words[at + pick.randint(0, 1) :] or ["w"]
+            inserted = [f"E{pick.randrange(9)}"] * pick.randint(0, 2)
+            words = words[:at] + inserted + words[at + pick.randint(0, 1) :] or ["w"]
             texts.append(" ".join(words))
     return pick.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("words", "percent", "block_shingles"), [(4, 85, 1 << 19), (5, 80, 400), (1, 40, 200), (2, 100, 50)])
+@pytest.mark.parametrize(
+    ("words", "percent", "block_shingles"), [(4, 85, 1 << 19), (5, 80, 400), (1, 40, 200), (2, 100, 50)]
+)
 def test_every_link_is_found_and_counted_once(spark, as_if_huge, words, percent, block_shingles):
     rows = list(enumerate([*edited_copies(words), *ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more", "one two THREE"]))
     rows.append(rows[0])
@@ -48,7 +51,8 @@ def test_every_link_is_found_and_counted_once(spark, as_if_huge, words, percent,
         return common > 0 and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
 
     found = jaccard_join(documents(spark, [*rows, (None, "one")]), Similarity(words, percent), block_shingles).collect()
-    assert sorted((row.doc_id, row.n_links, row.component_id) for row in found) == link_groups([row[0] for row in rows], linked)
+    expected = link_groups([number for number, _ in rows], linked)
+    assert sorted((row.doc_id, row.n_links, row.component_id) for row in found) == expected
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in found)
 
 
@@ -81,7 +85,8 @@ def test_the_trees_prune_most_pairs_above_the_leaves(monkeypatch):
 
     monkeypatch.setattr(signature_tree, "may_link", counting)
     rows, no_marks = np.arange(len(sets)), pa.array([[]] * len(sets), pa.list_(pa.int64()))
-    pairs = [pair for batch in signature_tree.similar_pairs(pa.array(sets), no_marks, rows, rows, 85) for pair in zip(*batch)]
+    batches = signature_tree.similar_pairs(pa.array(sets), no_marks, rows, rows, 85)
+    pairs = [pair for batch in batches for pair in zip(*batch)]
     assert len(set(map(frozenset, pairs))) == len(pairs) == 64 * 28 and all((a - b) % 64 == 0 for a, b in pairs)
     assert sum(compared) < 512 * 511 / 2 / 10
 

@@ -38,7 +38,8 @@ def test_the_kernel_is_the_share_of_common_n_grams():
 
 def test_new_texts_are_told_apart_and_a_long_one_counts_whole(spark, model):
     pick = random.Random(1)
-    texts = [prose(pick, syllables, 8) for syllables in SYLLABLES.values()] + ["1 " * 200_000 + prose(pick, SYLLABLES["bb"], 50)]
+    texts = [prose(pick, syllables, 8) for syllables in SYLLABLES.values()]
+    texts.append("1 " * 200_000 + prose(pick, SYLLABLES["bb"], 50))
     found = identify_languages(documents(spark, texts), model).orderBy("doc_id")
     assert model.languages == ["aa", "bb", "cc"]
     assert [row.lang_pred for row in found.collect()] == ["aa", "bb", "cc", "bb"]

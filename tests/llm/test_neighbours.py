@@ -14,11 +14,12 @@ from tests.llm.odd_rows import ODD_VECTORS, cosine, embeddings
 
 def brute_force(vectors, query, k=5):
     scores = {other: cosine(vectors[query], vector) for other, vector in vectors.items() if other != query}
-    return sorted((other for other in scores if scores[other] is not None), key=lambda other: (-round(scores[other], 12), other))[:k]
+    ranked = sorted((-round(score, 12), other) for other, score in scores.items() if score is not None)
+    return [other for _, other in ranked[:k]]
 
 
 def recall_of(found, vectors, queries):
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12) for row in found)
+    assert all(abs(row.score - cosine(vectors[row.query_id], vectors[row.vec_id])) < 1e-12 for row in found)
     assert sorted((row.query_id, row.rank) for row in found) == sorted(product(queries, range(1, 6)))
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     true = {(query, other) for query in queries for other in brute_force(vectors, query)}

@@ -36,7 +36,8 @@ def test_each_stage_takes_out_what_is_its_to_take(spark, sample_dir, tmp_path):
     last = docs.where("doc_id >= 1000000").first()
     assert "someone@" not in last.text and last.n_chars == len(last.text)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)
-    ids = np.frombuffer(b"".join(row.ids for row in pieces.where(F.col("doc_id") == last.doc_id).orderBy("piece").collect()), "<u2")
+    own = pieces.where(F.col("doc_id") == last.doc_id).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(row.ids for row in own), "<u2")
     assert Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).decode(ids[:-1].tolist()) == last.text
     assert pieces.where("piece = 0").count() == count
 

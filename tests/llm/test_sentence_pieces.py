@@ -80,10 +80,11 @@ def test_odd_rows_survive_the_round_trip(spark, bpe):
 
 
 def test_broken_ids_decode_to_placeholders(spark, bpe):
-    broken = literal_rows(spark, [(0, None), (1, [1, 2]), (2, [None, 10**6]), (3, [258])], "doc_id bigint, ids array<int>")
+    broken = literal_rows(spark, list(enumerate([None, [1, 2], [None, 10**6], [258]])), "doc_id bigint, ids array<int>")
     assert [row.text for row in decode_pieces(broken, bpe[0]).orderBy("doc_id").collect()] == ["", "", " ⁇  ⁇ ", "�"]
 
 
 def test_the_sample_has_the_librarys_ids(spark, sample_dir, bpe):
-    rows = query_sentence_pieces(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id", "full").collect()
+    docs = read_table(spark, sample_dir, "documents")
+    rows = query_sentence_pieces(spark, sample_dir).join(docs, "doc_id", "full").collect()
     assert all(row.round_trip and row.ids == bpe[1].encode(row.text) for row in rows)

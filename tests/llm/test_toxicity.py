@@ -18,12 +18,12 @@ from tests.llm.odd_rows import ODD_TEXTS, documents, prose
 def corpus(abuse):
     """300 texts, of which every fifth has three words of ``abuse``."""
     pick = random.Random(0)
-    return [" ".join([prose(pick, "ka ta ri mo", 30), *pick.sample(abuse, 3 * (number % 5 == 0))]) for number in range(300)]
+    return [" ".join([prose(pick, "ka ta ri mo", 30), *pick.sample(abuse, 3 * (n % 5 == 0))]) for n in range(300)]
 
 
 def test_terms_count_different_words_whatever_their_case_and_punctuation():
     found = count_terms(pa.array(["“Fools!” fool,FOOL no", "", "été"]))
-    assert {(row, found.vocabulary[term].as_py()): count for row, term, count in zip(found.rows, found.terms, found.counts)} == {
+    assert dict(zip(zip(found.rows, found.vocabulary.take(found.terms).to_pylist()), found.counts)) == {
         (0, "fools"): 1, (0, "fool"): 1, (0, "no"): 1, (0, "fool*"): 2, (0, "fools*"): 1, (2, "été"): 1,
     }
 

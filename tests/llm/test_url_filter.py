@@ -17,6 +17,7 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.llm.odd_rows import with_clashing_columns
 
 EDGES = "src string, dst string, weight double"
+SEEDS = "host string, trust double, distrust double"
 
 
 def pages(spark, rows):
@@ -37,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark, as_if_huge):
         f"http://{'a.' * 5000}com/fr/": ("a." * 5000 + "com", "/fr/", "com/fr/", "allow"),
         **dict.fromkeys(["example.org/es/", "", None], ("", "", None, "allow")),
     }
-    rules = [*EXAMPLE_RULES, ("tie.test", "/", "allow"), ("TIE.test", "/", "block"), (None, "", "block"), ("com", "", None)]
+    rules = [*EXAMPLE_RULES, ("tie.test", "/", "allow"), ("TIE.test", "/", "block")]
+    rules += [(None, "", "block"), ("com", "", None)]
     table = pages(spark, [(url, None) for url in expected])
     judged = judge_urls(table.union(table), rule_table(spark, rules)).orderBy("page_id").collect()
     assert [row[1:5] for row in judged] == [verdict for verdict in expected.values() for _ in range(2)]
@@ -46,11 +48,12 @@ def test_the_longest_fitting_rule_decides(spark, as_if_huge):
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = """<A class="x" HREF = 'HTTPS://B.test/x'><a href=//c.test?q><a href="/local"><a href="http://a.test">
         <img src="http://d.test"><a data-href="http://e.test"><a href="http://b.test">""" + "<p>text</p>" * 50_000
-    assert rows_of(host_links(pages(spark, [("http://a.test", html), (None, html)]))) == [("a.test", "b.test"), ("a.test", "c.test")]
+    links = host_links(pages(spark, [("http://a.test", html), (None, html)]))
+    assert rows_of(links) == [("a.test", "b.test"), ("a.test", "c.test")]
 
 
 def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
-    links = {"bad": "victim", "victim": "", "shill": "bad", "fan": "shill", "good": "press", "press": "bad", "alone": ""}
+    links = dict(bad="victim", victim="", shill="bad", fan="shill", good="press", press="bad", alone="")
     table = pages(spark, [(f"http://{host}/", f'<a href="http://{target}">') for host, target in links.items()])
     judged = judge_urls(table, rule_table(spark, [("bad", "/", "block"), ("good", "/", "allow")]))
     assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"bad", "shill", "fan"}
@@ -58,7 +61,8 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
 
 def test_a_domain_with_many_blocked_subdomains_is_blocked_too(spark):
     blocked = ["a.farm.test", "b.farm.test", "c.farm.test", "10.1.1.1"]
-    table = pages(spark, [(f"http://{host}/", None) for host in [*blocked, "farm.test", "d.farm.test", "other.test", "11.1.1.1"]])
+    hosts = [*blocked, "farm.test", "d.farm.test", "other.test", "11.1.1.1"]
+    table = pages(spark, [(f"http://{host}/", None) for host in hosts])
     judged = judge_urls(table, rule_table(spark, [(host, "/", "block") for host in blocked])).where("rule IS NULL")
     assert {row.host: (row.verdict, row.distrust > 0) for row in judged.collect()} == {
         "farm.test": ("block", True),
@@ -72,7 +76,7 @@ def test_scores_are_those_of_personalised_pagerank(spark):
     random = np.random.default_rng(0)
     edges, seeds = (random.random((30, 30)) < 0.1) & ~np.eye(30, dtype=bool), random.random((30, 2)).round()
     links = literal_rows(spark, [(*pair, 1.0) for pair in np.argwhere(edges).astype(str)], EDGES)
-    sown = literal_rows(spark, [(str(n), *pair) for n, pair in enumerate(seeds)], "host string, trust double, distrust double")
+    sown = literal_rows(spark, [(str(n), *pair) for n, pair in enumerate(seeds)], SEEDS)
     found = np.zeros((30, 2))
     for host, *scores in propagate(links, sown, damping=0.5, tolerance=1e-3).collect():
         found[int(host)] = scores
@@ -88,4 +92,5 @@ def test_no_pages_and_no_rules_are_fine(spark):
 
 
 def test_the_rules_of_the_sample_match_sql(spark, sample_dir):
-    assert_matches_sql(query_url_filter(spark, sample_dir).select("page_id", "host", "path", "rule"), sample_dir, URL_RULES_SQL)
+    ruled = query_url_filter(spark, sample_dir).select("page_id", "host", "path", "rule")
+    assert_matches_sql(ruled, sample_dir, URL_RULES_SQL)
