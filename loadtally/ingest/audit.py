@@ -24,7 +24,7 @@ def new_run_id(job: str) -> str:
 
 @dataclass(frozen=True)
 class AuditEvent:
-    """A row of ``audit_events``. ``app_id`` names the run, and ``seq`` orders its events. An error has its ``trace``."""
+    """A row of ``audit_events``, with an error's ``trace``. ``app_id`` names the run, and ``seq`` orders its events."""
 
     app_id: str
     seq: int

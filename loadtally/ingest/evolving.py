@@ -42,8 +42,11 @@ class EvolvingTable:
         self.table = BatchTable(spark, path, "delivery string, bad_line string", more_columns=True)
 
     def load(self, delivery: str, lines: DataFrame) -> LoadReport:
-        """Add the ``line`` column as one delivery, unless it is in already. The report counts ``quarantined`` lines too."""
-        parsed, fields = with_json_fields(lines.select(F.coalesce("line", F.lit("")).alias("line")), "line", "fields"), F.col("fields")
+        """Add the column ``line`` as one delivery, unless that is in already.
+
+        The report's ``records`` are all lines, and its measure ``quarantined`` those that were set aside.
+        """
+        parsed, fields = with_json_fields(lines.select("line").fillna(""), "line", "fields"), F.col("fields")
         found = parsed.withColumn("name", field_names(fields))
         kind = F.coalesce(value_kind(field_value(fields, F.col("name"))), F.lit("null"))
         columns = found.select(json_lines.as_text(F.col("name")), kind).distinct().limit(MAX_COLUMNS + 1).collect()
@@ -53,7 +56,7 @@ class EvolvingTable:
         rows = parsed.select(
             F.lit(delivery).alias("delivery"),
             F.when(fields.isNull(), F.col("line")).alias("bad_line"),
-            *(_of_kind(field_value(fields, field), kind).alias(_stored_name(field, kind)) for field, kind in sorted(columns)),
+            *(_stored_value(fields, field, kind) for field, kind in sorted(columns)),
         )
         measures = {"quarantined": F.count("bad_line")}
         # The prefix keeps any delivery's name apart from the table's own batch names.
@@ -65,7 +68,7 @@ class EvolvingTable:
         return {field: _widest(kinds) for field, kinds in _kinds_in(self.table.read()).items()}
 
     def read(self) -> DataFrame:
-        """``_delivery`` and a column per field. Arrays and structs are variants; in a string, other kinds are JSON text.
+        """``_delivery`` and a column per field. Arrays and structs are variants. In a string, other kinds are JSON.
 
         To select fields that differ only in case, set ``spark.sql.caseSensitive``.
         """
@@ -109,8 +112,11 @@ def _widest(kinds: set[str]) -> str:
     return min(kinds) if len(kinds) == 1 else "double" if kinds == {"bigint", "double"} else "string"
 
 
-def _of_kind(value: Column, kind: str) -> Column:
-    return F.when(value_kind(value) == kind, _READERS[kind](value)) if kind in _READERS else F.lit(None).cast("boolean")
+def _stored_value(fields: Column, field: str, kind: str) -> Column:
+    """The field where its value is of this kind. The column for nulls only records that the field exists."""
+    value = field_value(fields, field)
+    typed = _READERS[kind](value) if kind in _READERS else F.lit(False)
+    return F.when(value_kind(value) == kind, typed).alias(_stored_name(field, kind))
 
 
 def _merged(field: str, kinds: set[str]) -> Column:
@@ -119,7 +125,8 @@ def _merged(field: str, kinds: set[str]) -> Column:
         # A variant cannot hold an object that names a field twice, so such a value stays text.
         text = F.col(_stored_name(field, data_type))
         return F.coalesce(F.try_parse_json(text), text.cast("variant"))
-    return F.coalesce(*(F.col(_stored_name(field, kind)).cast(data_type) for kind in sorted(kinds)), F.lit(None).cast(data_type))
+    values = [F.col(_stored_name(field, kind)) for kind in sorted(kinds)] or [F.lit(None)]
+    return F.coalesce(*(value.cast(data_type) for value in values))
 
 
 def query_ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +147,9 @@ WITH deliveries AS (
     SELECT regexp_extract(file_name, '(?s)^(.*)/', 1) AS delivery, field, count(kind) AS n,
            sum(try_cast(value::VARCHAR AS DOUBLE)) AS summed
     FROM {FIELD_KINDS_SQL} GROUP BY ALL
-), grid AS (SELECT field, data_type, unnest((SELECT list(delivery) FROM deliveries)) AS delivery FROM ({INFERRED_FIELDS_SQL}))
+), grid AS (
+    SELECT field, data_type, unnest((SELECT list(delivery) FROM deliveries)) AS delivery FROM ({INFERRED_FIELDS_SQL})
+)
 SELECT delivery, field, data_type, records, coalesce(n, 0) AS filled,
        if(data_type IN ('bigint', 'double'), summed, NULL) AS total
 FROM grid JOIN deliveries USING (delivery) LEFT JOIN cells USING (delivery, field)

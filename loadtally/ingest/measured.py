@@ -116,15 +116,16 @@ def _following(
             _publish(sink, app_id, next(numbers), COUNTER, increments(tagged_task_events(task_ends(lines))))
 
     with ThreadPoolExecutor(2) as background, TaskFeed(spark) as feed:
-        threads = [background.submit(_spool, feed, files, closing, every), background.submit(_consume, spark, files, hand_on)]
+        spooling = background.submit(_spool, feed, files, closing, every)
+        consuming = background.submit(_consume, spark, files, hand_on)
         began = time.monotonic()
 
         def finish() -> None:
             elapsed_ms = int((time.monotonic() - began) * 1000)
             feed.end()
             closing.set()
-            for thread in threads:
-                thread.result()
+            spooling.result()
+            consuming.result()
             if sink is not None:
                 _publish_elapsed(spark, sink, app_id, elapsed_ms)
 

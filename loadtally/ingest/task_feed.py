@@ -109,4 +109,5 @@ class TaskFeed:
         return java.beans.EventHandler.create(java.lang.Class.forName(interface), target, action, field, method)
 
     def _dropped_events(self) -> int:
-        return self._context.listenerBus().metrics().metricRegistry().counter("queue.shared.numDroppedEvents").getCount()
+        metrics = self._context.listenerBus().metrics().metricRegistry()
+        return metrics.counter("queue.shared.numDroppedEvents").getCount()

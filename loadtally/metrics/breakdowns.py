@@ -39,7 +39,8 @@ def io_volume_by_host(events: DataFrame) -> DataFrame:
     reported = valid_task_events(events).where(F.coalesce(*VOLUMES).isNotNull())
     by_host = reported.groupBy("app_id", host_tag().alias("host_tag")).agg(*volume_sums())
     # The window sees one row per host tag, however many attempts an application has.
-    return by_host.withColumn("read_share", F.try_divide("bytes_read", F.sum("bytes_read").over(Window.partitionBy("app_id"))))
+    app_bytes = F.sum("bytes_read").over(Window.partitionBy("app_id"))
+    return by_host.withColumn("read_share", F.try_divide("bytes_read", app_bytes))
 
 
 def exceptions_by_message(events: DataFrame) -> DataFrame:

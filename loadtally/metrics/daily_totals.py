@@ -48,7 +48,8 @@ class DailyHostTotals:
         offered = events.select(utc_day("received_ms").alias("received"), "event_id", *places, "reason", *VOLUMES)
         if days := self._days_that_differ(offered):
             in_question = F.col("received").isin(days)
-            self.journal.append(uuid.uuid4().hex, offered.where(in_question).exceptAll(self.journal.read().where(in_question)))
+            new = offered.where(in_question).exceptAll(self.journal.read().where(in_question))
+            self.journal.append(uuid.uuid4().hex, new)
         merged = set(self.table.batches())
         return sorted({day for entry in self.journal.batches() if entry not in merged for day in self._merge(entry)})
 

@@ -58,7 +58,8 @@ class MetricsRegistry:
 
 
 def _as_entries(updates: DataFrame) -> DataFrame:
-    return updates.selectExpr("app_id", "kind", "key", "value", "1L AS updates", "sent_ms AS last_sent_ms", "seq AS last_seq")
+    own = ["1L AS updates", "sent_ms AS last_sent_ms", "seq AS last_seq"]
+    return updates.selectExpr("app_id", "kind", "key", "value", *own)
 
 
 def _fold_entries(entries: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     passes, before, candidates = [], None, candidates.withColumn("was_open", F.lit(True))
     measures = F.array(F.count("src"), F.count_if(F.col("was_open") & ~between_nodes))
     while True:
-        longest = candidates.groupBy("dst", "src").agg(F.max(length).alias("length"), F.max("was_open").alias("was_open"))
+        longest = candidates.groupBy("dst", "src").agg(*(F.max(name).alias(name) for name in ("length", "was_open")))
         edges, (links, were_open) = checkpoint_and_measure(longest, measures)
         passes.append(edges.withColumn("pass", F.lit(len(passes))))
         if not links or were_open == before:
@@ -108,7 +108,8 @@ def longest_chains(edges: DataFrame) -> DataFrame:
         arriving = lookup(edges, ways_in.select("dst", predecessors.alias("rivals")), ["dst"]).where("rivals > 0")
         candidates = lookup(arriving, ways_in.withColumnRenamed("dst", "src"), ["src"]).select(F.inline(next_edges))
 
-    counted = reduce(DataFrame.union, passes).groupBy("dst", "pass").agg(F.count("src").alias("links"), F.max(length).alias("length"))
+    states = reduce(DataFrame.union, passes).groupBy("dst", "pass")
+    counted = states.agg(F.count("src").alias("links"), F.max(length).alias("length"))
     return counted.where("links = 0").select(F.col("dst").alias("node"), length.cast("bigint")).distinct()
 
 

@@ -92,7 +92,8 @@ def retry_effectiveness(events: DataFrame) -> DataFrame:
 
     # A task's timeline has every launch and every failure's end. Within a millisecond ends come first, except
     # that an attempt without any length ends right after its own launch.
-    moments = tried.selectExpr("*", "stack(2, false, launch_ms, true, end_ms) AS (ends, at_ms)").where("NOT (ends AND ok)")
+    moments = tried.selectExpr("*", "stack(2, false, launch_ms, true, end_ms) AS (ends, at_ms)")
+    moments = moments.where("NOT (ends AND ok)")
     ends, ok = F.col("ends"), F.col("ok")
     order = [F.col("at_ms"), F.col("at_ms") == F.col("launch_ms"), F.col("event_id"), ends]
     moments = with_previous(checkpoint(moments), TASK, order, "success_end_ms", F.when(ok, F.col("end_ms")))

@@ -55,7 +55,8 @@ def open_log_files(spark: SparkSession, log_dir: str) -> list[str]:
     still_open = []
     for folder in folders_holding(spark, log_dir, _RUNNING_MARKER):
         numbered = (re.fullmatch(r"events_(\d+)_.*", name) for name in names_in(spark, folder))
-        still_open += [f"{folder}/{last[0]}" for last in sorted(filter(None, numbered), key=lambda file: int(file[1]))[-1:]]
+        if by_number := {int(file[1]): file[0] for file in numbered if file}:
+            still_open.append(f"{folder}/{by_number[max(by_number)]}")
     return still_open
 
 

@@ -114,7 +114,8 @@ class BatchTable:
         return True
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.option("mergeSchema", True) if self.more_columns and commits else self.spark.read.schema(self.schema)
+        reader = self.spark.read
+        reader = reader.option("mergeSchema", True) if self.more_columns and commits else reader.schema(self.schema)
         return reader.parquet(*(commit.folder for commit in commits))
 
 

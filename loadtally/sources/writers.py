@@ -78,7 +78,8 @@ class PathSink:
             if isinstance(column.dataType, StringType) and column.name not in self.partition_by:
                 changed = formats.would_change(self.format, self._all_options(), named(column.name))
                 if changed is not None:
-                    rows = rows.where(F.assert_true(~changed, f"{self.format} cannot hold a value of {column.name}").isNull())
+                    refusal = f"{self.format} cannot hold a value of {column.name}"
+                    rows = rows.where(F.assert_true(~changed, refusal).isNull())
         return rows
 
 

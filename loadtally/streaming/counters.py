@@ -79,7 +79,7 @@ class ApplicationMonitor(StreamJob):
             so_far = read_log_files(self.spark, waiting, ignoreCorruptFiles="true")
             lines = _fold_applications(lines.union(_application_facts(so_far)))
         state = F.when(F.col("ended"), "ended").otherwise("running")
-        return lines.select("app_id", state.alias("state"), (F.col("end_ms") - F.col("start_ms")).alias("elapsed_ms"), *_COUNTS)
+        return lines.select("app_id", state.alias("state"), F.expr("end_ms - start_ms AS elapsed_ms"), *_COUNTS)
 
     def _decided(self, batch_id: int) -> list[Row]:
         """The files that one batch dealt with, no more than Spark's file source has just listed."""

@@ -28,7 +28,8 @@ def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use
     spark.range(0, 1234, 1, 2).write.parquet(f"{tmp_path}/in")
     (tmp_path / "job.properties").write_text(f"read.path={tmp_path}/in\nwrite.path=/overridden\n")
     options = f"--conf spark.ui.enabled=false --conf spark.eventLog.enabled=true --conf spark.eventLog.dir={logs}"
-    load = ["load", "--settings", tmp_path / "job.properties", f"write.path={tmp_path}/out", "--audit", tmp_path / "audit"]
+    load = ["load", "--settings", tmp_path / "job.properties", f"write.path={tmp_path}/out"]
+    load += ["--audit", tmp_path / "audit"]
     finished = subprocess.run(
         [sys.executable, "-m", "loadtally", *load],
         cwd=Path(loadtally.__file__).parent.parent,
@@ -42,9 +43,10 @@ def test_a_load_in_its_own_process_leaves_a_log_that_every_other_command_can_use
     run(spark, "log-metrics", logs, tmp_path / "metrics")
     metrics = read_log_metrics(spark, f"{tmp_path}/metrics")
     families = {row.key.partition(".")[0]: row.value for row in metrics.collect()}
-    # The application as a whole has also read an end mark and the load's task events, and stored those with two audit events.
+    # The application has also read an end mark and the load's task events, and stored those with two audit events.
     attempts = AuditTrail(spark, f"{tmp_path}/audit").task_events().count()
-    assert (families["Task_input_recordsRead"], families["Task_output_recordsWritten"]) == (1235 + attempts, 1236 + attempts)
+    assert families["Task_input_recordsRead"] == 1234 + attempts + 1
+    assert families["Task_output_recordsWritten"] == 1234 + attempts + 2
     assert families["applicationElapsedTimeInSecs"] > 0
 
     run(spark, "log-tables", logs, data)

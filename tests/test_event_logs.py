@@ -146,7 +146,8 @@ def test_the_monitor_counts_a_file_that_was_empty_when_it_appeared(spark, tmp_pa
 
 
 def executor(change, name, at, cores=None):
-    return {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at, "Executor Info": {"Total Cores": cores}}
+    event = {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at}
+    return event | {"Executor Info": {"Total Cores": cores}}
 
 
 def attempt(task_id, name, launch, finish):

@@ -145,14 +145,15 @@ def test_python_does_no_work_per_task_event(spark, monkeypatch):
         feed.end()
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         with monkeypatch.context() as patch:
-            patch.setattr(client, "send_command", lambda command, **more: calls.append(command[0]) or send(command, **more))
+            patch.setattr(client, "send_command", lambda text, **more: calls.append(text[0]) or send(text, **more))
             path = feed.spool()
         assert feed.finished and calls.count("c") < 100 and spark.read.text(path).count() == 1000
 
 
 def test_lost_events_raise_after_the_load_has_finished(spark, tmp_path):
     def lose_an_event(spark):
-        spark.sparkContext._jsc.sc().listenerBus().metrics().metricRegistry().getCounters()["queue.shared.numDroppedEvents"].inc()
+        metrics = spark.sparkContext._jsc.sc().listenerBus().metrics().metricRegistry()
+        metrics.getCounters()["queue.shared.numDroppedEvents"].inc()
 
     load = Load(lambda spark: spark.range(5), PathSink(f"{tmp_path}/out"), Hooks([lose_an_event]))
     with pytest.raises(BrokenFeed):
@@ -180,7 +181,8 @@ def test_a_failed_load_leaves_its_attempts_and_its_stack_trace(spark, tmp_path,
     with pytest.raises(OSError):
         run_measured(spark, Load(lambda spark: spark.range(0, 1, 1, 1), write_and_wrap, audit=trail))
     run = traced_runs(trail.read(), trail.task_events()).first()
-    assert run.tasks_threw and all(part in run.trace for part in ("write_and_wrap", "planted", "wrapped", "at org.apache"))
+    assert run.tasks_threw
+    assert all(part in run.trace for part in ("write_and_wrap", "planted", "wrapped", "at org.apache"))
     assert failed_load_causes(trail.read(), trail.task_events()).first().phase == "in_tasks"
     assert "write_and_wrap" in caplog.text
 

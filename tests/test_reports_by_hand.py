@@ -45,7 +45,8 @@ def test_a_failed_load_names_its_phase_and_its_commonest_failure(spark):
     endings = [("tasks", 2, "error", "aborted"), ("reader", 2, "error", "no path"), ("good", 2, "success", None)]
     endings += [("hook", 2, "success", None), ("hook", 3, "error", "no mail")]
     audit = table(spark, "audit_events", [dict(zip(("app_id", "seq", "event", "error"), row)) for row in endings])
-    failures = [thrown(message, app_id="tasks", host=host) for message, host in [("a.b", "w1"), ("a.b", "w2"), ("c", "w2")]]
+    places = [("a.b", "w1"), ("a.b", "w2"), ("c", "w2")]
+    failures = [thrown(message, app_id="tasks", host=host) for message, host in places]
     events = task_events(spark, [*failures, thrown("survived", app_id="good"), {"app_id": "hook"}])
     assert rows_of(failed_load_causes(audit, events.union(events))) == [
         ("hook", "after_write", "no mail", 0, None, 0, None, 0),

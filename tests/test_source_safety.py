@@ -22,10 +22,12 @@ def source(spark, tmp_path):
 
 @pytest.mark.parametrize("rebalance", ["true", "false"])
 @pytest.mark.parametrize(
-    "target", ["file:{}", "file://{}/", "{}/../other/../my data", "file:{}/..", "file:{}/day=1", "file:{}/new", "{}/../link/my data"]
+    "target",
+    ["file:{}", "file://{}/", "{}/../y/../my data", "file:{}/..", "file:{}/day=1", "file:{}/new", "{}/../link/my data"],
 )
 def test_no_spelling_of_the_source_can_be_overwritten(spark, source, target, rebalance):
-    settings = {"read.path": source, "write.path": target.format(source), "write.mode": "overwrite", "write.rebalance": rebalance}
+    settings = {"read.path": source, "write.path": target.format(source)}
+    settings |= {"write.mode": "overwrite", "write.rebalance": rebalance}
     with pytest.raises(ValueError, match="would delete"):
         configured_load(settings).run(spark)
 
@@ -42,7 +44,8 @@ def test_the_files_of_any_reader_are_protected(spark, source):
 @pytest.mark.parametrize("columns", [1, 2])
 def test_csv_keeps_line_breaks_quotes_empty_text_and_nulls(spark, tmp_path, columns):
     texts = ["﻿first", "a\r\nb", *TEXTS, '"', '\\"', "a,b", "#comment", "\n", "ends\\", None]
-    rows = LiteralSource([(text,) * columns for text in texts], ", ".join(f"c{n} string" for n in range(columns)))(spark)
+    schema = ", ".join(f"c{number} string" for number in range(columns))
+    rows = LiteralSource([(text,) * columns for text in texts], schema)(spark)
     sink = PathSink(str(tmp_path / "out"), "csv")
     sink(rows.coalesce(1))
     assert rows_of(sink.source(rows.schema)(spark)) == rows_of(rows)
@@ -51,7 +54,8 @@ def test_csv_keeps_line_breaks_quotes_empty_text_and_nulls(spark, tmp_path, colu
 def test_a_plain_source_reads_both_kinds_of_line_end(spark, tmp_path):
     PathSink(str(tmp_path), "csv", "append")(LiteralSource(["a\nb", "", None, "x"])(spark))
     (tmp_path / "foreign.csv").write_bytes(b'y\r\n"say ""z"""\r\n')
-    assert {row.name for row in PathSource(str(tmp_path), "csv", "name string")(spark).collect()} == {"a\nb", "", None, "x", "y", 'say "z"'}
+    rows = PathSource(str(tmp_path), "csv", "name string")(spark).collect()
+    assert {row.name for row in rows} == {"a\nb", "", None, "x", "y", 'say "z"'}
 
 
 @pytest.mark.parametrize(("file_format", "value"), [("csv", "\\N"), ("text", "a\nb"), ("text", None)])
