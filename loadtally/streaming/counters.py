@@ -33,6 +33,9 @@ class RunningCounters(RunningAggregate):
     def transform(self, stream: DataFrame) -> DataFrame:
         return metric_counters(stream)
 
+    def news(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.table.read_batches([str(batch_id)]).drop("batch_id")
+
 
 @dataclass
 class ApplicationMonitor(StreamJob):

@@ -38,14 +38,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = "1 minute", notify: Writer | None = None) -> StreamingQuery:
         """Process ``stream`` at intervals of ``every``; with None, until nothing is left.
 
-        ``notify`` is given the job's result after each batch. If it fails, the stream stops, and a restart
+        ``notify`` is given the `news` of each batch. If it fails, the stream stops, and a restart
         calls it again for that batch.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
             self.store(batch, batch_id)
             if notify is not None:
-                notify(self.read())
+                notify(self.news(batch, batch_id))
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
@@ -65,6 +65,10 @@ class StreamJob(ABC):
         """The streaming plan whose batches go to `store`."""
         return stream
 
+    def news(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What to tell after a stored batch. A monitor tells all that stands now; a growing table, what has changed."""
+        return self.read()
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date. A second call with the same id must change nothing."""

@@ -38,6 +38,9 @@ class StreamIngest(StreamJob):
         line = (batch_id, records, report.elapsed_ms, time.time_ns() // 1_000_000)
         self.audit.append(name, literal_rows(self.spark, [line], self.audit.schema))
 
+    def news(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -60,6 +63,9 @@ class TaskEventLanding(StreamJob):
         self.quarantine.append(str(batch_id), batch.where(F.col("reason").isNull()))
         self.table.add(valid_task_events(batch))
 
+    def news(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return valid_task_events(batch).distinct()
+
     def read(self) -> DataFrame:
         return self.table.read()
 

@@ -52,6 +52,14 @@ def test_a_running_query_picks_up_new_files_by_itself(spark, tmp_path):
     assert job.read().first().value == 2
 
 
+def test_a_notice_holds_only_the_counters_that_changed(spark, tmp_path):
+    job, inbox, sent = RunningCounters(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox", []
+    for events in ([{}, {"host": "w2"}], [{"host": "w2"}]):
+        task_events(spark, events).write.parquet(inbox, "append")
+        job.start(job.source(inbox), None, notify=lambda news: sent.append(rows_of(news))).awaitTermination()
+    assert len(sent[0]) == 2 and sent[1] == [("app", "TaskStatus_Success.w2", 2)]
+
+
 def test_late_successes_withdraw_an_alert(spark, tmp_path):
     job = FailureAlerts(spark, str(tmp_path))
     assert deliver(job, task_events(spark, [thrown("x")] * 3)) == [("w1", -300_000, 3, 3), ("w1", 0, 3, 3)]
