@@ -15,8 +15,8 @@ from math import inf
 _UNKNOWN_PENALTY = 10
 _REMEMBERED_PAIRS = 1 << 19
 
-# The best path to the end of a prefix: its score, its last piece, and all its ids.
-State = tuple[float, str, tuple[int, ...]]
+# The best path to the end of a prefix: its score, its last piece, and the ids of that piece.
+State = tuple[float, str, Sequence[int]]
 
 
 class PieceViterbi:
@@ -29,7 +29,7 @@ class PieceViterbi:
         self.endings = {piece[cut:]: None for piece in pieces for cut in range(len(piece))} | pieces
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, Sequence[int]]]:
         """Each word, in sorted order, with its ids."""
         advance = self._advance_merges if self.merges else self._advance_scores
         path: list[State] = [(0.0, "", ())]
@@ -44,7 +44,7 @@ class PieceViterbi:
             for end in range(shared + 1, len(word) + 1):
                 path.append(advance(word, end, path))
             previous = word
-            yield word, path[-1][2]
+            yield word, _trace_back(path)
 
     def _advance_scores(self, word: str, end: int, path: list[State]) -> State:
         best = (-inf, "", ()) if word[end - 1] in self.pieces else self._unknown(word[end - 1], path[-1])
@@ -54,7 +54,7 @@ class PieceViterbi:
             if entry is False:
                 break
             if entry and path[start][0] + entry[1] >= best[0]:
-                best = (path[start][0] + entry[1], piece, (*path[start][2], entry[0]))
+                best = (path[start][0] + entry[1], piece, entry[:1])
         return best
 
     def _advance_merges(self, word: str, end: int, path: list[State]) -> State:
@@ -64,15 +64,15 @@ class PieceViterbi:
             if entry is False:
                 break
             if entry:
-                _, before, ids = path[start]
+                before = path[start][1]
                 allowed = self.pairs.get((before, piece))
                 if allowed or allowed is None and self._may_follow(before, piece):
-                    return 0.0, piece, (*ids, entry[0])
+                    return 0.0, piece, entry[:1]
         return self._unknown(word[end - 1], path[-1])
 
     def _unknown(self, character: str, before: State) -> State:
         ids = [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
-        return before[0] + self.unknown_score, character, (*before[2], *ids)
+        return before[0] + self.unknown_score, character, ids
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both, best and then leftmost pair first, ends in just these two."""
@@ -90,3 +90,12 @@ class PieceViterbi:
             self.pairs.clear()
         allowed = self.pairs[before, piece] = parts == ([before, piece] if before else [piece])
         return allowed
+
+
+def _trace_back(path: list[State]) -> Sequence[int]:
+    backwards, end = [], len(path) - 1
+    while end:
+        _, piece, ids = path[end]
+        backwards += ids[::-1]
+        end -= len(piece)
+    return tuple(backwards[::-1])

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "12 345 !!!",
     "It's a café, naïve  but 　 fine.\n\n\n  Ünïcödé 😀😀 中文，文本。 é İ ΣΑΣ \x00 \x1c x",
     "a  <|endoftext|> b<|endoftext|>. c's   \n d",
-    "x" * 3000,
+    "x" * 300_000,
     " ".join(f"word{number % 9973}" for number in range(120_000)),
 ]
 
