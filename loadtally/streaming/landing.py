@@ -87,7 +87,8 @@ def query_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_stream_task_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay ``task_events`` through `TaskEventLanding` and list the events that landed."""
     job = TaskEventLanding(spark, fresh_folder(spark, "task-event-landing"))
-    landed = replay(job, read_table(spark, data_dir, "task_events"), "received_ms")
+    # Copies have the same times, so only their place in the files can bring them into different batches.
+    landed = replay(job, read_table(spark, data_dir, "task_events"), "_metadata.row_index")
     return landed.select("event_id", "app_id", "task_id", "reason", "finish_ms")
 
 
