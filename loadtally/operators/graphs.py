@@ -16,6 +16,7 @@ from loadtally.sources.workspace import checkpoint_and_measure
 
 # Shortcuts never give a node more edges than the square of this, unless it had more to begin with.
 _NARROW = 8
+_RELATIVES = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -116,16 +117,16 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 def cycle_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges that lie on a cycle.
 
-    Every node gets the least-ranked node that reaches it and the least-ranked node that it reaches.
-    The ends of an edge on a cycle agree in both, so other edges are dropped. Where the two labels are
-    the same node, the edge is on a cycle through it. What is still undecided goes again.
+    Every node gets the few least-ranked nodes that reach it, and those that it reaches. The ends of an
+    edge on a cycle agree in both, so other edges are dropped. Where the two lists have a node in
+    common, the edge is on a cycle through it. What is still undecided goes again.
     """
     src, dst = F.col("src"), F.col("dst")
     undecided, remaining = checkpoint_and_measure(edges.select(src, dst).distinct(), F.count_if(src != dst))
     found = undecided.where(src == dst)
     while remaining:
         agreeing = _label_both_ends(undecided.where(src != dst), _least_relatives(undecided, seed=remaining))
-        closed = (F.col("src_label.ancestor") == F.col("src_label.descendant")).alias("closed")
+        closed = F.arrays_overlap("src_label.ancestors", "src_label.descendants").alias("closed")
         agreeing = agreeing.where("src_label = dst_label").select(src, dst, closed)
         agreeing, remaining = checkpoint_and_measure(agreeing, F.count_if(~F.col("closed")))
         found = found.union(agreeing.where("closed").select(src, dst))
@@ -138,25 +139,24 @@ def _edge(src: Column, dst: Column, length: Column, was_open: bool) -> Column:
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, a label of its least-ranked ``ancestor`` and ``descendant``, counting the node itself."""
-    forwards = edges.select(F.lit(True).alias("forward"), "src", "dst")
-    arcs = forwards.union(edges.select(F.lit(False), "dst", "src"))
-    own_label = F.struct(_rank(F.col("node"), seed).alias("rank"), "node")
-    nodes = arcs.select("forward", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels, changed = nodes.withColumn("label", own_label), True
-    while changed:
-        # A node hears from its neighbours, from itself, and from the node it is labelled with.
-        shortcuts = labels.select("forward", F.explode(F.array("node", "label.node")), "node")
-        heard = lookup(arcs.union(shortcuts), labels.toDF("forward", "src", "label"), ["forward", "src"])
-        lowered = heard.groupBy("forward", F.col("dst").alias("node")).agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("before"),
-        )
-        lowered, changed = checkpoint_and_measure(lowered, F.count_if(F.col("label") != F.col("before")))
-        labels = lowered.drop("before")
-    ancestor = F.max(F.when(F.col("forward"), F.col("label.node"))).alias("ancestor")
-    descendant = F.max(F.when(~F.col("forward"), F.col("label.node"))).alias("descendant")
-    return labels.groupBy("node").agg(F.struct(ancestor, descendant).alias("label"))
+    """Per node, a label of its least-ranked ``ancestors`` and ``descendants``, counting the node itself."""
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
+    rank = _rank(F.col("src"), seed)
+    place = F.dense_rank().over(Window.partitionBy("forward", "dst").orderBy(rank, "src"))
+    # Lists only grow or get lower ranks, so these two numbers change whenever any list does.
+    progress = F.struct(F.count("*"), F.sum(rank.cast("decimal(20, 0)")))
+    heard, before = arcs.withColumn("src", F.explode(F.array("src", "dst"))), None
+    while True:
+        least = heard.withColumn("place", place).where(F.col("place") <= _RELATIVES).drop("place").distinct()
+        known, now = checkpoint_and_measure(least, progress.cast("string"))
+        if now == before:
+            break
+        # A node hears the lists of its neighbours and of the nodes on its own list.
+        told = lookup(arcs.union(known), known.toDF("forward", "relative", "src"), ["forward", "src"], "inner")
+        heard, before = known.union(told.select("forward", "relative", "dst")), now
+    ancestors = F.sort_array(F.collect_list(F.when(F.col("forward"), F.col("src")))).alias("ancestors")
+    descendants = F.sort_array(F.collect_list(F.when(~F.col("forward"), F.col("src")))).alias("descendants")
+    return known.groupBy("dst").agg(F.struct(ancestors, descendants).alias("label"))
 
 
 def _rank(node: Column, seed: int) -> Column:
