@@ -6,11 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
+_MOST_ROWS = 50_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def share_allocator() -> None:
+    """Have Arrow allocate where NumPy does. Its own pool would hold on to a second reserve of free memory."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def chunk_bounds(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into runs of at most ``limit`` bytes. A longer value is a run of its own."""
     ends = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
@@ -22,13 +28,21 @@ def chunk_bounds(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) -> Batches:
-    """The same rows, in batches that `chunk_bounds` has cut by ``column``."""
+    """The same rows, joined and cut into batches with up to ``limit`` bytes in ``column``, or one longer value."""
+    share_allocator()
+    waiting, size = [], 0
     for batch in batches:
         for bounds in chunk_bounds(batch[column], limit):
-            yield batch[bounds]
-    # A worker outlives its task. Left alone, Arrow's and C's allocators would keep what the task has freed.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+            more = pc.sum(pc.binary_length(batch[column][bounds]), min_count=0).as_py()
+            if waiting and (size + more > limit or sum(map(len, waiting)) >= _MOST_ROWS):
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(batch[bounds])
+            size += more
+    if waiting:
+        yield pa.concat_batches(waiting)
+    # A worker outlives its task. Left alone, the allocator would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

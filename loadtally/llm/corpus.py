@@ -3,17 +3,20 @@
 from collections.abc import Callable
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadtally.llm.arrays import CHUNK_BYTES
+from loadtally.llm.arrays import share_allocator
 from loadtally.operators.skew import Dimension
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.workspace import input_files, stored_bytes
 
 _SPREAD_BYTES_PER_CORE = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM sizes buffers in powers of two, so this stays just below one.
+_BATCH_BYTES = 900_000
 
 
 def whole_text() -> Column:
@@ -35,15 +38,25 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def for_python(rows: DataFrame) -> DataFrame:
-    """`spread` rows that go to Python next. Unless the session says otherwise, they travel in batches of one chunk.
+    """`spread` rows that go to Python next. Unless the session says otherwise, they travel in small batches.
 
-    Spark's default batches are 16 times as large, and both the JVM and the worker hold several copies of one.
+    Spark's default batches are 70 times as large, and both the JVM and the worker hold several copies of one.
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spread(rows)
 
 
+def batch_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """A function from a batch of values to as many results, as a function of a column."""
+
+    def apply(values: pa.Array) -> pa.Array:
+        share_allocator()
+        return function(values)
+
+    return F.arrow_udf(apply, result_type)
+
+
 def shortlist(rows: DataFrame, id_column: str, count: int, total: Column | int) -> DataFrame:
     """About twice ``count`` of ``total`` rows: those whose id has the least ``xxhash64``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import Batches, flatten, lists
-from loadtally.llm.corpus import for_python, in_fold, shortlist, whole_text
+from loadtally.llm.corpus import batch_function, for_python, in_fold, shortlist, whole_text
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import read_table
 from loadtally.sources.workspace import checkpoint
@@ -52,7 +52,7 @@ class LanguageModel:
 
     def column(self, text: Column) -> Column:
         """`predict` as a column expression."""
-        return F.arrow_udf(lambda texts: self.predict(texts), "lang_pred string, score double")(text)
+        return batch_function(self.predict, "lang_pred string, score double")(text)
 
 
 def fit_language_model(
@@ -69,13 +69,13 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
     chosen = sample.join(F.broadcast(_first_ids(sample, landmarks // len(languages))), "doc_id")
-    slots = F.arrow_udf(_slot_lists, "array<int>")("text").alias("slots")
+    slots = batch_function(_slot_lists, "array<int>")("text").alias("slots")
     marks = chosen.select("doc_id", slots).toArrow().sort_by("doc_id")["slots"]
 
     terms = for_python(sample).mapInArrow(partial(_normal_equations, marks, languages), "sums array<double>")
     sums = terms.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum")).toArrow().sort_by("pos")
     gram, targets = np.hsplit(sums["sum"].to_numpy().reshape(len(marks), -1), [len(marks)])
-    basis = _landmark_matrix(marks)
+    basis = np.multiply(*_landmark_matrix(marks))
     # The small diagonal keeps the system regular when landmarks are copies of each other.
     penalty = ridge * (basis.T @ basis) + 1e-6 * np.eye(len(marks))
     return LanguageModel(languages, basis @ np.linalg.solve(gram + penalty, targets).astype(np.float32))
@@ -145,19 +145,19 @@ def _slot_lists(texts: pa.Array) -> pa.Array:
     return pa.array([gram_slots(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
 
-def _landmark_matrix(marks: pa.ChunkedArray) -> np.ndarray:
-    """The landmarks' presence vectors as columns of length one."""
+def _landmark_matrix(marks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The landmarks' presence vectors as columns, and the factors that would give them length one."""
     landmark, slots = flatten(marks)
-    basis = np.zeros((SLOTS, len(marks)), np.float32)
-    basis[slots, landmark] = np.bincount(landmark)[landmark] ** -0.5
-    return basis
+    presence = np.zeros((SLOTS, len(marks)), bool)
+    presence[slots, landmark] = True
+    return presence, np.bincount(landmark).astype(np.float32) ** -0.5
 
 
 def _normal_equations(marks: pa.ChunkedArray, languages: list[str], batches: Batches) -> Batches:
     """A partition's sum of ``K'[K Y]``, where K holds kernel values with the landmarks and Y marks the language."""
-    basis, sums = _landmark_matrix(marks), np.zeros((len(marks), len(marks) + len(languages)))
+    (presence, factors), sums = _landmark_matrix(marks), np.zeros((len(marks), len(marks) + len(languages)))
     for batch in batches:
-        kernel = np.concatenate(list(kernel_products(batch["text"], basis)))
+        kernel = np.concatenate(list(kernel_products(batch["text"], presence))) * factors
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
         sums += kernel.T @ np.hstack([kernel, targets])
     yield pa.record_batch({"sums": lists(sums.ravel(), [0, sums.size])})

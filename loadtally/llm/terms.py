@@ -14,6 +14,8 @@ from loadtally.llm.arrays import Batches, chunks, distinct, flatten, lists
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 
+# Every word becomes several terms, so a chunk takes far more memory than its text.
+_CHUNK_BYTES = 1 << 20
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
@@ -79,7 +81,7 @@ def telling_terms(sample: DataFrame, limit: int, min_texts: int) -> tuple[TermCo
 
 
 def _term_sums(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, limit=_CHUNK_BYTES):
         found = count_terms(chunk["text"])
         targets = chunk["target"].to_numpy()[found.rows]
         texts, positive = found.by_term(np.ones_like(targets)), found.by_term(targets)
@@ -87,7 +89,7 @@ def _term_sums(batches: Batches) -> Batches:
 
 
 def _term_rows(vocabulary: pa.Array, batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, limit=_CHUNK_BYTES):
         found = count_terms(chunk["text"], vocabulary)
         offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
         terms, counts = lists(found.terms.astype(np.int32), offsets), lists(found.counts.astype(np.int32), offsets)

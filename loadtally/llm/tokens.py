@@ -23,7 +23,7 @@ _MAY_START = bytes(chr(byte) in ' \n.,;:!?"#$%&*+=@' for byte in range(256))
 # How byte-level vocabularies spell a space.
 _SPACE_BYTE = "Ġ"
 _RUN_WORDS = _CALL_TEXTS = 64
-_BYTES_PER_WORD = 20
+_BYTES_PER_WORD, _MOST_PARTS = 20, 256
 
 # From strings to their ids, packed into one binary value each.
 Encode = Callable[[pa.Array], pa.Array]
@@ -48,7 +48,7 @@ class WordCache:
 
     def __init__(self, limit: int = 1 << 21):
         self.limit = limit
-        self.words = self.ids = pa.array([], pa.binary())
+        self.words = self.ids = pa.chunked_array([], pa.binary())
 
     def encode(self, texts: pa.Array, word_starts: MarkBytes, encode_words: Encode) -> pa.Array:
         """The packed ids of each text. ``word_starts`` marks the bytes before which a cut changes no id."""
@@ -63,14 +63,16 @@ class WordCache:
     def _look_up(self, words: pa.Array, encode_words: Encode) -> pa.Array:
         while len(self.words) > self.limit or self.words.nbytes > self.limit * _BYTES_PER_WORD:
             self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.words) // 2]
-        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self.words) + np.arange(len(new))
-        new_ids = encode_words(new.cast(pa.string()))
-        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, new_ids])
-        return self.ids.take(slots)
+        if self.words.num_chunks > _MOST_PARTS:
+            self.words, self.ids = (pa.chunked_array([parts.combine_chunks()]) for parts in (self.words, self.ids))
+        wanted = pc.index_in(self.words, words)
+        known, known_ids = wanted.drop_null().to_numpy(), self.ids.filter(wanted.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = encode_words(words.take(new).cast(pa.string()))
+        # The cache grows by one more part, so that it is not copied.
+        self.words = pa.chunked_array([*self.words.chunks, words.take(new)])
+        self.ids = pa.chunked_array([*self.ids.chunks, new_ids])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known, new)))
 
 
 class DocumentEncoder:

@@ -10,6 +10,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.llm.arrays import chunk_bounds
-from loadtally.llm.corpus import draw, for_python, in_fold, whole_text
+from loadtally.llm.corpus import batch_function, draw, for_python, in_fold, whole_text
 from loadtally.llm.label_model import LabelModel, fit_label_model
 from loadtally.llm.terms import TermCounts, count_terms, telling_terms
 from loadtally.llm.toxicity_voters import STANDING_VOTERS, Voter, cast_votes, induced_voters
@@ -53,7 +54,7 @@ class ToxicityModel:
 
     def column(self, text: Column) -> Column:
         """`score` as a column expression."""
-        return F.arrow_udf(lambda texts: self.score(texts), "double")(text)
+        return batch_function(self.score, "double")(text)
 
 
 def fit_toxicity_model(
@@ -82,7 +83,7 @@ def fit_toxicity_model(
     if not 0 < len(voters) <= MOST_VOTERS:
         raise ValueError(f"there must be 1 to {MOST_VOTERS} voters, the learnt ones included")
 
-    ballot = F.arrow_udf(lambda batch: cast_votes(voters, batch), "bigint")
+    ballot = batch_function(partial(cast_votes, voters), "bigint")
     ballots = checkpoint(for_python(texts).select("doc_id", ballot("text").alias("ballot")))
     label_model = _fit_to_ballots(ballots.join(labels, "doc_id", "left"), voters)
 
