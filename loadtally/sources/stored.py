@@ -66,7 +66,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later batches do not change the result."""
-        return self._read(_live(self._commits()))
+        return self._read(_live(self._known(relist=True)))
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that these batches wrote."""
@@ -74,13 +74,13 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer needs. They may be expired while no job is using the table."""
-        commits = self._commits()
+        commits = self._known(relist=True)
         return sorted(commit.folder for commit in set(commits) - set(_live(commits)))
 
-    def _known(self) -> list[_Commit]:
-        """`_commits`, without a listing if only this object has written since the last one."""
+    def _known(self, relist: bool = False) -> list[_Commit]:
+        """`_commits`, listed anew only on request or if another writer has been at work."""
         with self._lock:
-            if self._turns.missed() or self._seen is None:
+            if self._turns.missed() or relist or self._seen is None:
                 self._seen = self._commits()
             return self._seen
 
@@ -219,7 +219,7 @@ class MergeTable(BatchTable):
 
     def read(self) -> DataFrame:
         """One row per key, with all batches so far folded in."""
-        live = _live(self._commits())
+        live = _live(self._known(relist=True))
         if len(live) <= 1:
             return self._read(live)
         if self.keys:

@@ -63,9 +63,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.rpartition("/")[2] for found in _paths_of(spark, files.listStatus(path)))
 
 
+def without_patterns(path: str) -> str:
+    """The path as a glob that fits nothing else."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def folders_holding(spark: SparkSession, parent: str, pattern: str) -> set[str]:
     """The full paths of the folders in ``parent`` that hold a file whose name fits the glob ``pattern``."""
-    files, path = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", parent) + f"/*/{pattern}")
+    files, path = _locate(spark, f"{without_patterns(parent)}/*/{pattern}")
     return {found.rpartition("/")[0] for found in _paths_of(spark, files.globStatus(path))}
 
 

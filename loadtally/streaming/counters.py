@@ -12,7 +12,7 @@ from loadtally.sources.event_logs import open_log_files, read_log_files, stream_
 from loadtally.sources.readers import literal_rows
 from loadtally.sources.stored import BatchTable, MergeTable
 from loadtally.sources.tables import read_table
-from loadtally.sources.workspace import fresh_folder
+from loadtally.sources.workspace import fresh_folder, without_patterns
 from loadtally.streaming.jobs import RunningAggregate, StreamJob
 from loadtally.streaming.replay import replay
 
@@ -89,7 +89,7 @@ class ApplicationMonitor(StreamJob):
         return self.files.read_batches([str(batch_id)]).collect()
 
     def _paths(self, batch_id: int, state: str) -> list[str]:
-        return [row.log_path for row in self._decided(batch_id) if row.state == state]
+        return [without_patterns(row.log_path) for row in self._decided(batch_id) if row.state == state]
 
 
 def _application_facts(lines: DataFrame) -> DataFrame:

@@ -67,8 +67,8 @@ def test_rebalancing_gathers_small_partitions_and_splits_a_large_one(spark, tmp_
 
 
 def test_a_relay_notices_a_format_that_changes_the_number_of_rows(spark, tmp_path):
-    LiteralSource(["one\ntwo"], "value string")(spark).write.parquet(f"{tmp_path}/in")
-    sinks = [PathSink(f"{tmp_path}/text", "text"), PathSink(f"{tmp_path}/out")]
+    LiteralSource(["one", "two"], "value string")(spark).coalesce(1).write.parquet(f"{tmp_path}/in")
+    sinks = [PathSink(f"{tmp_path}/text", "text", options={"wholetext": "true"}), PathSink(f"{tmp_path}/out")]
     with pytest.raises(CountMismatch):
         relay(spark, PathSource(f"{tmp_path}/in"), sinks)
 

@@ -145,6 +145,13 @@ def test_the_monitor_counts_a_file_that_was_empty_when_it_appeared(spark, tmp_pa
     assert rows_of(monitor.read().select("state", "successes")) == [("ended", 1)]
 
 
+def test_the_monitor_reads_a_log_with_an_odd_name(spark, tmp_path):
+    write_log(tmp_path / "logs", "a [1]+{b}%20*", 1, END)
+    monitor = ApplicationMonitor(spark, str(tmp_path / "job"))
+    monitor.catch_up(str(tmp_path / "logs"))
+    assert rows_of(monitor.read().select("app_id", "state")) == [("a [1]+{b}%20*", "ended")]
+
+
 def executor(change, name, at, cores=None):
     event = {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at}
     return event | {"Executor Info": {"Total Cores": cores}}
