@@ -9,9 +9,11 @@ first routes the sets to many small *places*, and each place grows trees of its
    commonest. The rest follows by hash. A set with more than ``spare`` signposts all to itself has no link.
 3. The others go to the *anchor* of each of those first shingles, the smallest document that posts it, and
    there to their class of size. Near copies share nearly all anchors, so a set travels to few places.
+4. A passage that many texts quote draws a crowd. The visitors of all crowded places are routed again among
+   themselves, with every shingle as a signpost. Only texts that have little else than the passage still meet.
 
-Equal sets travel as one. A crowded place is split into tiles, and a pair that meets in several places is
-counted in the first. Shingles are compared by 63-bit hashes.
+Equal sets travel as one. A place that stays crowded is split into tiles, and a pair that meets in several places
+is counted in the first. Shingles are compared by 63-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -30,7 +32,7 @@ from loadtally.llm.shingles import HASH_RANGE, shingle_sets
 from loadtally.llm.signature_tree import similar_pairs
 from loadtally.operators.skew import lookup
 from loadtally.sources.tables import read_table
-from loadtally.sources.workspace import checkpoint
+from loadtally.sources.workspace import checkpoint, checkpoint_and_measure
 
 # Signposts per shingle that a set can spare. More of them cost shuffle and single out more sets as unlinked.
 _SIGNPOST_SURPLUS = 1.5
@@ -62,7 +64,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_s
     """
     texts = for_python(docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), whole_text()))
     outlines = checkpoint(texts.mapInArrow(partial(_describe_sets, similarity, False), _SET_SCHEMA))
-    census = _census(outlines)
+    census = _census(outlines.withColumnRenamed("doc_id", "node"))
     own = census.where("shingle IS NULL").select(F.col("anchor").alias("doc_id"), F.col("holders").alias("own"))
     suspects = outlines.join(own, "doc_id", "left").where("n_shingles > 0 AND coalesce(own, 0) <= spare")
 
@@ -72,7 +74,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_s
     as_node = [F.min("doc_id").alias("node"), F.count("*").alias("copies")]
     sets = checkpoint(described.groupBy("fingerprint").agg(*as_node, *alike))
 
-    visits = _visits(sets, census.where("shingle IS NOT NULL"), similarity)
+    visits = _disperse_crowds(checkpoint(_visits(sets, census, similarity)), sets, similarity, block_shingles)
     tiles = _tiles(visits, block_shingles).join(sets.select("node", "copies", "shingles"), "node")
     tallies = tiles.groupBy("place", *TILE).applyInArrow(lambda tile: _link_tile(tile, similarity), TALLY_SCHEMA)
     grouped = with_groups(outlines.select("doc_id", "n_shingles", "fingerprint"), sets, tallies, "doc_id")
@@ -116,14 +118,15 @@ def _describe_sets(similarity: Similarity, whole: bool, batches: Batches) -> Bat
 
 def _census(outlines: DataFrame) -> DataFrame:
     """(``shingle``, ``anchor``, ``holders``) of each shared signpost; under a null shingle, the anchor's own ones."""
-    posted = outlines.select("doc_id", F.explode("shingles").alias("shingle"))
-    counted = posted.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("holders"))
+    posted = outlines.select("node", F.explode("shingles").alias("shingle"))
+    counted = posted.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
     shared = F.when(F.col("holders") > 1, F.col("shingle")).alias("shingle")
     return checkpoint(counted.groupBy(shared, "anchor").agg(F.sum("holders").alias("holders")))
 
 
-def _visits(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per set and ``place`` that it goes to, with its ``earlier`` places."""
+def _visits(sets: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per set and ``place`` that it goes to."""
+    shared = census.where("shingle IS NOT NULL")
     outline = ["node", "n_shingles", "spare", "n_signposts"]
     posted = sets.select("node", F.explode(F.slice("shingles", 1, F.col("n_signposts"))).alias("shingle"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "anchor")))["anchor"]
@@ -136,17 +139,35 @@ def _visits(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataF
     classes = F.sequence(*(F.shiftright(F.length(F.bin(size)), 1) for size in (F.col("n_shingles"), largest_partner)))
     places = F.flatten(F.transform(anchors, lambda anchor: F.transform(classes, lambda size: F.xxhash64(anchor, size))))
     routed = anchored.join(sets.select(*outline), "node")
-    routes = checkpoint(routed.select("node", "n_shingles", F.sort_array(F.array_distinct(places)).alias("places")))
-    visits = routes.select("*", F.posexplode("places").alias("turn", "place"))
-    return visits.select("node", "n_shingles", "place", F.slice("places", 1, F.col("turn")).alias("earlier"))
+    return routed.select("node", "n_shingles", F.explode(places).alias("place"))
 
 
-def _tiles(visits: DataFrame, block_shingles: int) -> DataFrame:
-    """The visits of places with more than one visitor, dealt into as many blocks as each place needs."""
-    load = F.sum(F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_SETS)))
+def _disperse_crowds(visits: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Replace the visits of places that exceed a block by those that a census of all their shingles gives."""
+    crowded, count = checkpoint_and_measure(_place_sizes(visits, block_shingles).where("blocks > 1").select("place"))
+    if not count:
+        return visits
+    calm, pressed = (lookup(visits, crowded, ["place"], how) for how in ("left_anti", "left_semi"))
+    crowd = matching(sets, pressed.select("node").distinct()).withColumn("n_signposts", F.size("shingles"))
+    return calm.union(_visits(crowd, _census(crowd), similarity))
+
+
+def _place_sizes(visits: DataFrame, block_shingles: int) -> DataFrame:
+    """The number of ``blocks`` that each place with more than one visitor needs."""
+    # The sum is over integers, so that a recomputed task arrives at the same number.
+    load = F.sum(F.greatest("n_shingles", F.lit(block_shingles // _BLOCK_SETS))) / block_shingles
     places = visits.groupBy("place").agg(F.count("*").alias("visitors"), F.ceil(load).alias("blocks"))
-    meetings = lookup(visits, places.where("visitors > 1"), ["place"], "inner")
-    return into_tiles(meetings, F.least("blocks", "visitors")).select("node", "place", "earlier", "block", *TILE)
+    return places.where("visitors > 1").select("place", F.least("blocks", "visitors").alias("blocks"))
+
+
+def _tiles(visits: DataFrame, block_shingles: int) -> DataFrame:
+    """Each visit once per tile of its place, with the set's ``earlier`` places."""
+    in_turn = F.sort_array(F.collect_set("place")).alias("places")
+    routes = checkpoint(visits.groupBy("node", "n_shingles").agg(in_turn))
+    visits = routes.select("*", F.posexplode("places").alias("turn", "place"))
+    visits = visits.select("node", "n_shingles", "place", F.slice("places", 1, F.col("turn")).alias("earlier"))
+    meetings = lookup(visits, _place_sizes(visits, block_shingles), ["place"], "inner")
+    return into_tiles(meetings, F.col("blocks")).select("node", "place", "earlier", "block", *TILE)
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

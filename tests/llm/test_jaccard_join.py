@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from loadtally.llm import jaccard_join as join_module
 from loadtally.llm import signature_tree
 from loadtally.llm.jaccard_join import (
     JACCARD_GROUPS_SQL,
@@ -63,6 +64,15 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert [row.component_id for row in found.collect()] == [0, 0, 2]
 
 
+def test_texts_that_merely_quote_one_passage_meet_only_their_near_copies(spark, monkeypatch):
+    passage, made, make_tiles = " ".join(f"p{number}" for number in range(70)), [], join_module._tiles
+    texts = [f"{passage} " + " ".join(f"w{text}-{number}" for number in range(30)) for text in range(300)]
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: made.append(make_tiles(*arguments)) or made[0])
+    found = jaccard_join(documents(spark, [*texts, texts[7] + " more"]), block_shingles=1000)
+    assert sorted(found.where("n_links > 0").select("doc_id", "component_id").collect()) == [(7, 7), (300, 7)]
+    assert {row.node for row in made[0].collect()} == {7, 300}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(3, "a b"), (3, "a b"), (5, "A  B"), (7, "c"), (8, None), (9, None), (None, "c")])
     docs = docs.select(docs.columns[::-1])
