@@ -16,6 +16,8 @@ STEM_MARK = "*"
 
 # Every word becomes several terms, so a chunk takes far more memory than its text.
 _CHUNK_BYTES = 1 << 20
+# One text counts as no more hits than this for a stem.
+_MOST_HITS = 3
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
@@ -65,13 +67,12 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
 def telling_terms(sample: DataFrame, limit: int, min_texts: int) -> tuple[TermCounts, np.ndarray]:
     """Find up to ``limit`` terms that speak for a high ``target`` (0 to 1) in a sample of bounded size.
 
-    A term qualifies if most of its texts, and about ``min_texts`` or more, are positive. Returns the sample's
-    counts of those terms, and its targets.
+    A term qualifies if most of its hits, in about ``min_texts`` or more texts, are positive. Returns the
+    sample's counts of those terms, and its targets.
     """
-    sums = sample.mapInArrow(_term_sums, "term string, texts double, positive double")
-    terms = sums.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
-    terms = terms.where((F.round("positive") >= min_texts) & (F.col("positive") > F.col("texts") / 2))
-    best = terms.orderBy(F.round(F.col("texts") - 2 * F.col("positive"), 6), "term").limit(limit)
+    sums = sample.mapInArrow(_term_sums, "term string, texts double, lead double")
+    terms = sums.groupBy("term").agg(F.round(F.sum("texts")).alias("texts"), F.round(F.sum("lead"), 6).alias("lead"))
+    best = terms.where((F.col("texts") >= min_texts) & (F.col("lead") > 0)).orderBy(F.desc("lead"), "term").limit(limit)
     vocabulary = pa.array([row.term for row in best.collect()], pa.string())
 
     schema = "target double, terms array<int>, counts array<int>"
@@ -81,11 +82,12 @@ def telling_terms(sample: DataFrame, limit: int, min_texts: int) -> tuple[TermCo
 
 
 def _term_sums(batches: Batches) -> Batches:
+    """Per term: its positive ``texts``, and the ``lead`` of its positive hits over the others."""
     for chunk in chunks(batches, limit=_CHUNK_BYTES):
         found = count_terms(chunk["text"])
         targets = chunk["target"].to_numpy()[found.rows]
-        texts, positive = found.by_term(np.ones_like(targets)), found.by_term(targets)
-        yield pa.record_batch({"term": found.vocabulary, "texts": texts, "positive": positive})
+        lead = found.by_term(np.minimum(found.counts, _MOST_HITS) * (2 * targets - 1))
+        yield pa.record_batch({"term": found.vocabulary, "texts": found.by_term(targets), "lead": lead})
 
 
 def _term_rows(vocabulary: pa.Array, batches: Batches) -> Batches:

@@ -1,7 +1,7 @@
 """The lexicons and patterns that vote on whether a text is toxic. None has to be reliable on its own."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +70,18 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> pa.Array:
 def induced_voters(found: TermCounts, labels: np.ndarray, min_texts: int) -> list[Voter]:
     """Voters for the abuse that no standing lexicon knows, from the telling terms of hand-labelled texts."""
     is_stem = pc.ends_with(found.vocabulary, STEM_MARK).to_numpy(zero_copy_only=False)
-    lexicons = {"words": _cover(found, labels, ~is_stem, min_texts), "stems": _cover(found, labels, is_stem, min_texts)}
+    # A stem that is harmless in one word can still be telling in several.
+    in_several = replace(found, counts=found.counts * (found.counts > 1))
+    lexicons = (
+        ("words", _cover(found, labels, ~is_stem, min_texts), (1, 2)),
+        ("stems", _cover(found, labels, is_stem, min_texts), (1, 2)),
+        ("recurring stems", _cover(in_several, labels, is_stem, min_texts), (2, 3)),
+    )
     return [
         Voter(f"{hits} or more learnt {kind}", trust, terms, hits)
-        for kind, terms in lexicons.items()
+        for kind, terms, least_hits in lexicons
         if terms
-        for hits, trust in ((1, 0.6), (2, 0.8), (4, 0.9))
+        for hits, trust in zip(least_hits, (0.6, 0.8))
     ]
 
 
