@@ -55,11 +55,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, t
         counts = np.where(known, counts, counts * counts[known].sum() / counts[~known].sum())
     beliefs = np.where(known, labels, 1 - np.prod(1 - trust * votes, axis=1))
     cast = np.eye(2)[votes]
+    # Votes alone determine the model only if three groups of voters stay independent (Allman and others, 2009).
+    most_edges = len(trust) if known.any() else max(0, votes.any(axis=0).sum() - 3)
     for step in range(_STEPS):
         mass = counts * np.stack([1 - beliefs, beliefs])
         seen = np.stack([np.tensordot(cast * share[:, None, None], cast, (0, 0)).swapaxes(1, 2) for share in mass])
         seen += _SMOOTHING * _unseen_shares(trust)
-        model = LabelModel(seen / seen[:, 0, 0].sum(), _dependency_forest(seen, _ADMISSION_RATE ** (step + 1)))
+        parents = _dependency_forest(seen, most_edges, _ADMISSION_RATE ** (step + 1))
+        model = LabelModel(seen / seen[:, 0, 0].sum(), parents)
         beliefs = np.where(known, labels, model.posterior(votes))
     return model
 
@@ -71,7 +74,7 @@ def _unseen_shares(trust: np.ndarray) -> np.ndarray:
     return np.einsum("yia,yjb->yijab", shares, shares)
 
 
-def _dependency_forest(seen: np.ndarray, least_share: float) -> np.ndarray:
+def _dependency_forest(seen: np.ndarray, most_edges: int, least_share: float) -> np.ndarray:
     """The parents in the forest whose edges add most to the likelihood, after the BIC's penalty for each.
 
     An edge must gain at least ``least_share`` of what the best one does.
@@ -86,4 +89,6 @@ def _dependency_forest(seen: np.ndarray, least_share: float) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (gains[voter] > best)
         parents[closer], best[closer] = voter, gains[voter, closer]
+    weak = np.argsort(-best, kind="stable")[most_edges:]
+    parents[weak] = weak
     return parents

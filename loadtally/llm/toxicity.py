@@ -8,6 +8,7 @@
 """
 
 import logging
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from loadtally.llm.arrays import chunk_bounds
 from loadtally.llm.corpus import batch_function, draw, for_python, in_fold, whole_text
 from loadtally.llm.label_model import LabelModel, fit_label_model
-from loadtally.llm.terms import TermCounts, count_terms, telling_terms
+from loadtally.llm.terms import STEM_LENGTHS, TermCounts, count_terms, telling_terms
 from loadtally.llm.toxicity_voters import STANDING_VOTERS, Voter, cast_votes, induced_voters
 from loadtally.sources.tables import read_tables
 from loadtally.sources.workspace import checkpoint
@@ -32,7 +33,7 @@ THRESHOLD = 0.5
 MOST_VOTERS = 20
 
 _MIN_TEXTS = 3
-_PRICE, _RIDGE = 0.5, 0.05
+_PRICE, _RIDGE = 1.0, 0.05
 _GRADIENT_STEPS = 1000
 
 
@@ -90,7 +91,7 @@ def fit_toxicity_model(
     drawn = draw(ballots.where("doc_id IS NOT NULL").distinct(), "doc_id", sample_rows).toArrow()
     posteriors = pa.table({"doc_id": drawn["doc_id"], "target": label_model.posterior(_votes(drawn, voters))})
     found, targets = telling_terms(_with_texts(spark.createDataFrame(posteriors), texts), max_terms, _MIN_TEXTS)
-    return ToxicityModel(found.vocabulary, *_logistic_regression(found, targets))
+    return ToxicityModel(found.vocabulary, *_logistic_regression(*_with_thinned_copies(found, targets)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,6 +129,19 @@ def _fit_to_ballots(ballots: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     return model
 
 
+def _with_thinned_copies(found: TermCounts, targets: np.ndarray) -> tuple[TermCounts, np.ndarray]:
+    """Add each text again with about half of its words hidden. Otherwise the voters' own words would explain all.
+
+    Terms that begin alike are hidden together. A hash of the text's terms decides, so row order plays no part.
+    """
+    beginnings = np.array([zlib.crc32(term[: STEM_LENGTHS[0]].encode()) for term in found.vocabulary.to_pylist()], int)
+    cells = beginnings[found.terms]
+    shown = (cells * (found.by_text(cells).astype(int)[found.rows] | 1)) >> 24 & 1 == 0
+    rows = np.append(found.rows, found.rows[shown] + found.n_texts)
+    terms, counts = (np.append(column, column[shown]) for column in (found.terms, found.counts))
+    return TermCounts(found.vocabulary, 2 * found.n_texts, rows, terms, counts), np.tile(targets, 2)
+
+
 def _features(found: TermCounts) -> np.ndarray:
     return np.log2(1 + found.counts)
 

@@ -41,7 +41,6 @@ STANDING_VOTERS = (
     Voter("dehumanising words", 0.6, _DEHUMANISING),
     Voter("profanity", 0.7, _PROFANITY),
     Voter("insults in other languages", 0.8, _GERMAN + _FRENCH + _SPANISH),
-    Voter("several insults", 0.9, _NAMES + _SLIGHTS + _DEHUMANISING + _PROFANITY, hits=2),
     Voter("direct insult", 0.9, pattern=rf"(?i)\byou(?:'re| are)? (?:(?:an?|so|such|all|just) ){{0,2}}(?:{_INSULT})\b"),
     Voter("threat", 0.9, pattern=r"(?i)\b((will|gonna|'ll) (kill|hurt|destroy) you|kill yourself|hope you die)\b"),
     Voter("dismissal", 0.6, pattern=r"(?i)\b(?:shut up|go to hell|screw you|nobody likes you|i hate you)\b"),

@@ -31,7 +31,7 @@ def test_terms_count_different_words_whatever_their_case_and_punctuation():
 @pytest.mark.parametrize(
     ("text", "names"),
     [
-        ("You are such a stupid idiot", {"name calling", "slights", "several insults", "direct insult"}),
+        ("You are such a stupid idiot", {"name calling", "slights", "direct insult"}),
         ("Shut up or I will hurt you!!!", {"dismissal", "threat", "exclamation marks"}),
         ("Quel crétin", {"insults in other languages"}),
         ("An oxymoron in Scunthorpe", set()),
