@@ -17,7 +17,7 @@ from loadtally.llm.corpus import for_python, per_worker, whole_text
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 # A tokenizer must give the same ids for this text whole and word by word, or else it is given whole texts.
-_TRIAL_TEXT = "It's one of the best,  isn't it?\n\nIn the U.S., e.g. 12 345.\tDéjà vu, café.\r\n   end of it ... "
+_TRIAL_TEXT = "It's one of the best,  isn't it?\n\nIn the U.S., e.g. 12 345.\tDéjà vu, café.\r\n \u00a0 end of it ... "
 # Brackets and bars are left out, because special tokens are spelled with them.
 _MAY_START = bytes(chr(byte) in ' \n.,;:!?"#$%&*+=@' for byte in range(256))
 # How byte-level vocabularies spell a space.

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "One  Two\tthree",
     "12 345 !!!",
-    "It's a café, naïve  but 　 fine.\n\n\n  Ünïcödé 😀😀 中文，文本。 é İ ΣΑΣ \x00 \x1c x",
+    "It's a café, naïve\u00a0 but \u3000 fine.\n\n\n  Ünïcödé 😀😀 中文，文本。 e\u0301 İ ΣΑΣ \x00 \x1c x",
     "a  <|endoftext|> b<|endoftext|>. c's   \n d",
     "x" * 300_000,
     " ".join(f"word{number % 9973}" for number in range(120_000)),

@@ -17,7 +17,7 @@ from loadtally.sources.readers import literal_rows
 from loadtally.sources.tables import read_table
 from tests.llm.odd_rows import ODD_TEXTS, documents
 
-TRICKY = [*" \n\t.,'“▁aeinst1é́中😀\U000e0001", "    ", "the", "...", "tion"]
+TRICKY = [*" \n\t.,'“▁aeinst1é\u0301中😀\U000e0001", "    ", "the", "...", "tion"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1)
 
 
@@ -81,7 +81,8 @@ def test_odd_rows_survive_the_round_trip(spark, bpe):
 
 def test_broken_ids_decode_to_placeholders(spark, bpe):
     broken = literal_rows(spark, list(enumerate([None, [1, 2], [None, 10**6], [258]])), "doc_id bigint, ids array<int>")
-    assert [row.text for row in decode_pieces(broken, bpe[0]).orderBy("doc_id").collect()] == ["", "", " ⁇  ⁇ ", "�"]
+    decoded = decode_pieces(broken, bpe[0]).orderBy("doc_id").collect()
+    assert [row.text for row in decoded] == ["", "", " ⁇  ⁇ ", "\ufffd"]
 
 
 def test_the_sample_has_the_librarys_ids(spark, sample_dir, bpe):

@@ -17,7 +17,7 @@ from loadtally.llm.tokens import DocumentEncoder, tokenizer_path
 from loadtally.sources.tables import read_table
 from tests.llm.odd_rows import ODD_TEXTS, documents
 
-TRICKY = [*" \n\t\r.,!#'asZéÉ×÷İ1\x1c\x85\xa0́  　中😀", "  ", "'s", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,!#'asZéÉ×÷İ1\x1c\x85\xa0\u0301\u2003\u2028\u3000中😀", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
