@@ -7,6 +7,7 @@ rewrites an old delivery, and no value is converted more than once.
 
 import re
 from collections import defaultdict
+from functools import cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,8 @@ class EvolvingTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = BatchTable(spark, path, "delivery string, bad_line string", more_columns=True)
+        # Most columns come back in every delivery, and their expressions are slow to build.
+        self._stored_value = cache(partial(_stored_value, F.col("fields")))
 
     def load(self, delivery: str, lines: DataFrame) -> LoadReport:
         """Add the column ``line`` as one delivery, unless that is in already.
@@ -56,7 +59,7 @@ class EvolvingTable:
         rows = parsed.select(
             F.lit(delivery).alias("delivery"),
             F.when(fields.isNull(), F.col("line")).alias("bad_line"),
-            *(_stored_value(fields, field, kind) for field, kind in sorted(columns)),
+            *(self._stored_value(field, kind) for field, kind in sorted(columns)),
         )
         measures = {"quarantined": F.count("bad_line")}
         # The prefix keeps any delivery's name apart from the table's own batch names.
@@ -81,7 +84,7 @@ class EvolvingTable:
         return self.table.read().where("bad_line IS NOT NULL").select("delivery", F.col("bad_line").alias("line"))
 
     def describe(self) -> DataFrame:
-        """Per delivery and field: its ``data_type``, the ``records``, how many are ``filled``, and a number's ``total``."""
+        """Per delivery and field: ``data_type``, ``records``, how many are ``filled``, and a numeric ``total``."""
         types = self.data_types()
         rows = self.read().toDF("delivery", *(f"field{number}" for number in range(len(types))))
 

@@ -43,7 +43,7 @@ def test_the_files_of_any_reader_are_protected(spark, source):
 
 @pytest.mark.parametrize("columns", [1, 2])
 def test_csv_keeps_line_breaks_quotes_empty_text_and_nulls(spark, tmp_path, columns):
-    texts = ["﻿first", "a\r\nb", *TEXTS, '"', '\\"', "a,b", "#comment", "\n", "ends\\", None]
+    texts = ["\ufefffirst", "a\r\nb", *TEXTS, '"', '\\"', "a,b", "#comment", "\n", "ends\\", None]
     schema = ", ".join(f"c{number} string" for number in range(columns))
     rows = LiteralSource([(text,) * columns for text in texts], schema)(spark)
     sink = PathSink(str(tmp_path / "out"), "csv")
