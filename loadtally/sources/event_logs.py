@@ -5,13 +5,14 @@ the default ``.zstd``. Each file is a task's worth of work, so one huge applicat
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.sources.sessions import tuned_session
-from loadtally.sources.workspace import folders_holding, names_in
+from loadtally.sources.small_files import is_small_text, list_files, read_lines, tasks_can_open
+from loadtally.sources.workspace import checkpoint, folders_holding, full_path, names_in, without_patterns
 
 FOLDER_PREFIX = "eventlog_v2_"
 
@@ -25,7 +26,12 @@ def read_log_lines(spark: SparkSession, log_dir: str, single_files: bool = False
     With ``single_files``, a file outside the rolling logs' folders is taken as the whole log of the
     application it is named after, which is how Spark wrote logs by default before version 4.
     """
-    lines = read_log_files(tuned_session(spark), [log_dir], recursiveFileLookup="true")
+    session = tuned_session(spark)
+    if tasks_can_open(session, full_path(spark, log_dir)):
+        listing = _listing_per_row(session.range(1, numPartitions=1), log_dir)
+        lines = read_listed_logs(checkpoint(listing.where(F.col("length") > 0)), in_tasks=True)
+    else:
+        lines = read_log_files(session, [log_dir], recursiveFileLookup="true")
     if not single_files:
         return lines
     app_id = F.substring_index(F.substring_index("log_path", "/", -1), ".", 1)
@@ -40,24 +46,64 @@ def read_log_files(spark: SparkSession, paths: Sequence[str], **options: str) ->
     return files.select(_plain_path(), "line")
 
 
+def read_listed_logs(files: DataFrame, in_tasks: bool) -> DataFrame:
+    """(``log_path``, ``line``) for every line of ``files``, a table of (``log_path``, ``length``).
+
+    With ``in_tasks``, the driver learns only the paths of large files and of those with an unusual extension.
+    """
+    small = is_small_text("log_path", "length") & F.lit(in_tasks)
+    others = [without_patterns(row.log_path) for row in files.where(~small).collect()]
+    lines = read_log_files(tuned_session(files.sparkSession), others)
+    if not in_tasks:
+        return lines
+    return lines.union(read_lines(files.where(small).withColumnRenamed("log_path", "path")))
+
+
+def poll_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """A stream whose every batch holds the (``log_path``, ``length``) of all files below ``log_dir``.
+
+    Tasks make the listing, so they must be able to open the folder. Of the empty files, only the markers of
+    running applications have a row.
+    """
+    ticks = tuned_session(spark).readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _listing_per_row(ticks, log_dir).where((F.col("length") > 0) | is_running_marker())
+
+
 def stream_log_files(spark: SparkSession, log_dir: str, **options: str) -> DataFrame:
-    """A stream of the ``log_path`` of every file that appears below ``log_dir``. No content is read.
+    """A stream of the (``log_path``, ``length``) of every file that appears below ``log_dir``. No content is read.
 
-    A file that is empty at that moment starts a batch but has no row.
+    A file that is empty at that moment starts a batch but has no row. Spark holds the listing on the driver.
     """
     reader = tuned_session(spark).readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.schema(schema).load(log_dir).select(_plain_path())
+    return reader.schema(schema).load(log_dir).select(_plain_path(), "length")
+
+
+def is_running_marker() -> Column:
+    """Whether ``log_path`` is the marker of an application that still runs."""
+    before, after = _RUNNING_MARKER.split("*")
+    name = F.substring_index("log_path", "/", -1)
+    return name.startswith(before) & name.endswith(after)
 
 
 def open_log_files(spark: SparkSession, log_dir: str) -> list[str]:
     """The files that Spark may still be writing: the last one of each running application in ``log_dir``."""
-    still_open = []
-    for folder in folders_holding(spark, log_dir, _RUNNING_MARKER):
+    return last_log_files(spark, folders_holding(spark, log_dir, _RUNNING_MARKER))
+
+
+def last_log_files(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """The file with the highest number in each of these applications' folders."""
+    last = []
+    for folder in folders:
         numbered = (re.fullmatch(r"events_(\d+)_.*", name) for name in names_in(spark, folder))
         if by_number := {int(file[1]): file[0] for file in numbered if file}:
-            still_open.append(f"{folder}/{by_number[max(by_number)]}")
-    return still_open
+            last.append(f"{folder}/{by_number[max(by_number)]}")
+    return last
+
+
+def _listing_per_row(rows: DataFrame, log_dir: str) -> DataFrame:
+    folders = rows.withColumn("path", F.lit(full_path(rows.sparkSession, log_dir)))
+    return list_files(folders).withColumnRenamed("path", "log_path")
 
 
 def _plain_path() -> Column:

@@ -90,6 +90,12 @@ def input_files(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in _strings(rows.sparkSession, rows._jdf.inputFiles())]
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as a listing spells it."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def true_location(spark: SparkSession, path: str) -> PurePosixPath:
     """One form for all spellings of a path: with its file system, and without dots or local symbolic links."""
     files, located = _locate(spark, path)

@@ -2,21 +2,30 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadtally.eventlog.parse import APP_END, log_events
 from loadtally.functions.outcomes import failed, succeeded
 from loadtally.metrics.counters import metric_counters
-from loadtally.sources.event_logs import open_log_files, read_log_files, stream_log_files
+from loadtally.sources.event_logs import (
+    is_running_marker,
+    last_log_files,
+    open_log_files,
+    poll_log_files,
+    read_listed_logs,
+    read_log_files,
+    stream_log_files,
+)
 from loadtally.sources.readers import literal_rows
+from loadtally.sources.small_files import tasks_can_open
 from loadtally.sources.stored import BatchTable, MergeTable
 from loadtally.sources.tables import read_table
-from loadtally.sources.workspace import fresh_folder, without_patterns
+from loadtally.sources.workspace import checkpoint, fresh_folder, full_path, names_in, without_patterns
 from loadtally.streaming.jobs import RunningAggregate, StreamJob
 from loadtally.streaming.replay import replay
 
-_OPEN, _FINISHED, _COUNTED = "open", "finished", "counted earlier"
+_OPEN, _FINISHED = "open", "finished"
 _COUNTS = ("successes", "failures", "records_read", "records_written")
 
 
@@ -41,55 +50,100 @@ class RunningCounters(RunningAggregate):
 class ApplicationMonitor(StreamJob):
     """One line per application, from event-log files that arrive in any order, also while Spark writes them.
 
-    The stream announces files. Each is stored once, when it is finished: a later one exists or its application
-    no longer runs. Until then it waits, and `read` adds whatever it holds at that moment.
+    The stream announces files, once or many times. Each is stored once, when it is finished: a later one exists or
+    its application no longer runs. Until then it waits, and `read` adds whatever it holds at that moment.
+    A batch that changes anything is a *turn*, which first stores what it decided on each file and then counts them.
     """
 
     def __post_init__(self) -> None:
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
         schema = f"app_id string, ended boolean, start_ms bigint, end_ms bigint, {counts}"
         self.table = MergeTable(self.spark, f"{self.folder}/table", schema, _fold_applications)
-        self.files = BatchTable(self.spark, f"{self.folder}/files", "log_path string, state string, announced boolean")
-        self._inboxes: set[str] = set()
+        self.files = BatchTable(self.spark, f"{self.folder}/files", "log_path string, length bigint, state string")
+        self.counted = MergeTable(self.spark, f"{self.folder}/counted", "log_path string", lambda rows: rows.distinct())
+        self._polled: set[str] = set()
+        self._streamed: set[str] = set()
+
+    @property
+    def progress_folder(self) -> str:
+        # Neither kind of source can continue from the offsets of the other.
+        return f"{self.folder}/polls" if self._polled else super().progress_folder
 
     def source(self, inbox: str, **options: str) -> DataFrame:
-        """The log files that appear below ``inbox``."""
-        self._inboxes.add(inbox)
+        """The log files below ``inbox``. Tasks list and read them, so their number does not burden the driver.
+
+        Spark's file source takes over if tasks cannot open ``inbox`` or if it is given ``options``, and a
+        monitor that has used it once stays with it.
+        """
+        file_source = options or names_in(self.spark, super().progress_folder)
+        if not file_source and tasks_can_open(self.spark, full_path(self.spark, inbox)):
+            self._polled.add(inbox)
+            return poll_log_files(self.spark, inbox)
+        self._streamed.add(inbox)
         return stream_log_files(self.spark, inbox, **options)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # An open file can be found before the stream announces it. It is remembered until then, so that it counts once.
-        carried = {row.log_path: row for row in self._decided(batch_id - 1) if row.state == _OPEN or not row.announced}
-        new = {row.log_path for row in batch.collect()}
-        log_dirs = self._inboxes | {path.rsplit("/", 2)[0] for path in {*new, *carried}}
-        still_open = {path for log_dir in log_dirs for path in open_log_files(self.spark, log_dir)}
-        states = dict.fromkeys([*new, *carried], _FINISHED) | dict.fromkeys(still_open, _OPEN)
-        states |= {path: _COUNTED for path, row in carried.items() if row.state != _OPEN}
-        announced = new | {path for path, row in carried.items() if row.announced}
-        # The batch's decision is stored first, so that a replay counts the same files.
-        decided = [(path, state, path in announced) for path, state in states.items()]
-        self.files.replace(str(batch_id), literal_rows(self.spark, decided, self.files.schema).coalesce(1))
-        finished = read_log_files(batch.sparkSession, self._paths(batch_id, _FINISHED))
-        self.table.merge(str(batch_id), _application_facts(finished))
+        # The job may have stopped in the middle of a turn.
+        self._count_decided()
+        self._decide(batch)
+        self._count_decided()
 
     def read(self) -> DataFrame:
         before, batches = None, self.table.batches()
         # A batch that is stored between the looks at the two tables would make a file count twice.
         while batches != before:
             before, lines, batches = batches, self.table.read(), self.table.batches()
-        if waiting := self._paths(len(batches) - 1, _OPEN):
+        if waiting := self._waiting(len(batches) - 1):
             # An open file may end in the middle of a compressed block.
             so_far = read_log_files(self.spark, waiting, ignoreCorruptFiles="true")
             lines = _fold_applications(lines.union(_application_facts(so_far)))
         state = F.when(F.col("ended"), "ended").otherwise("running")
         return lines.select("app_id", state.alias("state"), F.expr("end_ms - start_ms AS elapsed_ms"), *_COUNTS)
 
-    def _decided(self, batch_id: int) -> list[Row]:
-        """The files that one batch dealt with, no more than Spark's file source has just listed."""
-        return self.files.read_batches([str(batch_id)]).collect()
-
-    def _paths(self, batch_id: int, state: str) -> list[str]:
-        return [without_patterns(row.log_path) for row in self._decided(batch_id) if row.state == state]
+    def _decide(self, announced: DataFrame) -> None:
+        """Begin a turn with the uncounted files, unless they are just those that were open before and still are."""
+        turn = len(self.table.batches())
+        before, was_open = self._decided(turn - 1), F.col("state") == _OPEN
+        if turn:
+            self.counted.merge(str(turn - 1), before.where(~was_open).select("log_path"), folded=True)
+        # Paths compress so well that Spark would broadcast a great many of them.
+        counted = self.counted.read().hint("merge")
+        known = announced.union(before.where(was_open).drop("state"))
+        # Stored, because a second listing could show a file that was opened after the look at the markers.
+        new = checkpoint(known.join(counted, "log_path", "left_anti"))
+        opened = literal_rows(self.spark, [(path, None, _OPEN) for path in self._open_files(new)], self.files.schema)
+        decided = (
+            new.where(~is_running_marker())
+            .unionByName(opened.join(counted, "log_path", "left_anti"), allowMissingColumns=True)
+            .groupBy("log_path")
+            .agg(F.max("length").alias("length"), F.coalesce(F.max("state"), F.lit(_FINISHED)).alias("state"))
+        )
+        if not decided.join(before.where(was_open), ["log_path", "state"], "left_anti").isEmpty():
+            self.files.replace(str(turn), decided)
+
+    def _open_files(self, new: DataFrame) -> set[str]:
+        """One path for each running application."""
+        running = {row.log_path.rpartition("/")[0] for row in new.where(is_running_marker()).collect()}
+        still_open = set(last_log_files(self.spark, running))
+        if self._streamed:
+            # Spark's file source does not show the markers.
+            parents = new.select(F.regexp_replace("log_path", "/[^/]*/[^/]*$", "")).distinct()
+            for log_dir in self._streamed | {parent for (parent,) in parents.collect()}:
+                still_open.update(open_log_files(self.spark, log_dir))
+        return still_open
+
+    def _count_decided(self) -> None:
+        turn = len(self.table.batches())
+        if str(turn) in self.files.batches():
+            finished = self._decided(turn).where(F.col("state") == _FINISHED)
+            lines = read_listed_logs(finished, in_tasks=bool(self._polled) and not self._streamed)
+            self.table.merge(str(turn), _application_facts(lines))
+
+    def _decided(self, turn: int) -> DataFrame:
+        return self.files.read_batches([str(turn)])
+
+    def _waiting(self, turn: int) -> list[str]:
+        return [without_patterns(row.log_path) for row in self._decided(turn).where(F.col("state") == _OPEN).collect()]
 
 
 def _application_facts(lines: DataFrame) -> DataFrame:

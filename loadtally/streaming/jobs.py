@@ -30,6 +30,11 @@ class StreamJob(ABC):
     input_schema: ClassVar[StructType | str]
     output_mode: ClassVar[str] = "append"
 
+    @property
+    def progress_folder(self) -> str:
+        """Where Spark records how far the stream has come."""
+        return f"{self.folder}/progress"
+
     def source(self, inbox: str, **options: str) -> DataFrame:
         """The Parquet files that arrive below ``inbox``. Options such as ``maxBytesPerTrigger`` pass on."""
         reader = tuned_session(self.spark).readStream.schema(self.input_schema).options(**options)
@@ -52,7 +57,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(process)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .start()
         )

@@ -1,16 +1,21 @@
 """Jobs that read folders of event-log files. The log lines are made up, and some are broken on purpose."""
 
+import bz2
 import gzip
 import json
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadtally.eventlog.metrics_job import message_counters, publish_log_metrics, read_log_metrics
 from loadtally.eventlog.parse import task_ends
 from loadtally.eventlog.utilization import executor_utilization
+from loadtally.sources import event_logs, small_files
 from loadtally.streaming.counters import ApplicationMonitor
 from tests.builders import table
 from tests.compare import rows_of
+from tests.conftest import settings
 
 ENVIRONMENT = {"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": {"spark.driver.host": "d0.example.org"}}
 START = {"Event": "SparkListenerApplicationStart", "App Name": "demo", "Timestamp": 1000}
@@ -152,6 +157,89 @@ def test_the_monitor_reads_a_log_with_an_odd_name(spark, tmp_path):
     assert rows_of(monitor.read().select("app_id", "state")) == [("a [1]+{b}%20*", "ended")]
 
 
+def test_the_paths_of_finished_logs_stay_off_the_driver(spark, tmp_path, monkeypatch):
+    def counted_collect(rows):
+        result = collect(rows)
+        collected.append(len(result))
+        return result
+
+    logs, frame, collected = tmp_path / "logs", type(spark.range(0)), []
+    for app in range(100):
+        write_log(logs, f"a{app}", 1, task_end("Success"))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", counted_collect)
+    monitor = ApplicationMonitor(spark, str(tmp_path / "job"))
+    monitor.catch_up(str(logs))
+    assert rows_of(monitor.read().select("successes")) == [(1,)] * 100
+    assert sum(collected) < 10
+    # This is where Spark's file source records the listing that it holds.
+    assert not list((tmp_path / "job").glob("*/sources"))
+    lines = event_logs.read_log_lines(spark, str(logs))
+    assert lines.count() == 100 and not any("eventlog_v2_" in path for path in lines.inputFiles())
+
+
+def test_tasks_find_the_same_lines_as_the_text_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(small_files, "SMALL_FILE_BYTES", 100_000)
+    contents = {
+        "plain": b"\xef\xbb\xbfone\r\n\n\xff\x00two\rthree",
+        "a b+%20[1]/deep/er/file.1": b"nested\n",
+        "members.gz": gzip.compress(b"one\ntw") + gzip.compress(b"o\n"),
+        "frames.zstd": b"".join(pa.compress(part, "zstd", asbytes=True) for part in (b"one\ntw", b"o\n")),
+        "long.gz": gzip.compress(b"x" * 3_000_000 + b"\nshort" * 20_000),
+        "other.bz2": bz2.compress(b"other codec\n"),
+        "large": (b"y" * 999 + b"\n") * 200,
+        "_day=1/file": b"partitioned\n",
+        "empty": b"",
+    } | dict.fromkeys([".hidden", "_temporary/file", "half._COPYING_"], b"skipped\n")
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    as_bytes = ["log_path", F.col("line").cast("binary")]
+    expected = rows_of(event_logs.read_log_files(spark, [str(tmp_path)], recursiveFileLookup="true").select(as_bytes))
+    assert len({path for path, _ in expected}) == 8
+    assert rows_of(event_logs.read_log_lines(spark, str(tmp_path)).select(as_bytes)) == expected
+
+
+def test_the_monitor_counts_each_file_once_after_a_stop_within_a_batch(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    logs, job = tmp_path / "logs", str(tmp_path / "job")
+    for number in (1, 3):
+        write_log(logs, "a", number, task_end("Success"))
+        stopped = ApplicationMonitor(spark, job)
+        monkeypatch.setattr(stopped.table, "merge", stop)
+        with pytest.raises(Exception, match="made-up failure"):
+            stopped.catch_up(str(logs))
+        write_log(logs, "a", number + 1, task_end("Success"))
+        monitor = ApplicationMonitor(spark, job)
+        monitor.catch_up(str(logs))
+        assert rows_of(monitor.read().select("successes")) == [(number + 1,)]
+    batches = monitor.table.batches()
+    monitor.catch_up(str(logs))
+    assert monitor.table.batches() == batches
+
+
+def test_the_monitor_counts_each_file_once_when_options_come_and_go(spark, tmp_path):
+    for number, options in enumerate([{}, {"maxFilesPerTrigger": "1"}, {}], 1):
+        write_log(tmp_path / "logs", "a", number, task_end("Success"))
+        monitor = ApplicationMonitor(spark, str(tmp_path / "job"))
+        monitor.catch_up(str(tmp_path / "logs"), **options)
+        assert rows_of(monitor.read().select("successes")) == [(number,)]
+
+
+def test_logs_are_read_from_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    logs, mounted = tmp_path / "logs", "viewfs://cluster/logs"
+    for number in (1, 2):
+        write_log(logs, "a", number, task_end("Success"))
+    (logs / "eventlog_v2_a" / "appstatus_a.inprogress").touch()
+    with settings(spark, {"fs.viewfs.mounttable.cluster.link./logs": logs.as_uri()}):
+        monitor = ApplicationMonitor(spark, str(tmp_path / "job"))
+        monitor.catch_up(mounted)
+        assert (monitor.read().first().successes, monitor.table.read().first().successes) == (2, 1)
+        assert event_logs.read_log_lines(spark, mounted).count() == 2
+
+
 def executor(change, name, at, cores=None):
     event = {"Event": f"SparkListenerExecutor{change}", "Executor ID": name, "Timestamp": at}
     return event | {"Executor Info": {"Total Cores": cores}}
