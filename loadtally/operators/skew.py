@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from loadtally.sources.readers import literal_rows
 from loadtally.sources.workspace import checkpoint_and_measure
 
 GROUP_ROWS_SETTING, DEFAULT_GROUP_ROWS = "spark.loadtally.groupRows", 50_000
+TASK_ROWS_SETTING, DEFAULT_TASK_ROWS = "spark.loadtally.taskRows", 500_000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.loadtally.broadcastBytes", 32 * 1024 * 1024
 
 # Up to so many heavy keys are broadcast. More than that are joined by a shuffle.
@@ -33,15 +35,22 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     No key is larger than its bucket, so keys are counted one by one only in buckets that are too full.
     The result is marked for broadcast if it is small enough.
     """
+    return _heavy_keys_and_total(rows, keys)[0]
+
+
+def _heavy_keys_and_total(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """`heavy_keys`, and from the same pass the number of all rows."""
     bucketed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket"))
     limit = group_rows(rows.sparkSession)
-    too_full = [(bucket,) for bucket, _ in bucketed.groupBy("_bucket").count().where(F.col("count") > limit).collect()]
-    if not too_full:
-        return None
+    full_buckets = F.collect_list(F.when(F.col("count") > limit, F.col("_bucket")))
+    full, total = bucketed.groupBy("_bucket").count().agg(full_buckets, F.zeroifnull(F.sum("count"))).first()
+    if not full:
+        return None, total
+    too_full = [(bucket,) for bucket in full]
     suspects = bucketed.join(F.broadcast(literal_rows(rows.sparkSession, too_full, "_bucket bigint")), "_bucket")
     sizes = suspects.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
     heavy, count = checkpoint_and_measure(sizes.where(F.col(KEY_ROWS) > limit))
-    return F.broadcast(heavy) if count <= MAX_HEAVY_KEYS else heavy
+    return (F.broadcast(heavy) if count <= MAX_HEAVY_KEYS else heavy), total
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work | None = None) -> DataFrame:
@@ -50,12 +59,23 @@ def per_key(rows: DataFrame, keys: Sequence[str], work: Work, heavy_work: Work |
     Ordinary keys are shuffled once, after which every step that groups by them runs in place. The rows
     of heavy keys are not gathered. They go to ``heavy_work``, or else to ``work``, whose aggregations
     then each combine their input before a shuffle of their own.
+
+    All steps hold their task's rows at the same time, so the number of tasks grows with the number of rows.
     """
-    heavy = heavy_keys(rows, keys)
+    heavy, total = _heavy_keys_and_total(rows, keys)
     if heavy is None:
-        return work(rows.repartition(*keys))
+        return work(_gather(rows, keys, total))
     ordinary, large = (lookup(rows, heavy, keys, how) for how in ("left_anti", "left_semi"))
-    return work(ordinary.repartition(*keys)).unionByName((heavy_work or work)(large))
+    return work(_gather(ordinary, keys, total)).unionByName((heavy_work or work)(large))
+
+
+def _gather(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Shuffle up to ``total`` rows by key. A stated number of tasks is one that adaptive execution does not lower."""
+    conf = rows.sparkSession.conf
+    tasks = math.ceil(total / int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, int(conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +13,14 @@ from loadtally.operators.graphs import connected_components, cycle_edges, longes
 from loadtally.operators.intervals import gaps, occupancy
 from loadtally.operators.median import with_median
 from loadtally.operators.sequence import BLOCK, sequence, with_last_before, with_preceding
-from loadtally.operators.skew import Dimension, heavy_keys
+from loadtally.operators.skew import Dimension, heavy_keys, per_key
 from loadtally.plans.dependencies import job_run_order
+from loadtally.reports.applications import wasted_work
 from loadtally.reports.incidents import failure_incidents
 from tests.builders import job_settings, task_events, thrown
 from tests.compare import rows_of
+from tests.conftest import settings
+from tests.test_plans import plan_of
 
 
 def keyed_values(seed):
@@ -54,6 +57,25 @@ def test_the_limit_holds_for_more_heavy_keys_than_can_be_broadcast(spark, as_if_
     assert all(row.median == 5 * row.key + 2 for row in with_median(rows, ["key"], "value", "median").collect())
 
 
+@pytest.mark.parametrize("total", [2000, 8000])
+@pytest.mark.parametrize("in_one_key", [1, 500])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, total, in_one_key):
+    rows = spark.range(total).withColumn("key", F.greatest("id", F.lit(in_one_key - 1)))
+    with settings(spark, {"spark.loadtally.taskRows": "100", "spark.loadtally.groupRows": "50"}):
+        dealt = per_key(rows, ["key"], lambda some: some.withColumn("task", F.spark_partition_id())).collect()
+    assert sorted(row.id for row in dealt) == list(range(total))
+    assert max(Counter(row.task for row in dealt if row.id >= in_one_key).values()) < 150
+
+
+def test_wasted_work_takes_as_many_tasks_as_its_attempts_need(spark):
+    tries = [{"task_index": number // 2, "finish_ms": 1 + number % 2} for number in range(100)]
+    events = task_events(spark, tries)
+    with settings(spark, {"spark.loadtally.taskRows": "10"}):
+        report = wasted_work(events.union(events))
+        assert re.search(r"hashpartitioning\(task_index.*, 20\), REPARTITION_BY_NUM", plan_of(report))
+        assert rows_of(report) == [("app", 100, 150, 50, 50, 0, 0, 1 / 3)]
+
+
 def test_a_large_dimension_spreads_a_heavy_key_over_many_tasks(spark, as_if_huge):
     rows = spark.range(300).withColumn("key", F.when(F.col("id") >= 200, F.col("id")))
     facts = spark.createDataFrame([(None, "heavy"), (250, "light")], "key bigint, fact string")
